@@ -1,0 +1,27 @@
+"""The ready-made queries by name, for the command line."""
+
+import importlib
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_PACKAGES = ("plans", "audits", "analytics", "models")
+
+
+def public_functions(module: ModuleType) -> dict[str, Query]:
+    """The functions that a module defines for others to use, in its own order."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """Every query that needs only a session and a data folder."""
+    modules = [importlib.import_module(f"holdlake.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in public_functions(module).items()}

@@ -1,0 +1,162 @@
+"""Parquet tables that jobs keep between runs. Every change is one atomic edition."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from holdlake.functions.logic import any_of
+from holdlake.operators.joins import broadcast_if_small
+from holdlake.sources.editions import Edition, Editions
+from holdlake.sources.frames import empty_frame, parquet_frame
+
+
+class _StoredTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
+        self._editions = Editions(spark, path)
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        with self._editions.new(label) as folder:
+            self._conform(rows).write.parquet(folder)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+
+    def _scan(self, editions: Sequence[Edition]) -> DataFrame:
+        return parquet_frame(self.spark, [edition.path for edition in editions], self.schema)
+
+
+class SnapshotTable(_StoredTable):
+    """A table that is replaced as a whole."""
+
+    def read(self) -> DataFrame:
+        return self._scan(self._editions.finished()[-1:])
+
+    def replace(self, rows: DataFrame) -> None:
+        self._write(rows, "snapshot")
+
+
+class LogTable(_StoredTable):
+    """A table that only grows."""
+
+    def read(self) -> DataFrame:
+        return self._scan(self._editions.finished())
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, "appended")
+
+
+class FileLinesTable(_StoredTable):
+    """Lines of files, in which each file, as ``keys`` identify it, is stored once and whole.
+
+    Each edition lists its files beside its lines, so finding out what is new reads no old line.
+    """
+
+    def read(self) -> DataFrame:
+        return parquet_frame(self.spark, self._folders("lines"), self.schema)
+
+    def files(self) -> DataFrame:
+        """The ``keys`` of the files that have a line in the table."""
+        schema = StructType([self.schema[key] for key in self.keys])
+        return parquet_frame(self.spark, self._folders("files"), schema)
+
+    def add_new_files(self, lines: DataFrame) -> int:
+        """Add the lines of files that are not here yet, and return how many lines that were."""
+        new = self._conform(lines)
+        if self._editions.finished():
+            new = new.join(broadcast_if_small(self.files()), self.keys, "left_anti")
+            if new.isEmpty():
+                return 0
+        with self._editions.new("added") as folder:
+            new.write.parquet(f"{folder}/lines")
+            written = parquet_frame(self.spark, [f"{folder}/lines"], self.schema)
+            written.select(*self.keys).distinct().write.parquet(f"{folder}/files")
+        return written.count()
+
+    def _folders(self, name: str) -> list[str]:
+        return [f"{edition.path}/{name}" for edition in self._editions.finished()]
+
+
+class CountTable(_StoredTable):
+    """Counts per ``keys``, kept current by adding differences. Suits a table of code groups.
+
+    ``derived`` are further columns, such as ratios, that are computed from the new totals.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        derived: Mapping[str, Column] | None = None,
+    ):
+        self._counts = [name for name in schema.names if name not in keys]
+        self._derived = dict(derived or {})
+        stored = empty_frame(spark, schema).withColumns(self._derived).schema
+        super().__init__(spark, path, stored, keys)
+
+    def read(self) -> DataFrame:
+        return self._scan(self._editions.finished()[-1:])
+
+    def add(self, differences: DataFrame, change: str) -> bool:
+        """Add signed counts, dropping groups that reach 0, unless ``change`` was applied before."""
+        if self._editions.has(change):
+            return False
+        totals = (
+            differences.unionByName(self.read().drop(*self._derived))
+            .groupBy(*self.keys)
+            .agg(*[F.sum(name).alias(name) for name in self._counts])
+            .where(any_of(F.col(name) != 0 for name in self._counts))
+        )
+        self._write(totals.withColumns(self._derived), change)
+        return True
+
+
+class UpsertTable(_StoredTable):
+    """The latest row per ``keys``.
+
+    An upsert writes only the changed rows and a reader lets the newest win, so its cost follows
+    the change and not the table. Every ``MAX_LAYERS``-th upsert folds the layers into one.
+    """
+
+    MAX_LAYERS = 8
+    _WHOLE, _CHANGED = "whole.", "changed."
+
+    def read(self) -> DataFrame:
+        layers = [self._scan([edition]) for edition in self._layers()]
+        return self._newest(layers) if layers else self._scan([])
+
+    def has(self, change: str) -> bool:
+        return self._editions.has(self._WHOLE + change) or self._editions.has(self._CHANGED + change)
+
+    def upsert(self, rows: DataFrame, change: str) -> bool:
+        """Insert or replace rows with unique keys, unless ``change`` was applied before."""
+        if self.has(change):
+            return False
+        layers = self._layers()
+        if len(layers) < self.MAX_LAYERS:
+            self._write(rows, self._CHANGED + change)
+        else:
+            stacked = [*(self._scan([edition]) for edition in layers), self._conform(rows)]
+            self._write(self._newest(stacked), self._WHOLE + change)
+        return True
+
+    def _layers(self) -> list[Edition]:
+        finished = self._editions.finished()
+        whole = [at for at, edition in enumerate(finished) if edition.label.startswith(self._WHOLE)]
+        return finished[max(whole, default=0) :]
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        tagged = [layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)]
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
+        ranked = reduce(DataFrame.unionByName, tagged).withColumn("_age", age)
+        return ranked.where(F.col("_age") == 1).select(*self.schema.names)
