@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlake.functions.days import CLOCK_SPAN, DayRange, day_to_date, div, is_real_time, time_to_date
+from holdlake.functions.days import (
+    CLOCK_SPAN,
+    DayRange,
+    day_to_date,
+    div,
+    is_real_time,
+    time_to_date,
+)
 from holdlake.functions.holds import is_open
 from holdlake.operators.joins import join_checkout_items
 
@@ -31,7 +38,9 @@ def hour_profile(checkouts: DataFrame) -> DataFrame:
     )
 
 
-def top_items(checkouts: DataFrame, catalog: DataFrame, period: DayRange, top: int = 10) -> DataFrame:
+def top_items(
+    checkouts: DataFrame, catalog: DataFrame, period: DayRange, top: int = 10
+) -> DataFrame:
     """Each branch's most borrowed copies, and their share of its checkouts.
 
     The totals are a separate aggregate. That leaves the rank alone in its window, where Spark

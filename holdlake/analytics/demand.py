@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlake.functions.days import DayRange, date_to_day, day_to_date, div, is_real_day, month_of_day
+from holdlake.functions.days import (
+    DayRange,
+    date_to_day,
+    day_to_date,
+    div,
+    is_real_day,
+    month_of_day,
+)
 from holdlake.functions.holds import is_filled
 from holdlake.operators.filters import filled_in, filter_day_range
 from holdlake.operators.keys import batches_of, in_batches, rows_to_insert
@@ -38,7 +45,9 @@ def yearly_holds(holds: DataFrame, backup_lines: DataFrame, period: DayRange) ->
 
 def monthly_trend(holds: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Each branch's filled holds in every month, with year-to-date and year-over-year figures."""
-    months = [year * 100 + month for year in range(first_year, last_year + 1) for month in range(1, 13)]
+    months = [
+        year * 100 + month for year in range(first_year, last_year + 1) for month in range(1, 13)
+    ]
     counts = (
         filled_in(holds, DayRange.years(first_year, last_year))
         .where(is_real_day("date_inactive"))
@@ -52,7 +61,9 @@ def monthly_trend(holds: DataFrame, first_year: int, last_year: int) -> DataFram
         fill_calendar(counts, "pickup_library", "close_month", F.lit(months))
         .withColumn("year_to_date", F.sum("filled_holds").over(this_year))
         .withColumn("year_before", F.lag("filled_holds", 12).over(by_month))
-        .withColumn("growth", F.try_divide(F.col("filled_holds") - F.col("year_before"), "year_before"))
+        .withColumn(
+            "growth", F.try_divide(F.col("filled_holds") - F.col("year_before"), "year_before")
+        )
     )
 
 

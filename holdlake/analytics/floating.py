@@ -7,81 +7,73 @@ branch to another, or to the same one.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlake.functions.days import CLOCK_SPAN, div, is_real_time, time_to_date
+from holdlake.functions.days import is_real_time, time_to_date
 from holdlake.operators.ordering import with_previous
-from holdlake.scratch import checkpoint, materialize
+from holdlake.operators.sizing import HOT_KEY_ROWS, gather_if_small, split_hot_keys
+from holdlake.scratch import checkpoint
 
-_STEPS_PER_CHECKPOINT = 5
+_LOAN_ORDER = ("date", "checkout_time", "branch_code")
 
 
-def successive_loans(checkouts: DataFrame) -> DataFrame:
-    """Each distinct checkout, at ``to_branch``, with the copy's ``from_branch`` and ``gap_days``.
+def moves_per_copy(checkouts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per copy, ``from_branch`` and ``to_branch``: the ``moves`` and the ``days`` they took.
 
-    Both are null for a copy's first checkout. A shared barcode is put in order day by day.
+    Equal checkouts count once, and a copy's first one comes from a null branch. Ordinary copies
+    need a single shuffle for all of this. A shared barcode is put in order day by day instead.
     """
-    loans = checkouts.dropna().where(is_real_time("checkout_time")).distinct()
-    day = div("checkout_time", CLOCK_SPAN)
-    return (
-        with_previous(loans, ["item_id"], ["checkout_time", "branch_code"], day)
-        .withColumn("earlier_time", F.col("previous.checkout_time"))
-        .select(
-            "item_id",
-            F.col("previous.branch_code").alias("from_branch"),
-            F.col("branch_code").alias("to_branch"),
-            F.datediff(time_to_date("checkout_time"), time_to_date("earlier_time")).alias("gap_days"),
-        )
-    )
+    loans = checkouts.dropna().where(is_real_time("checkout_time"))
+    loans = loans.withColumn("date", time_to_date("checkout_time"))
+    ordinary, shared = split_hot_keys(loans, "item_id", hot_rows)
+
+    loan = F.struct(*_LOAN_ORDER)
+    previous = F.lag(loan).over(Window.partitionBy("item_id").orderBy(*_LOAN_ORDER))
+    chained = ordinary.withColumn("previous", previous).where(~loan.eqNullSafe(F.col("previous")))
+    stitched = with_previous(shared.distinct(), ["item_id"], _LOAN_ORDER, F.col("date"))
+    return _count_moves(chained).unionByName(_count_moves(stitched))
 
 
 def move_statistics(checkouts: DataFrame) -> DataFrame:
     """Per pair of branches: its moves, the copies that made them, and the mean days they took."""
     return (
-        successive_loans(checkouts)
+        moves_per_copy(checkouts)
         .where(F.col("from_branch").isNotNull())
         .groupBy("from_branch", "to_branch")
         .agg(
-            F.count("*").alias("move_count"),
-            F.countDistinct("item_id").alias("item_count"),
-            (F.sum("gap_days") / F.count("*")).alias("mean_gap_days"),
+            F.sum("moves").alias("move_count"),
+            F.count("*").alias("item_count"),
+            (F.sum("days") / F.sum("moves")).alias("mean_gap_days"),
         )
     )
 
 
 def stock_projection(checkouts: DataFrame, steps: int = 20) -> DataFrame:
-    """Each branch's share of the copies now, and after ``steps`` more moves like the past ones."""
+    """Each branch's share of the copies now, and after ``steps`` more moves like the past ones.
+
+    Each link carries the share of the branch that it leaves. A step adds up what arrives at each
+    branch, and the branch's link to itself hands that sum to its other links.
+    """
+    leaving, arriving = Window.partitionBy("from_branch"), Window.partitionBy("to_branch")
+    is_loop = F.col("from_branch") == F.col("to_branch")
     flows = _flows(checkouts)
-    # Every checkout but a copy's last starts a move, so the stock is arrivals less departures.
-    balances = (
-        flows.select(F.col("to_branch").alias("branch_code"), F.col("moves").alias("arrived"))
-        .unionByName(flows.dropna().toDF("branch_code", "to_branch", "left"), True)
-        .groupBy("branch_code")
-        .agg(F.sum("arrived").alias("arrived"), F.coalesce(F.sum("left"), F.lit(0)).alias("left"))
-    )
     copies = flows.where(F.col("from_branch").isNull()).agg(F.sum("moves")).scalar()
-    current = checkpoint(balances.withColumn("share", (F.col("arrived") - F.col("left")) / copies))
-
-    chance = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_branch"))
-    dead_ends = current.where(F.col("left") == 0).select("branch_code", "branch_code", F.lit(1.0))
-    transitions = materialize(
-        flows.dropna()
-        .select(F.col("from_branch").alias("branch_code"), "to_branch", chance.alias("chance"))
-        .union(dead_ends)
-    )
-    shares = current.select("branch_code", "share")
-    for step in range(steps):
-        if step and step % _STEPS_PER_CHECKPOINT == 0:
-            shares = checkpoint(shares)
-        shares = (
-            shares.join(transitions, "branch_code")
-            .groupBy("to_branch")
-            .agg(F.sum(F.col("share") * F.col("chance")))
-            .toDF("branch_code", "share")
-        )
-    return (
-        current.select("branch_code", F.col("share").alias("current_share"))
-        .join(shares.withColumnRenamed("share", "projected_share"), "branch_code", "left")
-        .fillna(0.0, ["projected_share"])
-    )
+    departures = F.sum("moves").over(leaving)
+    # Every checkout but a copy's last starts a move, so the stock is arrivals less departures.
+    current_share = (F.sum("moves").over(arriving) - departures) / copies
+    chance = F.coalesce(F.try_divide("moves", departures), is_loop.cast("double"))
+    links = gather_if_small(
+        flows.union(flows.select("to_branch", "to_branch", F.lit(0)))
+        .groupBy("from_branch", "to_branch")
+        .agg(F.sum("moves").alias("moves"))
+        .withColumns({"current_share": current_share, "chance": chance})
+        .where(F.col("from_branch").isNotNull())
+    ).withColumn("projected_share", F.col("current_share"))
+
+    carried = F.max(F.when(is_loop, F.col("projected_share"))).over(leaving)
+    arrived = F.sum(F.col("carried") * F.col("chance")).over(arriving)
+    for _ in range(steps):
+        links = links.withColumn("carried", carried).withColumn("projected_share", arrived)
+    branch = F.col("to_branch").alias("branch_code")
+    return links.where(is_loop).select(branch, "current_share", "projected_share")
 
 
 def exchange_groups(checkouts: DataFrame) -> DataFrame:
@@ -107,10 +99,18 @@ def exchange_groups(checkouts: DataFrame) -> DataFrame:
     )
 
 
+def _count_moves(loans: DataFrame) -> DataFrame:
+    return loans.groupBy(
+        "item_id",
+        F.col("previous.branch_code").alias("from_branch"),
+        F.col("branch_code").alias("to_branch"),
+    ).agg(F.count("*").alias("moves"), F.sum(F.datediff("date", "previous.date")).alias("days"))
+
+
 def _flows(checkouts: DataFrame) -> DataFrame:
     """``moves`` per ``from_branch`` and ``to_branch``; first checkouts come from null."""
-    counts = successive_loans(checkouts).groupBy("from_branch", "to_branch").count()
-    return checkpoint(counts.withColumnRenamed("count", "moves"))
+    routes = moves_per_copy(checkouts).groupBy("from_branch", "to_branch")
+    return checkpoint(routes.agg(F.sum("moves").alias("moves")))
 
 
 def _with_core(links: DataFrame) -> DataFrame:

@@ -37,8 +37,13 @@ def share_by_branch_and_type(
         "item_type",
         F.lit(1).alias("filled_holds"),
     )
-    lent = join_checkout_items(checkouts.where(period.has_time("checkout_time")), catalog, ["branch_code"])
-    keys = [comparable_branch("branch_code").alias("branch_code"), comparable_type().alias("item_type")]
+    lent = join_checkout_items(
+        checkouts.where(period.has_time("checkout_time")), catalog, ["branch_code"]
+    )
+    keys = [
+        comparable_branch("branch_code").alias("branch_code"),
+        comparable_type().alias("item_type"),
+    ]
     return _add_up([filled, lent], keys)
 
 
@@ -58,11 +63,15 @@ def share_by_year(
         .withColumn("month_day_clock", F.col("checkout_time") % (10_000 * CLOCK_SPAN))
         .where(in_year.has_time("month_day_clock"))
     )
-    lent = join_checkout_items(loans, catalog, [div("checkout_time", 10_000 * CLOCK_SPAN).alias("year")])
+    lent = join_checkout_items(
+        loans, catalog, [div("checkout_time", 10_000 * CLOCK_SPAN).alias("year")]
+    )
     years = holds.sparkSession.range(first_year, last_year + 1, numPartitions=1).toDF("year")
     shares = _add_up([years, filled, lent], [F.col("year").cast("int").alias("report_year")])
     # The window sees one row per year.
-    return shares.withColumn("previous_share", F.lag("hold_share").over(Window.orderBy("report_year")))
+    return shares.withColumn(
+        "previous_share", F.lag("hold_share").over(Window.orderBy("report_year"))
+    )
 
 
 def share_by_audience(shares: DataFrame, item_types: DataFrame) -> DataFrame:
@@ -121,7 +130,9 @@ def browsed_collections(shares: DataFrame, item_types: DataFrame) -> DataFrame:
 
     Their borrowers take what is on the shelf, so fresh stock does the most good there.
     """
-    most_browsed = Window.partitionBy("item_type").orderBy(F.desc("browsed_checkouts"), "branch_code")
+    most_browsed = Window.partitionBy("item_type").orderBy(
+        F.desc("browsed_checkouts"), "branch_code"
+    )
     browsed = (F.col("checkout_count") - F.col("filled_holds")).alias("browsed_checkouts")
     return (
         with_overall_share(shares)
@@ -132,7 +143,9 @@ def browsed_collections(shares: DataFrame, item_types: DataFrame) -> DataFrame:
     )
 
 
-def checkouts_after_holds(live_holds: DataFrame, checkouts: DataFrame, within_days: int = 2) -> DataFrame:
+def checkouts_after_holds(
+    live_holds: DataFrame, checkouts: DataFrame, within_days: int = 2
+) -> DataFrame:
     """For filled holds, the checkouts of the same copy and branch up to ``within_days`` later.
 
     The hold share assumes that each filled hold became a checkout; this shows how true that is.

@@ -14,7 +14,9 @@ def hold_share_by_branch_type(
 ) -> DataFrame:
     """The share of each branch's checkouts of each item type that came through holds."""
     tables = Tables(spark, data_dir)
-    return hold_share.share_by_branch_and_type(tables.holds, tables.checkouts, tables.catalog, period)
+    return hold_share.share_by_branch_and_type(
+        tables.holds, tables.checkouts, tables.catalog, period
+    )
 
 
 def hold_share_by_year(

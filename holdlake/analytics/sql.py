@@ -8,13 +8,16 @@ SELECT *, {real_date("date_hold_placed")} AS placed, {real_date("date_available"
        {real_date("date_inactive")} AS closed
 FROM hold_history"""
 
-WAITED_HOLDS = f"SELECT *, shelved - placed AS wait_days FROM ({DATED_HOLDS}) WHERE shelved >= placed"
+WAITED_HOLDS = f"""
+SELECT *, shelved - placed AS wait_days FROM ({DATED_HOLDS}) WHERE shelved >= placed"""
 
 DATED_CHECKOUTS = f"SELECT *, {CHECKOUT_DATE} AS lent FROM checkouts WHERE lent IS NOT NULL"
 
 _FILLED_IN_2018 = """
-SELECT substr(pickup_library, 1, 6) AS branch_code, coalesce(substr(item_type, 1, 20), '') AS item_type
-FROM hold_history WHERE inactive_reason = 'FILLED' AND date_inactive BETWEEN 20180101 AND 20181231"""
+SELECT substr(pickup_library, 1, 6) AS branch_code,
+       coalesce(substr(item_type, 1, 20), '') AS item_type
+FROM hold_history
+WHERE inactive_reason = 'FILLED' AND date_inactive BETWEEN 20180101 AND 20181231"""
 
 _LENT_IN_2018 = """
 SELECT * FROM checkouts WHERE checkout_time BETWEEN 20180101000000 AND 20181231235959"""
@@ -80,7 +83,8 @@ SELECT item_type, branch_code, checkout_count, hold_share,
 FROM shares
 WHERE checkout_count > 0
   AND hold_share < (SELECT sum(filled_holds) / sum(checkout_count) FROM shares)
-  AND item_type IN (SELECT substr(item_type, 1, 20) FROM item_types WHERE language_group = 'other')"""
+  AND item_type IN (SELECT substr(item_type, 1, 20) FROM item_types
+                    WHERE language_group = 'other')"""
 
 MATCH_HOLDS_TO_CHECKOUTS = f"""
 WITH h AS (
@@ -182,7 +186,8 @@ FROM used JOIN effects10 USING (pickup_library) GROUP BY pickup_library, effect"
 PICKUP_OUTCOMES_BY_NOTICES = f"""
 SELECT hold_type, override_flag,
        CASE WHEN pickup_notices IS NULL OR pickup_notices < 0 THEN 'unknown'
-            WHEN pickup_notices > 2 THEN '3+' ELSE CAST(pickup_notices AS VARCHAR) END AS notice_band,
+            WHEN pickup_notices > 2 THEN '3+'
+            ELSE CAST(pickup_notices AS VARCHAR) END AS notice_band,
        count(*) AS hold_count, count(*) FILTER (inactive_reason = 'FILLED') AS filled_holds,
        count(*) FILTER (inactive_reason = 'FILLED') / count(*) AS pickup_rate,
        avg(closed - shelved) AS mean_shelf_days

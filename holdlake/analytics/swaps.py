@@ -18,7 +18,14 @@ from holdlake.analytics.hold_share import (
     share_by_branch_and_type,
     with_overall_share,
 )
-from holdlake.functions.days import CLOCK_SPAN, DayRange, is_real_time, parse_day, shift_day, time_to_date
+from holdlake.functions.days import (
+    CLOCK_SPAN,
+    DayRange,
+    is_real_time,
+    parse_day,
+    shift_day,
+    time_to_date,
+)
 from holdlake.functions.text import comparable_branch, comparable_type
 from holdlake.operators.ordering import number_rows
 from holdlake.scratch import materialize
@@ -40,15 +47,19 @@ def swap_plan(
         .where((F.col("hold_share") >= F.col("overall_share")) & (F.col("filled_holds") > 0))
         .select(F.col("branch_code").alias("held_at"), F.col("item_type").alias("held_type"))
     )
-    same_shelf = [comparable_branch("branch_code") == F.col("held_at"), comparable_type() == F.col("held_type")]
-    moves = pair_across_branches(_tired_copies(visits, run_day).join(hold_driven, same_shelf, "anti"))
+    same_shelf = [
+        comparable_branch("branch_code") == F.col("held_at"),
+        comparable_type() == F.col("held_type"),
+    ]
+    moves = pair_across_branches(
+        _tired_copies(visits, run_day).join(hold_driven, same_shelf, "anti")
+    )
 
     been_there = visits.select("item_id", "branch_code")
     for copy_and_destination in (["item_id", "to_branch"], ["partner_item_id", "from_branch"]):
         moves = moves.join(been_there.toDF(*copy_and_destination), copy_and_destination, "anti")
-    return moves.select(
-        "item_type", "item_id", "from_branch", "to_branch", "partner_item_id", "recent_loans", "idle_days"
-    )
+    route = ("item_type", "item_id", "from_branch", "to_branch", "partner_item_id")
+    return moves.select(*route, "recent_loans", "idle_days")
 
 
 def pair_across_branches(copies: DataFrame) -> DataFrame:
@@ -65,7 +76,9 @@ def pair_across_branches(copies: DataFrame) -> DataFrame:
         .groupBy("item_type")
         .agg(F.greatest(F.ceil(F.sum("count") / 2), F.max("count")).alias("distance"))
     )
-    seats = lined_up.join(distances, "item_type").withColumn("pair", F.col("place") % F.col("distance"))
+    seats = lined_up.join(distances, "item_type").withColumn(
+        "pair", F.col("place") % F.col("distance")
+    )
     partners = seats.select(
         "item_type",
         "pair",

@@ -14,7 +14,7 @@ from holdlake.operators.filters import filled_in
 from holdlake.operators.joins import attach_item_type
 from holdlake.operators.ordering import repeat_rows
 from holdlake.operators.series import weighted_percentiles
-from holdlake.scratch import checkpoint
+from holdlake.operators.sizing import gather_if_small
 
 # Longer waits are typing errors, which would dominate a mean or a fitted model.
 LONGEST_PLAUSIBLE_WAIT = 730
@@ -40,7 +40,9 @@ def wait_statistics(holds: DataFrame, period: DayRange) -> DataFrame:
         (F.sum(F.col("wait_days") * F.col("count")) / F.sum("count")).alias("mean_wait"),
         F.max("wait_days").alias("max_wait"),
     )
-    return statistics.select(*keys, "hold_count", "mean_wait", "median_wait", "p90_wait", "max_wait")
+    return statistics.select(
+        *keys, "hold_count", "mean_wait", "median_wait", "p90_wait", "max_wait"
+    )
 
 
 def adjusted_waits(holds: DataFrame, passes: int = 10) -> DataFrame:
@@ -49,7 +51,7 @@ def adjusted_waits(holds: DataFrame, passes: int = 10) -> DataFrame:
     Fits *wait = type level + branch effect* by alternating means. Counts and sums per branch and
     type carry all that the fit needs, so the holds are read once.
     """
-    cells = checkpoint(
+    cells = gather_if_small(
         with_wait(holds.where(is_filled()), LONGEST_PLAUSIBLE_WAIT)
         .groupBy("pickup_library", "item_type")
         .agg(F.count("*").alias("holds"), F.sum("wait_days").alias("days"))
@@ -76,7 +78,9 @@ def adjusted_waits(holds: DataFrame, passes: int = 10) -> DataFrame:
 def pickup_outcomes(holds: DataFrame) -> DataFrame:
     """Pickup rate and mean days on the shelf, by hold type, override and notices sent."""
     notices = F.col("pickup_notices")
-    band = F.when(notices >= 3, "3+").when(notices >= 0, notices.cast("string")).otherwise("unknown")
+    band = (
+        F.when(notices >= 3, "3+").when(notices >= 0, notices.cast("string")).otherwise("unknown")
+    )
     return (
         holds.withColumn("shelf_days", once_per_row(shelf_days()))
         .where(F.col("shelf_days") >= 0)

@@ -67,7 +67,9 @@ def restated_groups(
     raised = (
         filter_day_range(added, "date_inactive", period)
         .groupBy(*HOLD_GROUPS)
-        .agg(F.count("item_type").alias("added_holds"), F.max("date_inserted").alias("latest_batch"))
+        .agg(
+            F.count("item_type").alias("added_holds"), F.max("date_inserted").alias("latest_batch")
+        )
     )
     before = F.coalesce("hold_count", F.lit(0))
     return raised.join(holds_by_branch(holds, period), list(HOLD_GROUPS), "left").select(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from holdlake.functions.days import days_between, div, is_real_day
 from holdlake.functions.logic import any_of
-from holdlake.operators.keys import batches_named_by, first_per_key, in_batches, payload
+from holdlake.operators.keys import first_per_key, in_batches, payload
 from holdlake.operators.ordering import with_previous
-from holdlake.plans.archive import ARCHIVE_ORDER, archived_rows
+from holdlake.plans.archive import ARCHIVE_ORDER, archived_batches, archived_rows
 from holdlake.schema import KEY_COLUMNS
 
 _WORD_BITS = 64
@@ -25,14 +25,17 @@ def quality_checks() -> dict[str, Column]:
         return (F.col(column) == 0) | is_real_day(column)
 
     closed, placed = is_real_day("date_inactive"), is_real_day("date_hold_placed")
+    optional_days = never_or_real("date_notified") & never_or_real("date_available")
+    backwards = F.col("date_inactive") < F.col("date_hold_placed")
+    known_flags = F.col("hold_type").isin("T", "C") & F.col("override_flag").isin("Y", "N")
     return {
         "missing_text": any_of(code.isNull() | (code == "") for code in codes),
         "padded_text": any_of(code.startswith(" ") | code.endswith(" ") for code in codes),
         "bad_close_date": fails(closed),
         "bad_placed_date": fails(placed),
-        "bad_optional_date": fails(never_or_real("date_notified") & never_or_real("date_available")),
-        "closed_before_placed": (F.col("date_inactive") < F.col("date_hold_placed")) & closed & placed,
-        "bad_code": fails(F.col("hold_type").isin("T", "C") & F.col("override_flag").isin("Y", "N")),
+        "bad_optional_date": fails(optional_days),
+        "closed_before_placed": backwards & closed & placed,
+        "bad_code": fails(known_flags),
         "bad_notices": fails(F.col("pickup_notices") >= 0),
     }
 
@@ -56,7 +59,9 @@ def missing_line_runs(holds: DataFrame, lines_per_block: int = _LINES_PER_BLOCK)
     Line numbers are packed into 64-bit words before the shuffle, and only the ends of the
     stretches of set bits are then put in order.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("line_id") % _WORD_BITS).cast("int"))
+    bit = F.call_function(
+        "shiftleft", F.lit(1).cast("long"), (F.col("line_id") % _WORD_BITS).cast("int")
+    )
     words = (
         holds.where(F.col("line_id") >= 1)
         .groupBy("date_inserted", (div("line_id", _WORD_BITS) * _WORD_BITS).alias("base"))
@@ -90,7 +95,8 @@ def missing_line_runs(holds: DataFrame, lines_per_block: int = _LINES_PER_BLOCK)
 def arrival_lags(holds: DataFrame) -> DataFrame:
     """Per reason, how many days after closing holds reached the store, and the share in by then."""
     reason = Window.partitionBy("inactive_reason")
-    arrived = F.sum("hold_count").over(reason.orderBy("lag_days")) / F.sum("hold_count").over(reason)
+    total = F.sum("hold_count")
+    arrived = total.over(reason.orderBy("lag_days")) / total.over(reason)
     return (
         holds.groupBy("inactive_reason", "date_inactive", "date_inserted")
         .count()
@@ -119,7 +125,7 @@ def reconcile_archive(holds: DataFrame, archive: DataFrame) -> DataFrame:
     Payloads are read and joined only for archived batches; the others are merely counted.
     """
     restored = first_per_key(archived_rows(archive), ARCHIVE_ORDER)
-    stored = in_batches(holds, batches_named_by(archive))
+    stored = in_batches(holds, archived_batches(archive))
     compared = (
         restored.select(*KEY_COLUMNS, payload().alias("archived"))
         .join(stored.select(*KEY_COLUMNS, payload().alias("stored")), list(KEY_COLUMNS), "left")

@@ -16,8 +16,8 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every waiting line that a load would reject, as the quarantine table shows it to staff."""
     tables, quarantine = Tables(spark, data_dir), Lake.trial(spark).quarantine
     lines = numbered_lines(tables.activity_files, tables.activity_lines)
-    quarantine.add_new_files(rejected(parse_activity(lines)))
-    return quarantine.read().drop("modified_at").withColumn("file_id", F.col("file_id").cast("long"))
+    written = quarantine.append(rejected(parse_activity(lines)))
+    return written.drop("modified_at").withColumn("file_id", F.col("file_id").cast("long"))
 
 
 def clipped_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ ARRIVAL_LAG_PROFILE = f"""
 SELECT inactive_reason, lag_days, count(*) AS hold_count,
        sum(count(*)) OVER (PARTITION BY inactive_reason ORDER BY lag_days)
            / sum(count(*)) OVER (PARTITION BY inactive_reason) AS arrived_share
-FROM (SELECT inactive_reason, {real_date("date_inserted")} - {real_date("date_inactive")} AS lag_days
+FROM (SELECT inactive_reason,
+             {real_date("date_inserted")} - {real_date("date_inactive")} AS lag_days
       FROM hold_history)
 WHERE lag_days IS NOT NULL GROUP BY 1, 2"""
 
@@ -130,8 +131,9 @@ SELECT date_inserted, min(date_inserted) OVER (PARTITION BY content) AS original
 FROM batches QUALIFY original_date < date_inserted"""
 
 BATCH_SIMILARITIES = f"""
-WITH members AS (SELECT DISTINCT date_inserted, struct_pack({PAYLOAD}) AS payload FROM hold_history),
-sized AS (SELECT *, count(*) OVER (PARTITION BY date_inserted) AS size FROM members)
+WITH members AS (
+    SELECT DISTINCT date_inserted, struct_pack({PAYLOAD}) AS payload FROM hold_history
+), sized AS (SELECT *, count(*) OVER (PARTITION BY date_inserted) AS size FROM members)
 SELECT a.date_inserted AS earlier_batch, b.date_inserted AS later_batch,
        count(*) / (a.size + b.size - count(*)) AS similarity
 FROM sized a JOIN sized b

@@ -23,7 +23,9 @@ def as_integer(text: str) -> str:
     )
 
 
-IS_ACTIVITY_FILE = "(starts_with(file_name, 'Holds_activity_for_') AND ends_with(file_name, '.lst'))"
+IS_ACTIVITY_FILE = (
+    "(starts_with(file_name, 'Holds_activity_for_') AND ends_with(file_name, '.lst'))"
+)
 
 BATCH_DATE = """(CASE WHEN regexp_full_match(substr(file_name, 20, 8), '[0-9]{8}')
     THEN TRY_CAST(substr(file_name, 20, 8) AS BIGINT) END)"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdlake import schema
 from holdlake.scratch import scratch_path
+from holdlake.sources.archive import RawArchive
 from holdlake.sources.landing import Landing
 from holdlake.sources.store import HoldStore
-from holdlake.sources.stored import FileLinesTable, LogTable, SnapshotTable
+from holdlake.sources.stored import LogTable, SnapshotTable
 from holdlake.sources.tables import STORE_FOLDER
 
 
@@ -30,11 +31,12 @@ class Lake:
         self.root = root
         self.landing = Landing(spark, f"{root}/landing")
         self.store = HoldStore(spark, f"{root}/{STORE_FOLDER}")
-        self.archive = FileLinesTable(
-            spark, f"{root}/archive", schema.ARCHIVE_LINES, schema.VERSION_COLUMNS
-        )
-        self.quarantine = FileLinesTable(
-            spark, f"{root}/quarantine", schema.QUARANTINED_LINES, ("file_id", "modified_at")
+        self.archive = RawArchive(spark, f"{root}/archive")
+        self.quarantine = LogTable(
+            spark,
+            f"{root}/quarantine",
+            schema.QUARANTINED_LINES,
+            keys=("file_id", "modified_at", "line_id"),
         )
         self.load_log = LogTable(spark, f"{root}/load_log", schema.LOAD_LOG)
         self.backup_rejects = SnapshotTable(

@@ -8,7 +8,14 @@ yearly growth rate. The method assumes that growth was steady, which no data her
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlake.functions.days import DayRange, div, is_real_day, is_real_time, month_of_day, month_of_time
+from holdlake.functions.days import (
+    DayRange,
+    div,
+    is_real_day,
+    is_real_time,
+    month_of_day,
+    month_of_time,
+)
 from holdlake.operators.filters import filled_in
 from holdlake.operators.joins import join_checkout_items
 
@@ -92,10 +99,10 @@ def backcast_shares(
     period = DayRange.years(first_year, last_year)
     months = with_estimates(monthly_volumes(holds, checkouts, catalog, period))
 
-    def share(direction: int) -> Column:
-        lent = F.col("estimate") * F.exp(F.col("spread") * direction) if direction else F.col("estimate")
+    def share(lent: Column) -> Column:
         return F.when(F.count(lent) == F.count("*"), F.sum("filled_holds") / F.sum(lent))
 
+    estimate, margin = F.col("estimate"), F.exp("spread")
     estimated_months = F.count_if(~F.col("recorded"))
     shares = (
         months.where(F.col("filled_holds").isNotNull())
@@ -105,9 +112,9 @@ def backcast_shares(
             F.count_if("recorded").alias("recorded_months"),
             estimated_months.alias("estimated_months"),
             F.sum("estimate").alias("estimated_checkouts"),
-            share(0).alias("hold_share"),
-            share(1).alias("share_low"),
-            share(-1).alias("share_high"),
+            share(estimate).alias("hold_share"),
+            share(estimate * margin).alias("share_low"),
+            share(estimate / margin).alias("share_high"),
             F.when(estimated_months == 0, "recorded").otherwise("backcast").alias("basis"),
         )
     )

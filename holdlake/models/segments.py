@@ -13,7 +13,7 @@ _MAX_STARTS = 20
 
 
 def demand_profiles(holds: DataFrame) -> DataFrame:
-    """Per branch, its ``hold_count`` and ``profile``: the share of each item type, in type order."""
+    """Per branch, its ``hold_count`` and ``profile``: each item type's share, in type order."""
     counts = checkpoint(
         holds.where(F.col("item_type").isNotNull()).groupBy("pickup_library", "item_type").count()
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from holdlake.analytics.waits import with_wait
 from holdlake.functions.holds import is_filled
 from holdlake.models.evaluation import Evaluated, evaluated, ranking_quality, split_by_batch
+from holdlake.operators.sizing import gather_if_small
 from holdlake.schema import KEY_COLUMNS
-from holdlake.scratch import checkpoint
 
 # What is known of a hold when it reaches the shelf, besides its wait.
 CODES = ("pickup_library", "item_type", "hold_type", "override_flag")
@@ -40,7 +40,7 @@ class UnclaimedModel:
         """Learn from labelled holds. Like ones become one weighted row, so passes are cheap."""
         band = F.rint(F.log1p("wait_days") * _WAIT_BANDS_PER_UNIT) / _WAIT_BANDS_PER_UNIT
         label = F.col("unclaimed").cast("double").alias("label")
-        cells = checkpoint(examples.groupBy(*CODES, band.alias("log_wait"), label).count())
+        cells = gather_if_small(examples.groupBy(*CODES, band.alias("log_wait"), label).count())
         total, unclaimed = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
         if not total:
             return cls(None, 0.5)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from holdlake.analytics.waits import LONGEST_PLAUSIBLE_WAIT, with_wait
 from holdlake.models.evaluation import Evaluated, absolute_errors, evaluated, split_by_batch
-from holdlake.operators.joins import broadcast_if_small
 from holdlake.operators.series import weighted_percentiles
+from holdlake.operators.sizing import broadcast_if_small, gather_if_small
 from holdlake.schema import KEY_COLUMNS
 from holdlake.scratch import checkpoint
 
@@ -34,7 +34,7 @@ class WaitModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> WaitModel:
         """Learn from holds with ``wait_days``, which are read once, into a histogram."""
-        cells = checkpoint(examples.groupBy("item_type", *FACTOR_CODES, "wait_days").count())
+        cells = gather_if_small(examples.groupBy("item_type", *FACTOR_CODES, "wait_days").count())
         per_type = cells.groupBy("item_type", "wait_days").agg(F.sum("count").alias("count"))
         medians = _lookup(
             weighted_percentiles(per_type, ["item_type"], "wait_days", "count", {"value": 50})
@@ -52,7 +52,8 @@ class WaitModel:
         scored = scored.withColumns({"baseline_days": baseline, "predicted_days": baseline})
         for code, factors in self.factors.items():
             scaled = F.col("predicted_days") * F.coalesce("value", F.lit(1.0))
-            scored = _look_up(scored.drop("value"), factors, code).withColumn("predicted_days", scaled)
+            scored = _look_up(scored.drop("value"), factors, code)
+            scored = scored.withColumn("predicted_days", scaled)
         return scored.drop("value")
 
 

@@ -7,16 +7,6 @@ from pyspark.sql import functions as F
 
 from holdlake.functions.days import div
 
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast after counting it.
-
-    Beyond ``max_rows`` the join shuffles instead, and adaptive execution splits its hot keys.
-    """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-
 
 def attach_item_type(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each copy's ``item_type``. Rows without a catalogued ``item_id`` drop out.

@@ -50,9 +50,8 @@ def batches_of(rows: DataFrame) -> set[int]:
 
 
 def batches_named_by(files: DataFrame) -> set[int]:
-    """The batch dates in a table's ``file_name`` column."""
-    names = files.select("file_name").distinct()
-    dates = names.select(batch_date("file_name").alias("date_inserted"))
+    """The batch dates in the ``file_name`` of a table with one row per delivery."""
+    dates = files.select(batch_date("file_name").alias("date_inserted"))
     return {row.date_inserted for row in dates.collect()} - {None}
 
 

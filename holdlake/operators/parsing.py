@@ -29,7 +29,8 @@ def typed_projection(split: DataFrame, layout: StructType = PAYLOAD) -> DataFram
     columns = []
     for position, field in enumerate(layout):
         text = F.get("fields", position)
-        columns.append((parse_integer(text) if field.dataType == INTEGER else text).alias(field.name))
+        value = parse_integer(text) if field.dataType == INTEGER else text
+        columns.append(value.alias(field.name))
     typed = split.withColumn("_typed", once_per_row(F.struct(*columns)))
     return typed.select(*split.columns, "_typed.*")
 
@@ -40,7 +41,8 @@ def parse_activity(lines: DataFrame) -> DataFrame:
     Needs ``file_name`` and ``line_text``, keeps every line, and works on streams too. The reason
     is the first rule that a line breaks, or null.
     """
-    typed = typed_projection(split_fields(lines.withColumn("date_inserted", batch_date("file_name"))))
+    dated = lines.withColumn("date_inserted", batch_date("file_name"))
+    typed = typed_projection(split_fields(dated))
     reason = (
         F.when(F.col("date_inserted").isNull(), BAD_BATCH_DATE)
         .when(~has_payload_fields(), FIELD_COUNT)

@@ -38,8 +38,9 @@ def weighted_percentiles(
     running = histogram.withColumns(
         {"_reached": F.sum(weight).over(group.orderBy(value)), "_total": F.sum(weight).over(group)}
     )
+    reached, total = F.col("_reached"), F.col("_total")
     points = [
-        F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
+        F.min(F.when(reached * 100 >= total * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return running.groupBy(*keys).agg(*points, *more)

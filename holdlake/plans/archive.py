@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from holdlake.functions.days import utc_literal
 from holdlake.functions.text import batch_date, is_activity_file
 from holdlake.lake import Lake
-from holdlake.operators.joins import broadcast_if_small
 from holdlake.operators.keys import batches_named_by, rows_to_insert
 from holdlake.operators.parsing import accepted, clip_codes, parse_activity
 from holdlake.plans.load import insert_or_ignore
-from holdlake.schema import HOLD_COLUMNS, VERSION_COLUMNS
+from holdlake.schema import HOLD_COLUMNS
 from holdlake.sources.landing import Delivery
 from holdlake.sources.store import HoldStore
 
@@ -24,20 +23,31 @@ log = logging.getLogger(__name__)
 ARCHIVE_ORDER = ("archived_at", "file_name", "modified_at")
 
 
-def archive_lines(lake: Lake, files: DataFrame, lines: DataFrame, run_time: datetime) -> int:
+def archive_lines(
+    lake: Lake, deliveries: Sequence[Delivery], lines: DataFrame, run_time: datetime
+) -> int:
     """Archive the numbered lines of file versions that are new, and return how many there were."""
-    one_per_version = files.groupBy(*VERSION_COLUMNS).agg(F.min("file_id").alias("file_id"))
-    unique = lines.join(broadcast_if_small(one_per_version.select("file_id")), "file_id", "semi")
-    added = lake.archive.add_new_files(unique.withColumn("archived_at", utc_literal(run_time)))
-    log.info("archived %d lines", added)
+    archived = lake.archive.versions()
+    # A version that was delivered twice is taken from the first of its paths.
+    new = {
+        delivery.version: delivery.file_id
+        for delivery in sorted(deliveries, reverse=True)
+        if delivery.version not in archived
+    }
+    if not new:
+        return 0
+    chosen = lines.where(F.col("file_id").isin(list(new.values())))
+    added = lake.archive.append(chosen.withColumn("archived_at", utc_literal(run_time)))
+    log.info("archived %d lines of %d files", added, len(new))
     return added
 
 
-def archive_raw(lake: Lake, run_time: datetime, deliveries: Sequence[Delivery] | None = None) -> int:
+def archive_raw(
+    lake: Lake, run_time: datetime, deliveries: Sequence[Delivery] | None = None
+) -> int:
     """Archive the given deliveries of the landing folder, or all. The files stay in place."""
-    landing = lake.landing
-    chosen = landing.deliveries() if deliveries is None else deliveries
-    return archive_lines(lake, landing.describe(chosen), landing.read(chosen), run_time)
+    chosen = lake.landing.deliveries() if deliveries is None else deliveries
+    return archive_lines(lake, chosen, lake.landing.read(chosen), run_time)
 
 
 def archived_rows(archive: DataFrame) -> DataFrame:
@@ -46,6 +56,11 @@ def archived_rows(archive: DataFrame) -> DataFrame:
     return clip_codes(accepted(parsed)).select(*HOLD_COLUMNS, *ARCHIVE_ORDER)
 
 
+def archived_batches(archive: DataFrame) -> set[int]:
+    """The batch dates in the names of the archived files."""
+    return batches_named_by(archive.select("file_name").distinct())
+
+
 def rebuild_store(store: HoldStore, archive: DataFrame) -> None:
     """Create a lost store and replay the whole archive into it. Safe to repeat or restart.
 
@@ -58,5 +73,5 @@ def rebuild_store(store: HoldStore, archive: DataFrame) -> None:
 def repair_store(store: HoldStore, archive: DataFrame, purged_through: int) -> DataFrame:
     """Add archived rows that the store lacks, leaving purged batches out. Returns the rows."""
     recent = archive.where(batch_date("file_name") > purged_through)
-    wanted = {batch for batch in batches_named_by(archive) if batch > purged_through}
+    wanted = {batch for batch in archived_batches(archive) if batch > purged_through}
     return insert_or_ignore(store, archived_rows(recent), ARCHIVE_ORDER, wanted)

@@ -21,8 +21,9 @@ from holdlake.operators.keys import (
     rows_to_insert,
 )
 from holdlake.operators.parsing import accepted, clip_codes, load_status, parse_activity, rejected
-from holdlake.schema import DELIVERIES, HOLD_COLUMNS, KEY_COLUMNS, PAYLOAD_COLUMNS, QUARANTINED_LINES
+from holdlake.schema import DELIVERIES, HOLD_COLUMNS, KEY_COLUMNS, PAYLOAD_COLUMNS
 from holdlake.scratch import checkpoint, materialize
+from holdlake.sources.frames import local_frame
 from holdlake.sources.landing import Delivery
 from holdlake.sources.store import HoldStore
 
@@ -116,31 +117,37 @@ def load_summary(
 
 def load_lines(
     lake: Lake,
-    files: DataFrame,
+    deliveries: Sequence[Delivery],
     lines: DataFrame,
     *,
     order_by: Sequence[str] = NAME_ORDER,
     clip: bool = True,
 ) -> LoadResult:
-    """Load the numbered ``lines`` of ``files``, and quarantine those that break a rule.
+    """Load the numbered ``lines`` of ``deliveries``, and quarantine those that break a rule.
 
     ``clip=False`` stores codes at full length, since clipping can merge branches or types.
     """
     lake.store.require()
-    parsed = parse_activity(lines)
-    bad_lines = materialize(rejected(parsed).select(*QUARANTINED_LINES.names))
-    lake.quarantine.add_new_files(bad_lines)
+    files, parsed = lake.landing.describe(deliveries), parse_activity(lines)
+    bad_lines = lake.quarantine.append(rejected(parsed))
 
     rows = accepted(parsed).select(*HOLD_COLUMNS, *DELIVERIES.names)
     rows = clip_codes(rows) if clip else rows
     added = insert_or_ignore(lake.store, rows, order_by, batches_named_by(files))
 
-    summary = checkpoint(load_summary(files, lines, added, bad_lines))
-    handled, failed, inserted = summary.agg(
-        F.count("*"), F.count_if(F.col("rejected") > 0), F.coalesce(F.sum("inserted"), F.lit(0))
-    ).first()
-    log.info("loaded %d rows from %d files, of which %d failed", inserted, handled, failed)
-    return LoadResult(summary, added, handled, failed, inserted)
+    summary = load_summary(files, lines, added, bad_lines)
+    per_file = summary.collect()
+    result = LoadResult(
+        summary=local_frame(lake.spark, per_file, summary.schema),
+        added=added,
+        files=len(per_file),
+        failed_files=sum(outcome.rejected > 0 for outcome in per_file),
+        inserted=sum(outcome.inserted for outcome in per_file),
+    )
+    log.info(
+        "loaded %d rows; %d of %d files failed", result.inserted, result.failed_files, result.files
+    )
+    return result
 
 
 def load_activity(
@@ -148,6 +155,5 @@ def load_activity(
 ) -> LoadResult:
     """Load the given deliveries of the landing folder, or all of them."""
     lake.store.require()
-    landing = lake.landing
-    chosen = landing.deliveries() if deliveries is None else deliveries
-    return load_lines(lake, landing.describe(chosen), landing.read(chosen), clip=clip)
+    chosen = lake.landing.deliveries() if deliveries is None else deliveries
+    return load_lines(lake, chosen, lake.landing.read(chosen), clip=clip)

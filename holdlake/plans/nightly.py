@@ -44,9 +44,9 @@ def run_nightly(lake: Lake, source: str, run_time: datetime) -> CycleResult:
     fetched = fetch_files(Landing(lake.spark, source), lake.landing, skip=handled)
 
     waiting = [found for found in lake.landing.deliveries() if found.version not in handled]
-    files, lines = lake.landing.describe(waiting), lake.landing.read(waiting)
-    load = load_lines(lake, files, lines)
-    archived = archive_lines(lake, files, lines, run_time)
+    lines = lake.landing.read(waiting)
+    load = load_lines(lake, waiting, lines)
+    archived = archive_lines(lake, waiting, lines, run_time)
     mark_handled(lake, load, run_time)
 
     result = CycleResult(len(fetched), load, archived)
@@ -65,7 +65,8 @@ def fetch_files(
     landed = {found.file_id for found in landing.deliveries(prefix="")}
     originals, copies = [], {}
     for offered in source.deliveries(prefix=""):
-        target = f"{offered.modified_at:%Y%m%dT%H%M%S.%f}/{offered.file_id}"
+        joint = "-" if "/" in offered.file_id else "/"
+        target = f"{offered.modified_at:%Y%m%dT%H%M%S.%f}{joint}{offered.file_id}"
         if target not in landed and offered.version not in skip:
             originals.append(offered)
             copies[offered.file_id] = offered._replace(file_id=target)

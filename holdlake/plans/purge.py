@@ -39,7 +39,8 @@ def count_purgeable(holds: DataFrame, milestone: int) -> DataFrame:
     """One row: the ``expired_rows`` and ``expired_batches`` of a purge up to ``milestone``."""
     expired, _ = split_at_milestone(holds, milestone)
     return expired.agg(
-        F.count("*").alias("expired_rows"), F.countDistinct("date_inserted").alias("expired_batches")
+        F.count("*").alias("expired_rows"),
+        F.countDistinct("date_inserted").alias("expired_batches"),
     )
 
 

@@ -135,7 +135,9 @@ def export_history_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keyed_lines(scan_dump(spark, folder))
 
 
-def purge_old_batches(spark: SparkSession, data_dir: str, milestone: str = "2016-01-01") -> DataFrame:
+def purge_old_batches(
+    spark: SparkSession, data_dir: str, milestone: str = "2016-01-01"
+) -> DataFrame:
     """Where each hold lies after a purge, in the backup or the store, as a line of text."""
     lake = Lake.trial(spark, Tables(spark, data_dir).holds)
     purge.purge(lake, milestone, confirmed=True)

@@ -86,7 +86,7 @@ def preview_purges(requests: DataFrame, holds: DataFrame) -> DataFrame:
     asked = requests.where(F.col("job_name") == "purge").select(
         "request_id", normalize_day_key("job_argument").alias("milestone")
     )
-    batches = holds.groupBy(F.col("date_inserted").alias("milestone")).agg(F.count("*").alias("size"))
+    batches = holds.groupBy("date_inserted").count().toDF("milestone", "size")
     # The time line has one row per batch and per request, so one running total serves them all.
     time_line = batches.unionByName(asked, allowMissingColumns=True)
     so_far = Window.orderBy("milestone")
@@ -156,7 +156,9 @@ def _write_reports(usable: DataFrame, rows: DataFrame, folder: str) -> None:
     headers = usable.withColumns({end: F.format_string("%08d", end) for end in ends}).select(
         "request_id", F.concat_ws(",", labels, *map(format_day, ends)).alias("line")
     )
-    line = _by_job(report_line([*_GROUPS, "row_count"]), report_line([*CHECKOUT_GROUPS, "row_count"]))
+    line = _by_job(
+        report_line([*_GROUPS, "row_count"]), report_line([*CHECKOUT_GROUPS, "row_count"])
+    )
     (
         # A header has no job name, and nulls sort first.
         headers.unionByName(rows.withColumn("line", line), allowMissingColumns=True)

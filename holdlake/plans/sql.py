@@ -99,7 +99,8 @@ HOLD_LOOKUPS = "\nUNION ALL\n".join(
         "hold_type": "hold_type = 'C'",
         "closed": "date_inactive BETWEEN 20180601 AND 20180607",
         "available": "date_available = 20180615",
-        "branch_closed": "pickup_library = 'LBALDR' AND date_inactive BETWEEN 20180101 AND 20180331",
+        "branch_closed": """pickup_library = 'LBALDR'
+            AND date_inactive BETWEEN 20180101 AND 20180331""",
         "key": "date_inserted = 20180604 AND line_id = 7",
     }.items()
 )
@@ -108,7 +109,12 @@ CREATE_HOLD_STORE = "\nUNION ALL\n".join(
     f"""SELECT '{stage}' AS stage, count(*) AS row_count,
                count(DISTINCT date_inserted) AS batch_count,
                '{",".join(HOLD_COLUMNS)}' AS column_list FROM hold_history WHERE {is_full}"""
-    for stage, is_full in {"created": False, "filled": True, "kept": True, "replaced": False}.items()
+    for stage, is_full in {
+        "created": False,
+        "filled": True,
+        "kept": True,
+        "replaced": False,
+    }.items()
 )
 
 CLUSTER_HOLD_STORE = f"SELECT {COLUMNS} FROM hold_history"

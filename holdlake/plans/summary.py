@@ -9,7 +9,11 @@ from holdlake.schema import INTEGER, TEXT, struct_of
 from holdlake.sources.stored import CountTable
 
 _SUMMARY = struct_of(
-    close_month=INTEGER, pickup_library=TEXT, inactive_reason=TEXT, item_type=TEXT, hold_count=INTEGER
+    close_month=INTEGER,
+    pickup_library=TEXT,
+    inactive_reason=TEXT,
+    item_type=TEXT,
+    hold_count=INTEGER,
 )
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from holdlake.functions.text import is_activity_file
-from holdlake.operators.joins import broadcast_if_small
 from holdlake.operators.ordering import number_lines
+from holdlake.operators.sizing import broadcast_if_small
 
 
 def activity_only(files: DataFrame) -> DataFrame:

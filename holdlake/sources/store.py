@@ -14,14 +14,13 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdlake.errors import ConcurrentWriteError, MissingTableError
 from holdlake.functions.days import div
 from holdlake.schema import HOLD_COLUMNS, HOLDS
 from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem, literal_path
-from holdlake.sources.frames import empty_frame, shuffle_width
+from holdlake.sources.frames import conform, empty_frame, shuffle_width
 
 # A batch is written in blocks of consecutive lines, so a huge one is spread over many tasks.
 LINES_PER_FILE = 8_000_000
@@ -59,14 +58,14 @@ class HoldStore:
     def replace_with(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content in one step, keeping their partitioning and order."""
         with self._editions.new(_CREATED) as folder:
-            _conform(rows).write.partitionBy("date_inserted").parquet(folder)
+            conform(rows, HOLDS).write.partitionBy("date_inserted").parquet(folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be free; ``insert_or_ignore`` checks them first."""
         self.require()
         edition = self._editions.latest()
         (
-            _conform(rows)
+            conform(rows, HOLDS)
             .repartition(shuffle_width(self.spark), "date_inserted", div("line_id", LINES_PER_FILE))
             .write.mode("append")
             .partitionBy("date_inserted")
@@ -117,7 +116,3 @@ class HoldStore:
                 milestone = int(edition.label.removeprefix(_DELETED_THROUGH))
                 deleted_through = max(deleted_through, milestone)
         return layout
-
-
-def _conform(rows: DataFrame) -> DataFrame:
-    return rows.select([F.col(field.name).cast(field.dataType) for field in HOLDS])

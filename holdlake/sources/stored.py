@@ -8,25 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdlake.functions.logic import any_of
-from holdlake.operators.joins import broadcast_if_small
 from holdlake.sources.editions import Edition, Editions
-from holdlake.sources.frames import empty_frame, parquet_frame
+from holdlake.sources.frames import conform, empty_frame, parquet_frame
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self._editions = Editions(spark, path)
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str) -> str:
         with self._editions.new(label) as folder:
-            self._conform(rows).write.parquet(folder)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+            conform(rows, self.schema).write.parquet(folder)
+        return folder
 
     def _scan(self, editions: Sequence[Edition]) -> DataFrame:
         return parquet_frame(self.spark, [edition.path for edition in editions], self.schema)
@@ -43,44 +42,16 @@ class SnapshotTable(_StoredTable):
 
 
 class LogTable(_StoredTable):
-    """A table that only grows."""
+    """A table that only grows. Rows that a repeated job adds again are read once, by ``keys``."""
 
     def read(self) -> DataFrame:
-        return self._scan(self._editions.finished())
-
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "appended")
-
+        editions = self._editions.finished()
+        rows = self._scan(editions)
+        return rows.dropDuplicates(self.keys) if self.keys and len(editions) > 1 else rows
 
-class FileLinesTable(_StoredTable):
-    """Lines of files, in which each file, as ``keys`` identify it, is stored once and whole.
-
-    Each edition lists its files beside its lines, so finding out what is new reads no old line.
-    """
-
-    def read(self) -> DataFrame:
-        return parquet_frame(self.spark, self._folders("lines"), self.schema)
-
-    def files(self) -> DataFrame:
-        """The ``keys`` of the files that have a line in the table."""
-        schema = StructType([self.schema[key] for key in self.keys])
-        return parquet_frame(self.spark, self._folders("files"), schema)
-
-    def add_new_files(self, lines: DataFrame) -> int:
-        """Add the lines of files that are not here yet, and return how many lines that were."""
-        new = self._conform(lines)
-        if self._editions.finished():
-            new = new.join(broadcast_if_small(self.files()), self.keys, "left_anti")
-            if new.isEmpty():
-                return 0
-        with self._editions.new("added") as folder:
-            new.write.parquet(f"{folder}/lines")
-            written = parquet_frame(self.spark, [f"{folder}/lines"], self.schema)
-            written.select(*self.keys).distinct().write.parquet(f"{folder}/files")
-        return written.count()
-
-    def _folders(self, name: str) -> list[str]:
-        return [f"{edition.path}/{name}" for edition in self._editions.finished()]
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as written."""
+        return parquet_frame(self.spark, [self._write(rows, "appended")], self.schema)
 
 
 class CountTable(_StoredTable):
@@ -134,7 +105,7 @@ class UpsertTable(_StoredTable):
         return self._newest(layers) if layers else self._scan([])
 
     def has(self, change: str) -> bool:
-        return self._editions.has(self._WHOLE + change) or self._editions.has(self._CHANGED + change)
+        return any(self._editions.has(kind + change) for kind in (self._WHOLE, self._CHANGED))
 
     def upsert(self, rows: DataFrame, change: str) -> bool:
         """Insert or replace rows with unique keys, unless ``change`` was applied before."""
@@ -144,7 +115,7 @@ class UpsertTable(_StoredTable):
         if len(layers) < self.MAX_LAYERS:
             self._write(rows, self._CHANGED + change)
         else:
-            stacked = [*(self._scan([edition]) for edition in layers), self._conform(rows)]
+            stacked = [*(self._scan([edition]) for edition in layers), conform(rows, self.schema)]
             self._write(self._newest(stacked), self._WHOLE + change)
         return True
 

@@ -7,8 +7,6 @@ from holdlake.lake import Lake
 from holdlake.plans.archive import archive_lines
 from holdlake.plans.load import ARRIVAL_ORDER, load_lines
 from holdlake.plans.nightly import mark_handled
-from holdlake.schema import DELIVERIES
-from holdlake.scratch import materialize
 from holdlake.streaming.runner import StreamJob
 
 
@@ -23,11 +21,12 @@ def ingest_new_files(lake: Lake) -> StreamJob:
     landing = lake.landing
 
     def ingest(scanned: DataFrame, _batch_id: int) -> None:
-        run_time = utc_now()
-        lines = landing.number(scanned, landing.deliveries())
-        files = materialize(lines.select(*DELIVERIES.names).distinct())
-        load = load_lines(lake, files, lines, order_by=ARRIVAL_ORDER)
-        archive_lines(lake, files, lines, run_time)
+        run_time, landed = utc_now(), landing.deliveries()
+        lines = landing.number(scanned, landed)
+        in_batch = {row.file_id for row in lines.select("file_id").distinct().collect()}
+        arrived = [delivery for delivery in landed if delivery.file_id in in_batch]
+        load = load_lines(lake, arrived, lines, order_by=ARRIVAL_ORDER)
+        archive_lines(lake, arrived, lines, run_time)
         mark_handled(lake, load, run_time)
 
     return StreamJob(landing.watch(), ingest, f"{lake.root}/_ingest_progress")

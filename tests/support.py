@@ -69,7 +69,9 @@ def line(**changes) -> str:
     return "".join(f"{value}|" for value in hold(**changes)[: len(PAYLOAD_COLUMNS)])
 
 
-def deliver(folder, name: str, lines: Iterable[str], modified: datetime = datetime(2020, 3, 5)) -> Path:
+def deliver(
+    folder, name: str, lines: Iterable[str], modified: datetime = datetime(2020, 3, 5)
+) -> Path:
     """Write an activity file; ``name`` is what follows the usual prefix."""
     path = Path(folder) / f"Holds_activity_for_{name}"
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -123,7 +125,9 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Check a result's column names, types and rows against a SQL statement."""
     answer = run_sql(folder, statement)
-    assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind, *_ in answer.description]
+    assert result.dtypes == [
+        (name, _SPARK_TYPES[str(kind)]) for name, kind, *_ in answer.description
+    ]
     actual, expected = rows(result), in_order(answer.fetchall())
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
