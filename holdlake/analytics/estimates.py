@@ -6,6 +6,7 @@ from pyspark.sql.types import BinaryType
 
 from holdlake.analytics.waits import with_wait
 from holdlake.functions.days import DayRange, is_real_time, month_of_time
+from holdlake.operators.series import with_grand_total
 from holdlake.plans.reports import checkouts_by_branch
 from holdlake.schema import INTEGER, TEXT, struct_of
 from holdlake.scratch import checkpoint
@@ -46,14 +47,10 @@ class ItemSketches:
 
     def distinct_items(self) -> DataFrame:
         """Estimates per branch and month, per branch and overall; null marks a total."""
-        return (
-            self._table.read()
-            .rollup("branch_code", "report_month")
-            .agg(
-                F.sum("checkout_count").alias("checkout_count"),
-                F.hll_sketch_estimate(F.hll_union_agg("items")).alias("distinct_items"),
-            )
-        )
+        keys = ["branch_code", "report_month"]
+        loans = F.sum("checkout_count").alias("checkout_count")
+        items = F.hll_sketch_estimate(F.hll_union_agg("items")).alias("distinct_items")
+        return with_grand_total(self._table.read().rollup(*keys).agg(loans, items), keys)
 
 
 def wait_percentiles(holds: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

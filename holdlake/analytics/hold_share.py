@@ -22,6 +22,7 @@ from holdlake.functions.holds import hold_share, is_filled
 from holdlake.functions.text import comparable_branch, comparable_type
 from holdlake.operators.filters import filled_in
 from holdlake.operators.joins import join_checkout_items
+from holdlake.operators.series import with_grand_total
 from holdlake.scratch import checkpoint
 
 # The language group of material that is not in the library's main language.
@@ -83,13 +84,13 @@ def share_by_audience(shares: DataFrame, item_types: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("item_type", *groups)).alias("first"))
         .select(F.col("clipped_type").alias("item_type"), *[f"first.{name}" for name in groups])
     )
-    return (
+    subtotals = (
         shares.join(meanings, "item_type", "left")
         .fillna("unknown", groups)
         .cube(*groups)
         .agg(*_totals("filled_holds", "checkout_count"))
-        .withColumn("hold_share", hold_share())
     )
+    return with_grand_total(subtotals, groups).withColumn("hold_share", hold_share())
 
 
 def turnover_by_type(

@@ -1,10 +1,12 @@
 """Faults in the checkouts that distort the comparison with holds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.analytics.circulation import daily_checkouts
 from holdlake.functions.days import DayRange, date_to_day, shift_day
+from holdlake.functions.logic import sum_where
+from holdlake.operators.joins import mark_catalogued
 from holdlake.operators.series import fill_calendar
 
 WEEKS_COMPARED = 8
@@ -13,22 +15,18 @@ WEEKS_COMPARED = 8
 def lost_checkouts(checkouts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per branch, the checkouts that reports lose because their item is missing or unknown."""
     no_item = F.col("item_id").isNull()
-    unknown = ~no_item & F.col("catalogued").isNull()
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    unknown = ~no_item & ~F.col("catalogued")
     return (
         checkouts.groupBy("branch_code", "item_id")
         .count()
-        .join(catalog.select("item_id", F.lit(True).alias("catalogued")), "item_id", "left")
+        .transform(mark_catalogued, catalog)
         .groupBy("branch_code")
         .agg(
             F.sum("count").alias("checkout_count"),
-            rows_where(no_item).alias("null_item_rows"),
-            rows_where(unknown).alias("unknown_item_rows"),
+            sum_where(no_item).alias("null_item_rows"),
+            sum_where(unknown).alias("unknown_item_rows"),
             F.count_if(unknown).alias("unknown_items"),
-            (rows_where(no_item | unknown) / F.sum("count")).alias("lost_share"),
+            (sum_where(no_item | unknown) / F.sum("count")).alias("lost_share"),
         )
     )
 

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import DayRange, date_to_day
+from holdlake.functions.logic import any_of, sum_where
 from holdlake.functions.text import batch_date, clip_text
 from holdlake.operators.filters import filter_day_range
-from holdlake.operators.keys import batches_named_by, in_batches, payload, rows_to_insert
+from holdlake.operators.joins import mark_catalogued
+from holdlake.operators.keys import files_per_batch, in_batches, payload, rows_to_insert
 from holdlake.operators.parsing import accepted, clip_codes, parse_activity
+from holdlake.plans.extract import due_for_extract
 from holdlake.plans.load import NAME_ORDER
 from holdlake.plans.reports import HOLD_GROUPS, holds_by_branch
-from holdlake.schema import CODE_WIDTHS, KEY_COLUMNS, PAYLOAD_COLUMNS
+from holdlake.schema import CODE_WIDTHS, INTEGER, KEY_COLUMNS, PAYLOAD, PAYLOAD_COLUMNS
 from holdlake.sources.captured import activity_only
 
 
@@ -40,7 +43,7 @@ def conflicting_lines(files: DataFrame, lines: DataFrame, holds: DataFrame) -> D
 
     ``winner_file_id`` is that row's file, or null if it is stored already.
     """
-    stored = in_batches(holds, batches_named_by(files))
+    stored = in_batches(holds, files_per_batch(files))
     rivals = stored.unionByName(_loadable(lines), allowMissingColumns=True)
     # A key has one row per file at most. A stored row has no file name, and nulls sort first.
     by_precedence = Window.partitionBy(*KEY_COLUMNS).orderBy(*NAME_ORDER)
@@ -63,7 +66,7 @@ def restated_groups(
     files: DataFrame, lines: DataFrame, holds: DataFrame, period: DayRange
 ) -> DataFrame:
     """The groups of the holds report for ``period`` that loading ``lines`` would raise."""
-    added = rows_to_insert(_loadable(lines), in_batches(holds, batches_named_by(files)), NAME_ORDER)
+    added = rows_to_insert(_loadable(lines), in_batches(holds, files_per_batch(files)), NAME_ORDER)
     raised = (
         filter_day_range(added, "date_inactive", period)
         .groupBy(*HOLD_GROUPS)
@@ -102,5 +105,50 @@ def uncovered_days(files: DataFrame, holds: DataFrame, period: DayRange) -> Data
     )
 
 
+def short_batches(
+    files: DataFrame, lines: DataFrame, archive: DataFrame, holds: DataFrame
+) -> DataFrame:
+    """Stored batches that end before the longest file known for their date does.
+
+    That is the mark of a load that stopped halfway, which leaves no gap between line numbers.
+    """
+    waiting = lines.groupBy("file_id").agg(F.count("*").alias("length")).join(files, "file_id")
+    archived = archive.groupBy("file_name").agg(F.max("line_id").alias("length"))
+    lengths = (
+        activity_only(archived.unionByName(waiting.select("file_name", "length")))
+        .groupBy(batch_date("file_name").alias("date_inserted"))
+        .agg(F.max("length").alias("file_lines"))
+    )
+    return (
+        holds.groupBy("date_inserted")
+        .agg(F.count("*").alias("stored_rows"), F.max("line_id").alias("last_stored_line"))
+        .join(lengths, "date_inserted")
+        .where(F.col("file_lines") > F.col("last_stored_line"))
+    )
+
+
+def extract_fates(live_holds: DataFrame, catalog: DataFrame, run_day: int) -> DataFrame:
+    """Per branch, how many lines the day's extract is due to give, and where they get lost.
+
+    The extract drops holds whose copy is not in the catalogue. It writes a null integer as
+    nothing, and the load then rejects the line.
+    """
+    blank = any_of(F.col(field.name).isNull() for field in PAYLOAD if field.dataType == INTEGER)
+    known = F.col("catalogued")
+    return (
+        due_for_extract(live_holds, run_day)
+        .groupBy("pickup_library", "item_id", blank.alias("blank"))
+        .count()
+        .transform(mark_catalogued, catalog)
+        .groupBy("pickup_library")
+        .agg(
+            F.sum("count").alias("due_lines"),
+            sum_where(~known).alias("dropped_lines"),
+            sum_where(known & F.col("blank")).alias("rejected_lines"),
+            sum_where(known & ~F.col("blank")).alias("loadable_lines"),
+        )
+    )
+
+
 def _loadable(lines: DataFrame) -> DataFrame:
     return clip_codes(accepted(parse_activity(lines))).drop("line_text")

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import days_between, div, is_real_day
-from holdlake.functions.logic import any_of
-from holdlake.operators.keys import first_per_key, in_batches, payload
+from holdlake.functions.logic import any_of, sum_where
+from holdlake.operators.keys import batches_of, first_per_key, in_batches, payload
 from holdlake.operators.ordering import with_previous
+from holdlake.operators.parsing import accepted, parse_backup
 from holdlake.plans.archive import ARCHIVE_ORDER, archived_batches, archived_rows
-from holdlake.schema import KEY_COLUMNS
+from holdlake.plans.purge import BACKUP_ORDER
+from holdlake.schema import CODE_WIDTHS, KEY_COLUMNS
+from holdlake.scratch import materialize
 
 _WORD_BITS = 64
 _LINES_PER_BLOCK = 1 << 22
@@ -53,6 +56,28 @@ def failed_checks(holds: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(holds: DataFrame) -> DataFrame:
+    """Codes that differ from a more common one only in case, padding or Unicode form.
+
+    Reports compare text exactly, so each such spelling splits rows off into a group of its own.
+    """
+    codes = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("spelling"))
+        for name in CODE_WIDTHS
+    ]
+    meant = F.collate(F.trim("spelling"), "UNICODE_CI")
+    by_frequency = Window.partitionBy("column_name", meant).orderBy(F.desc("row_count"), "spelling")
+    return (
+        holds.select("date_inserted", F.inline(F.array(*codes)))
+        .dropna()
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"), F.max("date_inserted").alias("latest_batch"))
+        .withColumn("usual_spelling", F.first("spelling").over(by_frequency))
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .select("column_name", "spelling", "usual_spelling", "row_count", "latest_batch")
+    )
+
+
 def missing_line_runs(holds: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> DataFrame:
     """Runs of line numbers that a batch lacks below its last: rejected lines never mended.
 
@@ -150,3 +175,41 @@ def reconcile_archive(holds: DataFrame, archive: DataFrame) -> DataFrame:
             (unmatched == 0).alias("restorable"),
         )
     )
+
+
+def backup_health(backup_lines: DataFrame, holds: DataFrame) -> DataFrame:
+    """Per purge backup, what a restore would make of its lines.
+
+    Each line is unreadable, a repeat of another line of the same backup, outranked by another
+    backup line with its key, ignored because the key is stored again, or restorable.
+    """
+    counted = backup_lines.groupBy(*BACKUP_ORDER).agg(F.count("*").alias("copies"))
+    lines = parse_backup(materialize(counted))
+    readable = accepted(lines)
+    stored = in_batches(holds, batches_of(readable)).select(*KEY_COLUMNS, F.lit(True).alias("back"))
+    winners = (
+        first_per_key(readable, BACKUP_ORDER)
+        .join(stored, list(KEY_COLUMNS), "left")
+        .groupBy("backup_name")
+        .agg(F.count("*").alias("winning"), F.count("back").alias("stored_lines"))
+    )
+    is_readable = F.col("reject_reason").isNull()
+    totals = lines.groupBy("backup_name").agg(
+        F.sum("copies").alias("line_count"),
+        sum_where(~is_readable, "copies").alias("unreadable_lines"),
+        (sum_where(is_readable, "copies") - F.count_if(is_readable)).alias("repeated_lines"),
+        F.count_if(is_readable).alias("different"),
+    )
+    return (
+        totals.join(winners, "backup_name", "left")
+        .fillna(0)
+        .select(
+            "backup_name",
+            "line_count",
+            "unreadable_lines",
+            "repeated_lines",
+            (F.col("different") - F.col("winning")).alias("outranked_lines"),
+            "stored_lines",
+            (F.col("winning") - F.col("stored_lines")).alias("restorable_lines"),
+        )
+    )

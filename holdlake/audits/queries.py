@@ -50,11 +50,32 @@ def missing_batch_days(
     return deliveries.uncovered_days(tables.activity_files, tables.holds, period)
 
 
+def truncated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored batches that lack the end of their file."""
+    tables = Tables(spark, data_dir)
+    return deliveries.short_batches(
+        tables.activity_files, tables.activity_lines, tables.archive_lines, tables.holds
+    )
+
+
+def extract_losses(
+    spark: SparkSession, data_dir: str, run_day: int = defaults.RUN_DAY
+) -> DataFrame:
+    """The closed holds of each branch that would not survive the way into the store."""
+    tables = Tables(spark, data_dir)
+    return deliveries.extract_fates(tables.live_holds, tables.catalog, run_day)
+
+
 def history_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, the stored values that loaded but make no sense."""
     return history.failed_checks(Tables(spark, data_dir).holds)
 
 
+def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt codes in the store, each with the spelling that was meant."""
+    return history.spelling_variants(Tables(spark, data_dir).holds)
+
+
 def line_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line numbers that each stored batch lacks."""
     return history.missing_line_runs(Tables(spark, data_dir).holds)
@@ -78,11 +99,24 @@ def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reconcile_archive(tables.holds, tables.archive_lines)
 
 
+def backup_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each purge backup could still undo its purge."""
+    tables = Tables(spark, data_dir)
+    return history.backup_health(tables.backup_lines, tables.holds)
+
+
 def identical_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that are an earlier one sent again."""
     return repeats.resent_batches(Tables(spark, data_dir).holds)
 
 
+def holds_report_without_resends(
+    spark: SparkSession, data_dir: str, period: DayRange = defaults.REPORT_PERIOD
+) -> DataFrame:
+    """What the holds report would say if no file had been loaded twice."""
+    return repeats.report_without_resends(Tables(spark, data_dir).holds, period)
+
+
 def similar_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of batches that are mostly the same file."""
     return repeats.similar_batch_pairs(Tables(spark, data_dir).holds)

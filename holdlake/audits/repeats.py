@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import DayRange
+from holdlake.functions.logic import sum_where
 from holdlake.operators.filters import filter_day_range
+from holdlake.plans.reports import HOLD_GROUPS
 from holdlake.schema import PAYLOAD_COLUMNS
 from holdlake.scratch import checkpoint
 
@@ -37,6 +39,25 @@ def resent_batches(holds: DataFrame) -> DataFrame:
     )
 
 
+def report_without_resends(holds: DataFrame, period: DayRange) -> DataFrame:
+    """The holds report as it stands, and corrected for batches that are exact resends."""
+    resent = resent_batches(holds).select("date_inserted", F.lit(True).alias("is_resent"))
+    reported = F.sum("typed")
+    repeated = sum_where(F.col("is_resent"), "typed")
+    return (
+        filter_day_range(holds, "date_inactive", period)
+        .groupBy("date_inserted", *HOLD_GROUPS)
+        .agg(F.count("item_type").alias("typed"))
+        .join(resent, "date_inserted", "left")
+        .groupBy(*HOLD_GROUPS)
+        .agg(
+            reported.alias("reported_count"),
+            repeated.alias("resent_count"),
+            (reported - repeated).alias("corrected_count"),
+        )
+    )
+
+
 def similar_batch_pairs(holds: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Pairs of batches whose sets of payloads have a Jaccard similarity of ``threshold`` or more.
 

@@ -6,8 +6,10 @@ from holdlake.operators.sql import (
     COLUMNS,
     LOADABLE_LINES,
     LOADED_ROWS,
+    NUMBERED_LINES,
     PARSED_LINES,
     PAYLOAD,
+    READABLE_BACKUP_LINES,
 )
 from holdlake.schema import CODE_WIDTHS, PAYLOAD_COLUMNS
 
@@ -62,6 +64,46 @@ SELECT min(d) AS first_missing, max(d) AS last_missing, count(*) AS missing_days
 FROM (SELECT d, n - row_number() OVER (ORDER BY n) AS run FROM calendar ANTI JOIN covered USING (d))
 GROUP BY run"""
 
+TRUNCATED_BATCHES = f"""
+WITH lengths AS (
+    SELECT {BATCH_DATE} AS date_inserted, max(line_id) AS file_lines
+    FROM (SELECT file_name, line_id FROM archive_lines
+          UNION ALL SELECT file_name, line_id FROM ({NUMBERED_LINES}))
+    WHERE {IS_ACTIVITY_FILE} GROUP BY 1
+)
+SELECT date_inserted, count(*) AS stored_rows, max(line_id) AS last_stored_line, file_lines
+FROM hold_history JOIN lengths USING (date_inserted)
+GROUP BY date_inserted, file_lines HAVING file_lines > max(line_id)"""
+
+EXTRACT_LOSSES = """
+WITH due AS (
+    SELECT * FROM live_holds
+    WHERE date_inactive > 0 AND date_inactive < 20190501 AND inactive_reason = 'FILLED'
+    UNION ALL SELECT * FROM live_holds WHERE date_inactive > 0 AND date_inactive < 20190131
+), fates AS (
+    SELECT pickup_library, CASE WHEN c.item_id IS NULL THEN 'dropped'
+        WHEN date_hold_placed IS NULL OR pickup_notices IS NULL OR date_notified IS NULL
+            OR date_available IS NULL THEN 'rejected' ELSE 'loadable' END AS fate
+    FROM due LEFT JOIN catalog_copies c ON due.item_id = c.item_id
+)
+SELECT pickup_library, count(*) AS due_lines, count(*) FILTER (fate = 'dropped') AS dropped_lines,
+       count(*) FILTER (fate = 'rejected') AS rejected_lines,
+       count(*) FILTER (fate = 'loadable') AS loadable_lines
+FROM fates GROUP BY pickup_library"""
+
+_STORED_CODES = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {name} AS spelling, date_inserted FROM hold_history"
+    for name in CODE_WIDTHS
+)
+
+CODE_SPELLING_VARIANTS = f"""
+SELECT column_name, spelling,
+       first(spelling) OVER (PARTITION BY column_name, upper(nfc_normalize(trim(spelling, ' ')))
+                             ORDER BY count(*) DESC, spelling) AS usual_spelling,
+       count(*) AS row_count, max(date_inserted) AS latest_batch
+FROM ({_STORED_CODES}) WHERE spelling IS NOT NULL
+GROUP BY column_name, spelling QUALIFY spelling <> usual_spelling"""
+
 _FAILURES = {
     "missing_text": "pickup_library = '' OR inactive_reason = '' OR coalesce(item_type, '') = ''",
     "padded_text": """pickup_library <> trim(pickup_library, ' ')
@@ -122,6 +164,24 @@ SELECT date_inserted, count(*) FILTER (outcome = 'equal') AS equal_rows,
        bool_and(outcome IN ('equal', 'archive')) AS restorable
 FROM compared GROUP BY date_inserted"""
 
+BACKUP_INTEGRITY = f"""
+WITH ranked AS (
+    SELECT backup_name, h.line_id IS NOT NULL AS is_stored,
+           row_number() OVER (PARTITION BY date_inserted, line_id
+                              ORDER BY backup_name, line_text) = 1 AS wins, copies
+    FROM (SELECT backup_name, line_text, date_inserted, line_id, count(*) AS copies
+          FROM ({READABLE_BACKUP_LINES}) GROUP BY 1, 2, 3, 4)
+    LEFT JOIN hold_history h USING (date_inserted, line_id)
+)
+SELECT backup_name, line_count,
+       CAST(line_count - coalesce(sum(copies), 0) AS BIGINT) AS unreadable_lines,
+       CAST(coalesce(sum(copies - 1), 0) AS BIGINT) AS repeated_lines,
+       count(*) FILTER (NOT wins) AS outranked_lines,
+       count(*) FILTER (wins AND is_stored) AS stored_lines,
+       count(*) FILTER (wins AND NOT is_stored) AS restorable_lines
+FROM (SELECT backup_name, count(*) AS line_count FROM backup_lines GROUP BY 1)
+LEFT JOIN ranked USING (backup_name) GROUP BY backup_name, line_count"""
+
 IDENTICAL_BATCHES = f"""
 WITH batches AS (
     SELECT date_inserted, count(*) AS row_count, list_sort(list(struct_pack({PAYLOAD}))) AS content
@@ -130,6 +190,13 @@ WITH batches AS (
 SELECT date_inserted, min(date_inserted) OVER (PARTITION BY content) AS original_date, row_count
 FROM batches QUALIFY original_date < date_inserted"""
 
+HOLDS_REPORT_WITHOUT_RESENDS = f"""
+SELECT pickup_library, inactive_reason, item_type, count(item_type) AS reported_count,
+       count(item_type) FILTER (original_date IS NOT NULL) AS resent_count,
+       count(item_type) FILTER (original_date IS NULL) AS corrected_count
+FROM hold_history LEFT JOIN ({IDENTICAL_BATCHES}) USING (date_inserted)
+WHERE date_inactive BETWEEN 20180101 AND 20181231 GROUP BY 1, 2, 3"""
+
 BATCH_SIMILARITIES = f"""
 WITH members AS (
     SELECT DISTINCT date_inserted, struct_pack({PAYLOAD}) AS payload FROM hold_history

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "audits", "analytics", "models")
+_PACKAGES = ("plans", "audits", "analytics", "models", "tracing")
 
 
 def public_functions(module: ModuleType) -> dict[str, Query]:

@@ -10,7 +10,7 @@ class MissingTableError(HoldlakeError):
 
 
 class InvalidArgumentError(HoldlakeError, ValueError):
-    """A typed date, range or label cannot be used."""
+    """A typed date, range, label or folder cannot be used."""
 
 
 class IncompleteOutputError(HoldlakeError):

@@ -13,6 +13,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def sum_where(condition: Column, counted: str = "count") -> Column:
+    """``count_if`` for rows that were counted before: the sum of ``counted`` where it holds."""
+    return F.sum(F.when(condition, F.col(counted)).otherwise(0))
+
+
 def once_per_row(value: Column) -> Column:
     """``value``, for ``withColumn``, computed only once.
 

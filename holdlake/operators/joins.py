@@ -16,6 +16,12 @@ def attach_item_type(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(catalog.select("item_id", "item_type"), "item_id")
 
 
+def mark_catalogued(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``catalogued``: whether the row's ``item_id`` is in the catalogue. All rows stay."""
+    known = catalog.select("item_id", F.lit(True).alias("catalogued"))
+    return rows.join(known, "item_id", "left").fillna(False, ["catalogued"])
+
+
 def join_checkout_items(
     checkouts: DataFrame, catalog: DataFrame, by: Sequence[Column | str] = ()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The store's constraints, which Parquet cannot enforce: required columns and a unique key."""
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,10 +50,10 @@ def batches_of(rows: DataFrame) -> set[int]:
     return {row.date_inserted for row in dates.collect()}
 
 
-def batches_named_by(files: DataFrame) -> set[int]:
-    """The batch dates in the ``file_name`` of a table with one row per delivery."""
-    dates = files.select(batch_date("file_name").alias("date_inserted"))
-    return {row.date_inserted for row in dates.collect()} - {None}
+def files_per_batch(files: DataFrame) -> Counter[int]:
+    """How many files name each batch date, from a table with one row per delivery."""
+    dates = files.select(batch_date("file_name").alias("date_inserted")).dropna()
+    return Counter(row.date_inserted for row in dates.collect())
 
 
 def in_batches(holds: DataFrame, batches: Collection[int]) -> DataFrame:

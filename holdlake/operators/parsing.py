@@ -18,7 +18,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", once_per_row(split_line("line_text")))
 
 
-def has_payload_fields() -> Column:
+def field_count_gate() -> Column:
     """Whether ``fields`` holds the ten payload fields, with or without a closing pipe."""
     size, expected = F.size("fields"), len(PAYLOAD)
     return (size == expected) | ((size == expected + 1) & (F.get("fields", expected) == ""))
@@ -45,7 +45,7 @@ def parse_activity(lines: DataFrame) -> DataFrame:
     typed = typed_projection(split_fields(dated))
     reason = (
         F.when(F.col("date_inserted").isNull(), BAD_BATCH_DATE)
-        .when(~has_payload_fields(), FIELD_COUNT)
+        .when(~field_count_gate(), FIELD_COUNT)
         .when(any_of(F.col(f.name).isNull() for f in PAYLOAD if f.dataType == INTEGER), BAD_INTEGER)
     )
     return typed.withColumn("reject_reason", reason).drop("fields")

@@ -21,6 +21,14 @@ def fill_calendar(counts: DataFrame, key: str, column: str, calendar: Column) ->
     return counted.unionByName(blanks).groupBy(key, column).agg(*totals)
 
 
+def with_grand_total(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make sure that a rollup of counts has its total row, which Spark omits for empty input."""
+    measures = [name for name in subtotals.columns if name not in keys]
+    zeros = subtotals.sparkSession.range(1).select([F.lit(0).alias(name) for name in measures])
+    padded = subtotals.unionByName(zeros, allowMissingColumns=True)
+    return padded.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+
+
 def weighted_percentiles(
     histogram: DataFrame,
     keys: Sequence[str],

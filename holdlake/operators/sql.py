@@ -61,7 +61,7 @@ ARCHIVED_ROWS = first_by(
     loadable("SELECT * FROM archive_lines"), "archived_at, file_name, modified_at"
 )
 
-_READABLE_BACKUP_LINES = f"""
+READABLE_BACKUP_LINES = f"""
 SELECT * FROM (
     SELECT *, {_TYPED_FIELDS}, {as_integer("f[11]")} AS date_inserted,
            {as_integer("f[12]")} AS line_id
@@ -71,4 +71,4 @@ WHERE len(f) = 12 AND date_inserted IS NOT NULL AND line_id IS NOT NULL
   AND (f[7] = '' OR pickup_notices IS NOT NULL) AND (f[8] = '' OR date_notified IS NOT NULL)
   AND (f[9] = '' OR date_available IS NOT NULL)"""
 
-RECOVERED_ROWS = unstored(first_by(_READABLE_BACKUP_LINES, "backup_name, line_text"))
+RECOVERED_ROWS = unstored(first_by(READABLE_BACKUP_LINES, "backup_name, line_text"))

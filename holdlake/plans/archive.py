@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from holdlake.functions.days import utc_literal
 from holdlake.functions.text import batch_date, is_activity_file
 from holdlake.lake import Lake
-from holdlake.operators.keys import batches_named_by, rows_to_insert
+from holdlake.operators.keys import files_per_batch, rows_to_insert
 from holdlake.operators.parsing import accepted, clip_codes, parse_activity
 from holdlake.plans.load import insert_or_ignore
 from holdlake.schema import HOLD_COLUMNS
-from holdlake.sources.landing import Delivery
+from holdlake.sources.landing import Delivery, Landing
 from holdlake.sources.store import HoldStore
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,22 @@ def archive_raw(
     return archive_lines(lake, chosen, lake.landing.read(chosen), run_time)
 
 
+def unpack_archive(archive: DataFrame, folder: Landing) -> list[Delivery]:
+    """Write archived versions out as the files they were, for staff to read, mend or pass on.
+
+    Filter ``archive`` by name or time to get only some. Versions already in ``folder`` are skipped.
+    """
+    present = {delivery.version for delivery in folder.deliveries(prefix="")}
+    stamp = F.date_format("modified_at", "yyyyMMdd'T'HHmmss.SSSSSS")
+    lines = archive.where(is_activity_file("file_name")).withColumn(
+        "file_id", F.concat_ws("/", stamp, "file_name")
+    )
+    versions = [Delivery(*row) for row in lines.select(*Delivery._fields).distinct().collect()]
+    missing = [delivery for delivery in versions if delivery.version not in present]
+    folder.write(lines, {delivery.file_id: delivery for delivery in missing})
+    return missing
+
+
 def archived_rows(archive: DataFrame) -> DataFrame:
     """The valid lines of every archived version, typed and clipped as a load would."""
     parsed = parse_activity(archive.where(is_activity_file("file_name")))
@@ -58,7 +74,7 @@ def archived_rows(archive: DataFrame) -> DataFrame:
 
 def archived_batches(archive: DataFrame) -> set[int]:
     """The batch dates in the names of the archived files."""
-    return batches_named_by(archive.select("file_name").distinct())
+    return set(files_per_batch(archive.select("file_name").distinct()))
 
 
 def rebuild_store(store: HoldStore, archive: DataFrame) -> None:

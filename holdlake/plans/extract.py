@@ -13,23 +13,27 @@ from holdlake.sources.editions import Editions
 RETENTION_DAYS = 90
 
 
+def due_for_extract(live_holds: DataFrame, run_day: int, days: int = RETENTION_DAYS) -> DataFrame:
+    """The filled holds (``selection`` 1) and all aged ones (2). An old filled hold comes twice."""
+    filled = filled_before(live_holds, run_day).withColumn("selection", F.lit(1))
+    aged = inactive_older_than(live_holds, run_day, days).withColumn("selection", F.lit(2))
+    return filled.unionByName(aged)
+
+
 def extract_inactive_holds(
     live_holds: DataFrame, catalog: DataFrame, run_day: int, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """The day's payloads: filled holds (``selection`` 1), then all aged ones (2).
-
-    An old filled hold belongs to both selections and comes twice.
-    """
-    filled = filled_before(live_holds, run_day).withColumn("selection", F.lit(1))
-    aged = inactive_older_than(live_holds, run_day, days).withColumn("selection", F.lit(2))
-    return attach_item_type(filled.unionByName(aged), catalog).select("selection", *PAYLOAD_COLUMNS)
+    """The day's payloads, each with its ``selection``."""
+    due = due_for_extract(live_holds, run_day, days)
+    return attach_item_type(due, catalog).select("selection", *PAYLOAD_COLUMNS)
 
 
 def write_extract(live_holds: DataFrame, catalog: DataFrame, run_day: int, folder: str) -> str:
     """Write the day's delivery below ``folder`` and return its path.
 
     All executors write parts of it; the selections' subfolders put them in order without a sort.
-    A rerun writes a new edition of the day, which is the only one that a load then sees.
+    A rerun writes a new edition of the day, which is the only one that a load then sees. Its
+    lines may come in another order, so rerun a day only as long as it has not been loaded.
     """
     rows = extract_inactive_holds(live_holds, catalog, run_day)
     with Editions(rows.sparkSession, f"{folder}/{run_day}").new("extract") as edition:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from holdlake.lake import Lake
 from holdlake.operators.keys import (
-    batches_named_by,
     batches_of,
+    enforce_not_null,
+    files_per_batch,
     has_required_columns,
     rows_to_insert,
 )
@@ -50,15 +51,20 @@ def insert_or_ignore(
     rows: DataFrame,
     order_by: Sequence[str] = PAYLOAD_COLUMNS,
     batches: Collection[int] | None = None,
+    unique_in: Collection[int] = (),
 ) -> DataFrame:
     """Append the rows that break no constraint and return them, further columns included.
 
-    Only the stored batches that ``rows`` touch are read. A caller who knows those ``batches``
-    saves the pass that finds them.
+    Only the stored batches that ``rows`` touch are read; a caller who knows those ``batches``
+    saves the pass that finds them. ``unique_in`` names batches in which ``rows`` repeat no key.
+    Those that are new to the store, as a night's batch usually is, skip the key check's shuffle.
     """
-    store.require()
     touched = batches_of(rows) if batches is None else batches
-    added = materialize(rows_to_insert(rows, store.read(lambda batch: batch in touched), order_by))
+    stored = store.read(lambda batch: batch in touched)
+    fresh = sorted(set(unique_in).difference(store.batches())) if unique_in else []
+    is_fresh = F.col("date_inserted").isin(fresh)
+    unchallenged, _ = enforce_not_null(rows.where(is_fresh))
+    added = materialize(rows_to_insert(rows.where(~is_fresh), stored, order_by).union(unchallenged))
     store.append(added)
     return added
 
@@ -133,7 +139,9 @@ def load_lines(
 
     rows = accepted(parsed).select(*HOLD_COLUMNS, *DELIVERIES.names)
     rows = clip_codes(rows) if clip else rows
-    added = insert_or_ignore(lake.store, rows, order_by, batches_named_by(files))
+    batches = files_per_batch(files)
+    from_one_file = [batch for batch, count in batches.items() if count == 1]
+    added = insert_or_ignore(lake.store, rows, order_by, batches, unique_in=from_one_file)
 
     summary = load_summary(files, lines, added, bad_lines)
     per_file = summary.collect()

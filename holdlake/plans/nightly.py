@@ -1,17 +1,18 @@
 """The scheduled cycle: fetch, load, archive, clear."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdlake.errors import InvalidArgumentError
 from holdlake.functions.days import utc_literal
 from holdlake.lake import Lake
 from holdlake.plans.archive import archive_lines
-from holdlake.plans.load import LoadResult, load_lines
+from holdlake.plans.load import NAME_ORDER, LoadResult, load_lines
 from holdlake.schema import VERSION_COLUMNS
 from holdlake.sources.landing import Delivery, Landing
 
@@ -22,7 +23,6 @@ log = logging.getLogger(__name__)
 class CycleResult:
     """What one cycle did."""
 
-    fetched_files: int
     load: LoadResult
     archived_lines: int
 
@@ -32,7 +32,7 @@ class CycleResult:
         return f"failed: {failed} of {self.load.files} files" if failed else "ok"
 
 
-def run_nightly(lake: Lake, source: str, run_time: datetime) -> CycleResult:
+def run_nightly(lake: Lake, source: str, run_time: datetime, *, clip: bool = True) -> CycleResult:
     """Fetch new files from ``source``, load and archive them, and clear them from the queue.
 
     A file is cleared by its row in the load log, which is written last, so the next cycle
@@ -41,16 +41,28 @@ def run_nightly(lake: Lake, source: str, run_time: datetime) -> CycleResult:
     """
     lake.store.require()
     handled = handled_versions(lake)
-    fetched = fetch_files(Landing(lake.spark, source), lake.landing, skip=handled)
+    fetch_files(Landing(lake.spark, source), lake.landing, skip=handled)
 
     waiting = [found for found in lake.landing.deliveries() if found.version not in handled]
-    lines = lake.landing.read(waiting)
-    load = load_lines(lake, waiting, lines)
-    archived = archive_lines(lake, waiting, lines, run_time)
-    mark_handled(lake, load, run_time)
-
-    result = CycleResult(len(fetched), load, archived)
-    log.info("nightly cycle %s", result.status)
+    return take_in(lake, waiting, lake.landing.read(waiting), run_time, clip=clip)
+
+
+def take_in(
+    lake: Lake,
+    deliveries: Sequence[Delivery],
+    lines: DataFrame,
+    run_time: datetime,
+    *,
+    order_by: Sequence[str] = NAME_ORDER,
+    clip: bool = True,
+) -> CycleResult:
+    """Load landed deliveries, archive them and only then mark them as handled."""
+    load = load_lines(lake, deliveries, lines, order_by=order_by, clip=clip)
+    result = CycleResult(load, archive_lines(lake, deliveries, lines, run_time))
+    if deliveries:
+        unlogged = load.summary.join(lake.load_log.read(), ["file_id", "modified_at"], "left_anti")
+        lake.load_log.append(unlogged.withColumn("handled_at", utc_literal(run_time)))
+    log.info("load cycle %s", result.status)
     return result
 
 
@@ -62,6 +74,8 @@ def fetch_files(
     Executors do the copying. Each version gets a subfolder named after its modification time, so
     a later one never takes the place of one that is still waiting.
     """
+    if not source.exists():
+        raise InvalidArgumentError(f"the source folder {source.root} does not exist")
     landed = {found.file_id for found in landing.deliveries(prefix="")}
     originals, copies = [], {}
     for offered in source.deliveries(prefix=""):
@@ -81,14 +95,6 @@ def handled_versions(lake: Lake) -> set[tuple[str, datetime]]:
     return {tuple(row) for row in lake.load_log.read().select(*VERSION_COLUMNS).collect()}
 
 
-def mark_handled(lake: Lake, load: LoadResult, run_time: datetime) -> None:
-    """Enter a load's files in the load log. Call it only once they are archived."""
-    if load.files:
-        logged = lake.load_log.read()
-        unlogged = load.summary.join(logged, ["file_id", "modified_at"], "left_anti")
-        lake.load_log.append(unlogged.withColumn("handled_at", utc_literal(run_time)))
-
-
 def files_to_repair(lake: Lake) -> DataFrame:
     """The logged files whose latest version still has rejected lines."""
     latest = F.max("modified_at").over(Window.partitionBy("file_name"))

@@ -19,6 +19,7 @@ from holdlake.plans.summary import MonthlySummary
 from holdlake.schema import HOLD_COLUMNS, KEY_COLUMNS
 from holdlake.scratch import scratch_path
 from holdlake.sources.delimited import export_delimited, scan_backups, scan_dump
+from holdlake.sources.landing import Landing, scan_activity_files
 from holdlake.sources.store import HoldStore
 from holdlake.sources.tables import Tables
 
@@ -155,6 +156,13 @@ def restore_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def unpack_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the activity files that are written back out of the archive."""
+    folder = Landing(spark, scratch_path(spark, "unpacked"))
+    archive.unpack_archive(Tables(spark, data_dir).archive_lines, folder)
+    return scan_activity_files(spark, folder.root).drop("file_id")
+
+
 def repair_store_from_archive(
     spark: SparkSession, data_dir: str, purged_through: int = defaults.LAST_PURGE_MILESTONE
 ) -> DataFrame:

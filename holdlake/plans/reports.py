@@ -1,11 +1,14 @@
 """The two standing reports: closed holds and checkouts of a period, by branch and item type."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdlake.errors import InvalidArgumentError
 from holdlake.functions.days import DayRange
+from holdlake.functions.logic import sum_where
 from holdlake.operators.filters import filter_day_range, filter_timestamp_range
 from holdlake.operators.joins import join_checkout_items
 from holdlake.operators.ordering import order_report
@@ -33,6 +36,14 @@ class Report:
     rows: DataFrame
 
 
+def parse_period(typed: str) -> DayRange:
+    """The range in a typed ``start,end``. Spaces and further pieces are ignored."""
+    days = re.match(r" *([0-9]{8}) *, *([0-9]{8}) *(?:,|\Z)", typed)
+    if not days:
+        raise InvalidArgumentError(f"{typed!r} is not a range of the form yyyymmdd,yyyymmdd")
+    return DayRange(int(days[1]), int(days[2]))
+
+
 def holds_by_branch(holds: DataFrame, period: DayRange) -> DataFrame:
     """Holds closed in ``period`` per branch, reason and type. A null type's group counts 0.
 
@@ -75,7 +86,7 @@ def checkouts_past_cutoff(checkouts: DataFrame, catalog: DataFrame, period: DayR
         .groupBy(*CHECKOUT_GROUPS)
         .agg(
             F.sum("checkout_count").alias("checkout_count"),
-            F.sum(F.col("checkout_count") * F.col("missed").cast("int")).alias("missed_count"),
+            sum_where(F.col("missed"), "checkout_count").alias("missed_count"),
         )
     )
 

@@ -1,6 +1,6 @@
 """What each job's query returns, in DuckDB SQL. The tests compare the two."""
 
-from holdlake.functions.sql import real_date
+from holdlake.functions.sql import IS_ACTIVITY_FILE, real_date
 from holdlake.operators.sql import ARCHIVED_ROWS, COLUMNS, loadable, unstored
 from holdlake.schema import HOLD_COLUMNS, PAYLOAD_COLUMNS
 
@@ -130,6 +130,9 @@ FROM hold_history"""
 
 RESTORE_FROM_ARCHIVE = f"SELECT {COLUMNS} FROM ({ARCHIVED_ROWS})"
 
+UNPACK_ARCHIVED_FILES = f"""
+SELECT file_name, modified_at, line_id, line_text FROM archive_lines WHERE {IS_ACTIVITY_FILE}"""
+
 REPAIR_STORE_FROM_ARCHIVE = f"""
 SELECT {COLUMNS}, file_name FROM ({unstored(ARCHIVED_ROWS)}) WHERE date_inserted > 20140701"""
 

@@ -1,6 +1,7 @@
-"""DataFrames built from a job's own arguments and listings."""
+"""Ways to open DataFrames that all sources share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from holdlake.sources.filesystem import FileSystem, literal_path
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
@@ -32,7 +35,22 @@ def parquet_frame(spark: SparkSession, paths: Sequence[str], schema: StructType)
     """Any number of Parquet folders, none included, as one table with a declared schema."""
     if not paths:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+    with batched_listing(spark):
+        return spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """List folders with at most one task per core while a reader is opened.
+
+    Spark otherwise starts a task for each folder, which costs far more than listing it.
+    """
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
 
 
 def file_stream(spark: SparkSession, folder: str) -> DataStreamReader:

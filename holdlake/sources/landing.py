@@ -23,7 +23,13 @@ from holdlake.schema import DELIVERIES, INTEGER, TEXT, struct_of
 from holdlake.scratch import materialize
 from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem, literal_path
-from holdlake.sources.frames import empty_frame, file_stream, local_frame, shuffle_width
+from holdlake.sources.frames import (
+    batched_listing,
+    empty_frame,
+    file_stream,
+    local_frame,
+    shuffle_width,
+)
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +37,7 @@ COMPLETE_MARKER = "_SUCCESS"
 LINES_PER_PART = 2_000_000
 
 _EPOCH = datetime(1970, 1, 1)
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _SCANNED = struct_of(path=TEXT, split_start=INTEGER, line_text=TEXT)
 
 
@@ -55,6 +61,9 @@ class Landing:
         self.root = root.rstrip("/")
         self._fs = FileSystem(spark, root)
 
+    def exists(self) -> bool:
+        return self._fs.exists(self.root)
+
     def deliveries(self, prefix: str = ACTIVITY_PREFIX) -> list[Delivery]:
         """The complete deliveries whose name starts with ``prefix``, empty ones included."""
         return [found for found in self._walk(self.root) if found.file_name.startswith(prefix)]
@@ -72,7 +81,8 @@ class Landing:
         if not deliveries:
             return empty_frame(self.spark, _SCANNED)
         paths = [literal_path(f"{self.root}/{delivery.file_id}") for delivery in deliveries]
-        return _with_split(self.spark.read.text(paths, recursiveFileLookup=True))
+        with batched_listing(self.spark):
+            return _with_split(self.spark.read.text(paths, recursiveFileLookup=True))
 
     def watch(self) -> DataFrame:
         """Like ``scan``, as a stream of the files that appear."""

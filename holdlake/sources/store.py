@@ -20,7 +20,7 @@ from holdlake.functions.days import div
 from holdlake.schema import HOLD_COLUMNS, HOLDS
 from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem, literal_path
-from holdlake.sources.frames import conform, empty_frame, shuffle_width
+from holdlake.sources.frames import batched_listing, conform, empty_frame, shuffle_width
 
 # A batch is written in blocks of consecutive lines, so a huge one is spread over many tasks.
 LINES_PER_FILE = 8_000_000
@@ -91,7 +91,8 @@ class HoldStore:
             paths = [literal_path(f"{folder}/{_PARTITION}{b}") for b in live if wanted(b)]
             if paths:
                 reader = self.spark.read.schema(HOLDS).option("basePath", folder)
-                parts.append(reader.parquet(*paths).select(*HOLD_COLUMNS))
+                with batched_listing(self.spark):
+                    parts.append(reader.parquet(*paths).select(*HOLD_COLUMNS))
         return reduce(DataFrame.unionByName, parts) if parts else empty_frame(self.spark, HOLDS)
 
     def obsolete_folders(self) -> list[str]:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 
 from holdlake.functions.days import utc_now
 from holdlake.lake import Lake
-from holdlake.plans.archive import archive_lines
-from holdlake.plans.load import ARRIVAL_ORDER, load_lines
-from holdlake.plans.nightly import mark_handled
+from holdlake.plans.load import ARRIVAL_ORDER
+from holdlake.plans.nightly import take_in
 from holdlake.streaming.runner import StreamJob
 
 
-def ingest_new_files(lake: Lake) -> StreamJob:
+def ingest_new_files(lake: Lake, *, clip: bool = True) -> StreamJob:
     """The nightly cycle's load, archive and log steps, for each micro-batch of landed files.
 
     Each step ignores what it has done before, so a replayed micro-batch adds nothing. As with any
@@ -21,12 +20,10 @@ def ingest_new_files(lake: Lake) -> StreamJob:
     landing = lake.landing
 
     def ingest(scanned: DataFrame, _batch_id: int) -> None:
-        run_time, landed = utc_now(), landing.deliveries()
+        landed = landing.deliveries()
         lines = landing.number(scanned, landed)
         in_batch = {row.file_id for row in lines.select("file_id").distinct().collect()}
         arrived = [delivery for delivery in landed if delivery.file_id in in_batch]
-        load = load_lines(lake, arrived, lines, order_by=ARRIVAL_ORDER)
-        archive_lines(lake, arrived, lines, run_time)
-        mark_handled(lake, load, run_time)
+        take_in(lake, arrived, lines, utc_now(), order_by=ARRIVAL_ORDER, clip=clip)
 
     return StreamJob(landing.watch(), ingest, f"{lake.root}/_ingest_progress")

@@ -13,10 +13,11 @@ from holdlake.functions.days import (
     time_to_date,
 )
 from holdlake.functions.holds import hold_share, is_filled
+from holdlake.functions.logic import sum_where
 from holdlake.functions.text import comparable_branch
 from holdlake.operators import parsing
 from holdlake.operators.filters import filter_day_range
-from holdlake.operators.joins import join_checkout_items
+from holdlake.operators.joins import join_checkout_items, mark_catalogued
 from holdlake.plans.reports import CHECKOUT_GROUPS, HOLD_GROUPS
 from holdlake.sources.captured import listed_lines
 from holdlake.streaming.runner import LiveTable, accumulating, upserting
@@ -108,15 +109,13 @@ def monthly_hold_share(
         F.lit(False).alias("is_hold"),
         "item_id",
     )
-    catalogued = catalog.select("item_id", F.lit(True).alias("is_loan"))
 
     def count(batch: DataFrame) -> DataFrame:
-        sums = [
-            F.sum(F.when(F.col(kind), F.col("count")).otherwise(0)).alias(name)
-            for name, kind in (("filled_holds", "is_hold"), ("checkout_count", "is_loan"))
-        ]
-        per_copy = batch.groupBy(*keys, "is_hold", "item_id").count()
-        return per_copy.join(catalogued, "item_id", "left").groupBy(*keys).agg(*sums)
+        per_copy = mark_catalogued(batch.groupBy(*keys, "is_hold", "item_id").count(), catalog)
+        return per_copy.groupBy(*keys).agg(
+            sum_where(F.col("is_hold")).alias("filled_holds"),
+            sum_where(F.col("catalogued")).alias("checkout_count"),
+        )
 
     both = filled.unionByName(lent, allowMissingColumns=True)
     return accumulating(both, count, keys, path, derived={"hold_share": hold_share()})

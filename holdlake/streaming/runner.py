@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdlake.scratch import scratch_scope
-from holdlake.sources.frames import empty_frame, file_stream
+from holdlake.sources.frames import batched_listing, empty_frame, file_stream
 from holdlake.sources.stored import CountTable, UpsertTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -30,13 +30,9 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: ``every`` so often, or else until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode("update")
-            .foreachBatch(self._handle_and_tidy)
-            .option("checkpointLocation", self.progress_folder)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._handle_and_tidy)
+        with batched_listing(self.stream.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=self.progress_folder)
 
     def catch_up(self) -> None:
         """Handle everything that has arrived, then stop."""
