@@ -15,8 +15,8 @@ from holdlake.schema import KEY_COLUMNS
 from holdlake.scratch import checkpoint
 
 FACTOR_CODES = ("pickup_library", "override_flag", "hold_type")
-# A code with this many training holds gets half of its measured effect.
-HALF_TRUST_HOLDS = 50
+# A code gets a factor only if its holds run long or short by this many standard errors.
+EVIDENCE_NEEDED = 3
 
 
 @dataclass(frozen=True)
@@ -35,12 +35,9 @@ class WaitModel:
     def fit(cls, examples: DataFrame) -> WaitModel:
         """Learn from holds with ``wait_days``, which are read once, into a histogram."""
         cells = gather_if_small(examples.groupBy("item_type", *FACTOR_CODES, "wait_days").count())
-        per_type = cells.groupBy("item_type", "wait_days").agg(F.sum("count").alias("count"))
-        medians = _lookup(
-            weighted_percentiles(per_type, ["item_type"], "wait_days", "count", {"value": 50})
-        )
-        overall = cells.agg(F.percentile("wait_days", 0.5, F.col("count"))).first()[0] or 0.0
-        model = cls(overall, medians, {})
+        median = F.percentile("wait_days", 0.5, F.col("count"))
+        overall = cells.agg(median).first()[0] or 0.0
+        model = cls(overall, _lookup(cells.groupBy("item_type").agg(median)), {})
         for code in FACTOR_CODES:
             model.factors[code] = _lookup(_best_factors(model.score(cells), code))
         return model
@@ -66,7 +63,10 @@ def predicted_waits(holds: DataFrame, first_test_batch: int) -> Evaluated:
 
 
 def _best_factors(scored_cells: DataFrame, code: str) -> DataFrame:
-    """Per value of ``code``, the factor on the predictions with the least absolute error."""
+    """Per value of ``code``, the factor on the predictions with the least absolute error.
+
+    A sign test drops effects that could be chance, so without any the model is its baseline.
+    """
     ratios = (
         scored_cells.where(F.col("predicted_days") > 0)
         .groupBy(code, (F.col("wait_days") / F.col("predicted_days")).alias("ratio"))
@@ -75,9 +75,10 @@ def _best_factors(scored_cells: DataFrame, code: str) -> DataFrame:
             F.sum("count").alias("holds"),
         )
     )
-    trust = (F.sum("holds") / (F.sum("holds") + HALF_TRUST_HOLDS)).alias("trust")
-    best = weighted_percentiles(ratios, [code], "ratio", "weight", {"ratio": 50}, trust)
-    return best.select(code, (1 + (F.col("ratio") - 1) * F.col("trust")).alias("value"))
+    surplus = F.sum(F.signum(F.col("ratio") - 1) * F.col("holds"))
+    evidence = (F.abs(surplus) / F.sqrt(F.sum("holds"))).alias("evidence")
+    best = weighted_percentiles(ratios, [code], "ratio", "weight", {"factor": 50}, evidence)
+    return best.where(F.col("evidence") >= EVIDENCE_NEEDED).select(code, "factor")
 
 
 def _lookup(code_and_value: DataFrame) -> DataFrame:

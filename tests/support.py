@@ -1,9 +1,10 @@
 """Helpers that build small inputs and compare results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -11,19 +12,8 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from holdlake.schema import HOLD_COLUMNS, PAYLOAD_COLUMNS
+from tests.hostile import SCHEMAS
 
-TABLES = (
-    "hold_history",
-    "activity_files",
-    "activity_lines",
-    "archive_lines",
-    "backup_lines",
-    "live_holds",
-    "checkouts",
-    "catalog_copies",
-    "item_types",
-    "job_requests",
-)
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -101,6 +91,13 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as shown:
+        frame.explain()
+    return shown.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Run a block with other session settings."""
@@ -117,7 +114,7 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL in this process, over the tables of a data folder."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return connection.execute(statement)
 
