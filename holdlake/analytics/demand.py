@@ -14,7 +14,7 @@ from holdlake.functions.days import (
 from holdlake.functions.holds import is_filled
 from holdlake.operators.filters import filled_in, filter_day_range
 from holdlake.operators.keys import batches_of, in_batches, rows_to_insert
-from holdlake.operators.parsing import accepted, parse_backup
+from holdlake.operators.parsing import parse_backup
 from holdlake.operators.series import fill_calendar
 from holdlake.plans.purge import BACKUP_ORDER
 from holdlake.schema import HOLD_COLUMNS
@@ -22,7 +22,7 @@ from holdlake.schema import HOLD_COLUMNS
 
 def with_backups(holds: DataFrame, backup_lines: DataFrame) -> DataFrame:
     """The stored holds and, marked ``from_backup``, the purged ones. Each key comes once."""
-    saved = accepted(parse_backup(backup_lines))
+    saved = parse_backup(backup_lines)
     purged = rows_to_insert(saved, in_batches(holds, batches_of(saved)), BACKUP_ORDER)
     return holds.withColumn("from_backup", F.lit(False)).unionByName(
         purged.select(*HOLD_COLUMNS, F.lit(True).alias("from_backup"))

@@ -7,29 +7,27 @@ branch to another, or to the same one.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlake.functions.days import is_real_time, time_to_date
+from holdlake.functions.days import CLOCK_SPAN, div, is_real_time, time_to_date
 from holdlake.operators.ordering import with_previous
-from holdlake.operators.sizing import HOT_KEY_ROWS, gather_if_small, split_hot_keys
+from holdlake.operators.sizing import HOT_KEY_ROWS, gather_if_small, hot_keys, split_by_keys
 from holdlake.scratch import checkpoint
 
-_LOAN_ORDER = ("date", "checkout_time", "branch_code")
+_LOAN_ORDER = ("checkout_time", "branch_code")
+_ROUTE = ("from_branch", "to_branch")
 
 
 def moves_per_copy(checkouts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per copy, ``from_branch`` and ``to_branch``: the ``moves`` and the ``days`` they took.
 
-    Equal checkouts count once, and a copy's first one comes from a null branch. Ordinary copies
-    need a single shuffle for all of this. A shared barcode is put in order day by day instead.
+    Equal checkouts count once, and a copy's first one comes from a null branch.
     """
-    loans = checkouts.dropna().where(is_real_time("checkout_time"))
-    loans = loans.withColumn("date", time_to_date("checkout_time"))
-    ordinary, shared = split_hot_keys(loans, "item_id", hot_rows)
-
-    loan = F.struct(*_LOAN_ORDER)
-    previous = F.lag(loan).over(Window.partitionBy("item_id").orderBy(*_LOAN_ORDER))
-    chained = ordinary.withColumn("previous", previous).where(~loan.eqNullSafe(F.col("previous")))
-    stitched = with_previous(shared.distinct(), ["item_id"], _LOAN_ORDER, F.col("date"))
-    return _count_moves(chained).unionByName(_count_moves(stitched))
+    gap = F.datediff(time_to_date("checkout_time"), time_to_date("previous_time"))
+    # Counting each side on its own reuses the shuffle that put its loans in order.
+    ordinary, shared = (
+        side.groupBy("item_id", *_ROUTE).agg(F.count("*").alias("moves"), F.sum(gap).alias("days"))
+        for side in _single_moves(checkouts, hot_rows)
+    )
+    return ordinary.unionByName(shared)
 
 
 def move_statistics(checkouts: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def move_statistics(checkouts: DataFrame) -> DataFrame:
     return (
         moves_per_copy(checkouts)
         .where(F.col("from_branch").isNotNull())
-        .groupBy("from_branch", "to_branch")
+        .groupBy(*_ROUTE)
         .agg(
             F.sum("moves").alias("move_count"),
             F.count("*").alias("item_count"),
@@ -62,7 +60,7 @@ def stock_projection(checkouts: DataFrame, steps: int = 20) -> DataFrame:
     chance = F.coalesce(F.try_divide("moves", departures), is_loop.cast("double"))
     links = gather_if_small(
         flows.union(flows.select("to_branch", "to_branch", F.lit(0)))
-        .groupBy("from_branch", "to_branch")
+        .groupBy(*_ROUTE)
         .agg(F.sum("moves").alias("moves"))
         .withColumns({"current_share": current_share, "chance": chance})
         .where(F.col("from_branch").isNotNull())
@@ -99,18 +97,32 @@ def exchange_groups(checkouts: DataFrame) -> DataFrame:
     )
 
 
-def _count_moves(loans: DataFrame) -> DataFrame:
-    return loans.groupBy(
-        "item_id",
-        F.col("previous.branch_code").alias("from_branch"),
-        F.col("branch_code").alias("to_branch"),
-    ).agg(F.count("*").alias("moves"), F.sum(F.datediff("date", "previous.date")).alias("days"))
+def _single_moves(checkouts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> list[DataFrame]:
+    """Each different checkout with the one before it: of ordinary copies, and of shared barcodes.
+
+    Ordinary copies need a single shuffle for this. A shared barcode is put in order day by day.
+    """
+    loans = checkouts.dropna().where(is_real_time("checkout_time"))
+    ordinary, shared = split_by_keys(loans, hot_keys(checkouts, "item_id", hot_rows))
+
+    loan = F.struct(*_LOAN_ORDER)
+    previous = F.lag(loan).over(Window.partitionBy("item_id").orderBy(*_LOAN_ORDER))
+    chained = ordinary.withColumn("previous", previous).where(~loan.eqNullSafe(F.col("previous")))
+    day = div("checkout_time", CLOCK_SPAN)
+    stitched = with_previous(shared.distinct(), ["item_id"], _LOAN_ORDER, day)
+    move = {
+        "from_branch": F.col("previous.branch_code"),
+        "to_branch": F.col("branch_code"),
+        "previous_time": F.col("previous.checkout_time"),
+    }
+    return [chained.withColumns(move), stitched.withColumns(move)]
 
 
 def _flows(checkouts: DataFrame) -> DataFrame:
     """``moves`` per ``from_branch`` and ``to_branch``; first checkouts come from null."""
-    routes = moves_per_copy(checkouts).groupBy("from_branch", "to_branch")
-    return checkpoint(routes.agg(F.sum("moves").alias("moves")))
+    ordinary, shared = _single_moves(checkouts)
+    routes = ordinary.unionByName(shared).groupBy(*_ROUTE)
+    return gather_if_small(routes.agg(F.count("*").alias("moves")))
 
 
 def _with_core(links: DataFrame) -> DataFrame:

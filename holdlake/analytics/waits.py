@@ -11,7 +11,6 @@ from holdlake.functions.days import DayRange, day_to_date, is_real_day, parse_da
 from holdlake.functions.holds import is_filled, is_open, shelf_days, wait_days
 from holdlake.functions.logic import once_per_row
 from holdlake.operators.filters import filled_in
-from holdlake.operators.joins import attach_item_type
 from holdlake.operators.ordering import repeat_rows
 from holdlake.operators.series import weighted_percentiles
 from holdlake.operators.sizing import gather_if_small
@@ -137,7 +136,7 @@ def unfilled_curve(live_holds: DataFrame, catalog: DataFrame, run_day: int) -> D
     of_type = Window.partitionBy("item_type")
     still_unfilled = 1 - F.col("filled_holds") / F.col("at_risk")
     return (
-        attach_item_type(per_copy, catalog)
+        per_copy.join(catalog, "item_id")
         .groupBy("item_type", "wait_days")
         .agg(F.sum("ended").alias("ended"), F.sum("filled").alias("filled_holds"))
         .withColumn("at_risk", F.sum("ended").over(of_type.orderBy(F.desc("wait_days"))))

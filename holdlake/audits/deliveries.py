@@ -9,7 +9,7 @@ from holdlake.functions.text import batch_date, clip_text
 from holdlake.operators.filters import filter_day_range
 from holdlake.operators.joins import mark_catalogued
 from holdlake.operators.keys import files_per_batch, in_batches, payload, rows_to_insert
-from holdlake.operators.parsing import accepted, clip_codes, parse_activity
+from holdlake.operators.parsing import clip_codes, parse_activity
 from holdlake.plans.extract import due_for_extract
 from holdlake.plans.load import NAME_ORDER
 from holdlake.plans.reports import HOLD_GROUPS, holds_by_branch
@@ -29,7 +29,7 @@ def code_collisions(lines: DataFrame) -> DataFrame:
     ]
     merged_values = F.count("*").over(Window.partitionBy("column_name", "clipped_value"))
     return (
-        accepted(parse_activity(lines))
+        parse_activity(lines)
         .select(F.inline(F.array(*codes)))
         .groupBy("column_name", "raw_value", "clipped_value")
         .agg(F.count("*").alias("line_count"))
@@ -151,4 +151,4 @@ def extract_fates(live_holds: DataFrame, catalog: DataFrame, run_day: int) -> Da
 
 
 def _loadable(lines: DataFrame) -> DataFrame:
-    return clip_codes(accepted(parse_activity(lines))).drop("line_text")
+    return clip_codes(parse_activity(lines)).drop("line_text")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from holdlake.functions.days import days_between, div, is_real_day
 from holdlake.functions.logic import any_of, sum_where
-from holdlake.operators.keys import batches_of, first_per_key, in_batches, payload
+from holdlake.operators.keys import batches_of, files_per_batch, first_per_key, in_batches, payload
 from holdlake.operators.ordering import with_previous
-from holdlake.operators.parsing import accepted, parse_backup
-from holdlake.plans.archive import ARCHIVE_ORDER, archived_batches, archived_rows
+from holdlake.operators.parsing import check_backup, parse_backup
+from holdlake.plans.archive import ARCHIVE_ORDER, archived_rows, archived_versions
 from holdlake.plans.purge import BACKUP_ORDER
 from holdlake.schema import CODE_WIDTHS, KEY_COLUMNS
 from holdlake.scratch import materialize
@@ -104,9 +104,9 @@ def missing_line_runs(holds: DataFrame, lines_per_block: int = _LINES_PER_BLOCK)
         lines_without(F.shiftrightunsigned("word", 1)).alias("last_line"),
     )
     stretches = words.select("date_inserted", F.inline(ends))
-    block = div("first_line", lines_per_block)
+    block = div("last_line", lines_per_block)
     return (
-        with_previous(stretches, ["date_inserted"], ["first_line", "last_line"], block)
+        with_previous(stretches, ["date_inserted"], ["last_line"], block)
         .select(
             "date_inserted",
             (F.coalesce("previous.last_line", F.lit(0)) + 1).alias("gap_start"),
@@ -150,7 +150,7 @@ def reconcile_archive(holds: DataFrame, archive: DataFrame) -> DataFrame:
     Payloads are read and joined only for archived batches; the others are merely counted.
     """
     restored = first_per_key(archived_rows(archive), ARCHIVE_ORDER)
-    stored = in_batches(holds, archived_batches(archive))
+    stored = in_batches(holds, files_per_batch(archived_versions(archive)))
     compared = (
         restored.select(*KEY_COLUMNS, payload().alias("archived"))
         .join(stored.select(*KEY_COLUMNS, payload().alias("stored")), list(KEY_COLUMNS), "left")
@@ -183,9 +183,8 @@ def backup_health(backup_lines: DataFrame, holds: DataFrame) -> DataFrame:
     Each line is unreadable, a repeat of another line of the same backup, outranked by another
     backup line with its key, ignored because the key is stored again, or restorable.
     """
-    counted = backup_lines.groupBy(*BACKUP_ORDER).agg(F.count("*").alias("copies"))
-    lines = parse_backup(materialize(counted))
-    readable = accepted(lines)
+    counted = materialize(backup_lines.groupBy(*BACKUP_ORDER).agg(F.count("*").alias("copies")))
+    lines, readable = check_backup(counted), parse_backup(counted)
     stored = in_batches(holds, batches_of(readable)).select(*KEY_COLUMNS, F.lit(True).alias("back"))
     winners = (
         first_per_key(readable, BACKUP_ORDER)

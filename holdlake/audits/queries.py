@@ -7,7 +7,7 @@ from holdlake import defaults
 from holdlake.audits import checkouts, deliveries, history, repeats
 from holdlake.functions.days import DayRange
 from holdlake.lake import Lake
-from holdlake.operators.parsing import parse_activity, rejected
+from holdlake.operators.parsing import check_activity, rejected
 from holdlake.sources.captured import listed_lines, numbered_lines
 from holdlake.sources.tables import Tables
 
@@ -16,7 +16,7 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every waiting line that a load would reject, as the quarantine table shows it to staff."""
     tables, quarantine = Tables(spark, data_dir), Lake.trial(spark).quarantine
     lines = numbered_lines(tables.activity_files, tables.activity_lines)
-    written = quarantine.append(rejected(parse_activity(lines)))
+    written = quarantine.append(rejected(check_activity(lines)))
     return written.drop("modified_at").withColumn("file_id", F.col("file_id").cast("long"))
 
 

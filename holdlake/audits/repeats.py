@@ -10,9 +10,10 @@ from holdlake.plans.reports import HOLD_GROUPS
 from holdlake.schema import PAYLOAD_COLUMNS
 from holdlake.scratch import checkpoint
 
-# Two batches with a similarity of 0.6 share none of these bands less than once in 10 million.
-BANDS = 40
-HASHES_PER_BAND = 2
+# Large batches with a similarity of 0.6 agree in 33 of these bands on average, and batches with
+# one of 0.05 in any of them only once in 600 pairs.
+BANDS = 256
+BINS_PER_BAND = 4
 # Sketches are exact up to 2**13 payloads and within about 1% beyond.
 SKETCH_SIZE_LOG2 = 13
 
@@ -61,21 +62,21 @@ def report_without_resends(holds: DataFrame, period: DayRange) -> DataFrame:
 def similar_batch_pairs(holds: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Pairs of batches whose sets of payloads have a Jaccard similarity of ``threshold`` or more.
 
-    One pass reduces each batch to a MinHash signature and a theta sketch, both of fixed size.
-    Only batches that agree in a whole band of the signature are compared, by their sketches.
+    Each batch is reduced to two summaries of fixed size before any shuffle: the smallest payload
+    hash in each of some bins (one-permutation MinHash), and a theta sketch. Only batches that
+    agree in a whole band of bins are compared, by their sketches.
     """
-    hashes = [f"min(xxhash64({seed}, payload))" for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = [f"xxhash64({band}, {', '.join(hashes[band::BANDS])})" for band in range(BANDS)]
-    batches = checkpoint(
-        holds.select("date_inserted", payload_hash(0).alias("payload"))
-        .groupBy("date_inserted")
-        .agg(
-            F.expr(f"array({', '.join(bands)})").alias("bands"),
-            F.theta_sketch_agg("payload", SKETCH_SIZE_LOG2).alias("sketch"),
-        )
+    hashed = holds.select("date_inserted", payload_hash(0).alias("payload"))
+    banded = (
+        hashed.groupBy("date_inserted", F.pmod("payload", BANDS * BINS_PER_BAND).alias("bin"))
+        .agg(F.min("payload").alias("smallest"))
+        .groupBy("date_inserted", F.col("bin") % BANDS)
+        .agg(F.bit_xor("smallest").alias("band"))
+        .select("date_inserted", "band")
+    )
+    sketches = checkpoint(
+        hashed.groupBy("date_inserted").agg(F.theta_sketch_agg("payload", SKETCH_SIZE_LOG2))
     )
-    banded = batches.select("date_inserted", F.explode("bands"))
-    sketches = batches.select("date_inserted", "sketch")
     in_both = F.theta_sketch_estimate(F.theta_intersection("earlier", "later"))
     in_either = F.theta_sketch_estimate(F.theta_union("earlier", "later", SKETCH_SIZE_LOG2 + 1))
     return (

@@ -155,7 +155,9 @@ def month_of_time(column: str) -> Column:
 
 def format_day(column: str) -> Column:
     """A day column with dashes after its fourth and sixth characters, whether real or not."""
-    return F.regexp_replace(F.col(column).cast("string"), "^(.{4})(.{2})", "$1-$2-")
+    text, dash = F.col(column).cast("string"), F.lit("-")
+    dashed = F.concat(text.substr(1, 4), dash, text.substr(5, 2), dash, F.substr(text, F.lit(7)))
+    return F.when(F.octet_length(text) >= 6, dashed).otherwise(text)
 
 
 def normalize_day_key(column: str) -> Column:

@@ -62,6 +62,13 @@ def split_line(column: str) -> Column:
     return F.split(column, f"\\{SEPARATOR}", -1)
 
 
+def nth_field(column: str, position: int) -> Column:
+    """A field that a line is known to have, counted from 1, or backwards from -1."""
+    return F.substring_index(
+        F.substring_index(column, SEPARATOR, position), SEPARATOR, -1 if position > 0 else 1
+    )
+
+
 def join_fields(columns: Iterable[str], *, closed: bool = False) -> Column:
     """Columns as one line, null as empty and nothing quoted. ``closed`` adds a last separator."""
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]

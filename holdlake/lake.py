@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from holdlake import schema
 from holdlake.scratch import scratch_path
@@ -47,10 +47,14 @@ class Lake:
         self.reports = f"{root}/reports"
 
     @classmethod
-    def trial(cls, spark: SparkSession, holds: DataFrame | None = None) -> Lake:
-        """A new lake in the scratch folder, whose store holds ``holds``, to try a job on."""
+    def trial(cls, spark: SparkSession, history: str | None = None) -> Lake:
+        """A new lake in the scratch folder, to try a job on.
+
+        Its store is empty, or a shallow clone of the store or Parquet table at ``history``.
+        """
         lake = cls(spark, scratch_path(spark, "lake"))
-        lake.store.create()
-        if holds is not None:
-            lake.store.append(holds)
+        if history is None:
+            lake.store.create()
+        else:
+            lake.store.create_as_clone(history)
         return lake

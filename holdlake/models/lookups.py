@@ -1,0 +1,18 @@
+"""What a model has learned about each value of a code, as a table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdlake.operators.sizing import broadcast_if_small
+from holdlake.scratch import checkpoint
+
+
+def as_lookup(learned: DataFrame) -> DataFrame:
+    """Save a table of ``code`` and ``value``, for broadcast if it proves small."""
+    return broadcast_if_small(checkpoint(learned))
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, column: str, name: str, unseen: float) -> DataFrame:
+    """Add as ``name`` the ``value`` of the code in ``column``. Null is a code like any other."""
+    matched = rows.join(lookup, F.col(column).eqNullSafe(F.col("code")), "left")
+    return matched.select(*rows.columns, F.coalesce("value", F.lit(unseen)).alias(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from holdlake.analytics.waits import with_wait
 from holdlake.functions.holds import is_filled
 from holdlake.models.evaluation import Evaluated, evaluated, ranking_quality, split_by_batch
+from holdlake.models.lookups import as_lookup, look_up
 from holdlake.operators.sizing import gather_if_small
 from holdlake.schema import KEY_COLUMNS
 
@@ -28,36 +30,44 @@ _WAIT_BANDS_PER_UNIT = 4
 class UnclaimedModel:
     """A logistic regression on a hold's codes and the logarithm of its wait.
 
-    Codes are hashed, so null and unseen ones need no special case: they add nothing. Without
-    examples of both outcomes there is no regression, and every hold gets the ``base_rate``.
+    ``effects`` holds what each code adds to the log odds, so scoring is a few small joins and
+    builds no feature vector. Null and unseen codes add nothing.
     """
 
-    regression: LogisticRegressionModel | None
-    base_rate: float
+    intercept: float
+    per_log_wait: float = 0.0
+    effects: DataFrame | None = None
 
     @classmethod
     def fit(cls, examples: DataFrame) -> UnclaimedModel:
-        """Learn from labelled holds. Like ones become one weighted row, so passes are cheap."""
+        """Learn from labelled holds. Like ones become one weighted row, so passes are cheap.
+
+        Without examples of both outcomes, all holds get the same, smoothed odds.
+        """
         band = F.rint(F.log1p("wait_days") * _WAIT_BANDS_PER_UNIT) / _WAIT_BANDS_PER_UNIT
         label = F.col("unclaimed").cast("double").alias("label")
         cells = gather_if_small(examples.groupBy(*CODES, band.alias("log_wait"), label).count())
-        total, unclaimed = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
-        if not total:
-            return cls(None, 0.5)
-        if unclaimed in (0, total):
-            return cls(None, unclaimed / total)
+        outcomes = dict(cells.groupBy("label").sum("count").collect())
+        if len(outcomes) < 2:
+            return cls(math.log((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)))
+        prior = PRIOR_STRENGTH / sum(outcomes.values())
         learner = LogisticRegression(
-            weightCol="count", regParam=PRIOR_STRENGTH / total, standardization=False, tol=1e-4
+            weightCol="count", regParam=prior, standardization=False, tol=1e-4
         )
-        return cls(learner.fit(_with_features(cells)), unclaimed / total)
+        regression = learner.fit(_with_features(cells))
+        effects = as_lookup(_effects(regression, cells))
+        per_log_wait = effects.where(F.col("feature") == "log_wait").first().value
+        return cls(regression.intercept, per_log_wait, effects)
 
     def score(self, holds: DataFrame) -> DataFrame:
         """Add ``risk`` to holds that have their codes and ``wait_days``."""
-        if self.regression is None:
-            return holds.withColumn("risk", F.lit(self.base_rate))
-        features = _with_features(holds.withColumn("log_wait", F.log1p("wait_days")))
-        risk = vector_to_array(F.col("probability"))[1].alias("risk")
-        return self.regression.transform(features).select(*holds.columns, risk)
+        scored, log_odds = holds, self.intercept + self.per_log_wait * F.log1p("wait_days")
+        if self.effects is not None:
+            for code in CODES:
+                of_code = self.effects.where(F.col("feature") == code)
+                scored = look_up(scored, of_code, code, f"{code}_effect", unseen=0.0)
+                log_odds += F.col(f"{code}_effect")
+        return scored.select(*holds.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
 def unclaimed_risks(holds: DataFrame, first_test_batch: int) -> Evaluated:
@@ -72,3 +82,17 @@ def _with_features(rows: DataFrame) -> DataFrame:
     columns = [*CODES, "log_wait"]
     hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED_FEATURES)
     return hasher.transform(rows)
+
+
+def _effects(regression: LogisticRegressionModel, cells: DataFrame) -> DataFrame:
+    """Per ``feature`` and ``code``, what it adds to the log odds of a hold that has no other."""
+    features = [*CODES, F.lit(None).cast("string").alias("log_wait")]
+    alone = {name: F.when(F.col("feature") == name, F.col("code")) for name in CODES}
+    probes = (
+        cells.unpivot([], features, "feature", "code")
+        .distinct()
+        .withColumns({**alone, "log_wait": F.when(F.col("feature") == "log_wait", 1.0)})
+    )
+    effect = vector_to_array(F.col("rawPrediction"))[1] - regression.intercept
+    scored = regression.transform(_with_features(probes))
+    return scored.select("feature", "code", effect.alias("value"))

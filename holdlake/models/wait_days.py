@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from holdlake.analytics.waits import LONGEST_PLAUSIBLE_WAIT, with_wait
 from holdlake.models.evaluation import Evaluated, absolute_errors, evaluated, split_by_batch
+from holdlake.models.lookups import as_lookup, look_up
 from holdlake.operators.series import weighted_percentiles
-from holdlake.operators.sizing import broadcast_if_small, gather_if_small
+from holdlake.operators.sizing import gather_if_small
 from holdlake.schema import KEY_COLUMNS
-from holdlake.scratch import checkpoint
 
 FACTOR_CODES = ("pickup_library", "override_flag", "hold_type")
 # A code gets a factor only if its holds run long or short by this many standard errors.
@@ -35,23 +35,21 @@ class WaitModel:
     def fit(cls, examples: DataFrame) -> WaitModel:
         """Learn from holds with ``wait_days``, which are read once, into a histogram."""
         cells = gather_if_small(examples.groupBy("item_type", *FACTOR_CODES, "wait_days").count())
-        median = F.percentile("wait_days", 0.5, F.col("count"))
-        overall = cells.agg(median).first()[0] or 0.0
-        model = cls(overall, _lookup(cells.groupBy("item_type").agg(median)), {})
+        median = F.percentile("wait_days", 0.5, F.col("count")).alias("value")
+        medians = cells.groupBy(F.col("item_type").alias("code")).agg(median)
+        model = cls(cells.agg(median).first().value or 0.0, as_lookup(medians), {})
         for code in FACTOR_CODES:
-            model.factors[code] = _lookup(_best_factors(model.score(cells), code))
+            model.factors[code] = as_lookup(_best_factors(model.score(cells), code))
         return model
 
     def score(self, holds: DataFrame) -> DataFrame:
         """Add ``predicted_days``, and the type's median alone as ``baseline_days``."""
-        baseline = F.coalesce("value", F.lit(self.overall_median))
-        scored = _look_up(holds, self.medians, "item_type")
-        scored = scored.withColumns({"baseline_days": baseline, "predicted_days": baseline})
+        scored = look_up(holds, self.medians, "item_type", "baseline_days", self.overall_median)
+        predicted = F.col("baseline_days")
         for code, factors in self.factors.items():
-            scaled = F.col("predicted_days") * F.coalesce("value", F.lit(1.0))
-            scored = _look_up(scored.drop("value"), factors, code)
-            scored = scored.withColumn("predicted_days", scaled)
-        return scored.drop("value")
+            scored = look_up(scored, factors, code, f"{code}_factor", unseen=1.0)
+            predicted *= F.col(f"{code}_factor")
+        return scored.select(*holds.columns, "baseline_days", predicted.alias("predicted_days"))
 
 
 def predicted_waits(holds: DataFrame, first_test_batch: int) -> Evaluated:
@@ -77,13 +75,5 @@ def _best_factors(scored_cells: DataFrame, code: str) -> DataFrame:
     )
     surplus = F.sum(F.signum(F.col("ratio") - 1) * F.col("holds"))
     evidence = (F.abs(surplus) / F.sqrt(F.sum("holds"))).alias("evidence")
-    best = weighted_percentiles(ratios, [code], "ratio", "weight", {"factor": 50}, evidence)
-    return best.where(F.col("evidence") >= EVIDENCE_NEEDED).select(code, "factor")
-
-
-def _lookup(code_and_value: DataFrame) -> DataFrame:
-    return broadcast_if_small(checkpoint(code_and_value.toDF("code", "value")))
-
-
-def _look_up(rows: DataFrame, lookup: DataFrame, code: str) -> DataFrame:
-    return rows.join(lookup, F.col(code).eqNullSafe(F.col("code")), "left").drop("code")
+    best = weighted_percentiles(ratios, [code], "ratio", "weight", {"value": 50}, evidence)
+    return best.where(F.col("evidence") >= EVIDENCE_NEEDED).withColumnRenamed(code, "code")

@@ -1,6 +1,6 @@
 """Row selections. All compare raw integers, so they reach the Parquet scan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import DayRange, shift_day
@@ -34,11 +34,11 @@ def filled_in(holds: DataFrame, period: DayRange) -> DataFrame:
     return filter_day_range(holds, "date_inactive", period).where(is_filled())
 
 
-def filled_before(live_holds: DataFrame, run_day: int) -> DataFrame:
-    """Live holds that were filled before ``run_day``."""
-    return live_holds.where(is_closed() & is_filled() & (F.col("date_inactive") < run_day))
+def filled_before(run_day: int) -> Column:
+    """Whether a live hold was filled before ``run_day``."""
+    return is_closed() & is_filled() & (F.col("date_inactive") < run_day)
 
 
-def inactive_older_than(live_holds: DataFrame, run_day: int, days: int) -> DataFrame:
-    """Live holds that closed, for any reason, more than ``days`` days before ``run_day``."""
-    return live_holds.where(is_closed() & (F.col("date_inactive") < shift_day(run_day, -days)))
+def inactive_older_than(run_day: int, days: int) -> Column:
+    """Whether a live hold closed, for any reason, more than ``days`` days before ``run_day``."""
+    return is_closed() & (F.col("date_inactive") < shift_day(run_day, -days))

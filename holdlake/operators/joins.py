@@ -6,14 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import div
+from holdlake.operators.sizing import HOT_KEY_ROWS, broadcast_if_small, hot_keys, split_by_keys
+from holdlake.scratch import checkpoint
 
 
-def attach_item_type(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each copy's ``item_type``. Rows without a catalogued ``item_id`` drop out.
+def attach_item_type(
+    rows: DataFrame, catalog: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Add each copy's ``item_type`` to single rows. Those without a catalogued copy drop out.
 
-    The catalogue grows with the data, so the join carries no hint.
+    The catalogue grows with the data, so ordinary rows are shuffled to it. The rows of a shared
+    barcode would all meet in one task; they stay where they are and get their type by broadcast.
     """
-    return rows.join(catalog.select("item_id", "item_type"), "item_id")
+    hot = hot_keys(rows, "item_id", hot_rows)
+    if hot is None:
+        return rows.join(catalog, "item_id")
+    ordinary, shared = split_by_keys(rows, hot)
+    _, shared_copies = split_by_keys(catalog, hot)
+    return ordinary.join(catalog, "item_id").unionByName(
+        shared.join(broadcast_if_small(checkpoint(shared_copies)), "item_id")
+    )
 
 
 def mark_catalogued(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -31,7 +43,7 @@ def join_checkout_items(
     to one row per group, so the join has no hot key however it is executed.
     """
     counts = checkouts.groupBy("item_id", *by).agg(F.count("*").alias("checkout_count"))
-    return attach_item_type(counts, catalog)
+    return counts.join(catalog, "item_id")
 
 
 def join_ranges(

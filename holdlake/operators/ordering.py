@@ -23,19 +23,28 @@ def rows_before(keys: Sequence[str], order: Sequence[Column | str], size: str) -
 
 
 def number_lines(lines: DataFrame, block_width: int = POSITIONS_PER_BLOCK) -> DataFrame:
-    """Replace ``line_pos`` with ``line_id``, which counts each ``file_id``'s lines from 1."""
-    blocked = lines.withColumn("_block", div("line_pos", block_width))
-    offsets = (
-        blocked.groupBy("file_id", "_block")
-        .count()
-        .select("file_id", "_block", rows_before(["file_id"], ["_block"], "count").alias("_offset"))
-    )
-    within = Window.partitionBy("file_id", "_block").orderBy("line_pos")
-    return (
-        blocked.join(offsets, ["file_id", "_block"])
-        .withColumn("line_id", F.col("_offset") + F.row_number().over(within))
-        .drop("line_pos", "_block", "_offset")
-    )
+    """Replace ``line_pos`` with ``line_id``, which counts each ``file_id``'s lines from 1.
+
+    Positions are cut into blocks, and those into blocks of blocks. That divides their 64 bits
+    among three windows, none of which sees more than a few million rows however they are spread.
+    """
+
+    def count_before(rows: DataFrame, position: str, levels: int) -> DataFrame:
+        if not levels:
+            return rows.withColumn("_before", rows_before(["file_id"], [position], "_size"))
+        block = f"{position}_block"
+        blocked = rows.withColumn(block, div(position, block_width))
+        sizes = blocked.groupBy("file_id", block).agg(F.sum("_size").alias("_size"))
+        starts = count_before(sizes, block, levels - 1).withColumnRenamed("_before", "_start")
+        return (
+            blocked.withColumn("_before", rows_before(["file_id", block], [position], "_size"))
+            .join(starts.drop("_size"), ["file_id", block], "left")
+            .withColumn("_before", F.col("_start") + F.col("_before"))
+            .drop(block, "_start")
+        )
+
+    counted = count_before(lines.withColumn("_size", F.lit(1)), "line_pos", levels=2)
+    return counted.withColumn("line_id", F.col("_before") + 1).drop("line_pos", "_size", "_before")
 
 
 def number_rows(
@@ -67,24 +76,31 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the ``order`` columns of the group's preceding row, null for its first.
 
-    ``block`` must not fall as ``order`` rises. Only the first and last row of each block go on
-    to the window that spans the whole group.
+    ``block`` must not fall as ``order`` rises, and no column of ``order`` may be null. Each
+    block's last row is found by aggregation and lent to the group's next block, so only one row
+    per block goes through the window that spans the whole group.
     """
 
-    def neighbour(offset: int, *partition: Column | str) -> Column:
-        return F.lag(F.struct(*order), offset).over(Window.partitionBy(*partition).orderBy(*order))
-
-    local = rows.withColumn("_block", block).withColumns(
-        {"previous": neighbour(1, *keys, "_block"), "_next": neighbour(-1, *keys, "_block")}
+    def preceding(value: Column | str, within: Sequence[str], by: Sequence[str]) -> Column:
+        return F.lag(value).over(Window.partitionBy(*within).orderBy(*by))
+
+    blocked, (leading, *tie_breakers) = rows.withColumn("_block", block), order
+    lent = (
+        # The first step, on a plain column, spares Spark a sort of all rows.
+        blocked.groupBy(*keys, "_block", *tie_breakers)
+        .agg(F.max(leading).alias(leading))
+        .groupBy(*keys, "_block")
+        .agg(F.max(F.struct(*order)).alias("_last"))
+        .select(*keys, "_block", preceding("_last", keys, ["_block"]).alias("_last"))
+        .dropna(subset="_last")
+        .select(*keys, "_block", "_last.*", F.lit(True).alias("_lent"))
     )
-    opens_block = F.col("previous").isNull()
-    stitched = (
-        local.where(opens_block | F.col("_next").isNull())
-        .withColumn("_across", neighbour(1, *keys))
-        .where(opens_block)
-        .select(*rows.columns, F.col("_across").alias("previous"))
+    return (
+        blocked.unionByName(lent, allowMissingColumns=True)
+        .withColumn("previous", preceding(F.struct(*order), [*keys, "_block"], order))
+        .where(F.col("_lent").isNull())
+        .select(*rows.columns, "previous")
     )
-    return local.where(~opens_block).select(*rows.columns, "previous").unionByName(stitched)
 
 
 def repeat_rows(rows: DataFrame, times: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:

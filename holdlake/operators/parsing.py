@@ -1,82 +1,95 @@
-"""From text lines to typed rows. A bad line is rejected with a reason and never stops a job."""
+"""From text lines to typed rows. A bad line is rejected with a reason and never stops a job.
+
+Checking and typing are separate steps. One pattern recognises an ordinary good line, so only the
+few others are examined field by field, and finding the rejected lines splits no good one.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdlake.functions.logic import any_of, once_per_row
-from holdlake.functions.text import batch_date, clip_text, parse_integer, split_line
-from holdlake.schema import CODE_WIDTHS, HOLDS, INTEGER, KEY_COLUMNS, PAYLOAD
+from holdlake.functions.text import batch_date, clip_text, nth_field, parse_integer, split_line
+from holdlake.schema import CODE_WIDTHS, HOLDS, INTEGER, PAYLOAD, PAYLOAD_COLUMNS
 
 BAD_BATCH_DATE = "bad_batch_date"
 FIELD_COUNT = "field_count"
 BAD_INTEGER = "bad_integer"
 
+# Up to 18 digits always fit 64 bits.
+_ORDINARY_INTEGER = " *[+-]?[0-9]{1,18} *"
+
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the pieces of ``line_text`` between pipes. There is no quoting."""
     return lines.withColumn("fields", once_per_row(split_line("line_text")))
 
 
-def field_count_gate() -> Column:
+def field_count_gate(fields: Column) -> Column:
     """Whether ``fields`` holds the ten payload fields, with or without a closing pipe."""
-    size, expected = F.size("fields"), len(PAYLOAD)
-    return (size == expected) | ((size == expected + 1) & (F.get("fields", expected) == ""))
+    size, expected = F.size(fields), len(PAYLOAD)
+    return (size == expected) | ((size == expected + 1) & (F.get(fields, expected) == ""))
 
 
 def typed_projection(split: DataFrame, layout: StructType = PAYLOAD) -> DataFrame:
-    """Add ``fields`` as the columns of ``layout``. An unreadable integer becomes null."""
+    """Replace the ``fields`` of checked lines with the columns of ``layout``."""
     columns = []
     for position, field in enumerate(layout):
-        text = F.get("fields", position)
-        value = parse_integer(text) if field.dataType == INTEGER else text
-        columns.append(value.alias(field.name))
-    typed = split.withColumn("_typed", once_per_row(F.struct(*columns)))
-    return typed.select(*split.columns, "_typed.*")
+        text = f"get(fields, {position})"
+        value = f"try_cast(nullif({text}, '') AS BIGINT)" if field.dataType == INTEGER else text
+        columns.append(f"{value} AS {field.name}")
+    return split.selectExpr("* EXCEPT (fields)", *columns)
 
 
-def parse_activity(lines: DataFrame) -> DataFrame:
-    """Add the payload, ``date_inserted`` and ``reject_reason`` to lines of activity files.
+def check_activity(lines: DataFrame) -> DataFrame:
+    """Add ``date_inserted`` and ``reject_reason`` to lines of activity files.
 
     Needs ``file_name`` and ``line_text``, keeps every line, and works on streams too. The reason
     is the first rule that a line breaks, or null.
     """
-    dated = lines.withColumn("date_inserted", batch_date("file_name"))
-    typed = typed_projection(split_fields(dated))
     reason = (
         F.when(F.col("date_inserted").isNull(), BAD_BATCH_DATE)
-        .when(~field_count_gate(), FIELD_COUNT)
-        .when(any_of(F.col(f.name).isNull() for f in PAYLOAD if f.dataType == INTEGER), BAD_INTEGER)
+        .when(_is_ordinary(PAYLOAD, ending=r"\|?"), None)
+        .when(~field_count_gate(split_line("line_text")), FIELD_COUNT)
+        .when(_has_bad_integer(PAYLOAD), BAD_INTEGER)
     )
-    return typed.withColumn("reject_reason", reason).drop("fields")
+    dated = lines.withColumn("date_inserted", batch_date("file_name"))
+    return dated.withColumn("reject_reason", reason)
 
 
-def parse_backup(lines: DataFrame) -> DataFrame:
-    """Add the twelve stored columns and ``reject_reason`` to the ``line_text`` of a backup.
+def check_backup(lines: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` to the ``line_text`` of a backup or dump.
 
     A dump writes null as nothing, so here an empty integer is null, except in the key.
     """
-    unreadable = [
-        F.col(field.name).isNull() & (F.get("fields", position) != "")
-        for position, field in enumerate(PAYLOAD)
-        if field.dataType == INTEGER
-    ]
-    keyless = [F.col(name).isNull() for name in KEY_COLUMNS]
-    reason = F.when(F.size("fields") != len(HOLDS), FIELD_COUNT).when(
-        any_of(unreadable + keyless), BAD_INTEGER
+    reason = (
+        F.when(_is_ordinary(HOLDS), None)
+        .when(F.size(split_line("line_text")) != len(HOLDS), FIELD_COUNT)
+        .when(_has_bad_integer(HOLDS, may_be_empty=PAYLOAD_COLUMNS), BAD_INTEGER)
     )
-    typed = typed_projection(split_fields(lines), HOLDS)
-    return typed.withColumn("reject_reason", reason).drop("fields")
+    return lines.withColumn("reject_reason", reason)
+
 
+def accepted(checked: DataFrame) -> DataFrame:
+    """The checked lines that break no rule."""
+    return checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that break no rule."""
-    return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
+def rejected(checked: DataFrame) -> DataFrame:
+    """The checked lines that break a rule."""
+    return checked.where(F.col("reject_reason").isNotNull())
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that break a rule."""
-    return parsed.where(F.col("reject_reason").isNotNull())
+
+def parse_activity(lines: DataFrame) -> DataFrame:
+    """The valid lines of activity files, with ``date_inserted`` and their unclipped payload."""
+    return typed_projection(split_fields(accepted(check_activity(lines))))
+
+
+def parse_backup(lines: DataFrame) -> DataFrame:
+    """The valid lines of a backup or dump, with the twelve stored columns."""
+    return typed_projection(split_fields(accepted(check_backup(lines))), HOLDS)
 
 
 def clip_codes(rows: DataFrame) -> DataFrame:
@@ -87,3 +100,18 @@ def clip_codes(rows: DataFrame) -> DataFrame:
 def load_status(rejected_lines: Column) -> Column:
     """``failed`` for a file with any rejected line, although its other lines load; else ``ok``."""
     return F.when(rejected_lines > 0, "failed").otherwise("ok")
+
+
+def _is_ordinary(layout: StructType, ending: str = "") -> Column:
+    fields = [_ORDINARY_INTEGER if field.dataType == INTEGER else "[^|]*" for field in layout]
+    return F.col("line_text").rlike(r"\A" + r"\|".join(fields) + ending + r"\z")
+
+
+def _has_bad_integer(layout: StructType, may_be_empty: Collection[str] = ()) -> Column:
+    faults = []
+    for position, field in enumerate(layout, 1):
+        if field.dataType == INTEGER:
+            text = nth_field("line_text", position)
+            unreadable = parse_integer(text).isNull()
+            faults.append(unreadable & (text != "") if field.name in may_be_empty else unreadable)
+    return any_of(faults)

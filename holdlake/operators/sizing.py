@@ -7,9 +7,9 @@ from holdlake.scratch import checkpoint
 
 # A narrow table of this many rows is a few megabytes.
 SMALL_TABLE_ROWS = 100_000
-# Far more loans than any single copy lasts.
-HOT_KEY_ROWS = 10_000
-_HOT_KEY_SAMPLE_HITS = 20
+# A key with fewer rows than this is no burden to the task that gets it.
+HOT_KEY_ROWS = 200_000
+_HOT_KEY_SAMPLE_HITS = 50
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
@@ -30,14 +30,20 @@ def gather_if_small(aggregate: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> D
     return saved.coalesce(1) if saved.count() <= max_rows else saved
 
 
-def split_hot_keys(
-    rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of keys with about ``hot_rows`` rows or more.
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """The values of ``key`` that have about ``hot_rows`` rows or more, if there are any.
 
-    A sample only decides which side a key goes to. Every row is on exactly one side.
+    They are found in a sample, and marked for broadcast if they prove few.
     """
-    sample = rows.select(key).sample(min(1.0, _HOT_KEY_SAMPLE_HITS / hot_rows), seed=1)
+    sample = rows.select(key).sample(min(1.0, _HOT_KEY_SAMPLE_HITS / hot_rows), seed=1).dropna()
     often = sample.groupBy(key).count().where(F.col("count") >= min(_HOT_KEY_SAMPLE_HITS, hot_rows))
-    hot = broadcast_if_small(checkpoint(often.select(key)))
-    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
+    hot = checkpoint(often.select(key))
+    return None if hot.isEmpty() else broadcast_if_small(hot)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The rows that have none of the ``keys``, and those that have one. No row is lost."""
+    if keys is None:
+        return rows, rows.limit(0)
+    ordinary, hot = (rows.join(keys, keys.columns, kind) for kind in ("left_anti", "left_semi"))
+    return ordinary.select(*rows.columns), hot.select(*rows.columns)

@@ -15,9 +15,12 @@ RETENTION_DAYS = 90
 
 def due_for_extract(live_holds: DataFrame, run_day: int, days: int = RETENTION_DAYS) -> DataFrame:
     """The filled holds (``selection`` 1) and all aged ones (2). An old filled hold comes twice."""
-    filled = filled_before(live_holds, run_day).withColumn("selection", F.lit(1))
-    aged = inactive_older_than(live_holds, run_day, days).withColumn("selection", F.lit(2))
-    return filled.unionByName(aged)
+    filled, aged = filled_before(run_day), inactive_older_than(run_day, days)
+    return (
+        live_holds.where(filled | aged)
+        .withColumn("selection", F.explode(F.array(F.when(filled, 1), F.when(aged, 2))))
+        .dropna(subset="selection")
+    )
 
 
 def extract_inactive_holds(

@@ -21,8 +21,14 @@ from holdlake.operators.keys import (
     has_required_columns,
     rows_to_insert,
 )
-from holdlake.operators.parsing import accepted, clip_codes, load_status, parse_activity, rejected
-from holdlake.schema import DELIVERIES, HOLD_COLUMNS, KEY_COLUMNS, PAYLOAD_COLUMNS
+from holdlake.operators.parsing import (
+    check_activity,
+    clip_codes,
+    load_status,
+    parse_activity,
+    rejected,
+)
+from holdlake.schema import PAYLOAD_COLUMNS
 from holdlake.scratch import checkpoint, materialize
 from holdlake.sources.frames import local_frame
 from holdlake.sources.landing import Delivery
@@ -53,7 +59,7 @@ def insert_or_ignore(
     batches: Collection[int] | None = None,
     unique_in: Collection[int] = (),
 ) -> DataFrame:
-    """Append the rows that break no constraint and return them, further columns included.
+    """Append the rows that break no constraint, and read them back with their ``origin``.
 
     Only the stored batches that ``rows`` touch are read; a caller who knows those ``batches``
     saves the pass that finds them. ``unique_in`` names batches in which ``rows`` repeat no key.
@@ -64,9 +70,17 @@ def insert_or_ignore(
     fresh = sorted(set(unique_in).difference(store.batches())) if unique_in else []
     is_fresh = F.col("date_inserted").isin(fresh)
     unchallenged, _ = enforce_not_null(rows.where(is_fresh))
-    added = materialize(rows_to_insert(rows.where(~is_fresh), stored, order_by).union(unchallenged))
-    store.append(added)
-    return added
+    winners = rows_to_insert(rows.where(~is_fresh), stored, order_by)
+    return store.appended(store.append(winners.union(unchallenged)), touched)
+
+
+def insert_from_files(
+    store: HoldStore, rows: DataFrame, files: DataFrame, order_by: Sequence[str]
+) -> DataFrame:
+    """``insert_or_ignore`` for the parsed lines of ``files``, a table with one row per version."""
+    batches = files_per_batch(files)
+    from_one_file = [batch for batch, count in batches.items() if count == 1]
+    return insert_or_ignore(store, rows, order_by, batches, unique_in=from_one_file)
 
 
 def insert_typed(store: HoldStore, rows: DataFrame) -> DataFrame:
@@ -88,14 +102,6 @@ def insert_typed(store: HoldStore, rows: DataFrame) -> DataFrame:
     )
 
 
-def as_stored(store: HoldStore, added: DataFrame, *provenance: str) -> DataFrame:
-    """The store's own copy of ``added`` rows, beside their ``provenance`` columns."""
-    touched = batches_of(added)
-    stored = store.read(lambda batch: batch in touched)
-    matched = stored.join(added.select(*KEY_COLUMNS, *provenance), list(KEY_COLUMNS))
-    return matched.select(*HOLD_COLUMNS, *provenance)
-
-
 def load_summary(
     files: DataFrame, lines: DataFrame, added: DataFrame, bad_lines: DataFrame
 ) -> DataFrame:
@@ -134,14 +140,12 @@ def load_lines(
     ``clip=False`` stores codes at full length, since clipping can merge branches or types.
     """
     lake.store.require()
-    files, parsed = lake.landing.describe(deliveries), parse_activity(lines)
-    bad_lines = lake.quarantine.append(rejected(parsed))
+    files = lake.landing.describe(deliveries)
+    bad_lines = lake.quarantine.append(rejected(check_activity(lines)))
 
-    rows = accepted(parsed).select(*HOLD_COLUMNS, *DELIVERIES.names)
-    rows = clip_codes(rows) if clip else rows
-    batches = files_per_batch(files)
-    from_one_file = [batch for batch, count in batches.items() if count == 1]
-    added = insert_or_ignore(lake.store, rows, order_by, batches, unique_in=from_one_file)
+    rows = parse_activity(lines).withColumn("origin", F.col("file_id"))
+    added = insert_from_files(lake.store, clip_codes(rows) if clip else rows, files, order_by)
+    added = added.withColumnRenamed("origin", "file_id")
 
     summary = load_summary(files, lines, added, bad_lines)
     per_file = summary.collect()

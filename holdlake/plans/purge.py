@@ -11,7 +11,7 @@ from holdlake.functions.days import parse_day
 from holdlake.functions.text import split_line
 from holdlake.lake import Lake
 from holdlake.operators.filters import split_at_milestone
-from holdlake.operators.parsing import accepted, parse_backup, rejected
+from holdlake.operators.parsing import check_backup, parse_backup, rejected
 from holdlake.plans.load import insert_or_ignore
 from holdlake.schema import HOLD_COLUMNS
 from holdlake.sources.delimited import backup_name, export_delimited, scan_backups, scan_dump
@@ -83,6 +83,6 @@ def restore_backups(lake: Lake) -> DataFrame:
     Lines that cannot be read are kept in ``lake.backup_rejects`` with their backup's name.
     """
     lake.store.require()
-    parsed = parse_backup(scan_backups(lake.spark, lake.backups))
-    lake.backup_rejects.replace(rejected(parsed))
-    return insert_or_ignore(lake.store, accepted(parsed), BACKUP_ORDER)
+    lines = scan_backups(lake.spark, lake.backups)
+    lake.backup_rejects.replace(rejected(check_backup(lines)))
+    return insert_or_ignore(lake.store, parse_backup(lines), BACKUP_ORDER).drop("origin")

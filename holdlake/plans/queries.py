@@ -1,6 +1,6 @@
 """The jobs as ready-made queries over a data folder.
 
-A job that changes a store is tried on a copy in the scratch folder, and the query returns what it
+A job that changes a store is tried on one in the scratch folder, and the query returns what it
 left there. That shows the effect of a purge, a repair or a restore before it is run for real.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdlake import defaults
 from holdlake.functions.days import DayRange, format_day
-from holdlake.functions.text import join_fields, parse_integer, split_line
+from holdlake.functions.text import join_fields, nth_field
 from holdlake.lake import Lake
 from holdlake.operators.filters import split_at_milestone
 from holdlake.plans import archive, extract, layout, load, purge, reports, requests
@@ -123,7 +123,7 @@ def create_hold_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_hold_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a compacted, sorted copy of the store."""
-    lake = Lake.trial(spark, Tables(spark, data_dir).holds)
+    lake = Lake.trial(spark, Tables(spark, data_dir).holds_path)
     clustered = HoldStore(spark, scratch_path(spark, "store"))
     layout.cluster_table(lake.store, clustered)
     return clustered.read()
@@ -140,7 +140,8 @@ def purge_old_batches(
     spark: SparkSession, data_dir: str, milestone: str = "2016-01-01"
 ) -> DataFrame:
     """Where each hold lies after a purge, in the backup or the store, as a line of text."""
-    lake = Lake.trial(spark, Tables(spark, data_dir).holds)
+    lake = Lake.trial(spark)
+    lake.store.append(Tables(spark, data_dir).holds)
     purge.purge(lake, milestone, confirmed=True)
     saved = _keyed_lines(scan_backups(spark, lake.backups)).withColumn("kept_in", F.lit("backup"))
     kept = lake.store.read().select(
@@ -168,9 +169,8 @@ def repair_store_from_archive(
 ) -> DataFrame:
     """The rows that a repair from the archive adds to the store, each with its file."""
     tables = Tables(spark, data_dir)
-    store = Lake.trial(spark, tables.holds).store
-    added = archive.repair_store(store, tables.archive_lines, purged_through)
-    return load.as_stored(store, added, "file_name")
+    store = Lake.trial(spark, tables.holds_path).store
+    return archive.repair_store(store, tables.archive_lines, purged_through)
 
 
 def merge_monthly_summary(
@@ -216,9 +216,8 @@ def extract_load_report(
 
 
 def _keyed_lines(dump: DataFrame) -> DataFrame:
-    fields = split_line("line_text")
     return dump.select(
-        parse_integer(F.try_element_at(fields, F.lit(-2))).alias("date_inserted"),
-        parse_integer(F.try_element_at(fields, F.lit(-1))).alias("line_id"),
+        nth_field("line_text", -2).try_cast("long").alias("date_inserted"),
+        nth_field("line_text", -1).try_cast("long").alias("line_id"),
         "line_text",
     )

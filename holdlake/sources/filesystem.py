@@ -1,6 +1,7 @@
-"""Folder operations on any file system that Spark can reach. No file content passes through."""
+"""Folder operations on any file system that Spark can reach. No data passes through them."""
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """``path`` with its scheme, in a form that means the same in any session."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of ``path``."""
         return self._fs.makeQualified(self._path(path)).depth()
@@ -59,6 +64,15 @@ class FileSystem:
         """Create an empty file; fails if there is one already."""
         self._fs.create(self._path(path), False).close()
 
+    def write_note(self, path: str, text: str) -> None:
+        """Create a small text file; fails if there is one already."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def set_modified(self, path: str, modified_ms: int) -> None:
         self._fs.setTimes(self._path(path), modified_ms, -1)
 

@@ -31,12 +31,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def parquet_frame(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Any number of Parquet folders, none included, as one table with a declared schema."""
+def parquet_frame(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, base_path: str | None = None
+) -> DataFrame:
+    """Any number of Parquet folders, none included, as one table with a declared schema.
+
+    With a ``base_path``, the folders are partitions of the table that lies there.
+    """
     if not paths:
         return empty_frame(spark, schema)
+    reader = spark.read.option("basePath", base_path) if base_path else spark.read
     with batched_listing(spark):
-        return spark.read.schema(schema).parquet(*map(literal_path, paths))
+        return reader.schema(schema).parquet(*map(literal_path, paths))
 
 
 @contextmanager

@@ -9,26 +9,56 @@ one atomic step, and lets a purged date be loaded again without reviving its old
 library never removes those files; ``obsolete_folders`` lists them for whoever manages storage.
 """
 
+import json
 import math
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdlake.errors import ConcurrentWriteError, MissingTableError
+from holdlake.errors import ConcurrentWriteError, InvalidArgumentError, MissingTableError
 from holdlake.functions.days import div
-from holdlake.schema import HOLD_COLUMNS, HOLDS
-from holdlake.sources.editions import Editions
-from holdlake.sources.filesystem import FileSystem, literal_path
-from holdlake.sources.frames import batched_listing, conform, empty_frame, shuffle_width
+from holdlake.operators.keys import batches_of, in_batches
+from holdlake.schema import HOLDS, INTEGER, TEXT, struct_of
+from holdlake.sources.editions import Edition, Editions
+from holdlake.sources.filesystem import FileSystem
+from holdlake.sources.frames import conform, empty_frame, parquet_frame, shuffle_width
 
-# A batch is written in blocks of consecutive lines, so a huge one is spread over many tasks.
 LINES_PER_FILE = 8_000_000
+LINES_IN_FIRST_FILE = 32_768
 
 _CREATED = "created"
+_CLONED = "cloned"
 _DELETED_THROUGH = "deleted_through_"
 _PARTITION = "date_inserted="
 
+# Besides the twelve columns that readers get, a row records its source file and its append.
+_WITH_ORIGIN = StructType([*HOLDS, *struct_of(origin=TEXT)])
+_ON_DISK = StructType([*_WITH_ORIGIN, *struct_of(append_id=INTEGER)])
+
+
+class _Dataset(NamedTuple):
+    """Parquet files that hold some of a store's batches, with or without a folder for each."""
+
+    path: str
+    partitioned: bool
+    batches: Sequence[int]
+
+    def only(self, wanted: Callable[[int], bool]) -> "_Dataset":
+        return self._replace(batches=[batch for batch in self.batches if wanted(batch)])
+
+    def folders(self) -> list[str]:
+        return [f"{self.path}/{_PARTITION}{batch}" for batch in self.batches]
+
+    def scan(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        if self.partitioned:
+            return parquet_frame(spark, self.folders(), schema, base_path=self.path)
+        return in_batches(parquet_frame(spark, [self.path], schema), self.batches)
+
 
 class HoldStore:
     """The table of closed holds at ``path``. One job at a time may change it."""
@@ -55,24 +85,52 @@ class HoldStore:
             self._fs.make_folder(folder)
         return True
 
+    def create_as_clone(self, source: str) -> None:
+        """Create a store that holds the rows of ``source``, a store or a Parquet table of holds.
+
+        The clone is shallow: it reads those rows where they lie and writes only its own changes,
+        so a job can be tried on the whole history without copying or touching it.
+        """
+        if self.exists():
+            raise InvalidArgumentError(f"there is a hold store at {self.path} already")
+        original = HoldStore(self.spark, FileSystem(self.spark, source).absolute(source))
+        if original.exists():
+            datasets, _ = original._layout()
+        else:
+            batches = batches_of(parquet_frame(self.spark, [source], HOLDS))
+            datasets = [_Dataset(original.path, False, sorted(batches))]
+        with self._editions.new(_CLONED) as folder:
+            self._fs.write_note(f"{folder}/_source.json", json.dumps(datasets))
+
     def replace_with(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content in one step, keeping their partitioning and order."""
         with self._editions.new(_CREATED) as folder:
             conform(rows, HOLDS).write.partitionBy("date_inserted").parquet(folder)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be free; ``insert_or_ignore`` checks them first."""
+    def append(self, rows: DataFrame) -> int:
+        """Add rows whose keys are known to be free; ``insert_or_ignore`` checks them first.
+
+        Rows may name their ``origin``. Returns the id under which ``appended`` finds them.
+        """
         self.require()
-        edition = self._editions.latest()
+        edition, append_id = self._editions.latest(), secrets.randbits(63)
         (
-            conform(rows, HOLDS)
-            .repartition(shuffle_width(self.spark), "date_inserted", div("line_id", LINES_PER_FILE))
+            conform(rows, _WITH_ORIGIN if "origin" in rows.columns else HOLDS)
+            .transform(_in_blocks_of_lines)
+            .withColumn("append_id", F.lit(append_id).cast(INTEGER))
             .write.mode("append")
             .partitionBy("date_inserted")
             .parquet(edition.path)
         )
         if self._editions.latest() != edition:
             raise ConcurrentWriteError(f"{self.path} was purged or replaced during a load")
+        return append_id
+
+    def appended(self, append_id: int, batches: Collection[int]) -> DataFrame:
+        """The rows that one append left in ``batches``, read back with their ``origin``."""
+        latest = self._own_dataset(self._editions.latest()).only(lambda batch: batch in batches)
+        rows = latest.scan(self.spark, _ON_DISK)
+        return rows.where(F.col("append_id") == append_id).select(*_WITH_ORIGIN.names)
 
     def delete_through(self, milestone: int) -> None:
         """Delete every batch dated up to and including ``milestone``."""
@@ -81,39 +139,62 @@ class HoldStore:
             self._fs.make_folder(folder)
 
     def batches(self) -> list[int]:
-        """The stored batch dates, ascending, from folder names alone."""
-        return sorted({batch for _, live, _ in self._layout() for batch in live})
+        """The stored batch dates, ascending, without reading a row."""
+        live, _ = self._layout()
+        return sorted({batch for dataset in live for batch in dataset.batches})
 
     def read(self, wanted: Callable[[int], bool] = lambda batch: True) -> DataFrame:
         """The rows stored now, in declared column order. Only ``wanted`` batches are listed."""
-        parts = []
-        for folder, live, _ in self._layout():
-            paths = [literal_path(f"{folder}/{_PARTITION}{b}") for b in live if wanted(b)]
-            if paths:
-                reader = self.spark.read.schema(HOLDS).option("basePath", folder)
-                with batched_listing(self.spark):
-                    parts.append(reader.parquet(*paths).select(*HOLD_COLUMNS))
-        return reduce(DataFrame.unionByName, parts) if parts else empty_frame(self.spark, HOLDS)
+        live, _ = self._layout()
+        chosen = [dataset.only(wanted) for dataset in live]
+        scans = [dataset.scan(self.spark, HOLDS) for dataset in chosen if dataset.batches]
+        if not scans:
+            return empty_frame(self.spark, HOLDS)
+        return reduce(DataFrame.unionByName, scans).select(*HOLDS.names)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of deleted batches. Nothing reads them any more."""
-        layout = self._layout()
-        return [f"{folder}/{_PARTITION}{batch}" for folder, _, gone in layout for batch in gone]
+        """The store's own folders of deleted batches. It no longer reads them."""
+        _, deleted = self._layout()
+        return [folder for dataset in deleted for folder in dataset.folders()]
 
-    def _layout(self) -> list[tuple[str, list[int], list[int]]]:
-        """Each edition's folder with its live and its deleted batches, newest edition first."""
+    def _layout(self) -> tuple[list[_Dataset], list[_Dataset]]:
+        """Where the live batches lie, and where the deleted ones that the store wrote itself."""
         self.require()
-        layout = []
-        deleted_through = -math.inf
+        live, deleted = [], []
+        milestone = -math.inf
+
+        def is_live(batch: int) -> bool:
+            return batch > milestone
+
         for edition in reversed(self._editions.finished()):
-            names = [name for name in self._fs.names(edition.path) if name.startswith(_PARTITION)]
-            batches = [int(name.removeprefix(_PARTITION)) for name in names]
-            live = [batch for batch in batches if batch > deleted_through]
-            gone = [batch for batch in batches if batch <= deleted_through]
-            layout.append((edition.path, live, gone))
-            if edition.label == _CREATED:
-                deleted_through = math.inf
+            own = self._own_dataset(edition)
+            live += [dataset.only(is_live) for dataset in (own, *self._source_datasets(edition))]
+            deleted.append(own.only(lambda batch: not is_live(batch)))
+            if edition.label.startswith(_DELETED_THROUGH):
+                milestone = max(milestone, int(edition.label.removeprefix(_DELETED_THROUGH)))
             else:
-                milestone = int(edition.label.removeprefix(_DELETED_THROUGH))
-                deleted_through = max(deleted_through, milestone)
-        return layout
+                milestone = math.inf
+        return live, deleted
+
+    def _own_dataset(self, edition: Edition) -> _Dataset:
+        names = [name for name in self._fs.names(edition.path) if name.startswith(_PARTITION)]
+        return _Dataset(edition.path, True, [int(name.removeprefix(_PARTITION)) for name in names])
+
+    def _source_datasets(self, edition: Edition) -> list[_Dataset]:
+        if edition.label != _CLONED:
+            return []
+        recorded = json.loads(self._fs.read_note(f"{edition.path}/_source.json"))
+        return [_Dataset(*fields) for fields in recorded]
+
+
+def _in_blocks_of_lines(rows: DataFrame) -> DataFrame:
+    """Cut each batch into blocks of consecutive lines, and deal those out to the writing tasks.
+
+    Blocks grow from ``LINES_IN_FIRST_FILE`` to ``LINES_PER_FILE``. A small batch is thus one
+    file, a larger one already keeps several tasks busy, and a huge one is spread over all of
+    them without ending up in small files.
+    """
+    tasks = shuffle_width(rows.sparkSession)
+    growing = F.floor(F.sqrt(F.abs(F.col("line_id") / LINES_IN_FIRST_FILE)))
+    block = F.greatest(growing, F.abs(div("line_id", LINES_PER_FILE)))
+    return rows.repartitionById(tasks, F.pmod(F.hash("date_inserted") + block, tasks).cast("int"))

@@ -30,6 +30,12 @@ class Tables:
         store = HoldStore(self.spark, f"{self.folder}/{STORE_FOLDER}")
         return store.read() if store.exists() else self._scan("hold_history", schema.HOLDS)
 
+    @property
+    def holds_path(self) -> str:
+        """Where ``holds`` lie."""
+        store = HoldStore(self.spark, f"{self.folder}/{STORE_FOLDER}")
+        return store.path if store.exists() else self._path("hold_history")
+
     @property
     def activity_files(self) -> DataFrame:
         """Deliveries that were captured into tables, one row per file version."""
@@ -75,5 +81,8 @@ class Tables:
         """Arguments that staff typed for reports and purges."""
         return self._scan("job_requests", schema.JOB_REQUESTS)
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _scan(self, name: str, declared: StructType) -> DataFrame:
-        return scan_table(self.spark, f"{self.folder}/{name}.parquet", declared)
+        return scan_table(self.spark, self._path(name), declared)

@@ -27,7 +27,7 @@ def file_health(lines: DataFrame, files: DataFrame, path: str) -> LiveTable:
     """Running counts of each listed file's faulty lines, to notice a bad delivery early."""
     reason = F.col("reject_reason")
     counts = (
-        parsing.parse_activity(listed_lines(files, lines))
+        parsing.check_activity(listed_lines(files, lines))
         .groupBy("file_id", "file_name")
         .agg(
             F.count("*").alias("line_count"),

@@ -54,13 +54,14 @@ def line_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id",
         "line_id",
         F.size("fields").alias("field_count"),
-        parsing.field_count_gate().alias("passes"),
+        parsing.field_count_gate(F.col("fields")).alias("passes"),
     )
 
 
 def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, step 5: the lines that do not even yield the store's required columns."""
-    _, incomplete = keys.enforce_not_null(parsing.parse_activity(waiting_lines(spark, data_dir)))
+    lines = waiting_lines(spark, data_dir).withColumn("date_inserted", batch_date("file_name"))
+    _, incomplete = keys.enforce_not_null(parsing.typed_projection(parsing.split_fields(lines)))
     return incomplete.select("file_id", *REQUIRED_COLUMNS)
 
 
@@ -118,12 +119,13 @@ def reported_copies(
 
 def filled_live_holds(spark: SparkSession, data_dir: str, run_day: int = RUN_DAY) -> DataFrame:
     """The extract's first selection."""
-    return filters.filled_before(Tables(spark, data_dir).live_holds, run_day)
+    return Tables(spark, data_dir).live_holds.where(filters.filled_before(run_day))
 
 
 def aged_live_holds(spark: SparkSession, data_dir: str, run_day: int = RUN_DAY) -> DataFrame:
     """The extract's second selection."""
-    return filters.inactive_older_than(Tables(spark, data_dir).live_holds, run_day, RETENTION_DAYS)
+    is_aged = filters.inactive_older_than(run_day, RETENTION_DAYS)
+    return Tables(spark, data_dir).live_holds.where(is_aged)
 
 
 def typed_live_holds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,4 +150,4 @@ def purge_size(
 
 
 def _valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.accepted(parsing.parse_activity(waiting_lines(spark, data_dir)))
+    return parsing.parse_activity(waiting_lines(spark, data_dir))

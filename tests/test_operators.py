@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdlake.functions.days import div
 from holdlake.operators import ordering, series, sizing
-from holdlake.operators.joins import join_ranges
+from holdlake.operators.joins import attach_item_type, join_ranges
 from holdlake.schema import ACTIVITY_LINES, INTEGER, TEXT, struct_of
 from holdlake.sources.frames import local_frame
 from tests.support import in_order, plan_of, rows, settings
@@ -62,11 +62,24 @@ def test_counted_rows_are_repeated_exactly(spark):
 
 
 def test_hot_keys_are_split_off_and_no_row_is_lost(keyed):
-    ordinary, hot = sizing.split_hot_keys(keyed, "key", hot_rows=100)
+    ordinary, hot = sizing.split_by_keys(keyed, sizing.hot_keys(keyed, "key", hot_rows=100))
     assert {row.key for row in hot.collect()} == {"hot"}
     assert rows(ordinary.union(hot)) == rows(keyed)
 
 
+def test_without_a_hot_key_all_rows_are_ordinary(keyed):
+    ordinary, hot = sizing.split_by_keys(keyed, sizing.hot_keys(keyed, "key"))
+    assert (rows(ordinary), rows(hot)) == (rows(keyed), [])
+
+
+def test_a_shared_barcode_gets_its_type_by_broadcast(spark, checkouts_of, catalog_of):
+    loans = checkouts_of([(1, "A", 7)] * 300 + [(2, None, 8)] * 300 + [(3, "B", 9), (4, "B", None)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        typed = attach_item_type(loans, catalog_of([(7, "SHARED"), (9, None)]), hot_rows=100)
+        assert "BroadcastHashJoin" in plan_of(typed) and "SortMergeJoin" in plan_of(typed)
+        assert rows(typed) == [(7, 1, "A", "SHARED")] * 300 + [(9, 3, "B", None)]
+
+
 def test_only_tables_within_the_bound_are_broadcast_or_gathered(spark):
     facts, lookup = spark.range(1000), spark.range(0, 10, numPartitions=3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -9,7 +9,7 @@ from holdlake.audits import queries as audits
 from holdlake.functions.days import DayRange
 from holdlake.operators.filters import split_at_milestone
 from holdlake.operators.keys import first_per_key
-from holdlake.operators.parsing import accepted, parse_activity
+from holdlake.operators.parsing import check_activity, parse_activity, rejected
 from holdlake.plans import queries as jobs
 from holdlake.plans.reports import checkouts_by_branch, holds_by_branch
 from holdlake.sources.tables import Tables
@@ -54,10 +54,12 @@ def test_batch_filters_prune_the_store(lake, holds_of):
     assert len(lake.store.read(lambda batch: batch == 20180102).inputFiles()) == 1
 
 
-def test_a_line_is_split_once_and_each_integer_checked_once(tables):
-    plan = plan_of(accepted(parse_activity(tables.archive_lines)))
-    assert plan.count("split(") == 1
-    assert plan.count("[+-]?") == 5
+def test_a_line_is_checked_once_and_split_once_for_its_ten_columns(tables):
+    check = plan_of(rejected(check_activity(tables.archive_lines)).drop("reject_reason"))
+    parse = plan_of(parse_activity(tables.archive_lines).where("pickup_notices < date_notified"))
+    assert "Generate" not in check
+    assert parse.count("[+-]?") == check.count("[+-]?")
+    assert parse.count("split(") == check.count("split(") + 1
 
 
 def test_rankings_drop_losers_before_the_shuffle(spark, tables):

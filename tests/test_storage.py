@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdlake import errors
 from holdlake.plans.layout import cluster_table
+from holdlake.plans.load import insert_or_ignore
 from holdlake.plans.summary import MonthlySummary
 from holdlake.schema import HOLDS, INTEGER, TEXT, struct_of
 from holdlake.scratch import materialize, scratch_scope
@@ -86,6 +88,41 @@ def test_a_huge_batch_is_written_by_several_tasks(lake, holds_of):
     assert len(lake.store.read().inputFiles()) > 1
 
 
+def test_an_append_can_be_read_back_apart_from_all_others(lake, holds_of):
+    lake.store.append(holds_of([hold(line_id=1)]))
+    second = lake.store.append(holds_of([hold(line_id=2)]).withColumn("origin", F.lit("b.lst")))
+    assert rows(lake.store.appended(second, [20180111])) == [(*hold(line_id=2), "b.lst")]
+    assert lake.store.read().schema == HOLDS
+
+
+@pytest.mark.parametrize("kind", ["store", "table"])
+def test_a_clone_can_be_changed_in_every_way_and_its_source_stays_as_it_is(
+    spark, lake, holds_of, tmp_path, kind
+):
+    old, new = hold(date_inserted=20170101), hold()
+    table = f"{lake.root}/a [table] 100%"
+    holds_of([old, new]).write.parquet(table)
+    lake.store.append(holds_of([old, new, hold(date_inserted=20160101)]))
+    lake.store.delete_through(20160101)
+    before, clone = files_below(lake.root), HoldStore(spark, str(tmp_path / "clone"))
+
+    clone.create_as_clone(lake.store.path if kind == "store" else table)
+    assert rows(HoldStore(spark, clone.path).read()) == [old, new]
+    assert not list(Path(clone.path).rglob("*.parquet"))
+    insert_or_ignore(clone, holds_of([hold(item_type="TAKEN"), hold(line_id=2)]))
+    clone.delete_through(20170101)
+    assert (rows(clone.read()), clone.batches()) == ([new, hold(line_id=2)], [20180111])
+    clone.create(replace=True)
+    assert rows(clone.read()) == []
+    assert all(folder.startswith(clone.path) for folder in clone.obsolete_folders())
+    assert files_below(lake.root) == before
+
+
+def test_a_clone_never_takes_the_place_of_a_store(lake):
+    with pytest.raises(errors.InvalidArgumentError):
+        lake.store.create_as_clone(lake.store.path)
+
+
 def test_queries_read_the_store_of_a_lake(spark, lake, holds_of):
     lake.store.append(holds_of([hold()]))
     assert rows(Tables(spark, lake.root).holds) == [hold()]
