@@ -6,6 +6,7 @@ from pyspark.sql.types import BinaryType
 
 from holdlake.analytics.waits import with_wait
 from holdlake.functions.days import DayRange, is_real_time, month_of_time
+from holdlake.operators.filters import filter_timestamp_range
 from holdlake.operators.series import with_grand_total
 from holdlake.plans.reports import checkouts_by_branch
 from holdlake.schema import INTEGER, TEXT, struct_of
@@ -97,8 +98,10 @@ def sampled_checkouts(
     checkouts: DataFrame, catalog: DataFrame, period: DayRange, one_in: int = 10, seed: int = 1
 ) -> DataFrame:
     """The checkouts report, estimated from rows drawn independently, one in ``one_in``."""
+    # No filter is pushed through a sample, so the range comes first.
+    in_range = filter_timestamp_range(checkouts, "checkout_time", period)
     return (
-        checkouts_by_branch(checkouts.sample(1 / one_in, seed), catalog, period)
+        checkouts_by_branch(in_range.sample(1 / one_in, seed), catalog, period)
         .withColumnRenamed("checkout_count", "sample_rows")
         .withColumn("estimated_count", F.col("sample_rows") * one_in)
     )

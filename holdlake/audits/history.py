@@ -93,15 +93,16 @@ def missing_line_runs(holds: DataFrame, lines_per_block: int = _LINES_PER_BLOCK)
         .agg(F.bit_or(bit).alias("word"))
     )
 
-    def lines_without(neighbours: Column) -> Column:
+    def lines_without(neighbours: Column, in_full_word: int) -> Column:
         ends = F.col("word").bitwiseAND(F.bitwise_not(neighbours))
-        places = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+        every_place = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+        places = F.when(F.col("word") == -1, F.lit([in_full_word])).otherwise(every_place)
         found = F.filter(places, lambda place: F.getbit(ends, place) == 1)
         return F.transform(found, lambda place: F.col("base") + place)
 
     ends = F.arrays_zip(
-        lines_without(F.shiftleft("word", 1)).alias("first_line"),
-        lines_without(F.shiftrightunsigned("word", 1)).alias("last_line"),
+        lines_without(F.shiftleft("word", 1), 0).alias("first_line"),
+        lines_without(F.shiftrightunsigned("word", 1), _WORD_BITS - 1).alias("last_line"),
     )
     stretches = words.select("date_inserted", F.inline(ends))
     block = div("last_line", lines_per_block)

@@ -20,6 +20,8 @@ _ARGUMENTS = {
     "source": {"help": "the folder in which the live system leaves its files"},
     "out": {"help": "the folder to write to"},
     "table": {"help": "a Parquet table with the store's twelve columns"},
+    "dump": {"help": "a text file, or a folder of them"},
+    "statement": {"help": "Spark SQL over hold_history, checkouts, catalog_copies and others"},
     "feeds": {"help": "the folder with the subfolders holds, checkouts and lines"},
     "day": {"type": int, "help": "yyyymmdd"},
     "milestone": {"help": "yyyymmdd or yyyy-mm-dd"},
@@ -37,6 +39,7 @@ _ARGUMENTS = {
 _COMMANDS = {
     "create": (commands.create, "lake", "--replace"),
     "insert": (commands.insert, "lake", "table"),
+    "import": (commands.import_dump, "lake", "dump"),
     "extract": (commands.extract_day, "data", "day", "out"),
     "fetch": (commands.fetch, "lake", "source"),
     "load": (commands.load_landed, "lake", "--full-codes"),
@@ -56,6 +59,7 @@ _COMMANDS = {
     "requests": (commands.answer_requests, "data", "out"),
     "follow": (commands.follow, "live_table", "data", "feeds", "out", "--period", "--every"),
     "query": (commands.query, "name", "data", "--save"),
+    "sql": (commands.sql, "data", "statement", "--save"),
 }
 
 

@@ -15,6 +15,7 @@ from holdlake.sources.delimited import export_delimited
 from holdlake.sources.landing import Landing
 from holdlake.sources.store import HoldStore
 from holdlake.sources.tables import Tables, scan_table
+from holdlake.sources.views import run_sql
 from holdlake.streaming import monitors
 from holdlake.streaming.ingest import ingest_new_files
 from holdlake.streaming.runner import parquet_feed
@@ -34,6 +35,12 @@ def insert(spark: SparkSession, args: Namespace) -> None:
     _show(load.insert_typed(Lake(spark, args.lake).store, rows).orderBy("date_inserted"))
 
 
+def import_dump(spark: SparkSession, args: Namespace) -> int:
+    """Insert a pipe-delimited dump of twelve fields a line, as a database shell prints it."""
+    lake = Lake(spark, args.lake)
+    return _report_restored(lake, purge.import_dump(lake, args.dump))
+
+
 def extract_day(spark: SparkSession, args: Namespace) -> None:
     """Cut a day's activity file from the live holds."""
     tables = Tables(spark, args.data)
@@ -42,7 +49,8 @@ def extract_day(spark: SparkSession, args: Namespace) -> None:
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Copy new files from a source folder to the landing folder."""
-    copies = nightly.fetch_files(Landing(spark, args.source), Lake(spark, args.lake).landing)
+    lake = Lake(spark, args.lake)
+    copies = nightly.fetch_files(Landing(spark, args.source), lake.landing, lake.handled_versions())
     print(f"fetched {len(copies)} files")
 
 
@@ -97,11 +105,10 @@ def purge_batches(spark: SparkSession, args: Namespace) -> None:
     print(f"purged {purged} rows" if args.yes else "changed nothing; add --yes to purge")
 
 
-def undo_purges(spark: SparkSession, args: Namespace) -> None:
+def undo_purges(spark: SparkSession, args: Namespace) -> int:
     """Bring back the rows in the lake's text backups."""
     lake = Lake(spark, args.lake)
-    restored = purge.restore_backups(lake).count()
-    print(f"restored {restored} rows; {lake.backup_rejects.read().count()} lines were unreadable")
+    return _report_restored(lake, purge.restore_backups(lake))
 
 
 def cluster(spark: SparkSession, args: Namespace) -> None:
@@ -115,12 +122,14 @@ def dump(spark: SparkSession, args: Namespace) -> None:
 
 
 def status(spark: SparkSession, args: Namespace) -> int:
-    """Show the store's batches, the folders it no longer needs, and the files to mend."""
+    """Show the store's batches, what can be deleted, and the files to mend."""
     lake = Lake(spark, args.lake)
     batches = lake.store.batches()
     print(f"{len(batches)} batches, {batches[0]} to {batches[-1]}" if batches else "no batches")
     for folder in lake.store.obsolete_folders():
         print(f"obsolete: {folder}")
+    for path in nightly.cleared_files(lake):
+        print(f"cleared: {path}")
     unmended = nightly.files_to_repair(lake).orderBy("file_id").collect()
     for failed in unmended:
         print(f"to mend: {lake.landing.root}/{failed.file_id} ({failed.rejected} lines)")
@@ -179,11 +188,12 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _save_or_show(ready_made_queries()[args.name](spark, args.data), args.save)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL query on the tables, and show its first rows or save all of them."""
+    _save_or_show(run_sql(spark, args.data, args.statement), args.save)
 
 
 def _archived(lake: Lake) -> DataFrame:
@@ -199,5 +209,18 @@ def _report(cycle: nightly.CycleResult) -> int:
     return 1 if cycle.load.failed_files else 0
 
 
+def _report_restored(lake: Lake, added: DataFrame) -> int:
+    unreadable = lake.backup_rejects.read().count()
+    print(f"restored {added.count()} rows; {unreadable} lines were unreadable")
+    return 1 if unreadable else 0
+
+
+def _save_or_show(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=False)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
 from holdlake import schema
 from holdlake.scratch import scratch_path
 from holdlake.sources.archive import RawArchive
-from holdlake.sources.landing import Landing
+from holdlake.sources.landing import Delivery, Landing
 from holdlake.sources.store import HoldStore
 from holdlake.sources.stored import LogTable, SnapshotTable
-from holdlake.sources.tables import STORE_FOLDER
 
 
 class Lake:
@@ -23,14 +24,14 @@ class Lake:
         quarantine: rejected activity lines, with their place and reason.
         load_log: one row per delivery that the nightly cycle has finished with.
         backup_rejects: the lines that the last restore of backups could not read.
-        backups, extracts, reports: folders of text output.
+        backups, reports: folders of text output.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.landing = Landing(spark, f"{root}/landing")
-        self.store = HoldStore(spark, f"{root}/{STORE_FOLDER}")
+        self.store = HoldStore(spark, f"{root}/hold_store")
         self.archive = RawArchive(spark, f"{root}/archive")
         self.quarantine = LogTable(
             spark,
@@ -43,7 +44,6 @@ class Lake:
             spark, f"{root}/backup_rejects", schema.REJECTED_BACKUP_LINES
         )
         self.backups = f"{root}/backups"
-        self.extracts = f"{root}/extracts"
         self.reports = f"{root}/reports"
 
     @classmethod
@@ -58,3 +58,13 @@ class Lake:
         else:
             lake.store.create_as_clone(history)
         return lake
+
+    def handled_versions(self) -> set[tuple[str, datetime]]:
+        """The name and modification time of each delivery in the load log."""
+        logged = self.load_log.read().select(*schema.VERSION_COLUMNS)
+        return {tuple(row) for row in logged.collect()}
+
+    def waiting_deliveries(self) -> list[Delivery]:
+        """The landed activity files that no cycle has finished with."""
+        handled = self.handled_versions()
+        return [found for found in self.landing.deliveries() if found.version not in handled]

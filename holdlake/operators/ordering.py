@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import div
-from holdlake.scratch import materialize
+from holdlake.operators.sizing import SMALL_TABLE_ROWS
+from holdlake.scratch import checkpoint, materialize
 
 POSITIONS_PER_BLOCK = 1 << 20
 COPIES_PER_BLOCK = 50_000
@@ -121,10 +122,15 @@ def repeat_rows(rows: DataFrame, times: str, block_size: int = COPIES_PER_BLOCK)
     )
 
 
-def order_report(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort an aggregated report by its keys, by bytes with nulls first, and add ``row_no``.
+def order_report(
+    groups: DataFrame, keys: Sequence[str], one_task_rows: int = SMALL_TABLE_ROWS
+) -> DataFrame:
+    """Compute a report once and add ``row_no``, by its keys in byte order with nulls first.
 
-    A report has one row per combination of codes and becomes one file, so one task sorts it.
+    A report has one row per combination of codes. If those prove few, one task sorts them.
     """
-    ordered = groups.repartition(1).sortWithinPartitions(*keys)
+    saved = checkpoint(groups)
+    if saved.count() > one_task_rows:
+        return number_rows(saved, [], keys, "row_no")
+    ordered = saved.coalesce(1).sortWithinPartitions(*keys)
     return ordered.withColumn("row_no", F.monotonically_increasing_id() + 1)

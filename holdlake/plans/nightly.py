@@ -13,7 +13,6 @@ from holdlake.functions.days import utc_literal
 from holdlake.lake import Lake
 from holdlake.plans.archive import archive_lines
 from holdlake.plans.load import NAME_ORDER, LoadResult, load_lines
-from holdlake.schema import VERSION_COLUMNS
 from holdlake.sources.landing import Delivery, Landing
 
 log = logging.getLogger(__name__)
@@ -40,10 +39,8 @@ def run_nightly(lake: Lake, source: str, run_time: datetime, *, clip: bool = Tru
     folder; mending it gives it a new modification time, and the next cycle loads that version.
     """
     lake.store.require()
-    handled = handled_versions(lake)
-    fetch_files(Landing(lake.spark, source), lake.landing, skip=handled)
-
-    waiting = [found for found in lake.landing.deliveries() if found.version not in handled]
+    fetch_files(Landing(lake.spark, source), lake.landing, skip=lake.handled_versions())
+    waiting = lake.waiting_deliveries()
     return take_in(lake, waiting, lake.landing.read(waiting), run_time, clip=clip)
 
 
@@ -90,14 +87,20 @@ def fetch_files(
     return list(copies.values())
 
 
-def handled_versions(lake: Lake) -> set[tuple[str, datetime]]:
-    """The name and time of each delivery in the load log."""
-    return {tuple(row) for row in lake.load_log.read().select(*VERSION_COLUMNS).collect()}
-
-
 def files_to_repair(lake: Lake) -> DataFrame:
     """The logged files whose latest version still has rejected lines."""
     latest = F.max("modified_at").over(Window.partitionBy("file_name"))
     logged = lake.load_log.read().withColumn("_latest", latest)
     unmended = (F.col("modified_at") == F.col("_latest")) & (F.col("rejected") > 0)
     return logged.where(unmended).drop("_latest")
+
+
+def cleared_files(lake: Lake) -> list[str]:
+    """The landed files that are loaded, archived and in no need of repair. Nothing reads them."""
+    done = lake.handled_versions()
+    unmended = {failed.file_id for failed in files_to_repair(lake).collect()}
+    return [
+        f"{lake.landing.root}/{found.file_id}"
+        for found in lake.landing.deliveries()
+        if found.version in done and found.file_id not in unmended
+    ]

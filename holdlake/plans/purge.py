@@ -16,6 +16,7 @@ from holdlake.plans.load import insert_or_ignore
 from holdlake.schema import HOLD_COLUMNS
 from holdlake.sources.delimited import backup_name, export_delimited, scan_backups, scan_dump
 from holdlake.sources.editions import Editions
+from holdlake.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,20 @@ def restore_backups(lake: Lake) -> DataFrame:
 
     Lines that cannot be read are kept in ``lake.backup_rejects`` with their backup's name.
     """
+    return _restore(lake, scan_backups(lake.spark, lake.backups))
+
+
+def import_dump(lake: Lake, path: str) -> DataFrame:
+    """Like ``restore_backups``, from the pipe-delimited dump of any table of holds at ``path``.
+
+    This is how a history that was kept in a database moves into the store.
+    """
+    if not FileSystem(lake.spark, path).exists(path):
+        raise InvalidArgumentError(f"there is no dump at {path}")
+    return _restore(lake, scan_dump(lake.spark, path).withColumn("backup_name", F.lit(path)))
+
+
+def _restore(lake: Lake, lines: DataFrame) -> DataFrame:
     lake.store.require()
-    lines = scan_backups(lake.spark, lake.backups)
     lake.backup_rejects.replace(rejected(check_backup(lines)))
     return insert_or_ignore(lake.store, parse_backup(lines), BACKUP_ORDER).drop("origin")

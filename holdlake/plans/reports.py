@@ -12,7 +12,6 @@ from holdlake.functions.logic import sum_where
 from holdlake.operators.filters import filter_day_range, filter_timestamp_range
 from holdlake.operators.joins import join_checkout_items
 from holdlake.operators.ordering import order_report
-from holdlake.scratch import checkpoint
 from holdlake.sources.delimited import write_report_csv
 
 HOLD_GROUPS = ("pickup_library", "inactive_reason", "item_type")
@@ -93,7 +92,7 @@ def checkouts_past_cutoff(checkouts: DataFrame, catalog: DataFrame, period: DayR
 
 def publish_holds_report(holds: DataFrame, period: DayRange, folder: str) -> Report:
     """Write the holds report of ``period`` as CSV below ``folder``."""
-    rows = checkpoint(order_report(holds_by_branch(holds, period), HOLD_GROUPS))
+    rows = order_report(holds_by_branch(holds, period), HOLD_GROUPS)
     return Report(write_report_csv(rows, folder, "holds", HOLDS_HEADER, period), rows)
 
 
@@ -107,5 +106,5 @@ def publish_checkouts_report(
 ) -> Report:
     """Write the checkouts report of ``period`` as CSV below ``folder``."""
     groups = checkouts_by_branch(checkouts, catalog, period, whole_end_day=whole_end_day)
-    rows = checkpoint(order_report(groups, CHECKOUT_GROUPS))
+    rows = order_report(groups, CHECKOUT_GROUPS)
     return Report(write_report_csv(rows, folder, "checkouts", CHECKOUTS_HEADER, period), rows)

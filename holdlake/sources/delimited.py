@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlake.errors import IncompleteOutputError
-from holdlake.functions.days import DayRange, day_label
+from holdlake.functions.days import DayRange, day_label, div
 from holdlake.functions.text import csv_line, join_fields
 from holdlake.schema import BACKUP_LINES, HOLD_COLUMNS
 from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem, literal_path
 from holdlake.sources.frames import empty_frame
+from holdlake.sources.parts import LINES_PER_PART, assemble, write_parts
 
 
 def backup_name(milestone: int) -> str:
@@ -48,22 +49,30 @@ def report_line(columns: Iterable[str]) -> Column:
 
 
 def write_report_csv(
-    report: DataFrame, folder: str, name: str, columns: Mapping[str, str], period: DayRange
+    report: DataFrame,
+    folder: str,
+    name: str,
+    columns: Mapping[str, str],
+    period: DayRange,
+    lines_per_part: int = LINES_PER_PART,
 ) -> str:
     """Write a report in ``row_no`` order as one CSV file, and return the file's path.
 
     ``columns`` maps each column to its header cell. The header ends with the period's two days.
+    A report of millions of lines becomes a folder whose parts, in name order, make up the file.
     """
     spark = report.sparkSession
     header = ",".join([*columns.values(), day_label(period.start), day_label(period.end)])
-    lines = report.select("row_no", report_line(columns).alias("line")).union(
-        spark.range(1, numPartitions=1).withColumn("line", F.lit(header))
+    lines = (
+        report.select(F.col("row_no").alias("place"), report_line(columns).alias("text"))
+        .union(spark.range(1, numPartitions=1).withColumn("text", F.lit(header)))
+        .withColumn("part", F.lpad(div("place", lines_per_part).cast("string"), 19, "0"))
     )
     fs = FileSystem(spark, folder)
     with Editions(spark, f"{folder}/{name}").new(f"{period.start}_{period.end}") as edition:
-        lines.coalesce(1).sortWithinPartitions("row_no").select("line").write.text(edition)
-        written = fs.entries(edition)
-        if len(written) != 1:
-            raise IncompleteOutputError(f"expected one report in {edition}, found {len(written)}")
-        fs.publish(f"{edition}/{written[0].name}", f"{edition}/{name}.csv")
-    return f"{edition}/{name}.csv"
+        drafts, path = f"{edition}/_drafts", f"{edition}/{name}.csv"
+        assemble(fs, list(write_parts(lines, drafts).values()), path)
+        fs.discard_own(drafts)
+        if not fs.exists(path):
+            raise IncompleteOutputError(f"no report was written to {edition}")
+    return path

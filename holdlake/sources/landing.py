@@ -23,18 +23,12 @@ from holdlake.schema import DELIVERIES, INTEGER, TEXT, struct_of
 from holdlake.scratch import materialize
 from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem, literal_path
-from holdlake.sources.frames import (
-    batched_listing,
-    empty_frame,
-    file_stream,
-    local_frame,
-    shuffle_width,
-)
+from holdlake.sources.frames import batched_listing, empty_frame, file_stream, local_frame
+from holdlake.sources.parts import LINES_PER_PART, assemble, write_parts
 
 log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_SUCCESS"
-LINES_PER_PART = 2_000_000
 
 _EPOCH = datetime(1970, 1, 1)
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -123,12 +117,9 @@ class Landing:
             return
         drafts = f"{self.root}/_incoming-{uuid.uuid4().hex}"
         try:
-            _write_parts(lines, drafts, lines_per_part)
             parts = defaultdict(list)
-            for folder in self._fs.entries(drafts):
-                handle = folder.name.removeprefix("part=").split("_")[0]
-                (written,) = self._fs.entries(f"{drafts}/{folder.name}")
-                parts[handle].append(f"{drafts}/{folder.name}/{written.name}")
+            for part, path in write_parts(_in_parts(lines, lines_per_part), drafts).items():
+                parts[part.partition("_")[0]].append(path)
             for file_id, target in targets.items():
                 handle = hashlib.sha256(str(file_id).encode()).hexdigest()
                 self._publish(parts[handle], f"{drafts}/{handle}", target)
@@ -136,12 +127,9 @@ class Landing:
             self._fs.discard_own(drafts)
 
     def _publish(self, parts: list[str], draft: str, target: Delivery) -> None:
-        if len(parts) == 1:
-            draft = dated = parts[0]
-        else:
-            for number, part in enumerate(parts):
-                self._fs.publish(part, f"{draft}/part-{number:012d}.txt")
-            dated = f"{draft}/{COMPLETE_MARKER}" if parts else draft
+        assemble(self._fs, parts, draft)
+        dated = f"{draft}/{COMPLETE_MARKER}" if len(parts) > 1 else draft
+        if len(parts) != 1:
             self._fs.touch(dated)
         self._fs.set_modified(dated, (target.modified_at - _EPOCH) // timedelta(milliseconds=1))
         self._fs.publish(draft, f"{self.root}/{target.file_id}")
@@ -187,17 +175,14 @@ def _with_split(text: DataFrame) -> DataFrame:
     )
 
 
-def _write_parts(lines: DataFrame, folder: str, lines_per_part: int) -> None:
-    index, text = F.col("line_id") - 1, F.col("line_text")
+def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    place, text = F.col("line_id") - 1, F.col("line_text")
     handle = F.sha2(F.col("file_id").cast("string"), 256)
+    number = F.lpad(div(place, lines_per_part).cast("string"), 19, "0")
     # Readers drop one byte order mark at the start of a file, so one that is data needs a spare.
-    at_risk = (index % lines_per_part == 0) & text.startswith(_BYTE_ORDER_MARK)
-    (
-        lines.withColumn("part", F.format_string("%s_%012d", handle, div(index, lines_per_part)))
-        .repartition(shuffle_width(lines.sparkSession), "part")
-        .sortWithinPartitions("part", "line_id")
-        .select("part", F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text))
-        .write.partitionBy("part")
-        .option("maxRecordsPerFile", 0)
-        .text(folder, compression="none")
+    at_risk = (place % lines_per_part == 0) & text.startswith(_BYTE_ORDER_MARK)
+    return lines.select(
+        F.concat_ws("_", handle, number).alias("part"),
+        place.alias("place"),
+        F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text).alias("text"),
     )

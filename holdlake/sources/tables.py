@@ -1,60 +1,78 @@
 """The input tables of a data folder, each read with its declared schema."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdlake import schema
+from holdlake.errors import MissingTableError
+from holdlake.lake import Lake
+from holdlake.sources.delimited import scan_backups
+from holdlake.sources.filesystem import FileSystem
 from holdlake.sources.frames import parquet_frame
-from holdlake.sources.store import HoldStore
-
-STORE_FOLDER = "hold_store"
+from holdlake.sources.landing import Delivery
 
 
 def scan_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """A Parquet table in declared column order. No job is spent on inferring its schema."""
+    if not FileSystem(spark, path).exists(path):
+        raise MissingTableError(f"there is no table at {path}")
     return parquet_frame(spark, [path], declared).select(*declared.names)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """A folder with one ``<name>.parquet`` file or dataset per table."""
+    """A folder with one ``<name>.parquet`` file or dataset per table.
+
+    If the folder is a lake, the holds, the waiting deliveries, the archive and the backups are the
+    lake's own, so every query runs on a lake just as it does on exported tables.
+    """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     @property
     def holds(self) -> DataFrame:
-        """Closed holds: the folder's own hold store if it has one, else ``hold_history``."""
-        store = HoldStore(self.spark, f"{self.folder}/{STORE_FOLDER}")
-        return store.read() if store.exists() else self._scan("hold_history", schema.HOLDS)
+        """Closed holds."""
+        return self._lake.store.read() if self._lake else self._scan("hold_history", schema.HOLDS)
 
     @property
     def holds_path(self) -> str:
         """Where ``holds`` lie."""
-        store = HoldStore(self.spark, f"{self.folder}/{STORE_FOLDER}")
-        return store.path if store.exists() else self._path("hold_history")
+        return self._lake.store.path if self._lake else self._path("hold_history")
 
     @property
     def activity_files(self) -> DataFrame:
-        """Deliveries that were captured into tables, one row per file version."""
-        return self._scan("activity_files", schema.ACTIVITY_FILES)
+        """The deliveries that wait to be loaded, one row per file version."""
+        if not self._lake:
+            return self._scan("activity_files", schema.ACTIVITY_FILES)
+        files = self._lake.landing.describe(self._waiting)
+        return files.withColumn("file_id", F.xxhash64("file_id"))
 
     @property
     def activity_lines(self) -> DataFrame:
-        """The lines of the captured deliveries; ``line_pos`` orders them within a file."""
-        return self._scan("activity_lines", schema.ACTIVITY_LINES)
+        """The lines of the waiting deliveries; ``line_pos`` orders them within a file."""
+        if not self._lake:
+            return self._scan("activity_lines", schema.ACTIVITY_LINES)
+        return self._lake.landing.read(self._waiting).select(
+            F.xxhash64("file_id").alias("file_id"), F.col("line_id").alias("line_pos"), "line_text"
+        )
 
     @property
     def archive_lines(self) -> DataFrame:
         """Raw lines of files that were handled earlier."""
-        return self._scan("archive_lines", schema.ARCHIVE_LINES)
+        if not self._lake:
+            return self._scan("archive_lines", schema.ARCHIVE_LINES)
+        return self._lake.archive.read()
 
     @property
     def backup_lines(self) -> DataFrame:
         """Lines of the text backups that earlier purges left."""
-        return self._scan("backup_lines", schema.BACKUP_LINES)
+        if not self._lake:
+            return self._scan("backup_lines", schema.BACKUP_LINES)
+        return scan_backups(self.spark, self._lake.backups)
 
     @property
     def live_holds(self) -> DataFrame:
@@ -81,6 +99,15 @@ class Tables:
         """Arguments that staff typed for reports and purges."""
         return self._scan("job_requests", schema.JOB_REQUESTS)
 
+    @cached_property
+    def _lake(self) -> Lake | None:
+        lake = Lake(self.spark, self.folder)
+        return lake if lake.store.exists() else None
+
+    @cached_property
+    def _waiting(self) -> list[Delivery]:
+        return self._lake.waiting_deliveries()
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -36,9 +36,8 @@ def test_the_life_of_a_lake(spark, run, tmp_path):
     assert run("nightly", lake, source) == (2, "")
     assert run("create", lake) == (0, "created an empty store")
     assert run("rebuild", lake) == (2, "")
-    assert run("nightly", lake, source) == (
-        1, "failed: 2 of 5 files; 9 rows loaded, 17 lines archived"
-    )
+    outcome = "failed: 2 of 5 files; 9 rows loaded, 17 lines archived"
+    assert run("nightly", lake, source) == (1, outcome)
 
     assert run("purge", lake, "2020-03-01") == (0, "changed nothing; add --yes to purge")
     assert run("purge", lake, "99999999", "--yes") == (2, "")
@@ -51,13 +50,22 @@ def test_the_life_of_a_lake(spark, run, tmp_path):
     run("create", lake, "--replace")
     assert run("rebuild", lake) == (0, "the store holds 9 rows")
     assert run("unpack", lake, tmp_path / "files") == (0, "unpacked 4 files")
-    assert run(
-        "cluster", lake, lake / "hold_store"
-    ) == run("dump", lake, tmp_path / "dump") == (0, "")
+    assert run("cluster", lake, lake / "hold_store") == (0, "")
+    assert run("dump", lake, tmp_path / "dump") == (0, "")
     assert rows(Lake(spark, str(lake)).store.read()) == LOADED_ROWS
     assert spark.read.text(str(tmp_path / "dump")).count() == len(LOADED_ROWS)
 
 
+def test_a_dump_can_be_imported_and_queried(run, lake, tmp_path):
+    # Made-up dump lines, the second one torn on purpose.
+    dump = tmp_path / "holds.txt"
+    dump.write_text("|".join(map(str, hold())) + "\nNORTH|FILL\n")
+    assert run("import", lake.root, tmp_path / "missing") == (2, "")
+    assert run("import", lake.root, dump) == (1, "restored 1 rows; 1 lines were unreadable")
+    status, shown = run("sql", lake.root, "SELECT max(DateInactive) FROM inactive_holds")
+    assert status == 0 and "20180110" in shown
+
+
 def test_an_extract_reaches_the_store_step_by_step(run, lake, data, tmp_path):
     assert run("insert", lake.root, f"{data}/hold_history.parquet")[0] == 0
     assert run("extract", data, 20180112, tmp_path / "out")[0] == 0

@@ -97,10 +97,8 @@ def test_similarity_is_estimated_for_batches_larger_than_the_sketch(holds_of):
 
 
 def test_twins_need_the_same_payloads_as_often_and_nulls_in_the_same_places(holds_of):
-    a, b = {"date_notified": None, "date_available": 5}, {
-        "date_notified": 5,
-        "date_available": None,
-    }
+    a = {"date_notified": None, "date_available": 5}
+    b = {"date_notified": 5, "date_available": None}
     contents = {1: [a, a, b], 2: [b, a, a], 3: [a, b, b], 4: [a, a, a], 5: [a, b, a]}
     contents |= {6: [{"item_type": None}], 7: [{"item_type": ""}]}
     stored = [

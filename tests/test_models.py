@@ -81,9 +81,8 @@ def test_without_real_effects_the_wait_model_is_its_baseline(holds_of):
         )
         for _ in range(2000)
     ]
-    quality = wait_days.predicted_waits(
-        holds_of([*stored, hold(item_type="NEW")]), 20180101
-    ).quality
+    holds = holds_of([*stored, hold(item_type="NEW")])
+    quality = wait_days.predicted_waits(holds, 20180101).quality
     assert quality["mean_absolute_error"] == quality["baseline_error"]
 
 

@@ -49,8 +49,7 @@ def test_rows_that_are_always_due_come_from_empty_tables_too(spark, empty_folder
 def test_estimates_and_models_survive_hostile_and_empty_tables(
     spark, hostile_folder, empty_folder, name
 ):
-    from_hostile, from_empty = QUERIES[name](spark, hostile_folder), QUERIES[name](
-        spark, empty_folder
-    )
+    from_hostile = QUERIES[name](spark, hostile_folder)
+    from_empty = QUERIES[name](spark, empty_folder)
     assert from_hostile.dtypes == from_empty.dtypes
     assert len(from_empty.collect()) <= len(from_hostile.collect())

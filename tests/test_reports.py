@@ -3,13 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from holdlake.errors import InvalidArgumentError
+from holdlake.errors import IncompleteOutputError, InvalidArgumentError
 from holdlake.functions.days import DayRange
+from holdlake.operators.ordering import order_report
 from holdlake.plans import reports
 from holdlake.plans.requests import answer_report_requests
 from holdlake.schema import JOB_REQUESTS
+from holdlake.sources.delimited import write_report_csv
 from holdlake.sources.frames import local_frame
-from tests.support import hold, rows
+from tests.support import hold, rows, settings
 
 JANUARY = DayRange(20180101, 20180131)
 
@@ -50,6 +52,23 @@ def test_the_holds_report_is_one_ordered_csv_file(holds, tmp_path):
     assert rows(report.rows, "row_no", "hold_count") == [(1, 0), (2, 1), (3, 2), (4, 1)]
 
 
+def test_a_report_too_long_for_one_task_has_the_same_text_in_parts(spark, holds, tmp_path):
+    whole = reports.publish_holds_report(holds, JANUARY, str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = order_report(whole.rows.drop("row_no"), reports.HOLD_GROUPS, one_task_rows=1)
+    path = write_report_csv(numbered, str(tmp_path), "long", reports.HOLDS_HEADER, JANUARY, 2)
+    parts = sorted(Path(path).iterdir())
+    assert rows(numbered) == rows(whole.rows)
+    assert len(parts) == 3
+    assert b"".join(part.read_bytes() for part in parts) == Path(whole.path).read_bytes()
+
+
+def test_a_report_that_was_not_written_is_an_error(holds, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdlake.sources.delimited.write_parts", lambda lines, folder: {})
+    with pytest.raises(IncompleteOutputError):
+        reports.publish_holds_report(holds, JANUARY, str(tmp_path))
+
+
 def test_a_one_day_range_and_a_reversed_one_still_give_a_report(holds, tmp_path):
     one_day = reports.publish_holds_report(holds, DayRange(20180201, 20180201), str(tmp_path))
     backwards = reports.publish_holds_report(holds, DayRange(20180131, 20180101), str(tmp_path))

@@ -46,10 +46,9 @@ def test_a_label_cannot_leave_its_folder(spark, tmp_path):
 
 def test_a_missing_store_refuses_all_work(spark, tmp_path, holds_of):
     store = HoldStore(spark, str(tmp_path / "none"))
-    target = HoldStore(spark, str(tmp_path / "copy"))
-    for work in (
-        store.read, lambda: store.append(holds_of([])), lambda: cluster_table(store, target)
-    ):
+    copy = HoldStore(spark, str(tmp_path / "copy"))
+    attempts = [store.read, lambda: store.append(holds_of([])), lambda: cluster_table(store, copy)]
+    for work in attempts:
         with pytest.raises(errors.MissingTableError):
             work()
     assert not files_below(tmp_path)
@@ -151,9 +150,8 @@ def test_a_store_can_be_clustered_onto_itself(lake, holds_of):
 
 
 def test_the_summary_applies_each_change_once(spark, tmp_path, holds_of):
-    old, late = holds_of([hold(), hold(date_inactive=None)]), holds_of(
-        [hold(), hold(item_type=None)]
-    )
+    old = holds_of([hold(), hold(date_inactive=None)])
+    late = holds_of([hold(), hold(item_type=None)])
     summary = MonthlySummary(spark, str(tmp_path))
     assert summary.merge(old, "first") and summary.merge(late, "second")
     reopened = MonthlySummary(spark, str(tmp_path))
