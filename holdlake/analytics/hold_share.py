@@ -155,17 +155,19 @@ def checkouts_after_holds(
     """
     hold_key = ["item_id", "pickup_library", "date_inactive"]
     candidate_day = date_to_day(F.date_add("closed_on", "days_later")).alias("day")
+    usable = live_holds.where(is_filled() & is_real_day("date_inactive")).dropna(subset=hold_key)
+    # Live holds are recent and checkouts go back for years, so this bound prunes most of the scan.
+    first_day = usable.agg(F.min("date_inactive")).first()[0] or 0
     filled = (
-        live_holds.where(is_filled() & is_real_day("date_inactive"))
-        .dropna(subset=hold_key)
-        .groupBy(*hold_key)
+        usable.groupBy(*hold_key)
         .agg(F.count("*").alias("hold_count"))
         .withColumn("closed_on", day_to_date("date_inactive"))
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
         .select(*hold_key, "hold_count", candidate_day)
     )
     lent = (
-        checkouts.where(is_real_time("checkout_time"))
+        checkouts.where(F.col("checkout_time") >= first_day * CLOCK_SPAN)
+        .where(is_real_time("checkout_time"))
         .withColumnRenamed("branch_code", "pickup_library")
         .groupBy("item_id", "pickup_library", div("checkout_time", CLOCK_SPAN).alias("day"))
         .agg(F.count("*").alias("matching_checkouts"), F.min("checkout_time").alias("first_time"))

@@ -28,6 +28,7 @@ from holdlake.functions.days import (
 )
 from holdlake.functions.text import comparable_branch, comparable_type
 from holdlake.operators.ordering import number_rows
+from holdlake.operators.sizing import as_lookup
 from holdlake.scratch import materialize
 
 LOOK_BACK_DAYS = 365
@@ -42,7 +43,7 @@ def swap_plan(
     other_language = item_types.where(F.col("language_group") == OTHER_LANGUAGE)
     visits = _visits(checkouts, catalog.join(other_language, "item_type", "semi"), past_year)
 
-    hold_driven = (
+    hold_driven = as_lookup(
         with_overall_share(share_by_branch_and_type(holds, checkouts, catalog, past_year))
         .where((F.col("hold_share") >= F.col("overall_share")) & (F.col("filled_holds") > 0))
         .select(F.col("branch_code").alias("held_at"), F.col("item_type").alias("held_type"))
@@ -70,7 +71,7 @@ def pair_across_branches(copies: DataFrame) -> DataFrame:
     differ in branch, and each branch ships to only a few others. No two copies are compared.
     """
     lined_up = number_rows(copies, ["item_type"], ["branch_code", "item_id"], "place")
-    distances = (
+    distances = as_lookup(
         lined_up.groupBy("item_type", "branch_code")
         .count()
         .groupBy("item_type")
@@ -113,7 +114,7 @@ def _tired_copies(visits: DataFrame, run_day: int) -> DataFrame:
         F.max("last_time").alias("last_time"),
         F.sum("recent_loans").alias("recent_loans"),
     )
-    averages = copies.groupBy("item_type").agg(F.avg("recent_loans").alias("average"))
+    averages = as_lookup(copies.groupBy("item_type").agg(F.avg("recent_loans").alias("average")))
     idle_days = F.datediff(F.lit(parse_day(run_day)), time_to_date("last_time")).cast("long")
     return (
         copies.join(averages, "item_type")

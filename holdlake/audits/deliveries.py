@@ -1,6 +1,9 @@
-"""What loading a set of deliveries would do, found out without loading them."""
+"""What loading a set of deliveries would do, found out without loading them.
 
-from pyspark.sql import DataFrame, Window
+``files`` and ``lines`` are the tables of waiting deliveries and of their unnumbered lines.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import DayRange, date_to_day
@@ -8,16 +11,16 @@ from holdlake.functions.logic import any_of, sum_where
 from holdlake.functions.text import batch_date, clip_text
 from holdlake.operators.filters import filter_day_range
 from holdlake.operators.joins import mark_catalogued
-from holdlake.operators.keys import files_per_batch, in_batches, payload, rows_to_insert
+from holdlake.operators.keys import batches_of, files_per_batch, in_batches, payload, rows_to_insert
 from holdlake.operators.parsing import clip_codes, parse_activity
 from holdlake.plans.extract import due_for_extract
 from holdlake.plans.load import NAME_ORDER
 from holdlake.plans.reports import HOLD_GROUPS, holds_by_branch
 from holdlake.schema import CODE_WIDTHS, INTEGER, KEY_COLUMNS, PAYLOAD, PAYLOAD_COLUMNS
-from holdlake.sources.captured import activity_only
+from holdlake.sources.captured import activity_only, listed_lines, numbered_lines
 
 
-def code_collisions(lines: DataFrame) -> DataFrame:
+def code_collisions(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Different codes in valid ``lines`` that the store's widths would turn into the same one."""
     codes = [
         F.struct(
@@ -29,7 +32,7 @@ def code_collisions(lines: DataFrame) -> DataFrame:
     ]
     merged_values = F.count("*").over(Window.partitionBy("column_name", "clipped_value"))
     return (
-        parse_activity(lines)
+        parse_activity(listed_lines(files, lines))
         .select(F.inline(F.array(*codes)))
         .groupBy("column_name", "raw_value", "clipped_value")
         .agg(F.count("*").alias("line_count"))
@@ -43,8 +46,9 @@ def conflicting_lines(files: DataFrame, lines: DataFrame, holds: DataFrame) -> D
 
     ``winner_file_id`` is that row's file, or null if it is stored already.
     """
-    stored = in_batches(holds, files_per_batch(files))
-    rivals = stored.unionByName(_loadable(lines), allowMissingColumns=True)
+    contested = _contested_batches(files, holds)
+    claims = _loadable(numbered_lines(files.where(_names_one_of(contested)), lines))
+    rivals = in_batches(holds, contested).unionByName(claims, allowMissingColumns=True)
     # A key has one row per file at most. A stored row has no file name, and nulls sort first.
     by_precedence = Window.partitionBy(*KEY_COLUMNS).orderBy(*NAME_ORDER)
     differing = [
@@ -65,8 +69,15 @@ def conflicting_lines(files: DataFrame, lines: DataFrame, holds: DataFrame) -> D
 def restated_groups(
     files: DataFrame, lines: DataFrame, holds: DataFrame, period: DayRange
 ) -> DataFrame:
-    """The groups of the holds report for ``period`` that loading ``lines`` would raise."""
-    added = rows_to_insert(_loadable(lines), in_batches(holds, files_per_batch(files)), NAME_ORDER)
+    """The groups of the holds report for ``period`` that loading ``lines`` would raise.
+
+    All valid lines of an uncontested batch load, so they are counted without being numbered.
+    """
+    contested = _contested_batches(files, holds)
+    claims = _loadable(numbered_lines(files.where(_names_one_of(contested)), lines))
+    unopposed = _loadable(listed_lines(files.where(~_names_one_of(contested)), lines))
+    winners = rows_to_insert(claims, in_batches(holds, contested), NAME_ORDER)
+    added = winners.unionByName(unopposed, allowMissingColumns=True)
     raised = (
         filter_day_range(added, "date_inactive", period)
         .groupBy(*HOLD_GROUPS)
@@ -150,5 +161,16 @@ def extract_fates(live_holds: DataFrame, catalog: DataFrame, run_day: int) -> Da
     )
 
 
+def _contested_batches(files: DataFrame, holds: DataFrame) -> set[int]:
+    """The batches in which two rows can claim one key: stored ones, and those of several files."""
+    named = files_per_batch(activity_only(files))
+    stored = batches_of(in_batches(holds, named))
+    return {batch for batch, count in named.items() if count > 1 or batch in stored}
+
+
+def _names_one_of(batches: set[int]) -> Column:
+    return batch_date("file_name").isin(sorted(batches))
+
+
 def _loadable(lines: DataFrame) -> DataFrame:
     return clip_codes(parse_activity(lines)).drop("line_text")

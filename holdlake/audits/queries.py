@@ -8,7 +8,7 @@ from holdlake.audits import checkouts, deliveries, history, repeats
 from holdlake.functions.days import DayRange
 from holdlake.lake import Lake
 from holdlake.operators.parsing import check_activity, rejected
-from holdlake.sources.captured import listed_lines, numbered_lines
+from holdlake.sources.captured import numbered_lines
 from holdlake.sources.tables import Tables
 
 
@@ -23,14 +23,13 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in the waiting files that clipping would merge."""
     tables = Tables(spark, data_dir)
-    return deliveries.code_collisions(listed_lines(tables.activity_files, tables.activity_lines))
+    return deliveries.code_collisions(tables.activity_files, tables.activity_lines)
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting lines that would be lost without notice because another row has their key."""
     tables = Tables(spark, data_dir)
-    lines = numbered_lines(tables.activity_files, tables.activity_lines)
-    return deliveries.conflicting_lines(tables.activity_files, lines, tables.holds)
+    return deliveries.conflicting_lines(tables.activity_files, tables.activity_lines, tables.holds)
 
 
 def report_restatement(
@@ -38,8 +37,9 @@ def report_restatement(
 ) -> DataFrame:
     """How the waiting files would change a holds report that has been sent out."""
     tables = Tables(spark, data_dir)
-    lines = numbered_lines(tables.activity_files, tables.activity_lines)
-    return deliveries.restated_groups(tables.activity_files, lines, tables.holds, period)
+    return deliveries.restated_groups(
+        tables.activity_files, tables.activity_lines, tables.holds, period
+    )
 
 
 def missing_batch_days(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from holdlake.analytics.waits import with_wait
 from holdlake.functions.holds import is_filled
 from holdlake.models.evaluation import Evaluated, evaluated, ranking_quality, split_by_batch
-from holdlake.models.lookups import as_lookup, look_up
-from holdlake.operators.sizing import gather_if_small
+from holdlake.operators.joins import look_up
+from holdlake.operators.sizing import as_lookup, gather_if_small
 from holdlake.schema import KEY_COLUMNS
 
 # What is known of a hold when it reaches the shelf, besides its wait.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from holdlake.analytics.waits import LONGEST_PLAUSIBLE_WAIT, with_wait
 from holdlake.models.evaluation import Evaluated, absolute_errors, evaluated, split_by_batch
-from holdlake.models.lookups import as_lookup, look_up
+from holdlake.operators.joins import look_up
 from holdlake.operators.series import weighted_percentiles
-from holdlake.operators.sizing import gather_if_small
+from holdlake.operators.sizing import as_lookup, gather_if_small
 from holdlake.schema import KEY_COLUMNS
 
 FACTOR_CODES = ("pickup_library", "override_flag", "hold_type")

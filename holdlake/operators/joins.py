@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.functions.days import div
-from holdlake.operators.sizing import HOT_KEY_ROWS, broadcast_if_small, hot_keys, split_by_keys
-from holdlake.scratch import checkpoint
+from holdlake.operators.sizing import HOT_KEY_ROWS, as_lookup, hot_keys, split_by_keys
 
 
 def attach_item_type(
@@ -24,7 +22,7 @@ def attach_item_type(
     ordinary, shared = split_by_keys(rows, hot)
     _, shared_copies = split_by_keys(catalog, hot)
     return ordinary.join(catalog, "item_id").unionByName(
-        shared.join(broadcast_if_small(checkpoint(shared_copies)), "item_id")
+        shared.join(as_lookup(shared_copies), "item_id")
     )
 
 
@@ -46,21 +44,7 @@ def join_checkout_items(
     return counts.join(catalog, "item_id")
 
 
-def join_ranges(
-    points: DataFrame, column: str, ranges: DataFrame, step: int, on: Sequence[str] = ()
-) -> DataFrame:
-    """Pair each point with the ranges for which ``range_start <= column <= range_end``.
-
-    Ranges are listed under each ``step``-wide cell that they touch, which turns the comparison
-    of every point with every range into an equi-join. The columns ``on`` must be equal too.
-    """
-    cells = F.sequence(div("range_start", step), div("range_end", step))
-    listed = ranges.where(F.col("range_start") <= F.col("range_end")).withColumn(
-        "_cell", F.explode(cells)
-    )
-    return (
-        points.withColumn("_cell", div(column, step))
-        .join(listed, ["_cell", *on])
-        .where(F.col(column).between(F.col("range_start"), F.col("range_end")))
-        .drop("_cell")
-    )
+def look_up(rows: DataFrame, lookup: DataFrame, column: str, name: str, unseen: float) -> DataFrame:
+    """Add as ``name`` the ``value`` whose ``code`` is in ``column``. Null is a code too."""
+    matched = rows.join(lookup, F.col(column).eqNullSafe(F.col("code")), "left")
+    return matched.select(*rows.columns, F.coalesce("value", F.lit(unseen)).alias(name))

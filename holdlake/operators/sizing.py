@@ -20,6 +20,11 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> D
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Checkpoint the narrow side of a join, and mark it for broadcast if it proves small."""
+    return broadcast_if_small(checkpoint(aggregate))
+
+
 def gather_if_small(aggregate: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Checkpoint an aggregate and, if it proves small, make it one partition.
 

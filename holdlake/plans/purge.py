@@ -6,14 +6,12 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.errors import IncompleteOutputError, InvalidArgumentError
+from holdlake.errors import ConcurrentWriteError, IncompleteOutputError, InvalidArgumentError
 from holdlake.functions.days import parse_day
-from holdlake.functions.text import split_line
 from holdlake.lake import Lake
 from holdlake.operators.filters import split_at_milestone
-from holdlake.operators.parsing import check_backup, parse_backup, rejected
+from holdlake.operators.parsing import accepted, check_backup, parse_backup, rejected
 from holdlake.plans.load import insert_or_ignore
-from holdlake.schema import HOLD_COLUMNS
 from holdlake.sources.delimited import backup_name, export_delimited, scan_backups, scan_dump
 from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem
@@ -52,12 +50,18 @@ def purge(lake: Lake, milestone: str | int, *, confirmed: bool = False) -> int:
     own, so one that was interrupted is finished by running it again.
     """
     day = parse_milestone(milestone)
-    expired = lake.store.read(lambda batch: batch <= day)
+
+    def expires(batch: int) -> bool:
+        return batch <= day
+
+    expired = lake.store.read(expires)
     rows, batches = count_purgeable(expired, day).first()
     if not confirmed or not rows:
         log.info("purged nothing; %d rows in %d batches are dated up to %d", rows, batches, day)
         return 0
     backup = back_up(expired, rows, lake.backups, day)
+    if set(lake.store.read(expires).inputFiles()) != set(expired.inputFiles()):
+        raise ConcurrentWriteError("old batches were loaded during the backup; nothing was deleted")
     lake.store.delete_through(day)
     log.info("purged %d rows in %d batches; their backup is %s", rows, batches, backup)
     return rows
@@ -69,8 +73,7 @@ def back_up(expired: DataFrame, expected_rows: int, folder: str, milestone: int)
     with Editions(spark, folder).new(str(milestone)) as edition:
         backup = f"{edition}/{backup_name(milestone)}"
         export_delimited(expired, backup)
-        is_whole = F.size(split_line("line_text")) == len(HOLD_COLUMNS)
-        whole_lines = scan_dump(spark, backup).where(is_whole).count()
+        whole_lines = accepted(check_backup(scan_dump(spark, backup))).count()
         if whole_lines != expected_rows:
             raise IncompleteOutputError(
                 f"{backup} holds {whole_lines} of {expected_rows} rows; nothing was deleted"

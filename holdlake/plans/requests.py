@@ -1,22 +1,17 @@
 """Answer the report and purge requests that staff typed, all in one pass over the data."""
 
 import logging
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlake.functions.days import (
-    CLOCK_SPAN,
-    DayRange,
-    div,
-    format_day,
-    is_real_day,
-    normalize_day_key,
-)
+from holdlake.functions.days import CLOCK_SPAN, format_day, is_real_day, normalize_day_key
 from holdlake.functions.text import parse_eight_digits
-from holdlake.operators.filters import filter_day_range, filter_timestamp_range
-from holdlake.operators.joins import join_checkout_items, join_ranges
+from holdlake.operators.joins import join_checkout_items
 from holdlake.plans.reports import CHECKOUT_GROUPS, CHECKOUTS_HEADER, HOLD_GROUPS, HOLDS_HEADER
 from holdlake.scratch import checkpoint
 from holdlake.sources.delimited import report_line
@@ -26,7 +21,7 @@ from holdlake.sources.frames import shuffle_width
 log = logging.getLogger(__name__)
 
 _GROUPS = ("branch_code", "inactive_reason", "item_type")
-_YEAR = 10_000
+_RANGE = ("range_start", "range_end")
 
 
 @dataclass(frozen=True)
@@ -58,19 +53,14 @@ def answer_report_requests(
 ) -> Answers:
     """Write the report of every usable request, and list the others.
 
-    Holds and checkouts are counted per day once, and each request adds up its days, so the large
-    tables are read once however many requests there are and however they overlap.
+    The large tables are read once, however many requests there are and however they overlap.
     """
     checked = check_report_requests(requests)
     usable = checked.where("usable")
     refused = checked.where(~F.col("usable")).select(*requests.columns)
-    spans = _spans(usable)
-    daily = _daily_holds(holds, spans["holds"]).unionByName(
-        _daily_checkouts(checkouts, catalog, spans["checkouts"]), allowMissingColumns=True
-    )
     rows = checkpoint(
-        join_ranges(daily, "day", usable, _YEAR, on=["job_name"])
-        .where((F.col("day") < F.col("range_end")) | F.col("counts_on_last_day"))
+        _holds_reports(usable, holds)
+        .unionByName(_checkouts_reports(usable, checkouts, catalog), allowMissingColumns=True)
         .groupBy("request_id", "job_name", *_GROUPS)
         .agg(F.sum("row_count").alias("row_count"))
     )
@@ -116,34 +106,53 @@ def preview_purges(requests: DataFrame, holds: DataFrame) -> DataFrame:
     )
 
 
-def _spans(usable: DataFrame) -> dict[str, DayRange]:
-    """Per kind of report, the days that any request asks for, to prune the scans."""
-    bounds = usable.groupBy("job_name").agg(F.min("range_start"), F.max("range_end"))
-    nothing = DayRange(1, 0)
-    found = {job: DayRange(start, end) for job, start, end in bounds.collect()}
-    return {"holds": nothing, "checkouts": nothing, **found}
+def _holds_reports(usable: DataFrame, holds: DataFrame) -> DataFrame:
+    def count(closed: DataFrame) -> DataFrame:
+        groups = closed.groupBy("stretch", *HOLD_GROUPS)
+        counts = groups.agg(F.count("item_type").alias("row_count"))
+        return counts.withColumnRenamed("pickup_library", "branch_code")
 
+    asked = usable.where(F.col("job_name") == "holds")
+    return _count_in_ranges(holds, "date_inactive", asked, count)
 
-def _daily_holds(holds: DataFrame, span: DayRange) -> DataFrame:
-    return (
-        filter_day_range(holds, "date_inactive", span)
-        .groupBy(F.col("date_inactive").alias("day"), *HOLD_GROUPS)
-        .agg(F.count("item_type").alias("row_count"))
-        .withColumnRenamed("pickup_library", "branch_code")
-        .withColumns({"job_name": F.lit("holds"), "counts_on_last_day": F.lit(True)})
-    )
 
+def _checkouts_reports(usable: DataFrame, checkouts: DataFrame, catalog: DataFrame) -> DataFrame:
+    def count(lent: DataFrame) -> DataFrame:
+        return (
+            join_checkout_items(lent, catalog, ["branch_code", "stretch"])
+            .groupBy("stretch", *CHECKOUT_GROUPS)
+            .agg(F.sum("checkout_count").alias("row_count"))
+        )
 
-def _daily_checkouts(checkouts: DataFrame, catalog: DataFrame, span: DayRange) -> DataFrame:
-    day = div("checkout_time", CLOCK_SPAN).alias("day")
-    at_midnight = (F.col("checkout_time") % CLOCK_SPAN == 0).alias("counts_on_last_day")
-    lent = filter_timestamp_range(checkouts, "checkout_time", span)
-    return (
-        join_checkout_items(lent, catalog, ["branch_code", day, at_midnight])
-        .groupBy("day", "counts_on_last_day", *CHECKOUT_GROUPS)
-        .agg(F.sum("checkout_count").alias("row_count"))
-        .withColumn("job_name", F.lit("checkouts"))
+    midnights = {end: F.col(end) * CLOCK_SPAN for end in _RANGE}
+    asked = usable.where(F.col("job_name") == "checkouts").withColumns(midnights)
+    return _count_in_ranges(checkouts, "checkout_time", asked, count)
+
+
+def _count_in_ranges(
+    rows: DataFrame, column: str, asked: DataFrame, count: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give each request the partial counts that add up to those of its range of ``column``.
+
+    The ends of all ranges cut the time line into stretches, each of which a range covers either
+    whole or not at all. ``count`` aggregates the rows per ``stretch``, and an equi-join hands
+    those few rows to the requests. Only the different ends are collected.
+    """
+    asked = asked.where(F.col("range_start") <= F.col("range_end"))
+    ends = asked.select(F.explode(F.array("range_start", F.col("range_end") + 1))).distinct()
+    cuts = sorted(cut for (cut,) in ends.collect()) or [0]
+
+    def with_stretch(frame: DataFrame, of: str, name: str) -> DataFrame:
+        cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=of, outputCol=name)
+        return cutter.transform(frame).withColumn(name, F.col(name).cast("int"))
+
+    wanted = rows.where(F.col(column).between(cuts[0], cuts[-1] - 1))
+    covered = (
+        asked.transform(with_stretch, "range_start", "first")
+        .transform(with_stretch, "range_end", "last")
+        .select("request_id", "job_name", F.explode(F.sequence("first", "last")).alias("stretch"))
     )
+    return count(with_stretch(wanted, column, "stretch")).join(covered, "stretch")
 
 
 def _by_job(for_holds: Column | str, for_checkouts: Column | str) -> Column:
@@ -151,10 +160,9 @@ def _by_job(for_holds: Column | str, for_checkouts: Column | str) -> Column:
 
 
 def _write_reports(usable: DataFrame, rows: DataFrame, folder: str) -> None:
-    ends = ("range_start", "range_end")
     labels = _by_job(",".join(HOLDS_HEADER.values()), ",".join(CHECKOUTS_HEADER.values()))
-    headers = usable.withColumns({end: F.format_string("%08d", end) for end in ends}).select(
-        "request_id", F.concat_ws(",", labels, *map(format_day, ends)).alias("line")
+    headers = usable.withColumns({end: F.format_string("%08d", end) for end in _RANGE}).select(
+        "request_id", F.concat_ws(",", labels, *map(format_day, _RANGE)).alias("line")
     )
     line = _by_job(
         report_line([*_GROUPS, "row_count"]), report_line([*CHECKOUT_GROUPS, "row_count"])

@@ -19,4 +19,6 @@ def listed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def numbered_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The listed lines with their ``line_id``, just as a landing folder gives them."""
-    return listed_lines(files, number_lines(lines))
+    listed = broadcast_if_small(activity_only(files))
+    # The names join afterwards, so that they are not shuffled with every line.
+    return number_lines(lines.join(listed, "file_id", "semi")).join(listed, "file_id")

@@ -2,8 +2,8 @@ from pathlib import Path
 
 import pytest
 
-from holdlake.errors import IncompleteOutputError, InvalidArgumentError
-from holdlake.plans.purge import purge, restore_backups
+from holdlake.errors import ConcurrentWriteError, IncompleteOutputError, InvalidArgumentError
+from holdlake.plans.purge import back_up, purge, restore_backups
 from holdlake.sources.delimited import scan_backups
 from tests.deliveries import LOADED_ROWS
 from tests.support import files_below, hold, rows
@@ -50,6 +50,17 @@ def test_nothing_is_deleted_if_the_backup_could_not_bring_a_row_back(lake, holds
     assert lake.store.read().count() == 2
 
 
+def test_a_row_loaded_during_the_backup_is_not_deleted_unsaved(filled, holds_of, monkeypatch):
+    def back_up_beside_a_load(*arguments):
+        filled.store.append(holds_of([hold()]))
+        return back_up(*arguments)
+
+    monkeypatch.setattr("holdlake.plans.purge.back_up", back_up_beside_a_load)
+    with pytest.raises(ConcurrentWriteError):
+        purge(filled, 20200301, confirmed=True)
+    assert filled.store.read().count() == len(LOADED_ROWS) + 1
+
+
 def test_a_purge_that_died_after_its_backup_is_finished_by_the_next(filled, monkeypatch):
     def die(_milestone):
         raise ConnectionError
