@@ -184,6 +184,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
             job = monitors.item_last_seen(checkouts, path)
     job.start(args.every).awaitTermination()
     _show(job.read())
+    for folder in job.table.obsolete_folders():
+        print(f"obsolete: {folder}")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

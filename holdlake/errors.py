@@ -9,6 +9,10 @@ class MissingTableError(HoldlakeError):
     """A table that the job needs has not been created."""
 
 
+class SchemaMismatchError(HoldlakeError):
+    """A stored table does not have the columns that this version of the library declares."""
+
+
 class InvalidArgumentError(HoldlakeError, ValueError):
     """A typed date, range, label or folder cannot be used."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdlake.analytics.demand import with_backups
-from holdlake.defaults import FIRST_TEST_BATCH, FIRST_YEAR, FORECAST_ORIGIN, LAST_YEAR
+from holdlake.defaults import FIRST_TEST_BATCH, FIRST_YEAR, FORECAST_ORIGIN, LAST_YEAR, RUN_DAY
 from holdlake.models import backcast, forecast, segments, unclaimed, wait_days
 from holdlake.sources.tables import Tables
 
@@ -22,6 +22,18 @@ def predict_wait_days(
     return wait_days.predicted_waits(Tables(spark, data_dir).holds, first_test_batch).predictions
 
 
+def shelf_holds_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the holds on the pickup shelves now, the risk of not being collected."""
+    tables = Tables(spark, data_dir)
+    return unclaimed.risks_on_the_shelf(tables.holds, tables.live_holds, tables.catalog)
+
+
+def expected_hold_arrivals(spark: SparkSession, data_dir: str, run_day: int = RUN_DAY) -> DataFrame:
+    """For the holds that are waiting now, when they should arrive and how late they are."""
+    tables = Tables(spark, data_dir)
+    return wait_days.expected_arrivals(tables.holds, tables.live_holds, tables.catalog, run_day)
+
+
 def forecast_branch_checkouts(
     spark: SparkSession, data_dir: str, last_known_day: int = FORECAST_ORIGIN
 ) -> DataFrame:

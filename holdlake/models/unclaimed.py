@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdlake.analytics.waits import with_wait
-from holdlake.functions.holds import is_filled
+from holdlake.functions.holds import is_filled, is_open
 from holdlake.models.evaluation import Evaluated, evaluated, ranking_quality, split_by_batch
-from holdlake.operators.joins import look_up
+from holdlake.operators.joins import attach_item_type, look_up
+from holdlake.operators.parsing import clip_codes
 from holdlake.operators.sizing import as_lookup, gather_if_small
 from holdlake.schema import KEY_COLUMNS
 
@@ -72,12 +73,26 @@ class UnclaimedModel:
 
 def unclaimed_risks(holds: DataFrame, first_test_batch: int) -> Evaluated:
     """Train on the batches before ``first_test_batch`` and score the holds of the others."""
-    examples = with_wait(holds).withColumn("unclaimed", ~is_filled())
-    training, later = split_by_batch(examples, first_test_batch)
+    training, later = split_by_batch(_labelled(holds), first_test_batch)
     scored = UnclaimedModel.fit(training).score(later).select(*KEY_COLUMNS, "unclaimed", "risk")
     return evaluated("unclaimed risk", scored, ranking_quality(scored, "unclaimed", "risk"))
 
 
+def risks_on_the_shelf(holds: DataFrame, live_holds: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The open holds that lie on a pickup shelf, each with the ``risk`` that the history gives it.
+
+    Staff can send a further notice where it is high. Codes are clipped, as they are in the history.
+    """
+    model = UnclaimedModel.fit(_labelled(holds))
+    on_shelf = attach_item_type(with_wait(live_holds.where(is_open())), catalog)
+    scored = model.score(clip_codes(on_shelf))
+    return scored.select("item_id", *CODES, "date_available", "wait_days", "risk")
+
+
+def _labelled(holds: DataFrame) -> DataFrame:
+    return with_wait(holds).withColumn("unclaimed", ~is_filled())
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     columns = [*CODES, "log_wait"]
     hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED_FEATURES)

@@ -17,6 +17,7 @@ from holdlake.errors import ConcurrentWriteError, InvalidArgumentError, MissingT
 from holdlake.sources.filesystem import FileSystem
 
 _MARKERS = "_finished"
+_NAME = re.compile(r"([0-9]{8,})-[0-9a-f]{12}-(.+)")
 
 
 class Edition(NamedTuple):
@@ -36,11 +37,8 @@ class Editions:
 
     def finished(self) -> list[Edition]:
         """All finished editions, oldest first."""
-        found = []
-        for name in self._fs.names(f"{self.root}/{_MARKERS}"):
-            number, _, label = name.split("-", 2)
-            found.append(Edition(int(number), label, f"{self.root}/{name}"))
-        return sorted(found)
+        markers = filter(None, map(_NAME.fullmatch, self._fs.names(f"{self.root}/{_MARKERS}")))
+        return sorted(Edition(int(name[1]), name[2], f"{self.root}/{name[0]}") for name in markers)
 
     def latest(self) -> Edition:
         """The edition that replaces all earlier ones."""
@@ -52,6 +50,11 @@ class Editions:
     def has(self, label: str) -> bool:
         return any(edition.label == label for edition in self.finished())
 
+    def folders_before(self, edition: Edition) -> list[str]:
+        """The folders, finished or not, of the writes before ``edition`` that are still there."""
+        numbered = filter(None, map(_NAME.fullmatch, self._fs.names(self.root)))
+        return [f"{self.root}/{name[0]}" for name in numbered if int(name[1]) < edition.number]
+
     @contextmanager
     def new(self, label: str) -> Iterator[str]:
         """Yield an unused path to write to, and finish the edition if the block succeeds."""

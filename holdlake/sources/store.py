@@ -9,6 +9,8 @@ one atomic step, and lets a purged date be loaded again without reviving its old
 library never removes those files; ``obsolete_folders`` lists them for whoever manages storage.
 """
 
+from __future__ import annotations
+
 import json
 import math
 import secrets
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdlake.errors import ConcurrentWriteError, InvalidArgumentError, MissingTableError
+from holdlake import errors
 from holdlake.functions.days import div
 from holdlake.operators.keys import batches_of, in_batches
 from holdlake.schema import HOLDS, INTEGER, TEXT, struct_of
@@ -32,9 +34,10 @@ LINES_PER_FILE = 8_000_000
 LINES_IN_FIRST_FILE = 32_768
 
 _CREATED = "created"
-_CLONED = "cloned"
 _DELETED_THROUGH = "deleted_through_"
 _PARTITION = "date_inserted="
+# Written when a store is created: its columns, and where the rows lie that it was cloned from.
+_DEFINITION = "_table.json"
 
 # Besides the twelve columns that readers get, a row records its source file and its append.
 _WITH_ORIGIN = StructType([*HOLDS, *struct_of(origin=TEXT)])
@@ -48,9 +51,15 @@ class _Dataset(NamedTuple):
     partitioned: bool
     batches: Sequence[int]
 
-    def only(self, wanted: Callable[[int], bool]) -> "_Dataset":
+    def only(self, wanted: Callable[[int], bool]) -> _Dataset:
         return self._replace(batches=[batch for batch in self.batches if wanted(batch)])
 
+    def after(self, milestone: float) -> _Dataset:
+        return self.only(lambda batch: batch > milestone)
+
+    def through(self, milestone: float) -> _Dataset:
+        return self.only(lambda batch: batch <= milestone)
+
     def folders(self) -> list[str]:
         return [f"{self.path}/{_PARTITION}{batch}" for batch in self.batches]
 
@@ -75,14 +84,14 @@ class HoldStore:
     def require(self) -> None:
         """Refuse to go on without a store, so that a mistyped path cannot start a second one."""
         if not self.exists():
-            raise MissingTableError(f"there is no hold store at {self.path}; create it first")
+            raise errors.MissingTableError(f"no hold store at {self.path}; create it first")
 
     def create(self, *, replace: bool = False) -> bool:
         """Create an empty store and say whether it did. Only ``replace`` empties an old one."""
         if self.exists() and not replace:
             return False
         with self._editions.new(_CREATED) as folder:
-            self._fs.make_folder(folder)
+            self._define(folder)
         return True
 
     def create_as_clone(self, source: str) -> None:
@@ -92,20 +101,21 @@ class HoldStore:
         so a job can be tried on the whole history without copying or touching it.
         """
         if self.exists():
-            raise InvalidArgumentError(f"there is a hold store at {self.path} already")
+            raise errors.InvalidArgumentError(f"there is a hold store at {self.path} already")
         original = HoldStore(self.spark, FileSystem(self.spark, source).absolute(source))
         if original.exists():
             datasets, _ = original._layout()
         else:
             batches = batches_of(parquet_frame(self.spark, [source], HOLDS))
             datasets = [_Dataset(original.path, False, sorted(batches))]
-        with self._editions.new(_CLONED) as folder:
-            self._fs.write_note(f"{folder}/_source.json", json.dumps(datasets))
+        with self._editions.new(_CREATED) as folder:
+            self._define(folder, datasets)
 
     def replace_with(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content in one step, keeping their partitioning and order."""
         with self._editions.new(_CREATED) as folder:
             conform(rows, HOLDS).write.partitionBy("date_inserted").parquet(folder)
+            self._define(folder)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be free; ``insert_or_ignore`` checks them first.
@@ -123,7 +133,7 @@ class HoldStore:
             .parquet(edition.path)
         )
         if self._editions.latest() != edition:
-            raise ConcurrentWriteError(f"{self.path} was purged or replaced during a load")
+            raise errors.ConcurrentWriteError(f"{self.path} was purged or replaced during a load")
         return append_id
 
     def appended(self, append_id: int, batches: Collection[int]) -> DataFrame:
@@ -161,18 +171,16 @@ class HoldStore:
         """Where the live batches lie, and where the deleted ones that the store wrote itself."""
         self.require()
         live, deleted = [], []
+        # Going back in time: the milestone up to which later editions have deleted everything.
         milestone = -math.inf
-
-        def is_live(batch: int) -> bool:
-            return batch > milestone
-
         for edition in reversed(self._editions.finished()):
             own = self._own_dataset(edition)
-            live += [dataset.only(is_live) for dataset in (own, *self._source_datasets(edition))]
-            deleted.append(own.only(lambda batch: not is_live(batch)))
-            if edition.label.startswith(_DELETED_THROUGH):
+            live.append(own.after(milestone))
+            deleted.append(own.through(milestone))
+            if edition.label != _CREATED:
                 milestone = max(milestone, int(edition.label.removeprefix(_DELETED_THROUGH)))
-            else:
+            elif milestone < math.inf:
+                live += [source.after(milestone) for source in self._sources(edition)]
                 milestone = math.inf
         return live, deleted
 
@@ -180,11 +188,16 @@ class HoldStore:
         names = [name for name in self._fs.names(edition.path) if name.startswith(_PARTITION)]
         return _Dataset(edition.path, True, [int(name.removeprefix(_PARTITION)) for name in names])
 
-    def _source_datasets(self, edition: Edition) -> list[_Dataset]:
-        if edition.label != _CLONED:
-            return []
-        recorded = json.loads(self._fs.read_note(f"{edition.path}/_source.json"))
-        return [_Dataset(*fields) for fields in recorded]
+    def _define(self, folder: str, sources: Sequence[_Dataset] = ()) -> None:
+        definition = {"schema": HOLDS.jsonValue(), "sources": sources}
+        self._fs.write_note(f"{folder}/{_DEFINITION}", json.dumps(definition, indent=1))
+
+    def _sources(self, created: Edition) -> list[_Dataset]:
+        definition = json.loads(self._fs.read_note(f"{created.path}/{_DEFINITION}"))
+        # Parquet would silently read a column that the files do not have as null.
+        if StructType.fromJson(definition["schema"]) != HOLDS:
+            raise errors.SchemaMismatchError(f"{self.path} was created with other columns")
+        return [_Dataset(*fields) for fields in definition["sources"]]
 
 
 def _in_blocks_of_lines(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,18 @@ class _StoredTable:
         self.keys = list(keys)
         self._editions = Editions(spark, path)
 
+    def read(self) -> DataFrame:
+        """The table's rows now; none if nothing has been written yet."""
+        return self._scan(self._in_force())
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that later writes have superseded, or that a failed one left behind."""
+        in_force = self._in_force()
+        return self._editions.folders_before(in_force[0]) if in_force else []
+
+    def _in_force(self) -> list[Edition]:
+        return self._editions.finished()[-1:]
+
     def _write(self, rows: DataFrame, label: str) -> str:
         with self._editions.new(label) as folder:
             conform(rows, self.schema).write.parquet(folder)
@@ -34,9 +46,6 @@ class _StoredTable:
 class SnapshotTable(_StoredTable):
     """A table that is replaced as a whole."""
 
-    def read(self) -> DataFrame:
-        return self._scan(self._editions.finished()[-1:])
-
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, "snapshot")
 
@@ -45,7 +54,7 @@ class LogTable(_StoredTable):
     """A table that only grows. Rows that a repeated job adds again are read once, by ``keys``."""
 
     def read(self) -> DataFrame:
-        editions = self._editions.finished()
+        editions = self._in_force()
         rows = self._scan(editions)
         return rows.dropDuplicates(self.keys) if self.keys and len(editions) > 1 else rows
 
@@ -53,6 +62,9 @@ class LogTable(_StoredTable):
         """Add rows, and return them as written."""
         return parquet_frame(self.spark, [self._write(rows, "appended")], self.schema)
 
+    def _in_force(self) -> list[Edition]:
+        return self._editions.finished()
+
 
 class CountTable(_StoredTable):
     """Counts per ``keys``, kept current by adding differences. Suits a table of code groups.
@@ -73,9 +85,6 @@ class CountTable(_StoredTable):
         stored = empty_frame(spark, schema).withColumns(self._derived).schema
         super().__init__(spark, path, stored, keys)
 
-    def read(self) -> DataFrame:
-        return self._scan(self._editions.finished()[-1:])
-
     def add(self, differences: DataFrame, change: str) -> bool:
         """Add signed counts, dropping groups that reach 0, unless ``change`` was applied before."""
         if self._editions.has(change):
@@ -101,7 +110,7 @@ class UpsertTable(_StoredTable):
     _WHOLE, _CHANGED = "whole.", "changed."
 
     def read(self) -> DataFrame:
-        layers = [self._scan([edition]) for edition in self._layers()]
+        layers = [self._scan([edition]) for edition in self._in_force()]
         return self._newest(layers) if layers else self._scan([])
 
     def has(self, change: str) -> bool:
@@ -111,7 +120,7 @@ class UpsertTable(_StoredTable):
         """Insert or replace rows with unique keys, unless ``change`` was applied before."""
         if self.has(change):
             return False
-        layers = self._layers()
+        layers = self._in_force()
         if len(layers) < self.MAX_LAYERS:
             self._write(rows, self._CHANGED + change)
         else:
@@ -119,7 +128,7 @@ class UpsertTable(_StoredTable):
             self._write(self._newest(stacked), self._WHOLE + change)
         return True
 
-    def _layers(self) -> list[Edition]:
+    def _in_force(self) -> list[Edition]:
         finished = self._editions.finished()
         whole = [at for at, edition in enumerate(finished) if edition.label.startswith(self._WHOLE)]
         return finished[max(whole, default=0) :]

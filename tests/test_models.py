@@ -14,7 +14,7 @@ from holdlake.models import backcast, forecast, queries, segments, unclaimed, wa
 from holdlake.schema import INTEGER, struct_of
 from holdlake.sources.frames import local_frame
 from holdlake.sources.tables import Tables
-from tests.support import data_folder, hold, rows, run_sql
+from tests.support import data_folder, hold, live_hold, rows, run_sql
 
 KEY = ["date_inserted", "line_id"]
 
@@ -86,6 +86,38 @@ def test_without_real_effects_the_wait_model_is_its_baseline(holds_of):
     assert quality["mean_absolute_error"] == quality["baseline_error"]
 
 
+def test_holds_on_the_shelf_get_the_risk_of_their_like(holds_of, live_holds_of, catalog_of):
+    outcomes = {"SOUTHW": ["LOST"] * 4 + ["FILLED"], "NORTH": ["LOST"] + ["FILLED"] * 9}
+    history = [
+        hold(pickup_library=branch, inactive_reason=reason)
+        for branch, reasons in outcomes.items()
+        for reason in reasons * 200
+    ]
+    on_shelf = [live_hold(1, pickup_library=at, date_inactive=0) for at in ("NORTH", "SOUTHWEST")]
+    others = [live_hold(1), live_hold(1, date_inactive=None, date_available=0)]
+    risks = unclaimed.risks_on_the_shelf(
+        holds_of(history), live_holds_of(on_shelf + others), catalog_of([(1, "BOOK")])
+    )
+    expected = {"NORTH": 0.1, "SOUTHW": 0.8}
+    assert risks.count() == 2
+    assert dict(rows(risks, "pickup_library", "risk")) == pytest.approx(expected, abs=0.02)
+
+
+def test_waiting_holds_are_due_after_the_median_of_their_type(holds_of, live_holds_of, catalog_of):
+    history = [hold(), hold(), hold(item_type="CD", date_available=20180131)]
+    waiting = {"date_inactive": 0, "date_available": 0, "date_hold_placed": 20190420}
+    live = [live_hold(item_id, **waiting) for item_id in (1, 2, 2, 3, None)]
+    live += [live_hold(1, date_inactive=0), live_hold(1, **{**waiting, "date_hold_placed": 190420})]
+    catalog = catalog_of([(1, "BOOK"), (2, "CD"), (3, None)])
+    due = wait_days.expected_arrivals(holds_of(history), live_holds_of(live), catalog, 20190501)
+    assert rows(due, "item_id", "expected_day", "days_overdue") == [
+        (1, 20190427, 4),
+        (2, 20190520, 0),
+        (2, 20190520, 0),
+        (3, 20190427, 4),
+    ]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_is_no_worse_than_the_recent_weekday_mean(spark, scale):
     folder = data_folder(scale)

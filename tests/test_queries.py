@@ -1,5 +1,7 @@
 """Every query with a fixed result returns what its SQL says."""
 
+import re
+
 import pytest
 
 from holdlake.analytics import sql as analytics_sql
@@ -7,7 +9,7 @@ from holdlake.audits import sql as audits_sql
 from holdlake.catalog import ready_made_queries
 from holdlake.plans import sql as plans_sql
 from holdlake.tracing import sql as tracing_sql
-from tests.support import assert_matches_sql, data_folder, settings
+from tests.support import assert_matches_sql, data_folder, plan_of, settings
 
 QUERIES = ready_made_queries()
 EXACT = {
@@ -37,7 +39,9 @@ def test_on_sample_tables(spark, name):
 @pytest.mark.parametrize("name", EXACT)
 def test_on_hostile_tables_with_the_joins_of_a_large_run(spark, hostile_folder, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(QUERIES[name](spark, hostile_folder), hostile_folder, EXACT[name])
+        result = QUERIES[name](spark, hostile_folder)
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(result))
+        assert_matches_sql(result, hostile_folder, EXACT[name])
 
 
 @pytest.mark.parametrize("name", WITH_FIXED_ROWS)

@@ -63,6 +63,13 @@ def test_a_store_is_kept_unless_its_replacement_is_confirmed(lake, holds_of):
     assert lake.store.read().schema == HOLDS
 
 
+def test_a_store_with_other_columns_is_refused(lake):
+    (definition,) = Path(lake.store.path).rglob("_table.json")
+    definition.write_text(definition.read_text().replace("item_type", "media_type"))
+    with pytest.raises(errors.SchemaMismatchError):
+        lake.store.read()
+
+
 def test_a_deleted_batch_can_be_stored_again_without_its_old_rows(lake, holds_of):
     store, later = lake.store, hold(date_inserted=20180301)
     store.append(holds_of([hold(line_id=1), hold(line_id=2), later]))
@@ -87,6 +94,13 @@ def test_a_huge_batch_is_written_by_several_tasks(lake, holds_of):
     assert len(lake.store.read().inputFiles()) > 1
 
 
+def test_no_task_writes_most_of_a_batch_that_is_most_of_the_rows(spark, lake):
+    columns = {name: F.lit(value) for name, value in zip(HOLDS.names, hold())}
+    lake.store.append(spark.range(1_000_000).withColumns({**columns, "line_id": F.col("id")}))
+    sizes = [row[1] for row in lake.store.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 400_000
+
+
 def test_an_append_can_be_read_back_apart_from_all_others(lake, holds_of):
     lake.store.append(holds_of([hold(line_id=1)]))
     second = lake.store.append(holds_of([hold(line_id=2)]).withColumn("origin", F.lit("b.lst")))
@@ -173,7 +187,10 @@ def test_upserts_keep_the_newest_row_through_folding_and_replays(spark, tmp_path
         assert not table.upsert(local_frame(spark, [("a", -1)], PAIRS), f"step{step}")
         expected |= changed
         assert rows(table.read()) == in_order(expected.items())
-    assert len({Path(path).parent for path in table.read().inputFiles()}) <= 2
+    in_use = {Path(path).parent.name for path in table.read().inputFiles()}
+    obsolete = {Path(folder).name for folder in table.obsolete_folders()}
+    assert len(in_use) <= 2
+    assert len(in_use | obsolete) == len(in_use) + len(obsolete) == 5
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
