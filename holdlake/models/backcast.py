@@ -21,6 +21,8 @@ from holdlake.operators.joins import join_checkout_items
 
 # A month with less than this part of the median month's checkouts was recorded only in part.
 COMPLETE_MONTH = 0.5
+# A month with more than this multiple of them counts as it is, but is not learned from.
+INFLATED_MONTH = 3
 STANDARD_ERRORS = 2
 
 
@@ -52,14 +54,15 @@ def with_estimates(months: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     season = Window.partitionBy(F.col("month") % 100)
     lent, year = F.col("checkout_count"), div("month", 100)
-    recorded = (lent >= COMPLETE_MONTH * F.median(lent).over(everything)).eqNullSafe(True)
+    size = lent / F.median(lent).over(everything)
+    recorded, typical = size >= COMPLETE_MONTH, size.between(COMPLETE_MONTH, INFLATED_MONTH)
 
     def seasonal_mean(value: Column) -> Column:
-        known = F.when(F.col("recorded"), value)
+        known = F.when(F.col("typical"), value)
         return F.coalesce(F.avg(known).over(season), F.avg(known).over(everything))
 
     def total(value: Column) -> Column:
-        return F.sum(F.when(F.col("recorded"), value)).over(everything)
+        return F.sum(F.when(F.col("typical"), value)).over(everything)
 
     x, y = F.col("years_off"), F.log(lent) - F.col("level")
     growth = F.coalesce(F.try_divide(total(x * y), total(x * x)), F.lit(0.0))
@@ -68,12 +71,12 @@ def with_estimates(months: DataFrame) -> DataFrame:
     noise = F.when(freedom >= 0.5, F.try_divide(total(F.pow(y - x * F.col("growth"), 2)), freedom))
     leverage = F.try_divide(x * x, total(x * x)) + F.try_divide(F.lit(1), total(F.lit(1)))
     return (
-        months.withColumn("recorded", recorded)
+        months.withColumns({"recorded": recorded.eqNullSafe(True), "typical": typical})
         .withColumns(
             {
                 "level": seasonal_mean(F.log(lent)),
                 "years_off": year - seasonal_mean(year),
-                "season_size": F.count_if("recorded").over(season),
+                "season_size": F.count_if("typical").over(season),
             }
         )
         .withColumn("growth", growth)

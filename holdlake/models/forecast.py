@@ -13,36 +13,45 @@ RECENT_DAYS = 56
 YEAR_DAYS = 364
 # Imagined checkouts, spread evenly, that keep a few real ones from swinging the seasonal lift.
 SEASON_PRIOR_PER_DAY = 30
+# No day counts for more than twice one of its branch's busiest.
+BUSY_DAY_PERCENTILE = 0.97
+CAP_IN_BUSY_DAYS = 2
 
 
 def forecast_days(daily: DataFrame, last_known_day: int, horizon: int) -> DataFrame:
     """``forecast_count`` and ``baseline_count`` per branch and ``date`` after ``last_known_day``.
 
     The forecast is the branch's recent weekly level, spread over the week as it was over the last
-    year, times the lift that all branches together saw in the same weeks of last year. The
-    baseline is the recent mean of the weekday alone.
+    year, times the lift that all branches together saw in the same weeks of last year. It learns
+    from capped counts, so that one day of duplicated or test checkouts cannot bend it. The
+    baseline is the plain recent mean of the weekday.
     """
-    origin = F.lit(parse_day(last_known_day))
-    known = daily.withColumn("age", F.datediff(origin, "date")).where(F.col("age") >= 0)
+    origin, branch = F.lit(parse_day(last_known_day)), Window.partitionBy("branch_code")
+    cap = CAP_IN_BUSY_DAYS * F.percentile("checkout_count", BUSY_DAY_PERCENTILE).over(branch)
+    known = (
+        daily.withColumn("age", F.datediff(origin, "date"))
+        .where(F.col("age") >= 0)
+        .withColumn("capped", F.least("checkout_count", F.ceil(cap)))
+    )
 
-    def lent(youngest: int, days: int) -> Column:
+    def lent(youngest: int, days: int, counted: str = "capped") -> Column:
         in_span = F.col("age").between(youngest, youngest + days - 1)
-        return F.coalesce(F.sum(F.when(in_span, F.col("checkout_count"))), F.lit(0))
+        return F.coalesce(F.sum(F.when(in_span, F.col(counted))), F.lit(0))
 
     then_ahead = lent(YEAR_DAYS - horizon, horizon) / horizon + SEASON_PRIOR_PER_DAY
     then_recent = lent(YEAR_DAYS, RECENT_DAYS) / RECENT_DAYS + SEASON_PRIOR_PER_DAY
     has_last_year = (lent(YEAR_DAYS + RECENT_DAYS, 7) > 0) & (lent(YEAR_DAYS - horizon, 7) > 0)
     lift = known.agg(F.when(has_last_year, then_ahead / then_recent).otherwise(1.0)).scalar()
 
-    branch = Window.partitionBy("branch_code")
     weekday_share = F.try_divide("yearly", F.sum("yearly").over(branch))
     weekdays = (
         known.groupBy("branch_code", F.weekday("date").alias("weekday"))
         .agg(
-            (lent(0, RECENT_DAYS) * 7 / RECENT_DAYS).alias("baseline_count"),
+            (lent(0, RECENT_DAYS, "checkout_count") * 7 / RECENT_DAYS).alias("baseline_count"),
+            (lent(0, RECENT_DAYS) * 7 / RECENT_DAYS).alias("recent"),
             lent(0, YEAR_DAYS).alias("yearly"),
         )
-        .withColumn("usual", F.sum("baseline_count").over(branch) * weekday_share)
+        .withColumn("usual", F.sum("recent").over(branch) * weekday_share)
     )
     ahead = F.explode(F.sequence(F.date_add(origin, 1), F.date_add(origin, horizon)))
     return (

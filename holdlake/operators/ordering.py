@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import div
-from holdlake.operators.sizing import SMALL_TABLE_ROWS
+from holdlake.operators.sizing import SMALL_TABLE_ROWS, as_lookup
 from holdlake.scratch import checkpoint, materialize
 
-POSITIONS_PER_BLOCK = 1 << 20
+POSITIONS_PER_BLOCK = 1 << 16
+BLOCKS_PER_BLOCK = 1 << 24
 COPIES_PER_BLOCK = 50_000
 
 
@@ -27,16 +28,16 @@ def number_lines(lines: DataFrame, block_width: int = POSITIONS_PER_BLOCK) -> Da
     """Replace ``line_pos`` with ``line_id``, which counts each ``file_id``'s lines from 1.
 
     Positions are cut into blocks, and those into blocks of blocks. That divides their 64 bits
-    among three windows, none of which sees more than a few million rows however they are spread.
+    among three windows, which bounds the rows of each however the positions are spread.
     """
 
-    def count_before(rows: DataFrame, position: str, levels: int) -> DataFrame:
-        if not levels:
+    def count_before(rows: DataFrame, position: str, widths: Sequence[int]) -> DataFrame:
+        if not widths:
             return rows.withColumn("_before", rows_before(["file_id"], [position], "_size"))
         block = f"{position}_block"
-        blocked = rows.withColumn(block, div(position, block_width))
+        blocked = rows.withColumn(block, div(position, widths[0]))
         sizes = blocked.groupBy("file_id", block).agg(F.sum("_size").alias("_size"))
-        starts = count_before(sizes, block, levels - 1).withColumnRenamed("_before", "_start")
+        starts = count_before(sizes, block, widths[1:]).withColumnRenamed("_before", "_start")
         return (
             blocked.withColumn("_before", rows_before(["file_id", block], [position], "_size"))
             .join(starts.drop("_size"), ["file_id", block], "left")
@@ -44,7 +45,8 @@ def number_lines(lines: DataFrame, block_width: int = POSITIONS_PER_BLOCK) -> Da
             .drop(block, "_start")
         )
 
-    counted = count_before(lines.withColumn("_size", F.lit(1)), "line_pos", levels=2)
+    widths = [block_width, BLOCKS_PER_BLOCK]
+    counted = count_before(lines.withColumn("_size", F.lit(1)), "line_pos", widths)
     return counted.withColumn("line_id", F.col("_before") + 1).drop("line_pos", "_size", "_before")
 
 
@@ -65,8 +67,9 @@ def number_rows(
         F.count("*").alias("size"), F.min("_place").alias("first_place")
     )
     shift = rows_before(["_group"], ["_range"], "size") - F.col("first_place") + 1
+    shifts = as_lookup(blocks.select("_group", "_range", shift.alias("_shift")))
     return (
-        placed.join(blocks.select("_group", "_range", shift.alias("_shift")), ["_group", "_range"])
+        placed.join(shifts, ["_group", "_range"])
         .withColumn(name, F.col("_place") + F.col("_shift"))
         .select(*rows.columns, name)
     )

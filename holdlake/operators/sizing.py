@@ -1,8 +1,9 @@
-"""Choices of strategy that follow a measurement. None of them changes a result."""
+"""Choices of strategy that follow the size of the data. None of them changes a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdlake.functions.days import div
 from holdlake.scratch import checkpoint
 
 # A narrow table of this many rows is a few megabytes.
@@ -52,3 +53,13 @@ def split_by_keys(rows: DataFrame, keys: DataFrame | None) -> tuple[DataFrame, D
         return rows, rows.limit(0)
     ordinary, hot = (rows.join(keys, keys.columns, kind) for kind in ("left_anti", "left_semi"))
     return ordinary.select(*rows.columns), hot.select(*rows.columns)
+
+
+def growing_block(place: Column, first_size: int, largest_size: int) -> Column:
+    """The number of the block in which ``place`` lies, if blocks grow up to ``largest_size``.
+
+    Without any count, a small group thus stays in one piece, a larger one already keeps several
+    tasks busy, and a huge one is spread over all of them without ending up in small files.
+    """
+    growing = F.floor(F.sqrt(F.abs(place / min(first_size, largest_size))))
+    return F.greatest(growing, F.abs(div(place, largest_size)))

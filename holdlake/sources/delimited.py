@@ -66,7 +66,7 @@ def write_report_csv(
     lines = (
         report.select(F.col("row_no").alias("place"), report_line(columns).alias("text"))
         .union(spark.range(1, numPartitions=1).withColumn("text", F.lit(header)))
-        .withColumn("part", F.lpad(div("place", lines_per_part).cast("string"), 19, "0"))
+        .withColumn("part", F.format_string("%012d", div("place", lines_per_part)))
     )
     fs = FileSystem(spark, folder)
     with Editions(spark, f"{folder}/{name}").new(f"{period.start}_{period.end}") as edition:

@@ -16,15 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdlake.functions.days import div
 from holdlake.functions.text import ACTIVITY_PREFIX, ACTIVITY_SUFFIX
 from holdlake.operators.ordering import rows_before
+from holdlake.operators.sizing import as_lookup
 from holdlake.schema import DELIVERIES, INTEGER, TEXT, struct_of
 from holdlake.scratch import materialize
 from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem, literal_path
 from holdlake.sources.frames import batched_listing, empty_frame, file_stream, local_frame
-from holdlake.sources.parts import LINES_PER_PART, assemble, write_parts
+from holdlake.sources.parts import LINES_PER_PART, assemble, part_of, write_parts
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,7 @@ class Landing:
         """
         placed = materialize(scanned.withColumn("_place", F.monotonically_increasing_id()))
         before = rows_before(["file_id"], ["path", "split_start"], "size")
-        splits = materialize(
+        splits = as_lookup(
             placed.groupBy("path", "split_start")
             .agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
             .withColumn("file_id", self._file_id_of("path"))
@@ -178,9 +178,10 @@ def _with_split(text: DataFrame) -> DataFrame:
 def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
     place, text = F.col("line_id") - 1, F.col("line_text")
     handle = F.sha2(F.col("file_id").cast("string"), 256)
-    number = F.lpad(div(place, lines_per_part).cast("string"), 19, "0")
+    number = part_of(place, lines_per_part)
+    opens_part = (place == 0) | (number != part_of(place - 1, lines_per_part))
     # Readers drop one byte order mark at the start of a file, so one that is data needs a spare.
-    at_risk = (place % lines_per_part == 0) & text.startswith(_BYTE_ORDER_MARK)
+    at_risk = text.startswith(_BYTE_ORDER_MARK) & opens_part
     return lines.select(
         F.concat_ws("_", handle, number).alias("part"),
         place.alias("place"),

@@ -2,14 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from holdlake.operators.sizing import growing_block
 from holdlake.sources.filesystem import FileSystem
 from holdlake.sources.frames import shuffle_width
 
+LINES_IN_FIRST_PART = 100_000
 LINES_PER_PART = 2_000_000
 
 
+def part_of(place: Column, lines_per_part: int = LINES_PER_PART) -> Column:
+    """The name of the part that holds a line, counted from 0. The names sort as the parts do."""
+    return F.lpad(growing_block(place, LINES_IN_FIRST_PART, lines_per_part).cast("string"), 19, "0")
+
+
 def write_parts(lines: DataFrame, folder: str) -> dict[str, str]:
     """Write one file per ``part``, with its ``text`` in the order of ``place``.
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdlake import errors
-from holdlake.functions.days import div
 from holdlake.operators.keys import batches_of, in_batches
+from holdlake.operators.sizing import growing_block
 from holdlake.schema import HOLDS, INTEGER, TEXT, struct_of
 from holdlake.sources.editions import Edition, Editions
 from holdlake.sources.filesystem import FileSystem
@@ -201,13 +201,7 @@ class HoldStore:
 
 
 def _in_blocks_of_lines(rows: DataFrame) -> DataFrame:
-    """Cut each batch into blocks of consecutive lines, and deal those out to the writing tasks.
-
-    Blocks grow from ``LINES_IN_FIRST_FILE`` to ``LINES_PER_FILE``. A small batch is thus one
-    file, a larger one already keeps several tasks busy, and a huge one is spread over all of
-    them without ending up in small files.
-    """
+    """Cut each batch into blocks of consecutive lines, and deal those out to the tasks in turn."""
     tasks = shuffle_width(rows.sparkSession)
-    growing = F.floor(F.sqrt(F.abs(F.col("line_id") / LINES_IN_FIRST_FILE)))
-    block = F.greatest(growing, F.abs(div("line_id", LINES_PER_FILE)))
+    block = growing_block(F.col("line_id"), LINES_IN_FIRST_FILE, LINES_PER_FILE)
     return rows.repartitionById(tasks, F.pmod(F.hash("date_inserted") + block, tasks).cast("int"))

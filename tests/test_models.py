@@ -142,18 +142,37 @@ def test_the_forecast_is_no_worse_than_the_recent_weekday_mean(spark, scale):
 def test_the_forecast_does_not_depend_on_the_days_it_predicts(sample):
     past = sample.checkouts.where(F.col("checkout_time") < 20190401000000)
     columns = ("branch_code", "forecast_day", "forecast_count")
-    blind = rows(forecast.checkout_forecast(past, 20190331).predictions, *columns)
-    assert blind == rows(
-        forecast.checkout_forecast(sample.checkouts, 20190331).predictions, *columns
+    blind = forecast.checkout_forecast(past, 20190331).predictions
+    seeing = forecast.checkout_forecast(sample.checkouts, 20190331).predictions
+    assert rows(blind, *columns) == rows(seeing, *columns)
+
+
+def flooded(tables: Tables, time: int):
+    """The checkouts, with one of them repeated until it is a third of all."""
+    one = tables.checkouts.dropna().join(tables.catalog, "item_id").first()
+    copies = tables.spark.range(tables.checkouts.count() // 2)
+    return tables.checkouts.union(copies.select(*map(F.lit, [time, one.branch_code, one.item_id])))
+
+
+@pytest.mark.parametrize("time", [20180410120000, 20180610120000])
+def test_a_day_of_duplicates_does_not_bend_the_forecast(sample, time):
+    quality = forecast.checkout_forecast(flooded(sample, time), 20190331).quality
+    assert quality["mean_absolute_error"] <= 1.1 * quality["baseline_error"]
+
+
+def test_a_day_of_duplicates_does_not_bend_the_backcast(sample):
+    plain, bent = (
+        backcast.backcast_shares(sample.holds, checkouts, sample.catalog, 2015, 2015).first()
+        for checkouts in (sample.checkouts, flooded(sample, 20180610120000))
     )
+    assert bent.hold_share == pytest.approx(plain.hold_share, rel=0.02)
 
 
 def test_every_branch_is_nearest_to_its_own_segment(spark, sample):
     holds = sample.holds.select("pickup_library", "item_type").toPandas()
     profiles = pd.crosstab(holds.pickup_library, holds.item_type, normalize="index")
-    found = queries.branch_demand_segments(spark, sample.folder).toPandas().set_index(
-        "pickup_library"
-    )
+    segmented = queries.branch_demand_segments(spark, sample.folder)
+    found = segmented.toPandas().set_index("pickup_library")
     centres = profiles.groupby(found.segment_code).mean()
 
     assert len(centres) == 4 and set(found.index) == set(profiles.index)
