@@ -11,7 +11,7 @@ from holdlake.operators.series import with_grand_total
 from holdlake.plans.reports import checkouts_by_branch
 from holdlake.schema import INTEGER, TEXT, struct_of
 from holdlake.scratch import checkpoint
-from holdlake.sources.stored import SnapshotTable
+from holdlake.sources.versioned import SnapshotTable
 
 # 2**14 registers: at most 16 KB a sketch, for a standard error of 0.8%.
 DISTINCT_SKETCH_LOG2 = 14

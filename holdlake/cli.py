@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from holdlake import commands
-from holdlake.catalog import ready_made_queries
 from holdlake.errors import HoldlakeError
+from holdlake.registry import describe_queries, ready_made_queries
 from holdlake.scratch import scratch_scope
 from holdlake.session import build_session
 
@@ -27,7 +27,7 @@ _ARGUMENTS = {
     "milestone": {"help": "yyyymmdd or yyyy-mm-dd"},
     "period": {"help": "yyyymmdd,yyyymmdd"},
     "live_table": {"choices": commands.LIVE_TABLES},
-    "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of those below"},
     "--period": {"default": "00000000,99999999", "help": "for holds-report: yyyymmdd,yyyymmdd"},
     "--every": {"help": "keep running, say every '10 minutes'; else stop once caught up"},
     "--save": {"help": "a new folder for the whole result, as Parquet"},
@@ -73,7 +73,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (command, *arguments) in _COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=describe_queries() if command is commands.query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdlake import schema
-from holdlake.catalog import ready_made_queries
 from holdlake.errors import MissingTableError
 from holdlake.functions.days import utc_now
 from holdlake.lake import Lake
 from holdlake.plans import archive, extract, layout, load, nightly, purge, reports, requests
+from holdlake.registry import ready_made_queries
 from holdlake.sources.delimited import export_delimited
 from holdlake.sources.landing import Landing
 from holdlake.sources.store import HoldStore

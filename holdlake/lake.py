@@ -11,7 +11,7 @@ from holdlake.scratch import scratch_path
 from holdlake.sources.archive import RawArchive
 from holdlake.sources.landing import Delivery, Landing
 from holdlake.sources.store import HoldStore
-from holdlake.sources.stored import LogTable, SnapshotTable
+from holdlake.sources.versioned import LogTable, SnapshotTable
 
 
 class Lake:

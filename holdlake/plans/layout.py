@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.sources.frames import shuffle_width
+from holdlake.session import shuffle_width
 from holdlake.sources.store import HoldStore
 
 # The line number comes last so that ranges can be cut inside a huge batch, day and branch.

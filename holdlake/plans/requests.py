@@ -14,9 +14,9 @@ from holdlake.functions.text import parse_eight_digits
 from holdlake.operators.joins import join_checkout_items
 from holdlake.plans.reports import CHECKOUT_GROUPS, CHECKOUTS_HEADER, HOLD_GROUPS, HOLDS_HEADER
 from holdlake.scratch import checkpoint
+from holdlake.session import shuffle_width
 from holdlake.sources.delimited import report_line
 from holdlake.sources.editions import Editions
-from holdlake.sources.frames import shuffle_width
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdlake.functions.days import month_of_day
 from holdlake.plans.reports import HOLD_GROUPS
 from holdlake.schema import INTEGER, TEXT, struct_of
-from holdlake.sources.stored import CountTable
+from holdlake.sources.versioned import CountTable
 
 _SUMMARY = struct_of(
     close_month=INTEGER,

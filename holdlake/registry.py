@@ -25,3 +25,8 @@ def ready_made_queries() -> dict[str, Query]:
     """Every query that needs only a session and a data folder."""
     modules = [importlib.import_module(f"holdlake.{package}.queries") for package in _PACKAGES]
     return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def describe_queries() -> str:
+    """One line per ready-made query, with what it is for."""
+    return "\n".join(f"{name:30}{query.__doc__}" for name, query in ready_made_queries().items())

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from holdlake.errors import HoldlakeError
+from holdlake.session import is_local
 from holdlake.sources.filesystem import FileSystem
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
@@ -21,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise HoldlakeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = os.path.join(tempfile.gettempdir(), f"holdlake-{uuid.uuid4().hex}")
     if not in_use:

@@ -1,9 +1,15 @@
-"""The Spark session of the command line. Library functions accept any session."""
+"""Session settings. The command line builds its session here; library functions accept any."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_changing_settings = threading.RLock()
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -29,7 +35,7 @@ def _one_machine_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         # A local disk opens and lists files far faster than Spark's defaults assume.
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -43,3 +49,30 @@ def build_session(
     sized = _one_machine_settings(local_cores) if local_cores else _CLUSTER_SETTINGS
     builder = SparkSession.builder.appName("holdlake")
     return builder.config(map={**_SETTINGS, **sized, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a write or a streaming state, which adaptive execution cannot size.
+
+    It is the session's number of shuffle partitions, but on one machine at most two per core.
+    """
+    with _changing_settings:
+        width = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(width, 2 * spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
+@contextmanager
+def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Lower a numeric setting while a reader is opened or a stream is started, and restore it."""
+    with _changing_settings:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(before), limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

@@ -1,7 +1,7 @@
 """Ways to open DataFrames that all sources share."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from holdlake.session import at_most
 from holdlake.sources.filesystem import FileSystem, literal_path
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -45,18 +46,12 @@ def parquet_frame(
         return reader.schema(schema).parquet(*map(literal_path, paths))
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with at most one task per core while a reader is opened.
 
     Spark otherwise starts a task for each folder, which costs far more than listing it.
     """
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
+    return at_most(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
 def file_stream(spark: SparkSession, folder: str) -> DataStreamReader:
@@ -66,8 +61,3 @@ def file_stream(spark: SparkSession, folder: str) -> DataStreamReader:
     """
     FileSystem(spark, folder).make_folder(folder)
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge="100000d")
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,6 +21,7 @@ from holdlake.operators.ordering import rows_before
 from holdlake.operators.sizing import as_lookup
 from holdlake.schema import DELIVERIES, INTEGER, TEXT, struct_of
 from holdlake.scratch import materialize
+from holdlake.session import shuffle_width
 from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem, literal_path
 from holdlake.sources.frames import batched_listing, empty_frame, file_stream, local_frame
@@ -117,8 +118,8 @@ class Landing:
             return
         drafts = f"{self.root}/_incoming-{uuid.uuid4().hex}"
         try:
-            parts = defaultdict(list)
-            for part, path in write_parts(_in_parts(lines, lines_per_part), drafts).items():
+            text, parts = _in_parts(lines, lines_per_part), defaultdict(list)
+            for part, path in write_parts(text, drafts, shuffle_width(self.spark)).items():
                 parts[part.partition("_")[0]].append(path)
             for file_id, target in targets.items():
                 handle = hashlib.sha256(str(file_id).encode()).hexdigest()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from holdlake.operators.sizing import growing_block
 from holdlake.sources.filesystem import FileSystem
-from holdlake.sources.frames import shuffle_width
 
 LINES_IN_FIRST_PART = 100_000
 LINES_PER_PART = 2_000_000
@@ -18,21 +17,21 @@ def part_of(place: Column, lines_per_part: int = LINES_PER_PART) -> Column:
     return F.lpad(growing_block(place, LINES_IN_FIRST_PART, lines_per_part).cast("string"), 19, "0")
 
 
-def write_parts(lines: DataFrame, folder: str) -> dict[str, str]:
+def write_parts(lines: DataFrame, folder: str, tasks: int | None = None) -> dict[str, str]:
     """Write one file per ``part``, with its ``text`` in the order of ``place``.
 
     Returns the path of each part, sorted by the parts' names, which must be plain words.
+    Adaptive execution chooses the number of ``tasks`` unless it is given.
     """
-    spark = lines.sparkSession
+    grouped = lines.repartition(tasks, "part") if tasks else lines.repartition("part")
     (
-        lines.repartition(shuffle_width(spark), "part")
-        .sortWithinPartitions("part", "place")
+        grouped.sortWithinPartitions("part", "place")
         .select("part", "text")
         .write.partitionBy("part")
         .option("maxRecordsPerFile", 0)
         .text(folder, compression="none")
     )
-    fs, paths = FileSystem(spark, folder), {}
+    fs, paths = FileSystem(lines.sparkSession, folder), {}
     for part in fs.entries(folder):
         (written,) = fs.entries(f"{folder}/{part.name}")
         paths[part.name.removeprefix("part=")] = f"{folder}/{part.name}/{written.name}"

@@ -26,9 +26,10 @@ from holdlake import errors
 from holdlake.operators.keys import batches_of, in_batches
 from holdlake.operators.sizing import growing_block
 from holdlake.schema import HOLDS, INTEGER, TEXT, struct_of
+from holdlake.session import shuffle_width
 from holdlake.sources.editions import Edition, Editions
 from holdlake.sources.filesystem import FileSystem
-from holdlake.sources.frames import conform, empty_frame, parquet_frame, shuffle_width
+from holdlake.sources.frames import conform, empty_frame, parquet_frame
 
 LINES_PER_FILE = 8_000_000
 LINES_IN_FIRST_FILE = 32_768

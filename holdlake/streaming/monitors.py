@@ -22,6 +22,9 @@ from holdlake.plans.reports import CHECKOUT_GROUPS, HOLD_GROUPS
 from holdlake.sources.captured import listed_lines
 from holdlake.streaming.runner import LiveTable, accumulating, upserting
 
+# Enough for a state of one row per file or code group, which only gets counted rows.
+SMALL_STATE_PARTITIONS = 4
+
 
 def file_health(lines: DataFrame, files: DataFrame, path: str) -> LiveTable:
     """Running counts of each listed file's faulty lines, to notice a bad delivery early."""
@@ -37,7 +40,7 @@ def file_health(lines: DataFrame, files: DataFrame, path: str) -> LiveTable:
             parsing.load_status(F.count(reason)).alias("load_status"),
         )
     )
-    return upserting(counts, ["file_id"], path)
+    return upserting(counts, ["file_id"], path, SMALL_STATE_PARTITIONS)
 
 
 def running_holds_report(holds: DataFrame, period: DayRange, path: str) -> LiveTable:
@@ -47,7 +50,7 @@ def running_holds_report(holds: DataFrame, period: DayRange, path: str) -> LiveT
         .groupBy(*HOLD_GROUPS)
         .agg(F.count("item_type").alias("hold_count"), F.max("date_inserted").alias("latest_batch"))
     )
-    return upserting(counts, HOLD_GROUPS, path)
+    return upserting(counts, HOLD_GROUPS, path, SMALL_STATE_PARTITIONS)
 
 
 def item_last_seen(checkouts: DataFrame, path: str) -> LiveTable:

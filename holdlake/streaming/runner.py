@@ -1,15 +1,16 @@
 """Feeds, and streams that keep a stored table current."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdlake.scratch import scratch_scope
+from holdlake.session import SHUFFLE_PARTITIONS, at_most, shuffle_width
 from holdlake.sources.frames import batched_listing, empty_frame, file_stream
-from holdlake.sources.stored import CountTable, UpsertTable
+from holdlake.sources.versioned import CountTable, UpsertTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -21,17 +22,24 @@ def parquet_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its micro-batches, and where its progress is saved."""
+    """A stream, what to do with each of its micro-batches, and where its progress is saved.
+
+    ``state_partitions`` caps the number of state stores, each of which is saved in every
+    micro-batch. The first start fixes that number.
+    """
 
     stream: DataFrame
     handle: BatchHandler
     progress_folder: str
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: ``every`` so often, or else until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._handle_and_tidy)
-        with batched_listing(self.stream.sparkSession):
+        spark = self.stream.sparkSession
+        partitions = self.state_partitions or shuffle_width(spark)
+        with batched_listing(spark), at_most(spark, SHUFFLE_PARTITIONS, partitions):
             return writer.trigger(**trigger).start(checkpointLocation=self.progress_folder)
 
     def catch_up(self) -> None:
@@ -57,7 +65,9 @@ class LiveTable(StreamJob):
         return self.table.read()
 
 
-def upserting(aggregate: DataFrame, keys: Sequence[str], path: str) -> LiveTable:
+def upserting(
+    aggregate: DataFrame, keys: Sequence[str], path: str, state_partitions: int | None = None
+) -> LiveTable:
     """Keep a streaming aggregate at ``path``. Spark holds its state and sends the changed rows."""
     table = UpsertTable(aggregate.sparkSession, path, aggregate.schema, keys)
 
@@ -66,7 +76,8 @@ def upserting(aggregate: DataFrame, keys: Sequence[str], path: str) -> LiveTable
             # The state advances only when the micro-batch is read to its end.
             changed.write.format("noop").mode("append").save()
 
-    return LiveTable(aggregate, publish, f"{path}/_progress", table)
+    progress = f"{path}/_progress"
+    return LiveTable(aggregate, publish, progress, table, state_partitions=state_partitions)
 
 
 def accumulating(

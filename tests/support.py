@@ -3,17 +3,22 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from holdlake.schema import HOLD_COLUMNS, PAYLOAD_COLUMNS
 from tests.hostile import SCHEMAS
 
+_printing = threading.Lock()
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -93,7 +98,7 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as shown:
+    with _printing, redirect_stdout(io.StringIO()) as shown:
         frame.explain()
     return shown.getvalue()
 
@@ -111,6 +116,17 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """For a fixture: run ``check`` on the ``name`` of each selected test that uses it.
+
+    Small queries spend most of their time being planned, so several at once finish far sooner.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL in this process, over the tables of a data folder."""
     connection = duckdb.connect()

@@ -1,15 +1,16 @@
 """Every query with a fixed result returns what its SQL says."""
 
 import re
+from functools import partial
 
 import pytest
 
 from holdlake.analytics import sql as analytics_sql
 from holdlake.audits import sql as audits_sql
-from holdlake.catalog import ready_made_queries
 from holdlake.plans import sql as plans_sql
+from holdlake.registry import ready_made_queries
 from holdlake.tracing import sql as tracing_sql
-from tests.support import assert_matches_sql, data_folder, plan_of, settings
+from tests.support import assert_matches_sql, data_folder, plan_of, settings, side_by_side
 
 QUERIES = ready_made_queries()
 EXACT = {
@@ -30,18 +31,31 @@ WITH_FIXED_ROWS = [
 ]
 
 
+def compare(spark, folder: str, name: str) -> None:
+    result = QUERIES[name](spark, folder)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(result))
+    assert_matches_sql(result, folder, EXACT[name])
+
+
+@pytest.fixture(scope="module")
+def compared_on_samples(request, spark):
+    return side_by_side(request, partial(compare, spark, data_folder("sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def compared_on_hostile(request, spark, hostile_folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return side_by_side(request, partial(compare, spark, hostile_folder))
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, EXACT[name])
+def test_on_sample_tables(compared_on_samples, name):
+    compared_on_samples[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_hostile_tables_with_the_joins_of_a_large_run(spark, hostile_folder, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = QUERIES[name](spark, hostile_folder)
-        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(result))
-        assert_matches_sql(result, hostile_folder, EXACT[name])
+def test_on_hostile_tables_with_the_joins_of_a_large_run(compared_on_hostile, name):
+    compared_on_hostile[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_FIXED_ROWS)

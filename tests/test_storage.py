@@ -15,8 +15,8 @@ from holdlake.sources.editions import Editions
 from holdlake.sources.filesystem import FileSystem
 from holdlake.sources.frames import local_frame
 from holdlake.sources.store import LINES_PER_FILE, HoldStore
-from holdlake.sources.stored import UpsertTable
 from holdlake.sources.tables import Tables
+from holdlake.sources.versioned import UpsertTable
 from tests.support import files_below, hold, in_order, rows
 
 PAIRS = struct_of(key=TEXT, value=INTEGER)

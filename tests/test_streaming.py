@@ -1,17 +1,19 @@
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdlake import schema
 from holdlake.functions.days import DayRange
+from holdlake.session import SHUFFLE_PARTITIONS
 from holdlake.sources.frames import local_frame
 from holdlake.streaming import monitors
 from holdlake.streaming.ingest import ingest_new_files
 from holdlake.streaming.runner import StreamJob, parquet_feed
 from tests.deliveries import LINE_COUNT, LOADED_ROWS, deliver_mixed_files
-from tests.support import deliver, hold, line, rows
+from tests.support import deliver, hold, line, rows, settings
 
 
 class Feed:
@@ -108,6 +110,15 @@ def test_the_running_report_counts_late_holds_once(holds, path):
     ]
 
 
+def test_a_small_state_gets_few_stores_and_the_session_keeps_its_setting(spark, holds, path):
+    holds.send(hold())
+    with settings(spark, {SHUFFLE_PARTITIONS: "500"}):
+        monitors.running_holds_report(holds.stream, DayRange.years(2018), path).catch_up()
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "500"
+    stores = list(Path(path).glob("_progress/state/0/[0-9]*"))
+    assert len(stores) == monitors.SMALL_STATE_PARTITIONS
+
+
 def test_an_older_checkout_raises_the_count_but_not_the_last_sighting(checkouts, path):
     seen = monitors.item_last_seen(checkouts.stream, path)
     checkouts.send((20180301120000, "A", 1), (20180301120000, None, 2), (0, "A", 3))
