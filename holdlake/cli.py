@@ -5,14 +5,20 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from holdlake import commands
 from holdlake.errors import HoldlakeError
 from holdlake.registry import describe_queries, ready_made_queries
-from holdlake.scratch import scratch_scope
+from holdlake.scratch import scratch_path, scratch_scope
 from holdlake.session import build_session
 
+log = logging.getLogger("holdlake")
+
+REFUSED = 2
+FAILED = 3
+
 _FLAG = {"action": "store_true"}
 _ARGUMENTS = {
     "lake": {"help": "the lake's folder"},
@@ -68,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="holdlake",
         description="Load, keep and report on a library system's hold history.",
-        epilog="Exit status: 0 for success, 1 if files or requests need mending, 2 for a refusal.",
+        epilog="Exit status: 0 done, 1 files or requests need mending, 2 refused, 3 failed",
     )
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -90,11 +96,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in ``spark`` or a session of its own, and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("holdlake").setLevel(logging.INFO)
-    spark = spark or build_session(args.local)
+    log.setLevel(logging.INFO)
     try:
-        with scratch_scope(spark):
-            return args.command(spark, args) or 0
-    except HoldlakeError as refusal:
+        session = spark or build_session(args.local)
+        with scratch_scope(session):
+            if spark is None:
+                session.sparkContext.setCheckpointDir(scratch_path(session, "checkpoints"))
+            return args.command(session, args) or 0
+    except (HoldlakeError, AnalysisException) as refusal:
         print(f"holdlake: {refusal}", file=sys.stderr)
-        return 2
+        return REFUSED
+    except Exception:
+        # Python's own status for a crash is 1, which a scheduler would take for "files to mend".
+        log.exception("the job failed; it is safe to run it again")
+        return FAILED

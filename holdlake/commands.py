@@ -225,4 +225,4 @@ def _save_or_show(rows: DataFrame, folder: str | None) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(50, truncate=False)
+    rows.show(50, truncate=100)

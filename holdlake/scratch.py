@@ -13,7 +13,7 @@ from holdlake.errors import HoldlakeError
 from holdlake.session import is_local
 from holdlake.sources.filesystem import FileSystem
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,11 +32,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    path = f"{_shared_folder(spark)}/holdlake-{purpose}-{uuid.uuid4().hex}"
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(path)
-    return path
+    folder = _scope_folder.get() or _shared_folder(spark)
+    return f"{folder}/holdlake-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,12 +56,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch paths that were made inside the block, and no others."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            FileSystem(spark, path).discard_own(path)
+    """Keep the block's scratch paths in a working folder of their own, and remove it on leaving."""
+    shared = _shared_folder(spark)
+    with FileSystem(spark, shared).working_folder(shared) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

@@ -70,9 +70,9 @@ def write_report_csv(
     )
     fs = FileSystem(spark, folder)
     with Editions(spark, f"{folder}/{name}").new(f"{period.start}_{period.end}") as edition:
-        drafts, path = f"{edition}/_drafts", f"{edition}/{name}.csv"
-        assemble(fs, list(write_parts(lines, drafts).values()), path)
-        fs.discard_own(drafts)
+        path = f"{edition}/{name}.csv"
+        with fs.working_folder(edition) as drafts:
+            assemble(fs, list(write_parts(lines, f"{drafts}/parts").values()), path)
         if not fs.exists(path):
             raise IncompleteOutputError(f"no report was written to {edition}")
     return path

@@ -1,7 +1,9 @@
 """Folder operations on any file system that Spark can reach. No data passes through them."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -85,9 +87,18 @@ class FileSystem:
         if not self._fs.rename(self._path(draft), destination):
             raise OSError(f"could not rename {draft} to {target}")
 
-    def discard_own(self, path: str) -> None:
-        """Remove a working folder that this run created under a random name of its own."""
-        self._fs.delete(self._path(path), True)
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """A new hidden folder in ``parent``, which is removed on leaving the block.
+
+        This is the only place where the library removes anything.
+        """
+        made = f"{parent}/_holdlake-{uuid.uuid4().hex}"
+        self.make_folder(made)
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._path(made), True)
 
     def _statuses(self, folder: str) -> list:
         path = self._path(folder)

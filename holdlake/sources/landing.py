@@ -7,7 +7,6 @@ in path order. Several versions of a name lie in different subfolders.
 
 import hashlib
 import logging
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -116,16 +115,14 @@ class Landing:
         """
         if not targets:
             return
-        drafts = f"{self.root}/_incoming-{uuid.uuid4().hex}"
-        try:
-            text, parts = _in_parts(lines, lines_per_part), defaultdict(list)
-            for part, path in write_parts(text, drafts, shuffle_width(self.spark)).items():
+        text, parts = _in_parts(lines, lines_per_part), defaultdict(list)
+        with self._fs.working_folder(self.root) as drafts:
+            written = write_parts(text, f"{drafts}/parts", shuffle_width(self.spark))
+            for part, path in written.items():
                 parts[part.partition("_")[0]].append(path)
             for file_id, target in targets.items():
                 handle = hashlib.sha256(str(file_id).encode()).hexdigest()
                 self._publish(parts[handle], f"{drafts}/{handle}", target)
-        finally:
-            self._fs.discard_own(drafts)
 
     def _publish(self, parts: list[str], draft: str, target: Delivery) -> None:
         assemble(self._fs, parts, draft)

@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from holdlake.errors import MissingTableError
+from holdlake.lake import Lake
 from holdlake.sources.tables import Tables
 
 # Each view with the table of a data folder that it shows.
@@ -49,6 +50,9 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     for name, table in _VIEWS.items():
         with suppress(MissingTableError):
             views[name] = getattr(tables, table)
+    lake = Lake(spark, data_dir)
+    if lake.store.exists():
+        views |= {"quarantine": lake.quarantine.read(), "load_log": lake.load_log.read()}
     for name, (staff_name, columns) in _STAFF_NAMES.items():
         if name in views:
             views[staff_name] = views[name].toDF(*columns)

@@ -18,6 +18,7 @@ from holdlake.functions.text import comparable_branch
 from holdlake.operators import parsing
 from holdlake.operators.filters import filter_day_range
 from holdlake.operators.joins import join_checkout_items, mark_catalogued
+from holdlake.operators.sizing import SMALL_TABLE_ROWS
 from holdlake.plans.reports import CHECKOUT_GROUPS, HOLD_GROUPS
 from holdlake.sources.captured import listed_lines
 from holdlake.streaming.runner import LiveTable, accumulating, upserting
@@ -83,7 +84,7 @@ def weekly_checkouts(checkouts: DataFrame, catalog: DataFrame, path: str) -> Liv
 
     def count(batch: DataFrame) -> DataFrame:
         return (
-            join_checkout_items(batch, catalog, ["branch_code", "monday"])
+            join_checkout_items(batch, _copies_for(batch, catalog), ["branch_code", "monday"])
             .groupBy("monday", *CHECKOUT_GROUPS)
             .agg(F.sum("checkout_count").alias("checkout_count"))
             .withColumn("week_start", date_to_day("monday"))
@@ -114,7 +115,8 @@ def monthly_hold_share(
     )
 
     def count(batch: DataFrame) -> DataFrame:
-        per_copy = mark_catalogued(batch.groupBy(*keys, "is_hold", "item_id").count(), catalog)
+        counted = batch.groupBy(*keys, "is_hold", "item_id").count()
+        per_copy = mark_catalogued(counted, _copies_for(batch, catalog))
         return per_copy.groupBy(*keys).agg(
             sum_where(F.col("is_hold")).alias("filled_holds"),
             sum_where(F.col("catalogued")).alias("checkout_count"),
@@ -122,3 +124,13 @@ def monthly_hold_share(
 
     both = filled.unionByName(lent, allowMissingColumns=True)
     return accumulating(both, count, keys, path, derived={"hold_share": hold_share()})
+
+
+def _copies_for(batch: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalogue, cut down to the copies in a micro-batch if that proves small.
+
+    Otherwise every trickle of checkouts would have the whole catalogue shuffled to meet it.
+    """
+    if batch.count() > SMALL_TABLE_ROWS:
+        return catalog
+    return catalog.join(F.broadcast(batch.select("item_id")), "item_id", "semi")

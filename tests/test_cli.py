@@ -66,6 +66,16 @@ def test_a_dump_can_be_imported_and_queried(run, lake, tmp_path):
     assert status == 0 and "20180110" in shown
 
 
+def test_a_refusal_and_a_crash_have_statuses_of_their_own(run, lake, monkeypatch):
+    def crash(*_arguments):
+        raise ConnectionError
+
+    assert run("sql", lake.root, "SELECT nothing FROM nowhere") == (2, "")
+    assert run("dump", lake.root, lake.root) == (2, "")
+    monkeypatch.setattr("holdlake.commands.export_delimited", crash)
+    assert run("dump", lake.root, lake.root) == (3, "")
+
+
 def test_an_extract_reaches_the_store_step_by_step(run, lake, data, tmp_path):
     assert run("insert", lake.root, f"{data}/hold_history.parquet")[0] == 0
     assert run("extract", data, 20180112, tmp_path / "out")[0] == 0

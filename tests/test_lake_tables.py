@@ -69,7 +69,9 @@ def test_failed_and_waiting_files_are_not_cleared(used):
 def test_a_missing_table_is_refused_and_gets_no_view(spark, used):
     with pytest.raises(MissingTableError):
         Tables(spark, used.root).checkouts.count()
-    assert register_views(spark, used.root) == ["hold_history", "inactive_holds"]
+    views = register_views(spark, used.root)
+    assert views == ["hold_history", "quarantine", "load_log", "inactive_holds"]
+    assert [spark.table(name).count() for name in views] == [3, 6, 5, 3]
 
 
 def test_sql_may_use_the_names_that_staff_know(spark, tmp_path):
