@@ -130,6 +130,8 @@ class HoldStore:
             .transform(_in_blocks_of_lines)
             .withColumn("append_id", F.lit(append_id).cast(INTEGER))
             .write.mode("append")
+            # Under a shared id, this commit would also publish what a killed job left pending.
+            .option("mapreduce.job.application.attempt.id", append_id % 2**31)
             .partitionBy("date_inserted")
             .parquet(edition.path)
         )

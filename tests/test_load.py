@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -94,6 +95,16 @@ def test_a_load_that_died_is_finished_by_running_it_again(lake, monkeypatch, wri
     assert rows(lake.store.read()) == LOADED_ROWS
 
 
+def test_files_that_a_killed_load_never_committed_do_not_join_the_next(lake, holds_of):
+    # This is where Hadoop keeps a finished task's files until their job commits.
+    (edition,) = Path(lake.store.path).glob("*-created")
+    abandoned = edition / "_temporary/0/task_202003010000_0001_m_000000"
+    holds_of([hold()]).write.partitionBy("date_inserted").parquet(str(abandoned))
+    deliver(lake.landing.root, "20180111.lst", [line()])
+    assert load_activity(lake).inserted == 1
+    assert rows(lake.store.read()) == [hold()]
+
+
 def test_typed_rows_must_have_their_required_columns_and_a_free_key(lake, holds_of):
     lake.store.append(holds_of([hold(line_id=1)]))
     passing = [hold(line_id=2, pickup_library="", item_type=None), hold(line_id=3, item_type="A")]
