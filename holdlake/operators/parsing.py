@@ -44,19 +44,20 @@ def typed_projection(split: DataFrame, layout: StructType = PAYLOAD) -> DataFram
 
 
 def check_activity(lines: DataFrame) -> DataFrame:
-    """Add ``date_inserted`` and ``reject_reason`` to lines of activity files.
+    """Add ``reject_reason``, the first rule that a ``line_text`` breaks, or null.
 
-    Needs ``file_name`` and ``line_text``, keeps every line, and works on streams too. The reason
-    is the first rule that a line breaks, or null.
+    Keeps every line, and works on streams too. Sources that know their files bring each one's
+    ``date_inserted`` along; for others it is taken from every line's ``file_name``.
     """
+    if "date_inserted" not in lines.columns:
+        lines = lines.withColumn("date_inserted", once_per_row(batch_date("file_name")))
     reason = (
         F.when(F.col("date_inserted").isNull(), BAD_BATCH_DATE)
         .when(_is_ordinary(PAYLOAD, ending=r"\|?"), None)
         .when(~field_count_gate(split_line("line_text")), FIELD_COUNT)
         .when(_has_bad_integer(PAYLOAD), BAD_INTEGER)
     )
-    dated = lines.withColumn("date_inserted", batch_date("file_name"))
-    return dated.withColumn("reject_reason", reason)
+    return lines.withColumn("reject_reason", reason)
 
 
 def check_backup(lines: DataFrame) -> DataFrame:

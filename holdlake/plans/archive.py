@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from holdlake.functions.days import utc_literal
 from holdlake.functions.text import batch_date, is_activity_file
 from holdlake.lake import Lake
+from holdlake.operators.keys import files_per_batch, rows_to_insert
 from holdlake.operators.parsing import clip_codes, parse_activity
-from holdlake.plans.load import insert_from_files
-from holdlake.schema import HOLD_COLUMNS, VERSION_COLUMNS
+from holdlake.plans.load import insert_or_ignore
+from holdlake.schema import HOLD_COLUMNS
 from holdlake.sources.landing import Delivery, Landing
 from holdlake.sources.store import HoldStore
 
@@ -71,15 +72,15 @@ def archived_rows(archive: DataFrame) -> DataFrame:
     return clip_codes(parsed).select(*HOLD_COLUMNS, *ARCHIVE_ORDER)
 
 
-def archived_versions(archive: DataFrame) -> DataFrame:
-    """One row per file version that has a line in the archive."""
-    return archive.select(*VERSION_COLUMNS).distinct()
+def archived_batches(archive: DataFrame) -> set[int]:
+    """The batch dates in the names of the archived files."""
+    return set(files_per_batch(archive.select("file_name").distinct()))
 
 
 def rebuild_store(store: HoldStore, archive: DataFrame) -> None:
     """Create a lost store and replay the whole archive into it. Safe to repeat or restart."""
     store.create()
-    _replay(store, archive)
+    store.append(rows_to_insert(archived_rows(archive), store.read(), ARCHIVE_ORDER))
 
 
 def repair_store(store: HoldStore, archive: DataFrame, purged_through: int) -> DataFrame:
@@ -87,10 +88,8 @@ def repair_store(store: HoldStore, archive: DataFrame, purged_through: int) -> D
 
     Returns the added rows, each with the ``file_name`` that supplied it.
     """
-    return _replay(store, archive.where(batch_date("file_name") > purged_through))
-
-
-def _replay(store: HoldStore, archive: DataFrame) -> DataFrame:
-    rows = archived_rows(archive).withColumn("origin", F.col("file_name"))
-    added = insert_from_files(store, rows, archived_versions(archive), ARCHIVE_ORDER)
+    recent = archive.where(batch_date("file_name") > purged_through)
+    rows = archived_rows(recent).withColumn("origin", F.col("file_name"))
+    batches = {batch for batch in archived_batches(archive) if batch > purged_through}
+    added = insert_or_ignore(store, rows, ARCHIVE_ORDER, batches)
     return added.withColumnRenamed("origin", "file_name")

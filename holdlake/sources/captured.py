@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from holdlake.functions.text import is_activity_file
+from holdlake.functions.text import batch_date, is_activity_file
 from holdlake.operators.ordering import number_lines
 from holdlake.operators.sizing import broadcast_if_small
 
@@ -13,12 +13,17 @@ def activity_only(files: DataFrame) -> DataFrame:
 
 
 def listed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of listed activity files, each with its file's name and modification time."""
-    return lines.join(broadcast_if_small(activity_only(files)), "file_id")
+    """The lines of listed activity files, each with its file's name, time and batch date."""
+    return lines.join(_listed(files), "file_id")
 
 
 def numbered_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The listed lines with their ``line_id``, just as a landing folder gives them."""
-    listed = broadcast_if_small(activity_only(files))
+    listed = _listed(files)
     # The names join afterwards, so that they are not shuffled with every line.
     return number_lines(lines.join(listed, "file_id", "semi")).join(listed, "file_id")
+
+
+def _listed(files: DataFrame) -> DataFrame:
+    dated = activity_only(files).withColumn("date_inserted", batch_date("file_name"))
+    return broadcast_if_small(dated)

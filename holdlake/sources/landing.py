@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdlake.functions.text import ACTIVITY_PREFIX, ACTIVITY_SUFFIX
+from holdlake.functions.text import ACTIVITY_PREFIX, ACTIVITY_SUFFIX, batch_date
 from holdlake.operators.ordering import rows_before
 from holdlake.operators.sizing import as_lookup
 from holdlake.schema import DELIVERIES, INTEGER, TEXT, struct_of
@@ -67,7 +67,7 @@ class Landing:
         return local_frame(self.spark, deliveries, DELIVERIES)
 
     def read(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """Every physical line of the deliveries, with its delivery and its ``line_id``."""
+        """Every physical line of the deliveries, with its delivery, batch date and ``line_id``."""
         return self.number(self.scan(deliveries), deliveries)
 
     def scan(self, deliveries: Sequence[Delivery]) -> DataFrame:
@@ -98,10 +98,11 @@ class Landing:
             .withColumn("file_id", self._file_id_of("path"))
             .withColumn("_shift", before - F.col("first_place") + 1)
             .join(self.describe(deliveries), "file_id")
+            .withColumn("date_inserted", batch_date("file_name"))
         )
         line_id = (F.col("_place") + F.col("_shift")).alias("line_id")
         numbered = placed.join(splits, ["path", "split_start"])
-        return numbered.select(*DELIVERIES.names, line_id, "line_text")
+        return numbered.select(*DELIVERIES.names, "date_inserted", line_id, "line_text")
 
     def write(
         self,
@@ -162,7 +163,7 @@ class Landing:
 def scan_activity_files(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all activity files below ``folder``; no rows if there are none."""
     landing = Landing(spark, folder)
-    return landing.read(landing.deliveries())
+    return landing.read(landing.deliveries()).drop("date_inserted")
 
 
 def _with_split(text: DataFrame) -> DataFrame:

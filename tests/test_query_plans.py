@@ -12,6 +12,7 @@ from holdlake.operators.keys import first_per_key
 from holdlake.operators.parsing import check_activity, parse_activity, rejected
 from holdlake.plans import queries as jobs
 from holdlake.plans.reports import checkouts_by_branch, holds_by_branch
+from holdlake.sources.captured import listed_lines
 from holdlake.sources.tables import Tables
 from tests.support import data_folder, hold, plan_of, settings
 
@@ -55,13 +56,24 @@ def test_batch_filters_prune_the_store(lake, holds_of):
 
 
 def test_a_line_is_checked_once_and_split_once_for_its_ten_columns(tables):
-    check = plan_of(rejected(check_activity(tables.archive_lines)).drop("reject_reason"))
-    parse = plan_of(parse_activity(tables.archive_lines).where("pickup_notices < date_notified"))
+    lines = listed_lines(tables.activity_files, tables.activity_lines)
+    check = plan_of(rejected(check_activity(lines)).drop("reject_reason"))
+    parse = plan_of(parse_activity(lines).where("pickup_notices < date_notified"))
     assert "Generate" not in check
     assert parse.count("[+-]?") == check.count("[+-]?")
     assert parse.count("split(") == check.count("split(") + 1
 
 
+def test_an_archived_line_also_has_its_batch_date_worked_out_only_once(tables):
+    check = plan_of(rejected(check_activity(tables.archive_lines)).drop("reject_reason"))
+    parse = plan_of(parse_activity(tables.archive_lines).where("pickup_notices < date_inserted"))
+    (for_every_line,) = re.findall("Generate .*", check)
+    assert "split(" not in for_every_line
+    assert parse.count("[0-9]{8}") == check.count("[0-9]{8}") == 1
+    assert parse.count("[+-]?") == check.count("[+-]?")
+    assert parse.count("split(") == check.count("split(") + 1
+
+
 def test_rankings_drop_losers_before_the_shuffle(spark, tables):
     for ranked in (
         first_per_key(tables.holds, ["item_type"]),
