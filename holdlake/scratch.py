@@ -36,6 +36,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/holdlake-{purpose}-{uuid.uuid4().hex}"
 
 
+def session_path(spark: SparkSession, purpose: str) -> str:
+    """Like ``scratch_path``, for something that must outlive any ``scratch_scope``."""
+    return f"{_shared_folder(spark)}/holdlake-{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 

@@ -66,10 +66,10 @@ class FileSystem:
         """Create an empty file; fails if there is one already."""
         self._fs.create(self._path(path), False).close()
 
-    def write_note(self, path: str, text: str) -> None:
-        """Create a small text file; fails if there is one already."""
+    def write_note(self, path: str, content: str | bytes) -> None:
+        """Create a small file; fails if there is one already."""
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def read_note(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
