@@ -24,7 +24,13 @@ FILTERS_PER_WIDTH = 8
 _WIDEST = max(FILTER_WIDTHS)
 _PLACES_AT_ONCE = 1 << 13
 _BATCH_TEXTS = 32
-_STEP = 0.05
+_TABLE_STEP, _DENSE_STEP = 0.03, 0.05
+# The size of the random numbers, and of the leanings, that training starts from.
+_NOISE, _LEANING_GAIN = 0.3, 5.0
+# A table row is common if this many texts of the sample use it.
+_COMMON_TEXTS = 20
+# The margin of every text when there is only one label to learn.
+_SURE = 4.0
 
 
 class Encoded(NamedTuple):
@@ -58,46 +64,45 @@ class Encoded(NamedTuple):
 class ConvNet:
     """Embeddings, filters, max pooling and a logistic output. Untrained, it scores by ``bias``."""
 
-    def __init__(self, bias: float, seed: int = 0):
-        random, widths = np.random.default_rng(seed), np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
+    def __init__(self, random: np.random.Generator, bias: float = 0.0):
+        widths = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
         self.table = np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32)
         # All filters are stored at the widest size; the mask keeps the narrow ones narrow.
         self.mask = np.float32(np.arange(_WIDEST)[:, None, None] < widths[:, None])
-        filters = random.normal(0, 0.1, (_WIDEST, len(widths), DIMENSIONS))
-        filters[:, :, 0] += 1
+        filters = random.normal(0, _NOISE, (_WIDEST, len(widths), DIMENSIONS))
+        # Every other filter starts on the leanings. The rest are free to find phrases.
+        filters[:, :, 0] = np.arange(len(widths)) % 2
         self.filters = np.float32(filters * self.mask)
-        self.output = np.full(len(widths), 1 / len(widths), np.float32)
-        self.bias = bias
+        self.output = np.full(len(widths), 2 / len(widths), np.float32)
+        self.bias = np.array(bias)
 
-    def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The probability of label 1 for each whole text."""
-        encoded = Encoded.of(texts)
-        pooled = np.zeros((len(self.output), len(texts)), np.float32)
+    def margins(self, encoded: Encoded) -> np.ndarray:
+        """The log odds of label 1. Texts are pooled stretch by stretch, in bounded memory."""
+        pooled = np.zeros((len(self.output), len(encoded.offsets) - 1), np.float32)
         owner = arrays.owners(encoded.offsets)
         for start in range(0, len(owner), _PLACES_AT_ONCE):
             owned = owner[start : start + _PLACES_AT_ONCE]
-            vectors = self._vectors(encoded.rows[start : start + _PLACES_AT_ONCE + _WIDEST])
+            rows = encoded.rows[start : start + _PLACES_AT_ONCE + _WIDEST]
+            responses = self._responses(rows, self._vectors(rows))[:, : len(owned)]
             edges = arrays.run_offsets(owned)[:-1]
-            strongest = np.maximum.reduceat(self._responses(vectors, len(owned)), edges, axis=1)
+            strongest = np.maximum.reduceat(responses, edges, axis=1)
             pooled[:, owned[edges]] = np.maximum(pooled[:, owned[edges]], strongest)
-        return logistic(self.output @ pooled + self.bias)
+        return self.output @ pooled + self.bias
 
-    def learn(self, batch: Encoded, labels: np.ndarray, step: float) -> None:
-        """One step of gradient descent on the log loss. Only the pooled places get a gradient."""
+    def gradients(self, batch: Encoded, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+        """Of the log loss: table rows, their gradients, and those of filters, output and bias."""
         vectors = self._vectors(batch.rows)
-        responses = self._responses(vectors, len(batch.rows))
+        responses = self._responses(batch.rows, vectors)
         bounds = zip(batch.offsets[:-1].tolist(), batch.offsets[1:].tolist())
-        places = np.stack([a + responses[:, a : b - _WIDEST + 1].argmax(axis=1) for a, b in bounds])
+        places = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in bounds])
         pooled = responses[np.arange(len(responses)), places]
-        error = np.float32(logistic(pooled @ self.output + self.bias) - labels)
-        at_place = error[:, None] * self.output
-        for shift, (filters, mask) in enumerate(zip(self.filters, self.mask)):
-            to_words = (at_place[:, :, None] * filters)[:, :, None]
-            np.subtract.at(self.table, batch.rows[places + shift], step * to_words)
-            filters -= step * mask * (at_place[:, :, None] * vectors[places + shift]).mean(axis=0)
-        self.table[0] = 0
-        self.output -= step * (error @ pooled) / len(labels) / len(self.output)
-        self.bias -= step * float(error.mean())
+
+        to_margin = np.float32(logistic(pooled @ self.output + self.bias) - labels)
+        to_pooled = (to_margin[:, None] * self.output)[:, :, None]
+        windows = places + np.arange(_WIDEST)[:, None, None]
+        to_words = (to_pooled * self.filters[:, None])[..., None, :]
+        to_filters = (to_pooled * vectors[windows]).sum(axis=1) * self.mask
+        return batch.rows[windows], to_words, [to_filters, to_margin @ pooled, to_margin.sum()]
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         vectors = np.zeros((len(rows) + _WIDEST, DIMENSIONS), np.float32)
@@ -105,26 +110,64 @@ class ConvNet:
             vectors[: len(rows)] += self.table.take(column, axis=0)
         return vectors
 
-    def _responses(self, vectors: np.ndarray, places: int) -> np.ndarray:
-        """Per filter and place: the response to the window that starts there."""
-        return sum(taps @ vectors[at : at + places].T for at, taps in enumerate(self.filters))
+    def _responses(self, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Per filter and place: the response to the window that starts there, or 0 on a blank."""
+        responses = sum(taps @ vectors[at:][: len(rows)].T for at, taps in enumerate(self.filters))
+        responses[:, rows[:, 0] == 0] = 0
+        return responses
 
 
 def train(sample: Sample, epochs: int, seed: int = 0) -> ConvNet:
-    """Fit a network to a sample that has both labels."""
-    encoded, random = Encoded.of(sample.texts), np.random.default_rng(seed)
-    net = ConvNet(-4.0, seed)
-    net.table[:, 0] = 3 * _first_guess(encoded, sample.labels)
+    """Fit a network. Unless the sample has both labels, it gives all texts the same score.
+
+    The table takes plain steps, damped for rare rows, so a word moves in proportion to the
+    evidence for it. All else takes AdaGrad steps.
+    """
+    random = np.random.default_rng(seed)
+    texts, labels = _without_near_copies(sample)
+    if len(set(labels)) < 2:
+        return ConvNet(random, _SURE if labels.any() else -_SURE)
+    encoded, net = Encoded.of(texts), ConvNet(random)
+    used, leanings = _leanings(encoded, labels)
+    common = np.flatnonzero(used >= _COMMON_TEXTS)
+    net.table[common] = random.normal(0, _NOISE, (len(common), DIMENSIONS))
+    net.table[:, 0] = _LEANING_GAIN * leanings
+    net.bias -= np.quantile(net.margins(encoded), 1 - labels.mean(), method="midpoint")
+
+    row_steps = (_TABLE_STEP * used / (used + _COMMON_TEXTS))[:, None]
+    dense = [(values, np.ones_like(values)) for values in (net.filters, net.output, net.bias)]
     for _ in range(epochs):
-        order = random.permutation(len(sample.labels))
-        for texts in np.array_split(order, -(-len(order) // _BATCH_TEXTS)):
-            net.learn(encoded.take(texts), sample.labels[texts], _STEP)
+        for batch in np.array_split(random.permutation(len(texts)), len(texts) // _BATCH_TEXTS + 1):
+            rows, to_rows, to_dense = net.gradients(encoded.take(batch), labels[batch])
+            np.subtract.at(net.table, rows, row_steps[rows] * to_rows)
+            for (values, squares), gradient in zip(dense, to_dense):
+                squares += gradient**2
+                values -= _DENSE_STEP * gradient / np.sqrt(squares)
     return net
 
 
-def _first_guess(encoded: Encoded, labels: np.ndarray) -> np.ndarray:
-    sets = [np.unique(encoded.rows[a:b]) for a, b in zip(encoded.offsets, encoded.offsets[1:])]
-    counts = np.zeros((2, 1 << TABLE_BITS), np.float32)
-    for rows, label in zip(sets, labels):
-        counts[int(label), rows] += 1
-    return counts[1] / (counts.sum(axis=0) + 5)
+def _without_near_copies(sample: Sample) -> Sample:
+    """One text per label and least shingle hash. Copies would make all their words look telling."""
+    firsts = {}
+    for text, label in zip(*sample):
+        shingles, *_ = split_words([text], LOWER_ALPHANUMERIC).shingles(_WIDEST)
+        firsts.setdefault((label, *np.sort(arrays.scramble(shingles))[:1]), text)
+    return Sample(list(firsts.values()), np.array([label for label, *_ in firsts]))
+
+
+def _leanings(encoded: Encoded, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per table row: the texts that use it, and from 0 to 1 how surely those have label 1.
+
+    Max pooling passes a gradient to a few places of a text only. From a random start these are
+    rarely the telling ones, and the network learns its sample by heart instead. A leaning counts
+    from two standard errors above chance, and is smoothed by two imagined texts.
+    """
+    used, marked = np.zeros((2, 1 << TABLE_BITS), np.float32)
+    for column in encoded.rows.T:
+        rows, offsets = arrays.distinct_runs(column.copy(), encoded.offsets)
+        np.add.at(used, rows, np.float32(1))
+        np.add.at(marked, rows[labels.repeat(np.diff(offsets))], np.float32(1))
+    usual = marked.sum() / used.sum()
+    used[0] = marked[0] = 0
+    by_chance = usual * used + 2 * np.sqrt(used * usual * (1 - usual))
+    return used, np.maximum(marked - by_chance, 0) / (1 - usual) / (used + 2)

@@ -5,27 +5,30 @@ without a shuffle. A score depends on the text alone. The language only chooses
 which a document is rejected, because a network is less sure in languages that it has seen less of.
 
 Every row gets a score from its whole text, so repeated rows score alike. A null text is an empty
-one, and gets the lowest score. The null language is a language; one without labels has threshold
+one, and is scored by the bias. The null language is a language; one without labels has threshold
 0.5. If the labels hold one class, every text falls on its side, and with no labels none is toxic.
 An empty table gives an empty result.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdlake.functions.logic import sum_where
 from holdlake.llm.columns import with_lookup
-from holdlake.llm.convnet import train
+from holdlake.llm.convnet import Encoded, train
 from holdlake.llm.labelled import SAMPLE_BYTES, SAMPLE_ROWS, LabelledCorpus
 from holdlake.llm.workers import text_function
 from holdlake.operators.sizing import as_lookup
+from holdlake.scratch import checkpoint
 
 EPOCHS = 4
 DEFAULT_THRESHOLD = 0.5
 
-_THRESHOLD_STEPS = 100
-# Moving a threshold all the way to 0 or 1 must save this many errors.
-_SHIFT_COST = 2.0
+# Cuts are tried at this many steps on either side of a margin of 0.
+_STEPS, _STEP = 80, 0.125
+# Moving a cut by a margin of 1 must save this many errors.
+_SHIFT_COST = 0.5
 
 
 class ToxicityFilter:
@@ -52,19 +55,19 @@ class ToxicityFilter:
         net = spark.sparkContext.broadcast(
             train(corpus.sample(sample_rows, sample_bytes, seed), epochs, seed)
         )
-        self._score = text_function(
-            spark, lambda texts: pa.array(net.value.scores(texts)), pa.float64()
+        self._margin = text_function(
+            spark, lambda texts: pa.array(net.value.margins(Encoded.of(texts))), pa.float64()
         )
-        score = self._score("text").alias("score")
-        self.thresholds = as_lookup(
-            calibrate(corpus.rows(lambda rows: rows.select("doc_id", "lang", score)))
+        margin = self._margin("text").alias("margin")
+        self._cut, self.thresholds = calibrate(
+            corpus.rows(lambda rows: rows.select("doc_id", "lang", margin))
         )
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` from 0 to 1, the language's ``threshold``, and ``rejected``."""
-        scored = docs.drop("threshold").withColumn("score", self._score("text"))
+        scored = docs.withColumn("score", _logistic(self._margin("text") - self._cut))
         return (
-            with_lookup(scored, F.col("lang"), self.thresholds, "threshold")
+            with_lookup(scored.drop("threshold"), F.col("lang"), self.thresholds, "threshold")
             .withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
             .withColumn("rejected", F.col("score") >= F.col("threshold"))
         )
@@ -75,23 +78,33 @@ class ToxicityFilter:
         return self.judge(packed).where(~F.col("rejected")).select("row.*")
 
 
-def calibrate(scored: DataFrame) -> DataFrame:
-    """Per ``lang``, the ``threshold`` on ``score`` that gets the fewest ``label`` wrong.
+def calibrate(labelled: DataFrame) -> tuple[float, DataFrame]:
+    """From ``lang``, ``margin`` and ``label``: the margin that is to score 0.5, and the thresholds.
 
-    Straying from 0.5 has a small price, so a language with a handful of labels stays near it. Only
-    a histogram of the scores is shuffled.
+    A network is too sure of its own sample, so the first is the cut with the fewest errors on all
+    labelled documents. Each language then moves away from it as far as that saves enough errors;
+    one with a handful of labels stays near. Only a histogram of the margins is shuffled.
     """
-    step, label = F.col("step"), F.col("label")
-    threshold = step / _THRESHOLD_STEPS
-    errors = F.sum(F.when((F.col("bin") >= step) != label, F.col("count")).otherwise(0))
-    cost = F.col("errors") + 2 * _SHIFT_COST * F.abs(threshold - DEFAULT_THRESHOLD)
-    return (
-        scored.groupBy("lang", label, F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin"))
+    step = F.greatest(F.least(F.floor(F.col("margin") / _STEP), F.lit(_STEPS)), F.lit(-_STEPS - 1))
+    wrong = (F.col("step") * _STEP >= F.col("cut")) != F.col("label")
+    errors = checkpoint(
+        labelled.groupBy("lang", "label", step.alias("step"))
         .count()
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
-        .groupBy("lang", step)
-        .agg(errors.alias("errors"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(cost, step)))
-        .where(F.col("rank") == 1)
-        .select("lang", threshold.alias("threshold"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(-_STEPS), F.lit(_STEPS))))
+        .withColumn("cut", F.col("cut") * _STEP)
+        .groupBy("lang", "cut")
+        .agg(sum_where(wrong).alias("errors"))
     )
+
+    def best_cut(near: float) -> Column:
+        cost = F.col("errors") + _SHIFT_COST * F.abs(F.col("cut") - near)
+        return F.min(F.struct(cost, "cut"))["cut"]
+
+    (cut,) = errors.groupBy("cut").agg(F.sum("errors").alias("errors")).agg(best_cut(0.0)).first()
+    cut = cut or 0.0
+    threshold = _logistic(best_cut(cut) - cut).alias("threshold")
+    return cut, as_lookup(errors.groupBy("lang").agg(threshold))
+
+
+def _logistic(margin: Column) -> Column:
+    return 0.5 + 0.5 * F.tanh(margin / 2)

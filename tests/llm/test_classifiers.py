@@ -66,15 +66,18 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     texts = [f"{prose(rng, 9)} {p.format(prose(rng, 4))} {prose(rng, 9)}".encode() for p in phrases]
     labels = np.array(["go away" in phrase for phrase in phrases])
     net = convnet.train(Sample(texts[:800], labels[:800]), epochs=8)
-    assert ((net.scores(texts[800:]) >= 0.5) == labels[800:]).mean() >= 0.95
-    assert net.scores(texts)[777] == pytest.approx(net.scores(texts[777:778])[0], abs=1e-6)
+    margins = net.margins(convnet.Encoded.of(texts))
+    assert ((margins[800:] >= 0) == labels[800:]).mean() >= 0.95
+    alone = [net.margins(convnet.Encoded.of([text]))[0] for text in texts]
+    assert margins == pytest.approx(alone, abs=1e-4)
 
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
-    scored = [("en", 0.1, False), ("en", 0.9, True), ("de", 0.055, False), ("de", 0.205, True)] * 9
-    scored += [(None, 0.705, False), (None, 1.0, True)] * 9 + [("rare", 0.999, False)]
-    thresholds = calibrate(frame(spark, "lang string, score double, label boolean", scored))
-    assert dict(rows(thresholds)) == {"en": 0.5, "de": 0.2, None: 0.71, "rare": 0.5}
+    margins = [("en", 0.9, False), ("en", 2.0, True)] * 50 + [("rare", 9.0, False)]
+    margins += [("de", -9.0, False), ("de", -1.0, True), (None, 3.9, False), (None, 30.0, True)] * 9
+    cut, thresholds = calibrate(frame(spark, "lang string, margin double, label boolean", margins))
+    shifts = {lang: np.log(score / (1 - score)) for lang, score in rows(thresholds)}
+    assert cut == 1 and shifts == pytest.approx({"en": 0, "rare": 0, "de": -2, None: 3})
 
 
 def test_quality_on_held_out_documents_and_odd_rows(spark):
