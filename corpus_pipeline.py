@@ -1,4 +1,4 @@
-"""From raw documents to training shards: drop toxic texts, copies and test data, then mix and shard.
+"""From documents to training shards: drop toxic texts, copies and test data, mix and shard.
 
 Every stage takes ``(spark, docs, sf_dir)``. It works on all that the stage before it kept, and all
 but the last return the columns that they were given, extra ones included. Null and empty texts
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to a folder's documents, with each result written as Parquet and reread."""
     docs = Corpus(spark, sf_dir).documents
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -41,7 +41,8 @@ class CrossPolytope:
         """Per query, the ``count`` buckets of all tables whose axes lie nearest, best first."""
         columns, scores, buckets = _unit_columns(queries), [], []
         for table in range(self.tables):
-            score, bucket = np.zeros((len(queries), 1), np.float32), np.full((len(queries), 1), table)
+            score = np.zeros((len(queries), 1), np.float32)
+            bucket = np.full(score.shape, table)
             for nearness in self._nearness(columns, table):
                 options = nearness.shape[1]
                 near, axis = _best(nearness, np.arange(options)[None], count)
@@ -56,7 +57,8 @@ class CrossPolytope:
 
     def _nearness(self, columns: np.ndarray, table: int) -> list[np.ndarray]:
         """For each function of a table: every vector's cosine with each signed axis."""
-        turned = (rotate(columns, signs)[:axes] for signs, axes in zip(self._signs[table], self._axes))
+        functions = zip(self._signs[table], self._axes)
+        turned = (rotate(columns, signs)[:axes] for signs, axes in functions)
         return [np.vstack([cosines, -cosines]).T for cosines in turned]
 
 

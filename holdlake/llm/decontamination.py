@@ -106,13 +106,14 @@ class Decontaminator:
             for scan in earlier
         ]
         by_text = reduce(DataFrame.union, hits).groupBy("digest")
-        gathered = materialize(by_text.agg(F.collect_set(F.struct("spans", "item_ids")).alias("all")))
+        one_per_set = F.collect_set(F.struct("spans", "item_ids"))
+        gathered = materialize(by_text.agg(one_per_set.alias("findings")))
         finding = last(text, F.flatten(known["spans"]), F.flatten(known["item_ids"]))
         return with_lookup(docs, digest, gathered, name).withColumn(name, finding)
 
 
 class WindowSet:
-    """The windows of some items, sorted by hash behind a bit filter that turns most lookups away."""
+    """The windows of some items, sorted by hash behind a filter that turns most lookups away."""
 
     def __init__(self, item_ids: Sequence[str | None], texts: Sequence[bytes], size: int):
         self._item_ids = item_ids
@@ -121,7 +122,8 @@ class WindowSet:
         self._sizes = set(self._item_sizes.tolist())
         hashes, firsts, offsets = self._words.shingles(size)
         order = np.argsort(hashes)
-        self._hashes, self._firsts, self._items = hashes[order], firsts[order], owners(offsets)[order]
+        self._hashes, self._firsts = hashes[order], firsts[order]
+        self._items = owners(offsets)[order]
         bits = min((64 * len(hashes) + 1).bit_length(), 25)
         self._shift, self._filter = 64 - bits, np.zeros(1 << bits, bool)
         self._filter[hashes >> self._shift] = True

@@ -30,11 +30,13 @@ class Sample(NamedTuple):
 class LabelledCorpus:
     """``docs`` together with the labels of some of them."""
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, broadcast_labels: int = BROADCAST_LABELS):
+    def __init__(
+        self, docs: DataFrame, labels: DataFrame, broadcast_labels: int = BROADCAST_LABELS
+    ):
         label = F.col("label").try_cast("double")
         usable = labels.where(F.isnotnull("doc_id") & label.isin(0, 1))
-        self._docs = docs
-        self._labels = materialize(usable.groupBy("doc_id").agg((F.avg(label) >= 0.5).alias("label")))
+        majority = (F.avg(label) >= 0.5).alias("label")
+        self._docs, self._labels = docs, materialize(usable.groupBy("doc_id").agg(majority))
         self._few = self._labels.count() <= broadcast_labels
 
     def rows(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:

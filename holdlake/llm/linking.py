@@ -49,16 +49,18 @@ def link_within_groups(
         return connected_components(_link_tiles(members, F.lit([0]), F.col("node"), test_for))
     crowded = broadcast_if_small(crowded)
     blocks = F.coalesce("_blocks", F.lit(1))
-    is_anchor = block_of(-F.col("node"), "_members") < F.least(
-        F.lit(_ANCHORS), F.floor(F.col("_members") / blocks)
-    )
+    anchors = F.least(F.lit(_ANCHORS), F.floor(F.col("_members") / blocks))
+    is_anchor = block_of(-F.col("node"), "_members") < anchors
     tiles = F.when(is_anchor, _below(blocks)).otherwise(F.array(block_of("node", blocks)))
     sized = members.join(crowded, "group", "left")
     roots = connected_components(_link_tiles(sized, tiles, F.col("node"), test_for))
 
-    unsettled = members.join(crowded, "group", "semi").join(broadcast_if_small(roots), "node", "left")
-    known = unsettled.withColumn("root", F.coalesce("root", "node"))
-    further = materialize(_link_across_blocks(known, weight, test_for))
+    unsettled = (
+        members.join(crowded, "group", "semi")
+        .join(broadcast_if_small(roots), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    further = materialize(_link_across_blocks(unsettled, weight, test_for))
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 

@@ -23,7 +23,7 @@ _LINK = re.compile(
 
 
 class Page(NamedTuple):
-    """``text`` has one line per paragraph; a link is its element's name and its target as written."""
+    """``text`` has one line per paragraph; a link is an element's name and its raw target."""
 
     text: str
     title: str | None

@@ -64,7 +64,8 @@ class MinHash:
         random = np.random.default_rng(self.seed)
         multipliers = random.integers(1 << 32, size=self.permutations, dtype=np.uint32) | 1
         values = (shingles >> 32).astype(np.uint32) | 1
-        permuted, lowest = np.empty_like(values), np.empty((len(multipliers), len(starts)), np.uint32)
+        permuted = np.empty_like(values)
+        lowest = np.empty((self.permutations, len(starts)), np.uint32)
         for multiplier, row in zip(multipliers, lowest):
             np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts, out=row)
         # A product's low bits follow the shingle's, so unscrambled they would not be independent.
@@ -81,7 +82,7 @@ class MinHash:
         return np.packbits(padded, axis=2).view(np.uint64)
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The similarity of paired signatures, less the agreement that chance brings in few bits."""
+        """The similarity of paired signatures, corrected for low bits that agree by chance."""
         differing = np.bitwise_count(np.bitwise_or.reduce(left ^ right, axis=1)).sum(axis=1)
         return 1 - differing / self.permutations / (1 - 0.5**self.bits)
 

@@ -72,8 +72,8 @@ class MixPlan:
     ):
         if share < 0 or max_epochs <= 0:
             raise InvalidArgumentError("share must not be negative, and max_epochs be positive")
-        self._docs = docs
-        self._draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
+        hashed = F.xxhash64(F.lit(seed), "doc_id", "text")
+        self._docs, self._draw = docs, F.shiftrightunsigned(hashed, 64 - _DRAW_BITS)
         size = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
         self._measured = materialize(
             docs.select("doc_id", "source", size.alias("size"), self._draw.alias("draw"))
@@ -85,7 +85,7 @@ class MixPlan:
         self._quotas = _quotas(self._measured, self.sources)
 
     def documents(self) -> DataFrame:
-        """Per document: its ``size``, its source's figures, its ``copies`` and the words ``taken``."""
+        """Per document: ``size``, its source's figures, ``copies`` and the words ``taken``."""
         copies = _copies(F.col("quota"), F.col("draw"))
         return with_lookup(self._measured, F.col("source"), self._quotas, "quota").select(
             "doc_id",

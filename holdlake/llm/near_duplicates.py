@@ -137,7 +137,8 @@ class NearDuplicates:
             .drop("identity")
             .dropDuplicates(["node"])
         )
-        weight = F.greatest(self._row_weight, F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(1)))
+        by_size = F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(1))
+        weight = F.greatest(self._row_weight, by_size)
         return link_within_groups(members, weight, lambda rows: _similar(minhash, rows))
 
     def _members(self) -> DataFrame:
@@ -183,7 +184,8 @@ def _plausible(minhash: MinHash, rows: pa.Table) -> PairTest:
     def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         one, other = sizes[left], sizes[right]
         passed = minhash.reaches_threshold(np.minimum(one, other), np.maximum(one, other))
-        passed[passed] = minhash.estimate(signatures[left[passed]], signatures[right[passed]]) >= least
+        estimates = minhash.estimate(signatures[left[passed]], signatures[right[passed]])
+        passed[passed] = estimates >= least
         return passed
 
     return test

@@ -39,7 +39,7 @@ log = logging.getLogger(__name__)
 TABLES = 8
 BUCKET_ROWS = 256
 TILE_ROWS = 1 << 14
-TARGET_RECALL = 0.96
+RECALL = 0.96
 SAMPLE_QUERIES = 200
 
 _BUCKETS_PER_CELL = 32
@@ -85,8 +85,8 @@ class VectorIndex:
         seed: int = 0,
     ):
         self._spark, self._tile_rows = vectors.sparkSession, tile_rows
-        count, dimension = vectors.agg(F.count("embedding"), F.max(F.array_size("embedding"))).first()
-        dimension = dimension or 1
+        longest = F.greatest(F.max(F.array_size("embedding")), F.lit(1))
+        count, dimension = vectors.agg(F.count("embedding"), longest).first()
         bits = max(round(math.log2(1 + count / bucket_rows)), (2 * dimension - 1).bit_length())
         self._hashing = hashing = CrossPolytope(dimension, tables, bits, seed)
         buckets = column_function(
@@ -121,15 +121,16 @@ class VectorIndex:
             probes *= 8
 
     def tune(
-        self, queries: DataFrame, k: int, recall: float = TARGET_RECALL, sample: int = SAMPLE_QUERIES
+        self, queries: DataFrame, k: int, recall: float = RECALL, sample: int = SAMPLE_QUERIES
     ) -> Tuning:
-        """The fewest probes that give ``sample`` of the queries that share of their true ``k`` best."""
+        """The fewest probes with which a ``sample`` of the queries reaches ``recall`` at ``k``."""
         hashing = self._hashing
         chosen = _usable(queries, hashing.width).orderBy(F.xxhash64("vec_id")).limit(sample)
         sampled = _Vectors.of(chosen.toArrow(), hashing.width)
         truth = _ranked(_merged(self._brute_force(sampled, k), k))
         # The truth has at most sample * k rows.
-        placed = self._rows.join(F.broadcast(truth), "vec_id").select("query_id", "buckets").toArrow()
+        wanted = self._rows.join(F.broadcast(truth), "vec_id")
+        placed = wanted.select("query_id", "buckets").toArrow()
         if not len(placed):
             return Tuning(hashing.all_buckets, 1.0)
         owner = placed["query_id"].to_numpy()
@@ -143,7 +144,7 @@ class VectorIndex:
                 needed[owner == query_id] = np.where(order[place] == own, place + 1, np.inf).min(1)
         probes = int(np.quantile(needed, min(recall, 1), method="inverted_cdf"))
         tuning = Tuning(probes, float((needed <= probes).mean()))
-        log.info("%d probes give a recall of %.3f; there are %d buckets", *tuning, hashing.all_buckets)
+        log.info("of %d buckets, probing %d gives a recall of %.3f", hashing.all_buckets, *tuning)
         return tuning
 
     def _brute_force(self, queries: _Vectors, k: int) -> DataFrame:
@@ -163,7 +164,9 @@ class VectorIndex:
         hashing = self._hashing
         plan = column_function(self._spark, lambda lists: _visits(hashing, lists, probes), _PROBES)
         planned = materialize(queries.withColumn("visits", plan("embedding")))
-        visits = planned.select("vec_id", "embedding", F.inline("visits"), F.lit(True).alias("asks"))
+        visits = planned.select(
+            "vec_id", "embedding", F.inline("visits"), F.lit(True).alias("asks")
+        )
         entries = rows.withColumn("bucket", F.explode("buckets")).select(
             "vec_id", "embedding", div("bucket", _BUCKETS_PER_CELL), F.array("bucket"), F.lit(False)
         )
@@ -178,7 +181,7 @@ class VectorIndex:
 
 
 def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
-    """One row per id, of the vectors that take part. Components beyond ``width`` meet only zeros."""
+    """The vectors that take part, one per id. Components beyond ``width`` meet only zeros."""
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     counted = F.slice("embedding", 1, width) if width else F.col("embedding")
     return (
@@ -235,7 +238,8 @@ def _visits(hashing: CrossPolytope, embeddings: pa.Array, probes: int) -> pa.Arr
 
 def _search_tile(tile: pa.Table, width: int, k: int) -> Batches:
     first_query = int(np.searchsorted(tile["asks"].to_numpy(), True))
-    members, queries = _Vectors.of(tile[:first_query], width), _Vectors.of(tile[first_query:], width)
+    members = _Vectors.of(tile[:first_query], width)
+    queries = _Vectors.of(tile[first_query:], width)
     homes, _ = arrays.flat_lists(tile["buckets"][:first_query])
     probed, offsets = arrays.flat_lists(tile["buckets"][first_query:])
     prober = arrays.owners(offsets)
@@ -300,7 +304,8 @@ def _merged(found: DataFrame, k: int) -> DataFrame:
             query = lists["query_id"].to_numpy()[arrays.owners(offsets)]
             yield _as_lists(_top([(query, vector, arrays.flat_lists(lists["scores"])[0])], k))
 
-    return map_batches(found.repartition("query_id").sortWithinPartitions("query_id"), merge, _FOUND)
+    by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+    return map_batches(by_query, merge, _FOUND)
 
 
 def _ranked(found: DataFrame) -> DataFrame:

@@ -78,10 +78,11 @@ def fit_quality(
     ``cost`` is the price of a margin violation.
     """
     corpus = LabelledCorpus(docs, labels)
-    counts = document_frequencies(corpus.rows(lambda rows: rows.select("doc_id", "text")))
     sample = corpus.sample(sample_rows, sample_bytes, seed)
     if len(set(sample.labels)) < 2:
-        return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), sum(2.0 * sample.labels[:1] - 1))
+        side = sum(1.0 if good else -1.0 for good in set(sample.labels))
+        return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), side)
+    counts = document_frequencies(corpus.rows(lambda rows: rows.select("doc_id", "text")))
     weights, bias = fit_hinge(_scaled_rows(sample, counts), sample.labels, cost, seed)
     ratios = log_count_ratios(counts, counts.sum(axis=1))
     return QualityModel((weights * ratios).astype(np.float32), bias)
@@ -91,7 +92,7 @@ def ngram_sets(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of each text, and the texts' offsets."""
     words = split_words(texts, NON_SPACE)
     spelled = words.hashes()
-    views = [window_hashes(spelled, WORD_NGRAM), window_hashes(_shapes(words, spelled), SHAPE_NGRAM)]
+    views = window_hashes(spelled, WORD_NGRAM), window_hashes(_shapes(words, spelled), SHAPE_NGRAM)
     room = words.offsets[1:].repeat(words.counts) - np.arange(len(words.starts))
     columns = []
     for size, hashes in (ngrams for view in views for ngrams in view):

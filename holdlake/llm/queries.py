@@ -81,8 +81,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read each document's place and checksum back."""
-    folder = scratch_path(spark, "tokens")
-    write_token_files(Corpus(spark, data_dir).documents, folder, vocabulary_path(VOCABULARY), END_ID)
+    docs, folder = Corpus(spark, data_dir).documents, scratch_path(spark, "tokens")
+    write_token_files(docs, folder, vocabulary_path(VOCABULARY), END_ID)
     stored = read_token_files(spark, folder).select("doc_id", "start", "n_tokens", "token_ids")
     return map_batches(stored, _checksums, _CHECKSUMS)
 

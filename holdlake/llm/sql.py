@@ -23,8 +23,9 @@ _WORDS = rf"""regexp_extract_all(
 
 BENCHMARK_OVERLAP = f"""
 WITH items AS (SELECT item_id, {_WORDS} AS words FROM benchmark),
-docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents),
-windows AS (
+docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents
+), windows AS (
     SELECT item_id, least(len(words), 10) AS size, unnest(
         [array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]
     ) AS phrase

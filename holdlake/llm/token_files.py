@@ -127,8 +127,9 @@ def write_token_files(
             F.count("*").alias("n_documents"),
             F.sum("n_tokens").alias("n_tokens"),
         )
+        .withColumn("start", rows_before([], ["part"], "n_tokens"))
     )
-    parts.withColumn("start", rows_before([], ["part"], "n_tokens")).write.parquet(f"{folder}/parts")
+    parts.write.parquet(f"{folder}/parts")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,8 +138,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     Filters and the choice of columns reach the files.
     """
     starts = broadcast_if_small(_scan(spark, folder, "parts").select("part", "start"))
-    placed = _scan(spark, folder, "documents").join(starts, "part")
-    return placed.withColumn("start", F.col("start") + F.col("part_start")).drop("part", "part_start")
+    return (
+        _scan(spark, folder, "documents")
+        .join(starts, "part")
+        .withColumn("start", F.col("start") + F.col("part_start"))
+        .drop("part", "part_start")
+    )
 
 
 def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -74,7 +74,7 @@ def judge_urls(
 
 
 def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each ``rule`` with its ``verdict``, its ``regex`` and the ``token`` that it is filed under."""
+    """Each ``rule`` with its ``verdict``, its ``regex`` and the ``token`` that files it."""
     stated = rules.select("rule", "verdict").dropna(subset="rule")
     unclear = stated.where(~F.col("verdict").isin(ALLOW, BLOCK) | F.isnull("verdict")).first()
     if unclear:
@@ -82,12 +82,12 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
     host = _lower(F.regexp_extract("rule", "^[^/]*", 0))
     path = F.regexp_extract("rule", "(?s)/.*", 0)
     literals = F.regexp_extract_all(F.concat(host, path, F.lit("*")), F.lit(_WHOLE_TOKEN), 0)
-    frequencies = pages.select(F.explode(_tokens(_target())).alias("token")).groupBy("token").count()
+    in_urls = pages.select(F.explode(_tokens(_target())).alias("token")).groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     regex = F.concat(F.lit(r"(?s)^(?:[^#]*\.)?"), _glob(host, "[^#]"), F.lit("#"), _glob(path, "."))
     return checkpoint(
         stated.withColumn("token", F.explode_outer(literals))
-        .join(frequencies, "token", "left")
+        .join(in_urls, "token", "left")
         .groupBy("rule", "verdict")
         .agg(F.coalesce(F.min_by("token", rarity), F.lit(_ANY_URL)).alias("token"))
         .withColumn("regex", regex)

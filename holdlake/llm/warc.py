@@ -57,10 +57,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         )
         return batches_of(records, _READ, sized_by="block")
 
-    pieces = spark.read.text(
-        literal_path(folder), lineSep=f"\n{_VERSION}", pathGlobFilter="*.gz", recursiveFileLookup=True
-    )
-    return map_batches(pieces.select("_metadata.file_path", pieces.value.cast("binary")), frame, _READ)
+    reader = spark.read.options(pathGlobFilter="*.gz", recursiveFileLookup=True)
+    text = reader.text(literal_path(folder), lineSep=f"\n{_VERSION}")
+    return map_batches(text.select("_metadata.file_path", text.value.cast("binary")), frame, _READ)
 
 
 def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
@@ -86,9 +85,10 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
     suffixes = F.map_from_arrays(F.lit(list(_SUFFIXES)), F.lit(list(_SUFFIXES.values())))
     suffix = F.coalesce(suffixes[header("WARC-Type")], F.lit("warc.gz"))
     named = records.dropna(subset="headers").select(suffix.alias("suffix"), "headers", "block")
-    members = map_batches(named, pack, _WRITTEN).withColumn("member", F.col("member").cast("string"))
+    members = map_batches(named, pack, _WRITTEN).select("suffix", F.col("member").cast("string"))
+    writer = members.write.partitionBy("suffix")
     with fs.working_folder(fs.absolute(folder).rpartition("/")[0]) as drafts:
-        members.write.partitionBy("suffix").text(f"{drafts}/parts", compression="none", lineSep="\0")
+        writer.text(f"{drafts}/parts", compression="none", lineSep="\0")
         fs.make_folder(f"{drafts}/files")
         for kind in fs.entries(f"{drafts}/parts"):
             for number, part in enumerate(fs.entries(f"{drafts}/parts/{kind.name}")):

@@ -47,8 +47,8 @@ class Words(NamedTuple):
         total = self.prefix_hashes(8) + lengths.astype(np.uint64)
         long = np.flatnonzero(lengths > 8)
         extra = (lengths[long] - 1) // 8
-        step = ranges(1, extra)
-        chunks = self._load(self.starts[long].repeat(extra) + 8 * step, self.ends[long].repeat(extra))
+        word, step = long.repeat(extra), ranges(1, extra)
+        chunks = self._load(self.starts[word] + 8 * step, self.ends[word])
         keyed = scramble(scramble(chunks) + step.astype(np.uint64))
         total[long] += np.add.reduceat(keyed, offsets_of(extra)[:-1])
         return scramble(total)

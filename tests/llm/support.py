@@ -76,5 +76,6 @@ def write_corpus(folder, **tables: Iterable[Sequence]) -> str:
     }
     for name, columns in schemas.items():
         records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), f"{folder}/{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, f"{folder}/{name}.parquet")
     return str(folder)

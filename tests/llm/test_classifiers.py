@@ -118,7 +118,8 @@ def test_without_both_labels_every_text_falls_on_one_side(spark, given, good, to
 @pytest.mark.parametrize("broadcast_labels", [0, 100])
 def test_odd_labels_are_ignored_or_outvoted(spark, broadcast_labels):
     given = [(0, 1), (0, 0), (1, 0), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (99, 1)]
-    labelled = LabelledCorpus(documents(spark, "abcd"), frame(spark, LABELS, given), broadcast_labels)
+    labels = frame(spark, LABELS, given)
+    labelled = LabelledCorpus(documents(spark, "abcd"), labels, broadcast_labels)
     described = labelled.rows(lambda docs: docs.select("doc_id", "text"))
     assert rows(described) == [(0, "a", True), (1, "b", False)]
 
@@ -127,5 +128,6 @@ def test_the_sample_keeps_its_bounds_and_ignores_partitions(spark):
     docs, labels, _ = corpus(spark, junk, 0)
     few = LabelledCorpus(docs, labels).sample(rows=20)
     assert (len(few.texts), few.labels.sum()) == (20, 10)
-    assert LabelledCorpus(docs.union(docs).repartition(5), labels).sample(rows=20).texts == few.texts
+    doubled = docs.union(docs).repartition(5)
+    assert LabelledCorpus(doubled, labels).sample(rows=20).texts == few.texts
     assert 2000 < sum(map(len, LabelledCorpus(docs, labels).sample(size=4000).texts)) <= 4000

@@ -16,7 +16,13 @@ from tests.support import plan_of, rows
 
 ITEMS = "item_id long, text string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BENCHMARK = [(9, "One two three four."), (10, "two three four"), (10, "Été"), (None, "anon"), (1, None)]
+BENCHMARK = [
+    (9, "One two three four."),
+    (10, "two three four"),
+    (10, "Été"),
+    (None, "anon"),
+    (1, None),
+]
 
 
 def brute_force(text, items, size):
@@ -42,7 +48,8 @@ def test_findings_equal_brute_force(spark, broadcast_bytes):
     rng = random.Random(3)
 
     def text(length):
-        return "".join(rng.choice("aAbcdéÉ1") + rng.choice([" ", "_", ",\n"]) for _ in range(length))
+        gaps = [" ", "_", ",\n"]
+        return "".join(rng.choice("aAbcdéÉ1") + rng.choice(gaps) for _ in range(length))
 
     items = [(n, text(length)) for n, length in enumerate([0, 2, 3, 3, 4, 5, 9, 12] * 2)]
     texts = [None, "", "?!", text(20_000), *(text(rng.randint(1, 60)) for _ in range(150))] * 2

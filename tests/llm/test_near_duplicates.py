@@ -22,7 +22,8 @@ from tests.support import rows, settings
 def brute_force(texts, size):
     sets = []
     for found in (lower_words(r"[^\x20\x09-\x0D]+", text) for text in texts):
-        sets.append({(*found[n : n + size],) for n in range(max(len(found) - size + 1, bool(found)))})
+        count = max(len(found) - size + 1, bool(found))
+        sets.append({tuple(found[n : n + size]) for n in range(count)})
     first = list(range(len(sets)))
     for (one, left), (other, right) in combinations(enumerate(sets), 2):
         if left and 100 * len(left & right) >= 80 * (len(left) + len(right) - len(left & right)):
@@ -48,7 +49,8 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, size, block_ro
         *(" ".join(template + words(rng, 12 * size)) for _ in range(30)),
         *(prose(rng, rng.randint(1, 50)) for _ in range(100)),
         *(" ".join(long[:count]) for count in (30_000, 29_000, 20_000)),
-        *[None, None, "", " \n", "One", "ONE\t", "É", "é", "a b c d e", "a b c d e f", "b c d e f g"],
+        *[None, None, "", " \n", "One", "ONE\t", "É", "é"],
+        *["a b c d e", "a b c d e f", "b c d e f g"],
     ]
     rng.shuffle(texts)
     groups = NearDuplicates(documents(spark, texts), MinHash(shingle_words=size), block_rows)

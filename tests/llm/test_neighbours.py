@@ -52,7 +52,7 @@ def test_recall_against_brute_force_with_a_third_of_all_rows_in_one_spot(spark,
 def test_equal_vectors_rank_by_id(spark):
     vectors = frame(spark, VECTORS, [(n, [0.1, 0.7, 0.3]) for n in range(300)])
     found = VectorIndex(vectors).search(vectors.where("vec_id IN (1, 200)"), 2)
-    assert rows(found, "query_id", "rank", "vec_id") == [(1, 1, 0), (1, 2, 2), (200, 1, 0), (200, 2, 1)]
+    assert rows(found.drop("score")) == [(1, 1, 0), (1, 2, 2), (200, 1, 0), (200, 2, 1)]
 
 
 def test_odd_vectors_take_no_part_and_a_query_short_of_neighbours_gets_all_others(spark):

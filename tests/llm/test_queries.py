@@ -32,7 +32,8 @@ def test_exact_queries_match_their_sql(spark, samples, name):
     connection = duckdb.connect()
     for table in ("documents", "pages", "benchmark"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{samples.folder}/{table}.parquet'")
-    answer, result = connection.sql(getattr(sql, name.upper())), QUERIES[name](spark, samples.folder)
+    answer = connection.sql(getattr(sql, name.upper()))
+    result = QUERIES[name](spark, samples.folder)
     assert result.columns == answer.columns
     assert rows(result) == in_order(answer.fetchall())
 
@@ -54,7 +55,7 @@ def test_nearest_neighbours_reach_their_recall(spark, samples):
     matrix = np.array([vector for _, vector in rows(samples.embeddings, "vec_id", "embedding")])
     scores = matrix @ matrix.T
     np.fill_diagonal(scores, -np.inf)
-    truth = {(q, n) for q in range(0, len(matrix), 20) for n in np.argsort(-scores[q])[:20].tolist()}
+    truth = {(q, n) for q in range(0, len(matrix), 20) for n in np.argsort(-scores[q])[:20]}
     found = rows(queries.nearest_neighbours(spark, samples.folder), "query_id", "vec_id")
     assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)
 
@@ -83,7 +84,7 @@ def test_each_stage_catches_its_planted_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(6)
     item, texts = prose(rng, 30), [prose(rng, 80) for _ in range(200)] + [None, ""]
     toxic = {n: insulting(rng, 60) for n in range(300, 350)}
-    copies = {400: texts[0], 401: texts[1].upper().replace("ÄN", "än").replace("ÇÉ", "çé") + " end"}
+    copies = {400: texts[0], 401: texts[1].encode().upper().decode() + " end"}
     leaks = {500: f"{prose(rng, 50_000)} {item}"}
     planted = {**dict(enumerate(texts)), **toxic, **copies, **leaks}
     folder = write_corpus(

@@ -46,16 +46,18 @@ def test_a_full_memory_changes_no_id(vocabulary, monkeypatch):
         assert encoder.encode([text.encode()]).to_pylist() == [plain.encode(text).ids]
 
 
-def test_the_files_hold_one_stream_in_id_order_that_decodes_to_the_texts(spark, tmp_path, vocabulary):
+def test_the_files_are_one_stream_in_id_order_that_decodes_again(spark, tmp_path, vocabulary):
     rng = random.Random(4)
     pairs = [(-5, None), (0, ""), (0, ""), (1, prose(rng, 100_000))]
     pairs += [*((n, prose(rng, 20)) for n in range(2, 300)), (None, "no id")]
-    table = frame(spark, DOCUMENTS, [(*pair, None, "web") for pair in rng.sample(pairs, len(pairs))])
+    shuffled = rng.sample(pairs, len(pairs))
+    table = frame(spark, DOCUMENTS, [(*pair, None, "web") for pair in shuffled])
     docs = with_clashing_columns(table).selectExpr("*", "1 AS part", "1 AS token_ids")
     write_token_files(docs, str(tmp_path), vocabulary, 50256, metadata=["source"])
 
     columns = "start", "doc_id", "source", "n_tokens", "token_ids"
-    starts, ids, sources, counts, tokens = zip(*rows(read_token_files(spark, str(tmp_path)), *columns))
+    stored = read_token_files(spark, str(tmp_path))
+    starts, ids, sources, counts, tokens = zip(*rows(stored, *columns))
     texts = Tokenizer.from_file(vocabulary).decode_batch(tokens, skip_special_tokens=False)
     assert list(zip(ids, texts)) == [(n, f"{text or ''}<|endoftext|>") for n, text in pairs]
     assert counts == tuple(map(len, tokens)) and starts == (0, *accumulate(counts[:-1]))

@@ -10,7 +10,10 @@ from tests.llm.support import lower_words
 
 TEXTS = st.lists(st.text("aAb0_.\0 \t\n\x0b\x1c\x7fÉé\u00a0", max_size=40), max_size=5)
 ALPHABETS = st.sampled_from(
-    [(LOWER_NON_SPACE, r"[^\x20\x09-\x0D]+"), (LOWER_ALPHANUMERIC, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")]
+    [
+        (LOWER_NON_SPACE, r"[^\x20\x09-\x0D]+"),
+        (LOWER_ALPHANUMERIC, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"),
+    ]
 )
 
 
