@@ -12,7 +12,7 @@ from holdlake.functions.text import batch_date, clip_text
 from holdlake.operators.filters import filter_day_range
 from holdlake.operators.joins import mark_catalogued
 from holdlake.operators.keys import batches_of, files_per_batch, in_batches, payload, rows_to_insert
-from holdlake.operators.parsing import clip_codes, parse_activity
+from holdlake.operators.parsing import as_stored, parse_activity
 from holdlake.plans.extract import due_for_extract
 from holdlake.plans.load import NAME_ORDER
 from holdlake.plans.reports import HOLD_GROUPS, holds_by_branch
@@ -41,13 +41,15 @@ def code_collisions(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_lines(files: DataFrame, lines: DataFrame, holds: DataFrame) -> DataFrame:
+def conflicting_lines(
+    files: DataFrame, lines: DataFrame, holds: DataFrame, full_codes: bool = False
+) -> DataFrame:
     """Valid lines that a load ignores although they differ from the row that has their key.
 
     ``winner_file_id`` is that row's file, or null if it is stored already.
     """
     contested = _contested_batches(files, holds)
-    claims = _loadable(numbered_lines(files.where(_names_one_of(contested)), lines))
+    claims = _loadable(numbered_lines(files.where(_names_one_of(contested)), lines), full_codes)
     rivals = in_batches(holds, contested).unionByName(claims, allowMissingColumns=True)
     # A key has one row per file at most. A stored row has no file name, and nulls sort first.
     by_precedence = Window.partitionBy(*KEY_COLUMNS).orderBy(*NAME_ORDER)
@@ -67,15 +69,15 @@ def conflicting_lines(files: DataFrame, lines: DataFrame, holds: DataFrame) -> D
 
 
 def restated_groups(
-    files: DataFrame, lines: DataFrame, holds: DataFrame, period: DayRange
+    files: DataFrame, lines: DataFrame, holds: DataFrame, period: DayRange, full_codes: bool = False
 ) -> DataFrame:
     """The groups of the holds report for ``period`` that loading ``lines`` would raise.
 
     All valid lines of an uncontested batch load, so they are counted without being numbered.
     """
     contested = _contested_batches(files, holds)
-    claims = _loadable(numbered_lines(files.where(_names_one_of(contested)), lines))
-    unopposed = _loadable(listed_lines(files.where(~_names_one_of(contested)), lines))
+    claims = _loadable(numbered_lines(files.where(_names_one_of(contested)), lines), full_codes)
+    unopposed = _loadable(listed_lines(files.where(~_names_one_of(contested)), lines), full_codes)
     winners = rows_to_insert(claims, in_batches(holds, contested), NAME_ORDER)
     added = winners.unionByName(unopposed, allowMissingColumns=True)
     raised = (
@@ -172,5 +174,5 @@ def _names_one_of(batches: set[int]) -> Column:
     return batch_date("file_name").isin(sorted(batches))
 
 
-def _loadable(lines: DataFrame) -> DataFrame:
-    return clip_codes(parse_activity(lines)).drop("line_text")
+def _loadable(lines: DataFrame, full_codes: bool) -> DataFrame:
+    return as_stored(parse_activity(lines), full_codes).drop("line_text")

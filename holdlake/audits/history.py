@@ -145,12 +145,12 @@ def purge_impact(holds: DataFrame, milestone: int) -> DataFrame:
     )
 
 
-def reconcile_archive(holds: DataFrame, archive: DataFrame) -> DataFrame:
+def reconcile_archive(holds: DataFrame, archive: DataFrame, full_codes: bool = False) -> DataFrame:
     """Per batch, how the stored rows compare with those that the archive would restore.
 
     Payloads are read and joined only for archived batches; the others are merely counted.
     """
-    restored = first_per_key(archived_rows(archive), ARCHIVE_ORDER)
+    restored = first_per_key(archived_rows(archive, full_codes), ARCHIVE_ORDER)
     stored = in_batches(holds, archived_batches(archive))
     compared = (
         restored.select(*KEY_COLUMNS, payload().alias("archived"))

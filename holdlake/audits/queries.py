@@ -29,7 +29,9 @@ def clipped_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting lines that would be lost without notice because another row has their key."""
     tables = Tables(spark, data_dir)
-    return deliveries.conflicting_lines(tables.activity_files, tables.activity_lines, tables.holds)
+    return deliveries.conflicting_lines(
+        tables.activity_files, tables.activity_lines, tables.holds, tables.full_codes
+    )
 
 
 def report_restatement(
@@ -38,7 +40,7 @@ def report_restatement(
     """How the waiting files would change a holds report that has been sent out."""
     tables = Tables(spark, data_dir)
     return deliveries.restated_groups(
-        tables.activity_files, tables.activity_lines, tables.holds, period
+        tables.activity_files, tables.activity_lines, tables.holds, period, tables.full_codes
     )
 
 
@@ -96,7 +98,7 @@ def purge_impact_by_year(
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the archive could rebuild each stored batch."""
     tables = Tables(spark, data_dir)
-    return history.reconcile_archive(tables.holds, tables.archive_lines)
+    return history.reconcile_archive(tables.holds, tables.archive_lines, tables.full_codes)
 
 
 def backup_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ ACTIVITY_PREFIX = "Holds_activity_for_"
 ACTIVITY_SUFFIX = ".lst"
 SEPARATOR = "|"
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 def activity_file_name(day: int) -> str:
     """The name under which a day's activity is delivered."""
@@ -75,6 +77,12 @@ def join_fields(columns: Iterable[str], *, closed: bool = False) -> Column:
     return F.concat_ws(SEPARATOR, *fields, *([F.lit("")] if closed else []))
 
 
+def with_spare_mark(text: Column, opens_file: Column) -> Column:
+    """A line to write. Readers drop a file's first byte order mark, so data needs a spare one."""
+    at_risk = opens_file & text.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+
+
 def csv_line(cells: Iterable[Column]) -> Column:
     """Cells as one line of RFC 4180 CSV.
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdlake import schema
+from holdlake.errors import InvalidArgumentError
 from holdlake.scratch import scratch_path
 from holdlake.sources.archive import RawArchive
+from holdlake.sources.filesystem import FileSystem
 from holdlake.sources.landing import Delivery, Landing
-from holdlake.sources.store import HoldStore
+from holdlake.sources.store import FULL_CODES_MARKER, HoldStore
 from holdlake.sources.versioned import LogTable, SnapshotTable
 
 
@@ -22,7 +25,7 @@ class Lake:
         store: the closed holds.
         archive: the raw lines of every file version, from which the store can be rebuilt.
         quarantine: rejected activity lines, with their place and reason.
-        load_log: one row per delivery that the nightly cycle has finished with.
+        load_log: one row per delivery that the nightly cycle has finished with, or could not read.
         backup_rejects: the lines that the last restore of backups could not read.
         backups, reports: folders of text output.
     """
@@ -59,12 +62,39 @@ class Lake:
             lake.store.create_as_clone(history)
         return lake
 
-    def handled_versions(self) -> set[tuple[str, datetime]]:
-        """The name and modification time of each delivery in the load log."""
-        logged = self.load_log.read().select(*schema.VERSION_COLUMNS)
-        return {tuple(row) for row in logged.collect()}
+    def create_store(self, *, replace: bool = False) -> bool:
+        """Like ``HoldStore.create``. A lost store comes back with the code widths that it had."""
+        if FileSystem(self.spark, self.root).exists(f"{self.root}/{FULL_CODES_MARKER}"):
+            self.store.keep_full_codes()
+        return self.store.create(replace=replace)
+
+    def keep_full_codes(self) -> None:
+        """Store codes at full length, in every job from now on.
+
+        This is refused once files have been loaded with clipped codes, since the archive could
+        then no longer rebuild the store as it is.
+        """
+        self.store.require()
+        if not self.store.full_codes and self.store.batches() and self.archive.exists():
+            raise InvalidArgumentError(f"{self.root} has clipped codes; use recover-codes")
+        fs, marker = FileSystem(self.spark, self.root), f"{self.root}/{FULL_CODES_MARKER}"
+        if not fs.exists(marker):
+            fs.touch(marker)
+        self.store.keep_full_codes()
+
+    def handled(self) -> DataFrame:
+        """The rows of the load log whose delivery was loaded and archived."""
+        return self.load_log.read().where(~was_unreadable())
+
+    def unhandled(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
+        """Those of the deliveries whose version no cycle has finished with."""
+        return self.landing.unlisted(deliveries, self.handled()) if deliveries else []
 
     def waiting_deliveries(self) -> list[Delivery]:
         """The landed activity files that no cycle has finished with."""
-        handled = self.handled_versions()
-        return [found for found in self.landing.deliveries() if found.version not in handled]
+        return self.unhandled(self.landing.deliveries())
+
+
+def was_unreadable() -> Column:
+    """In a load's summary or the load log: whether a file failed without any line being read."""
+    return (F.col("load_status") == "failed") & (F.col("line_count") == 0)

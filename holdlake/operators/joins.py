@@ -9,21 +9,23 @@ from holdlake.operators.sizing import HOT_KEY_ROWS, as_lookup, hot_keys, split_b
 
 
 def attach_item_type(
-    rows: DataFrame, catalog: DataFrame, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, catalog: DataFrame, hot_rows: int = HOT_KEY_ROWS, *, keep_unknown: bool = False
 ) -> DataFrame:
-    """Add each copy's ``item_type`` to single rows. Those without a catalogued copy drop out.
+    """Add each copy's ``item_type`` to single rows.
+
+    Rows without a catalogued copy drop out, or get a null type if ``keep_unknown``.
 
     The catalogue grows with the data, so ordinary rows are shuffled to it. The rows of a shared
     barcode would all meet in one task; they stay where they are and get their type by broadcast.
     """
+    kind, has_copy = "left" if keep_unknown else "inner", F.col("item_id").isNotNull()
     hot = hot_keys(rows, "item_id", hot_rows)
-    if hot is None:
-        return rows.join(catalog, "item_id")
-    ordinary, shared = split_by_keys(rows, hot)
-    _, shared_copies = split_by_keys(catalog, hot)
-    return ordinary.join(catalog, "item_id").unionByName(
-        shared.join(as_lookup(shared_copies), "item_id")
-    )
+    ordinary, shared = split_by_keys(rows.where(has_copy), hot)
+    typed = ordinary.join(catalog, "item_id", kind)
+    if hot is not None:
+        _, shared_copies = split_by_keys(catalog, hot)
+        typed = typed.unionByName(shared.join(as_lookup(shared_copies), "item_id", kind))
+    return typed.unionByName(rows.where(~has_copy), True) if keep_unknown else typed
 
 
 def mark_catalogued(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -43,20 +43,26 @@ def typed_projection(split: DataFrame, layout: StructType = PAYLOAD) -> DataFram
     return split.selectExpr("* EXCEPT (fields)", *columns)
 
 
-def check_activity(lines: DataFrame) -> DataFrame:
+def text_fault() -> Column:
+    """The first rule that an activity file's ``line_text`` breaks by itself, or null."""
+    return (
+        F.when(_is_ordinary(PAYLOAD, ending=r"\|?"), None)
+        .when(~field_count_gate(split_line("line_text")), FIELD_COUNT)
+        .when(_has_bad_integer(PAYLOAD), BAD_INTEGER)
+    )
+
+
+def check_activity(lines: DataFrame, known_fault: Column | None = None) -> DataFrame:
     """Add ``reject_reason``, the first rule that a ``line_text`` breaks, or null.
 
     Keeps every line, and works on streams too. Sources that know their files bring each one's
-    ``date_inserted`` along; for others it is taken from every line's ``file_name``.
+    ``date_inserted`` along; for others it is taken from every line's ``file_name``. A source that
+    has stored each line's ``text_fault`` passes that as ``known_fault``.
     """
     if "date_inserted" not in lines.columns:
         lines = lines.withColumn("date_inserted", once_per_row(batch_date("file_name")))
-    reason = (
-        F.when(F.col("date_inserted").isNull(), BAD_BATCH_DATE)
-        .when(_is_ordinary(PAYLOAD, ending=r"\|?"), None)
-        .when(~field_count_gate(split_line("line_text")), FIELD_COUNT)
-        .when(_has_bad_integer(PAYLOAD), BAD_INTEGER)
-    )
+    fault = text_fault() if known_fault is None else known_fault
+    reason = F.when(F.col("date_inserted").isNull(), BAD_BATCH_DATE).otherwise(fault)
     return lines.withColumn("reject_reason", reason)
 
 
@@ -83,14 +89,19 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reject_reason").isNotNull())
 
 
+def typed_lines(checked: DataFrame, layout: StructType = PAYLOAD) -> DataFrame:
+    """The checked lines that break no rule, with the columns of ``layout``."""
+    return typed_projection(split_fields(accepted(checked)), layout)
+
+
 def parse_activity(lines: DataFrame) -> DataFrame:
     """The valid lines of activity files, with ``date_inserted`` and their unclipped payload."""
-    return typed_projection(split_fields(accepted(check_activity(lines))))
+    return typed_lines(check_activity(lines))
 
 
 def parse_backup(lines: DataFrame) -> DataFrame:
     """The valid lines of a backup or dump, with the twelve stored columns."""
-    return typed_projection(split_fields(accepted(check_backup(lines))), HOLDS)
+    return typed_lines(check_backup(lines), HOLDS)
 
 
 def clip_codes(rows: DataFrame) -> DataFrame:
@@ -98,6 +109,11 @@ def clip_codes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: clip_text(name, width) for name, width in CODE_WIDTHS.items()})
 
 
+def as_stored(rows: DataFrame, full_codes: bool) -> DataFrame:
+    """Rows with their codes as a store has them: clipped, unless it keeps ``full_codes``."""
+    return rows if full_codes else clip_codes(rows)
+
+
 def load_status(rejected_lines: Column) -> Column:
     """``failed`` for a file with any rejected line, although its other lines load; else ``ok``."""
     return F.when(rejected_lines > 0, "failed").otherwise("ok")

@@ -11,9 +11,11 @@ from holdlake.functions.days import utc_literal
 from holdlake.functions.text import batch_date, is_activity_file
 from holdlake.lake import Lake
 from holdlake.operators.keys import files_per_batch, rows_to_insert
-from holdlake.operators.parsing import clip_codes, parse_activity
+from holdlake.operators.parsing import as_stored, parse_activity
 from holdlake.plans.load import insert_or_ignore
-from holdlake.schema import HOLD_COLUMNS
+from holdlake.schema import HOLD_COLUMNS, INTEGER, TEXT, struct_of
+from holdlake.session import shuffle_width
+from holdlake.sources.frames import local_frame
 from holdlake.sources.landing import Delivery, Landing
 from holdlake.sources.store import HoldStore
 
@@ -21,19 +23,19 @@ log = logging.getLogger(__name__)
 
 # Replaying versions in this order lets the line that was loaded first win again.
 ARCHIVE_ORDER = ("archived_at", "file_name", "modified_at")
+# With more lines than this missing, a version's numbers are taken to be corrupt.
+MOST_MISSING_LINES = 100_000_000
+
+_BLANKS_PER_BLOCK = 100_000
 
 
 def archive_lines(
     lake: Lake, deliveries: Sequence[Delivery], lines: DataFrame, run_time: datetime
 ) -> int:
     """Archive the numbered lines of file versions that are new, and return how many there were."""
-    archived = lake.archive.versions()
+    unarchived = lake.landing.unlisted(deliveries, lake.archive.versions())
     # A version that was delivered twice is taken from the first of its paths.
-    new = {
-        delivery.version: delivery.file_id
-        for delivery in sorted(deliveries, reverse=True)
-        if delivery.version not in archived
-    }
+    new = {delivery.version: delivery.file_id for delivery in reversed(unarchived)}
     if not new:
         return 0
     chosen = lines.where(F.col("file_id").isin(list(new.values())))
@@ -50,26 +52,35 @@ def archive_raw(
     return archive_lines(lake, chosen, lake.landing.read(chosen), run_time)
 
 
-def unpack_archive(archive: DataFrame, folder: Landing) -> list[Delivery]:
+def unpack_archive(archive: DataFrame, folder: Landing) -> tuple[list[Delivery], list[Delivery]]:
     """Write archived versions out as the files they were, for staff to read, mend or pass on.
 
     Filter ``archive`` by name or time to get only some. Versions already in ``folder`` are skipped.
+    A line that the archive lacks comes out blank, so all others keep their numbers and their keys.
+    Returns the versions written, and those refused because no file could have their numbers.
     """
     present = {delivery.version for delivery in folder.deliveries(prefix="")}
     stamp = F.date_format("modified_at", "yyyyMMdd'T'HHmmss.SSSSSS")
     lines = archive.where(is_activity_file("file_name")).withColumn(
         "file_id", F.concat_ws("/", stamp, "file_name")
     )
-    versions = [Delivery(*row) for row in lines.select(*Delivery._fields).distinct().collect()]
-    missing = [delivery for delivery in versions if delivery.version not in present]
-    folder.write(lines, {delivery.file_id: delivery for delivery in missing})
-    return missing
-
-
-def archived_rows(archive: DataFrame) -> DataFrame:
-    """The valid lines of every archived version, typed and clipped as a load would."""
+    extents = lines.groupBy(*Delivery._fields).agg(F.min("line_id"), F.max("line_id"), F.count("*"))
+    written, refused, gapped = [], [], []
+    for *fields, first, last, count in extents.collect():
+        delivery = Delivery(*fields)
+        if first < 1 or last - count > MOST_MISSING_LINES:
+            refused.append(delivery)
+        elif delivery.version not in present:
+            written.append(delivery)
+            gapped += [(delivery.file_id, last)] if last > count else []
+    folder.write(_with_blanks(lines, gapped), {delivery.file_id: delivery for delivery in written})
+    return written, refused
+
+
+def archived_rows(archive: DataFrame, full_codes: bool = False) -> DataFrame:
+    """The valid lines of every archived version, as a load would store them."""
     parsed = parse_activity(archive.where(is_activity_file("file_name")))
-    return clip_codes(parsed).select(*HOLD_COLUMNS, *ARCHIVE_ORDER)
+    return as_stored(parsed, full_codes).select(*HOLD_COLUMNS, *ARCHIVE_ORDER)
 
 
 def archived_batches(archive: DataFrame) -> set[int]:
@@ -80,7 +91,8 @@ def archived_batches(archive: DataFrame) -> set[int]:
 def rebuild_store(store: HoldStore, archive: DataFrame) -> None:
     """Create a lost store and replay the whole archive into it. Safe to repeat or restart."""
     store.create()
-    store.append(rows_to_insert(archived_rows(archive), store.read(), ARCHIVE_ORDER))
+    rows = archived_rows(archive, store.full_codes)
+    store.append(rows_to_insert(rows, store.read(), ARCHIVE_ORDER))
 
 
 def repair_store(store: HoldStore, archive: DataFrame, purged_through: int) -> DataFrame:
@@ -89,7 +101,23 @@ def repair_store(store: HoldStore, archive: DataFrame, purged_through: int) -> D
     Returns the added rows, each with the ``file_name`` that supplied it.
     """
     recent = archive.where(batch_date("file_name") > purged_through)
-    rows = archived_rows(recent).withColumn("origin", F.col("file_name"))
+    rows = archived_rows(recent, store.full_codes).withColumn("origin", F.col("file_name"))
     batches = {batch for batch in archived_batches(archive) if batch > purged_through}
     added = insert_or_ignore(store, rows, ARCHIVE_ORDER, batches)
     return added.withColumnRenamed("origin", "file_name")
+
+
+def _with_blanks(lines: DataFrame, last_lines: Sequence[tuple[str, int]]) -> DataFrame:
+    """Add a blank line for each number that these files lack below their last line."""
+    if not last_lines:
+        return lines
+    spark, start = lines.sparkSession, F.col("start")
+    block = F.sequence(start, F.least(start + _BLANKS_PER_BLOCK - 1, "last"))
+    blanks = (
+        local_frame(spark, last_lines, struct_of(file_id=TEXT, last=INTEGER))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_BLANKS_PER_BLOCK))))
+        .repartition(shuffle_width(spark))
+        .select("file_id", F.explode(block).alias("line_id"), F.lit("").alias("line_text"))
+        .join(lines, ["file_id", "line_id"], "anti")
+    )
+    return lines.select(*blanks.columns).union(blanks)

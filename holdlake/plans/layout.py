@@ -18,6 +18,8 @@ def cluster_table(source: HoldStore, target: HoldStore) -> None:
     Batch filters prune folders. Within a batch, each file and page then covers a narrow range of
     closing days and branches, so Parquet's statistics skip the rest.
     """
+    if source.full_codes:
+        target.keep_full_codes()
     ranges = source.read().repartitionByRange(shuffle_width(source.spark), *CLUSTER_ORDER)
     target.replace_with(ranges.sortWithinPartitions(*CLUSTER_ORDER))
 

@@ -21,17 +21,11 @@ from holdlake.operators.keys import (
     has_required_columns,
     rows_to_insert,
 )
-from holdlake.operators.parsing import (
-    check_activity,
-    clip_codes,
-    load_status,
-    parse_activity,
-    rejected,
-)
+from holdlake.operators.parsing import as_stored, load_status, rejected, typed_lines
 from holdlake.schema import PAYLOAD_COLUMNS
 from holdlake.scratch import checkpoint
 from holdlake.sources.frames import local_frame
-from holdlake.sources.landing import Delivery
+from holdlake.sources.landing import Delivery, Intake
 from holdlake.sources.store import HoldStore
 
 log = logging.getLogger(__name__)
@@ -94,16 +88,13 @@ def insert_typed(store: HoldStore, rows: DataFrame) -> DataFrame:
 
 
 def load_summary(
-    files: DataFrame, lines: DataFrame, added: DataFrame, bad_lines: DataFrame
+    files: DataFrame, splits: DataFrame, added: DataFrame, bad_lines: DataFrame
 ) -> DataFrame:
     """Per file, empty ones too: its lines, what became of them, and its ``load_status``."""
-    marks = (
-        lines.select("file_id", F.lit(1).alias("line_count"))
-        .unionByName(added.select("file_id", F.lit(1).alias("inserted")), True)
-        .unionByName(bad_lines.select("file_id", F.lit(1).alias("rejected")), True)
-    )
+    marks = splits.unionByName(added.select("file_id", F.lit(1).alias("inserted")), True)
+    marks = marks.unionByName(bad_lines.select("file_id", F.lit(1).alias("rejected")), True)
     counted = ["line_count", "inserted", "rejected"]
-    counts = marks.groupBy("file_id").agg(*[F.count(name).alias(name) for name in counted])
+    counts = marks.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in counted])
     return (
         files.join(counts, "file_id", "left")
         .fillna(0, counted)
@@ -118,48 +109,39 @@ def load_summary(
     )
 
 
-def load_lines(
-    lake: Lake,
-    deliveries: Sequence[Delivery],
-    lines: DataFrame,
-    *,
-    order_by: Sequence[str] = NAME_ORDER,
-    clip: bool = True,
-) -> LoadResult:
-    """Load the numbered ``lines`` of ``deliveries``, and quarantine those that break a rule.
-
-    ``clip=False`` stores codes at full length, since clipping can merge branches or types.
-    """
+def load_lines(lake: Lake, intake: Intake, order_by: Sequence[str] = NAME_ORDER) -> LoadResult:
+    """Load the valid lines of an intake, quarantine the others, and fail its unreadable files."""
     lake.store.require()
-    files = lake.landing.describe(deliveries)
-    bad_lines = lake.quarantine.append(rejected(check_activity(lines)))
+    files = lake.landing.describe(intake.deliveries)
+    bad_lines = lake.quarantine.append(rejected(intake.lines))
 
-    rows = parse_activity(lines).withColumn("origin", F.col("file_id"))
-    rows = clip_codes(rows) if clip else rows
+    rows = as_stored(typed_lines(intake.lines), lake.store.full_codes)
+    rows = rows.withColumn("origin", F.col("file_id"))
     batches = files_per_batch(files)
     from_one_file = [batch for batch, count in batches.items() if count == 1]
     added = insert_or_ignore(lake.store, rows, order_by, batches, unique_in=from_one_file)
     added = added.withColumnRenamed("origin", "file_id")
 
-    summary = load_summary(files, lines, added, bad_lines)
+    summary = load_summary(files, intake.splits, added, bad_lines)
     per_file = summary.collect()
+    unread = [(*delivery, 0, 0, 0, 0, "failed") for delivery in intake.unreadable]
     result = LoadResult(
-        summary=local_frame(lake.spark, per_file, summary.schema),
+        summary=local_frame(lake.spark, per_file + unread, summary.schema),
         added=added,
-        files=len(per_file),
-        failed_files=sum(outcome.rejected > 0 for outcome in per_file),
+        files=len(per_file) + len(unread),
+        failed_files=sum(outcome.rejected > 0 for outcome in per_file) + len(unread),
         inserted=sum(outcome.inserted for outcome in per_file),
     )
+    for delivery in intake.unreadable:
+        log.warning("could not read %s", delivery.file_id)
     log.info(
         "loaded %d rows; %d of %d files failed", result.inserted, result.failed_files, result.files
     )
     return result
 
 
-def load_activity(
-    lake: Lake, deliveries: Sequence[Delivery] | None = None, *, clip: bool = True
-) -> LoadResult:
+def load_activity(lake: Lake, deliveries: Sequence[Delivery] | None = None) -> LoadResult:
     """Load the given deliveries of the landing folder, or all of them."""
     lake.store.require()
     chosen = lake.landing.deliveries() if deliveries is None else deliveries
-    return load_lines(lake, chosen, lake.landing.read(chosen), clip=clip)
+    return load_lines(lake, lake.landing.take(chosen))

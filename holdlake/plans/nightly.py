@@ -1,7 +1,7 @@
 """The scheduled cycle: fetch, load, archive, clear."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from holdlake.errors import InvalidArgumentError
 from holdlake.functions.days import utc_literal
-from holdlake.lake import Lake
+from holdlake.functions.text import ACTIVITY_PREFIX
+from holdlake.lake import Lake, was_unreadable
 from holdlake.plans.archive import archive_lines
 from holdlake.plans.load import NAME_ORDER, LoadResult, load_lines
-from holdlake.sources.landing import Delivery, Landing
+from holdlake.sources.landing import Delivery, Intake, Landing
 
 log = logging.getLogger(__name__)
 
@@ -31,76 +32,70 @@ class CycleResult:
         return f"failed: {failed} of {self.load.files} files" if failed else "ok"
 
 
-def run_nightly(lake: Lake, source: str, run_time: datetime, *, clip: bool = True) -> CycleResult:
+def run_nightly(lake: Lake, source: str, run_time: datetime) -> CycleResult:
     """Fetch new files from ``source``, load and archive them, and clear them from the queue.
 
     A file is cleared by its row in the load log, which is written last, so the next cycle
     finishes one that stopped anywhere. No file is removed. A failed one stays in the landing
     folder; mending it gives it a new modification time, and the next cycle loads that version.
+    One that cannot be read, at the source or after landing, fails too and is tried again.
     """
     lake.store.require()
-    fetch_files(Landing(lake.spark, source), lake.landing, skip=lake.handled_versions())
-    waiting = lake.waiting_deliveries()
-    return take_in(lake, waiting, lake.landing.read(waiting), run_time, clip=clip)
+    _, unfetched = fetch_files(lake, Landing(lake.spark, source))
+    intake = lake.landing.take(lake.waiting_deliveries())
+    missed = [found for found in unfetched if found.file_name.startswith(ACTIVITY_PREFIX)]
+    return take_in(lake, intake._replace(unreadable=[*intake.unreadable, *missed]), run_time)
 
 
 def take_in(
-    lake: Lake,
-    deliveries: Sequence[Delivery],
-    lines: DataFrame,
-    run_time: datetime,
-    *,
-    order_by: Sequence[str] = NAME_ORDER,
-    clip: bool = True,
+    lake: Lake, intake: Intake, run_time: datetime, order_by: Sequence[str] = NAME_ORDER
 ) -> CycleResult:
     """Load landed deliveries, archive them and only then mark them as handled."""
-    load = load_lines(lake, deliveries, lines, order_by=order_by, clip=clip)
-    result = CycleResult(load, archive_lines(lake, deliveries, lines, run_time))
-    if deliveries:
-        unlogged = load.summary.join(lake.load_log.read(), ["file_id", "modified_at"], "left_anti")
-        lake.load_log.append(unlogged.withColumn("handled_at", utc_literal(run_time)))
+    load = load_lines(lake, intake, order_by)
+    result = CycleResult(load, archive_lines(lake, intake.deliveries, intake.lines, run_time))
+    if load.files:
+        outcome = F.struct("file_id", "modified_at", was_unreadable().alias("unreadable"))
+        logged = lake.load_log.read().select(outcome.alias("logged"))
+        unlogged = load.summary.join(logged, outcome == F.col("logged"), "anti")
+        lake.load_log.append(unlogged.withColumn("handled_at", utc_literal(run_time)).coalesce(1))
     log.info("load cycle %s", result.status)
     return result
 
 
-def fetch_files(
-    source: Landing, landing: Landing, skip: Collection[tuple[str, datetime]] = ()
-) -> list[Delivery]:
-    """Copy the ``.lst`` files that have not landed yet, except the versions in ``skip``.
+def fetch_files(lake: Lake, source: Landing) -> tuple[list[Delivery], list[Delivery]]:
+    """Copy the ``.lst`` files that have neither landed nor been handled yet.
 
     Executors do the copying. Each version gets a subfolder named after its modification time, so
-    a later one never takes the place of one that is still waiting.
+    a later one never takes the place of one that is still waiting. Returns the copies, and the
+    files that could not be read.
     """
     if not source.exists():
         raise InvalidArgumentError(f"the source folder {source.root} does not exist")
-    landed = {found.file_id for found in landing.deliveries(prefix="")}
-    originals, copies = [], {}
-    for offered in source.deliveries(prefix=""):
+    landed = {found.file_id for found in lake.landing.deliveries(prefix="")}
+    copies, unreadable = {}, []
+    for offered in lake.unhandled(source.deliveries(prefix="")):
         joint = "-" if "/" in offered.file_id else "/"
         target = f"{offered.modified_at:%Y%m%dT%H%M%S.%f}{joint}{offered.file_id}"
-        if target not in landed and offered.version not in skip:
-            originals.append(offered)
-            copies[offered.file_id] = offered._replace(file_id=target)
-    if originals:
-        landing.write(source.read(originals), copies)
-    log.info("fetched %d files from %s", len(copies), source.root)
-    return list(copies.values())
+        if target in landed:
+            continue
+        if source.can_read(offered):
+            copies[offered] = offered._replace(file_id=target)
+        else:
+            unreadable.append(offered)
+    lake.landing.copy(source, copies)
+    log.info("fetched %d files from %s; %d unreadable", len(copies), source.root, len(unreadable))
+    return list(copies.values()), unreadable
 
 
 def files_to_repair(lake: Lake) -> DataFrame:
-    """The logged files whose latest version still has rejected lines."""
-    latest = F.max("modified_at").over(Window.partitionBy("file_name"))
-    logged = lake.load_log.read().withColumn("_latest", latest)
-    unmended = (F.col("modified_at") == F.col("_latest")) & (F.col("rejected") > 0)
-    return logged.where(unmended).drop("_latest")
+    """The logged files whose latest version has rejected lines, or has not been readable yet."""
+    newest_first = Window.partitionBy("file_name").orderBy(F.desc("modified_at"), was_unreadable())
+    logged = lake.load_log.read().withColumn("_age", F.rank().over(newest_first))
+    return logged.where((F.col("_age") == 1) & (F.col("load_status") == "failed")).drop("_age")
 
 
 def cleared_files(lake: Lake) -> list[str]:
     """The landed files that are loaded, archived and in no need of repair. Nothing reads them."""
-    done = lake.handled_versions()
-    unmended = {failed.file_id for failed in files_to_repair(lake).collect()}
-    return [
-        f"{lake.landing.root}/{found.file_id}"
-        for found in lake.landing.deliveries()
-        if found.version in done and found.file_id not in unmended
-    ]
+    landed = lake.landing.deliveries()
+    needed = {file.file_id for file in [*lake.unhandled(landed), *files_to_repair(lake).collect()]}
+    return [f"{lake.landing.root}/{file.file_id}" for file in landed if file.file_id not in needed]

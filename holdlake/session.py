@@ -68,11 +68,14 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
-    """Lower a numeric setting while a reader is opened or a stream is started, and restore it."""
+    """Lower a numeric setting for the length of a block, and restore it."""
     with _changing_settings:
         before = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(before), limit))
+        spark.conf.set(setting, min(int(before or limit), limit))
         try:
             yield
         finally:
-            spark.conf.set(setting, before)
+            if before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)

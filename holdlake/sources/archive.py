@@ -1,7 +1,5 @@
 """The raw archive: every line of every file version, as it was delivered."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,9 +27,9 @@ class RawArchive:
     def read(self) -> DataFrame:
         return self._scan("lines", ARCHIVE_LINES)
 
-    def versions(self) -> set[tuple[str, datetime]]:
+    def versions(self) -> DataFrame:
         """The name and modification time of each delivery that has a line here."""
-        return {tuple(row) for row in self._scan("versions", _VERSIONS).collect()}
+        return self._scan("versions", _VERSIONS)
 
     def append(self, lines: DataFrame) -> int:
         """Add the lines of versions that are not archived yet, and return how many were written."""

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlake.errors import IncompleteOutputError
-from holdlake.functions.days import DayRange, day_label, div
-from holdlake.functions.text import csv_line, join_fields
+from holdlake.functions.days import DayRange, day_label
+from holdlake.functions.text import csv_line, join_fields, with_spare_mark
 from holdlake.schema import BACKUP_LINES, HOLD_COLUMNS
-from holdlake.sources.editions import Editions
-from holdlake.sources.filesystem import FileSystem, literal_path
-from holdlake.sources.frames import empty_frame
-from holdlake.sources.parts import LINES_PER_PART, assemble, write_parts
+from holdlake.sources.editions import Editions, is_edition
+from holdlake.sources.filesystem import FileSystem
+from holdlake.sources.frames import empty_frame, text_frame
+from holdlake.sources.parts import assemble, write_parts
+
+# Spark's increasing ids count a task's rows from a multiple of this.
+_IDS_PER_TASK = 1 << 33
 
 
 def backup_name(milestone: int) -> str:
@@ -22,22 +25,30 @@ def backup_name(milestone: int) -> str:
 
 def export_delimited(holds: DataFrame, folder: str) -> None:
     """Dump holds into a new folder: twelve fields a line, null as nothing, no header or quotes."""
-    holds.select(join_fields(HOLD_COLUMNS)).write.text(folder)
+    lines = holds.select(join_fields(HOLD_COLUMNS), F.monotonically_increasing_id())
+    guarded = with_spare_mark(F.col("text"), opens_file=F.col("id") % _IDS_PER_TASK == 0)
+    lines.toDF("text", "id").select(guarded).write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def scan_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The ``line_text`` of all files below ``folder``."""
-    return spark.read.text(literal_path(folder), recursiveFileLookup=True).toDF("line_text")
+    return text_frame(spark, [folder]).toDF("line_text")
 
 
 def scan_backups(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every ``.bak`` file or folder below ``folder``, with the backup's name."""
-    if not FileSystem(spark, folder).exists(folder):
+    """The lines of every ``.bak`` file or folder below ``folder``, with the backup's name.
+
+    A backup that a purge did not finish, or that failed its check, is left out.
+    """
+    checked = {edition.path.rpartition("/")[2] for edition in Editions(spark, folder).finished()}
+    names = [entry.name for entry in FileSystem(spark, folder).entries(folder)]
+    paths = [f"{folder}/{name}" for name in names if name in checked or not is_edition(name)]
+    if not paths:
         return empty_frame(spark, BACKUP_LINES)
     encoded = F.regexp_extract("_metadata.file_path", r"/([^/]*\.bak)(?:/part-[^/]*)?\z", 1)
     name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return (
-        spark.read.text(literal_path(folder), recursiveFileLookup=True)
+        text_frame(spark, paths)
         .where(encoded != "")
         .select(name.alias("backup_name"), F.col("value").alias("line_text"))
     )
@@ -49,24 +60,20 @@ def report_line(columns: Iterable[str]) -> Column:
 
 
 def write_report_csv(
-    report: DataFrame,
-    folder: str,
-    name: str,
-    columns: Mapping[str, str],
-    period: DayRange,
-    lines_per_part: int = LINES_PER_PART,
+    report: DataFrame, folder: str, name: str, columns: Mapping[str, str], period: DayRange
 ) -> str:
     """Write a report in ``row_no`` order as one CSV file, and return the file's path.
 
     ``columns`` maps each column to its header cell. The header ends with the period's two days.
-    A report of millions of lines becomes a folder whose parts, in name order, make up the file.
+    A report has one row per combination of codes, however large the data, so one task writes it.
     """
     spark = report.sparkSession
     header = ",".join([*columns.values(), day_label(period.start), day_label(period.end)])
     lines = (
         report.select(F.col("row_no").alias("place"), report_line(columns).alias("text"))
         .union(spark.range(1, numPartitions=1).withColumn("text", F.lit(header)))
-        .withColumn("part", F.format_string("%012d", div("place", lines_per_part)))
+        .withColumn("part", F.lit("report"))
+        .repartition(1)
     )
     fs = FileSystem(spark, folder)
     with Editions(spark, f"{folder}/{name}").new(f"{period.start}_{period.end}") as edition:

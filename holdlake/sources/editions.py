@@ -28,6 +28,11 @@ class Edition(NamedTuple):
     path: str
 
 
+def is_edition(name: str) -> bool:
+    """Whether a folder is named like an edition, finished or not."""
+    return bool(_NAME.fullmatch(name))
+
+
 class Editions:
     """The editions below one folder. One job at a time may write to it."""
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -56,6 +57,25 @@ class FileSystem:
                 found.append(Entry(name, status.isDirectory(), status.getModificationTime()))
         return sorted(found)
 
+    def files_below(self, folder: str) -> dict[str, int]:
+        """The path and modification time of each file that Spark would read in ``folder``."""
+        found = {}
+        for entry in self.entries(folder):
+            path = f"{folder}/{entry.name}"
+            found |= self.files_below(path) if entry.is_folder else {path: entry.modified_ms}
+        return found
+
+    def can_read(self, path: str) -> bool:
+        """Whether a file, or every file below a folder, opens and yields its first byte."""
+        try:
+            is_folder = self._fs.getFileStatus(self._path(path)).isDirectory()
+            for file in self.files_below(path) if is_folder else [path]:
+                with closing(self._fs.open(self._path(file))) as stream:
+                    stream.read()
+        except Py4JJavaError:
+            return False
+        return True
+
     def modified_ms(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 

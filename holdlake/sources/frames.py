@@ -13,6 +13,13 @@ from holdlake.session import at_most
 from holdlake.sources.filesystem import FileSystem, literal_path
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PLAIN_FILES = {
+    "recursiveFileLookup": True,
+    "__globPaths__": False,
+    # Local checksums would refuse a mended file, and any file with a colon in its name.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -46,6 +53,12 @@ def parquet_frame(
         return reader.schema(schema).parquet(*map(literal_path, paths))
 
 
+def text_frame(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of all files at or below ``paths``, whatever characters their names hold."""
+    with batched_listing(spark):
+        return spark.read.options(**_PLAIN_FILES).text(list(paths))
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with at most one task per core while a reader is opened.
 

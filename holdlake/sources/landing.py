@@ -2,11 +2,11 @@
 
 A *delivery* is a ``.lst`` file at any depth below the folder. One that is too large to be written
 by a single task is a ``.lst`` folder with a ``_SUCCESS`` marker, whose part files make up its text
-in path order. Several versions of a name lie in different subfolders.
+in path order. Its time is that of its newest file, so editing any part makes a new version, just
+as editing a single file does.
 """
 
 import hashlib
-import logging
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -15,24 +15,29 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdlake.functions.text import ACTIVITY_PREFIX, ACTIVITY_SUFFIX, batch_date
+from holdlake.functions.text import (
+    ACTIVITY_PREFIX,
+    ACTIVITY_SUFFIX,
+    BYTE_ORDER_MARK,
+    batch_date,
+    with_spare_mark,
+)
 from holdlake.operators.ordering import rows_before
+from holdlake.operators.parsing import check_activity, text_fault
 from holdlake.operators.sizing import as_lookup
-from holdlake.schema import DELIVERIES, INTEGER, TEXT, struct_of
+from holdlake.schema import DELIVERIES, INTEGER, TEXT, VERSION_COLUMNS, struct_of
 from holdlake.scratch import materialize
-from holdlake.session import shuffle_width
-from holdlake.sources.editions import Editions
-from holdlake.sources.filesystem import FileSystem, literal_path
-from holdlake.sources.frames import batched_listing, empty_frame, file_stream, local_frame
+from holdlake.session import at_most, shuffle_width
+from holdlake.sources.editions import Editions, is_edition
+from holdlake.sources.filesystem import FileSystem
+from holdlake.sources.frames import empty_frame, local_frame, text_frame
 from holdlake.sources.parts import LINES_PER_PART, assemble, part_of, write_parts
 
-log = logging.getLogger(__name__)
-
 COMPLETE_MARKER = "_SUCCESS"
 
 _EPOCH = datetime(1970, 1, 1)
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _SCANNED = struct_of(path=TEXT, split_start=INTEGER, line_text=TEXT)
+_MARKED_LINES = "marked"
 
 
 class Delivery(NamedTuple):
@@ -47,6 +52,19 @@ class Delivery(NamedTuple):
         return self.file_name, self.modified_at
 
 
+class Intake(NamedTuple):
+    """Deliveries that have been read for a load.
+
+    ``lines`` are numbered and have their ``reject_reason``. The ``line_count`` of a file's
+    ``splits`` adds up to its own. The ``unreadable`` deliveries have neither.
+    """
+
+    deliveries: Sequence[Delivery]
+    unreadable: Sequence[Delivery]
+    lines: DataFrame
+    splits: DataFrame
+
+
 class Landing:
     """The deliveries below ``root``."""
 
@@ -66,88 +84,143 @@ class Landing:
         """The deliveries as a table."""
         return local_frame(self.spark, deliveries, DELIVERIES)
 
-    def read(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """Every physical line of the deliveries, with its delivery, batch date and ``line_id``."""
-        return self.number(self.scan(deliveries), deliveries)
+    def unlisted(self, deliveries: Sequence[Delivery], versions: DataFrame) -> list[Delivery]:
+        """The deliveries whose version is not among ``versions``, which Spark looks through."""
+        if not deliveries:
+            return []
+        unknown = self.describe(deliveries).join(versions, list(VERSION_COLUMNS), "anti")
+        return sorted(Delivery(*row) for row in unknown.select(*Delivery._fields).collect())
+
+    def can_read(self, delivery: Delivery) -> bool:
+        """Whether every file of a delivery can be opened."""
+        return self._fs.can_read(f"{self.root}/{delivery.file_id}")
 
     def scan(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """The lines of the deliveries, each with the file split that it was read from."""
         if not deliveries:
             return empty_frame(self.spark, _SCANNED)
-        paths = [literal_path(f"{self.root}/{delivery.file_id}") for delivery in deliveries]
-        with batched_listing(self.spark):
-            return _with_split(self.spark.read.text(paths, recursiveFileLookup=True))
+        paths = [f"{self.root}/{delivery.file_id}" for delivery in deliveries]
+        return text_frame(self.spark, paths).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
+        )
+
+    def read(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """Every physical line of the deliveries, with its delivery, batch date and ``line_id``."""
+        lines, _ = self._number(self.scan(deliveries), deliveries)
+        return lines
+
+    def take(self, deliveries: Sequence[Delivery]) -> Intake:
+        """Read deliveries for a load. Each line is checked once, as it comes off its file."""
+        unreadable = [found for found in deliveries if not self.can_read(found)]
+        readable = [found for found in deliveries if found not in unreadable]
+        scanned = self.scan(readable).withColumn("fault", text_fault())
+        lines, splits = self._number(scanned, readable)
+        checked = check_activity(lines, known_fault=F.col("fault")).drop("fault")
+        return Intake(readable, unreadable, checked, splits.select("file_id", "line_count"))
+
+    def write(
+        self,
+        lines: DataFrame,
+        targets: Mapping[str | int, Delivery],
+        lines_per_part: int = LINES_PER_PART,
+    ) -> None:
+        """Write numbered lines as deliveries; ``targets`` says what each ``file_id`` becomes.
 
-    def watch(self) -> DataFrame:
-        """Like ``scan``, as a stream of the files that appear."""
-        text = _with_split(file_stream(self.spark, self.root).text(self.root))
-        return text.where(F.col("path").contains(f"/{ACTIVITY_PREFIX}"))
+        Executors write the text in a hidden folder. Each delivery then appears by one rename.
+        """
+        if not targets:
+            return
+        text = _in_parts(lines.where(F.col("file_id").isin(list(targets))), lines_per_part)
+        owners = {hashlib.sha256(str(file_id).encode()).hexdigest(): file_id for file_id in targets}
+        self._deliver(text.repartition(shuffle_width(self.spark), "part"), targets, owners)
 
-    def number(self, scanned: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-        """Number lines that come straight from a scan, leaving out those of other files.
+    def copy(self, source: "Landing", targets: Mapping[Delivery, Delivery]) -> None:
+        """Copy deliveries of ``source`` split by split, in one pass and without a shuffle."""
+        if not targets:
+            return
+        renamed = {original.file_id: target for original, target in targets.items()}
+        scanned = source.scan(list(targets))
+        # Spark would otherwise split even small files, only to keep all cores busy.
+        with at_most(self.spark, "spark.sql.files.minPartitionNum", 1):
+            held_back = self._deliver(splits_as_parts(scanned), renamed, source._files_of(scanned))
+        if held_back:
+            again = [original for original in targets if original.file_id in held_back]
+            self.write(source.read(again), held_back)
+
+    def _files_of(self, scanned: DataFrame) -> dict[str, str]:
+        """The handle of each file that a scan reads, in path order, with its ``file_id``."""
+        paths = local_frame(self.spark, zip(sorted(scanned.inputFiles())), struct_of(path=TEXT))
+        return dict(paths.select(_path_handle(), self._file_id_of("path")).collect())
+
+    def _number(
+        self, scanned: DataFrame, deliveries: Sequence[Delivery]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The numbered lines of a scan, and its splits.
 
         A task reads a split in order, so a line's number is its place in its split plus the
         lines of all earlier splits: a huge file is numbered in parallel, without a sort. The scan
         is written down first, which also gives all later steps the same text if a file changes.
         """
+        split = ["path", "split_start"]
         placed = materialize(scanned.withColumn("_place", F.monotonically_increasing_id()))
-        before = rows_before(["file_id"], ["path", "split_start"], "size")
+        before = rows_before(["file_id"], split, "line_count")
         splits = as_lookup(
-            placed.groupBy("path", "split_start")
-            .agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
+            placed.groupBy(*split)
+            .agg(F.count("*").alias("line_count"), F.min("_place").alias("first_place"))
             .withColumn("file_id", self._file_id_of("path"))
             .withColumn("_shift", before - F.col("first_place") + 1)
             .join(self.describe(deliveries), "file_id")
             .withColumn("date_inserted", batch_date("file_name"))
         )
         line_id = (F.col("_place") + F.col("_shift")).alias("line_id")
-        numbered = placed.join(splits, ["path", "split_start"])
-        return numbered.select(*DELIVERIES.names, "date_inserted", line_id, "line_text")
+        kept = [*DELIVERIES.names, "date_inserted", line_id, *scanned.drop(*split).columns]
+        return placed.join(splits, split).select(*kept), splits
 
-    def write(
-        self,
-        lines: DataFrame,
-        targets: Mapping[str | int, Delivery],
-        lines_per_part: int = LINES_PER_PART,
-    ) -> None:
-        """Write numbered lines as deliveries; ``targets`` says what each ``file_id`` becomes.
+    def _deliver(self, text: DataFrame, targets: Mapping, owners: Mapping[str, str | int]) -> dict:
+        """Write parts and publish their deliveries. Returns the targets that were held back.
 
-        Executors write the text in a hidden folder. Each delivery then appears by one rename.
+        A part's name starts with a handle. ``owners`` lists those in order, with their ``file_id``.
         """
-        if not targets:
-            return
-        text, parts = _in_parts(lines, lines_per_part), defaultdict(list)
+        by_handle, parts, held_back = {handle: [] for handle in owners}, defaultdict(list), {}
         with self._fs.working_folder(self.root) as drafts:
-            written = write_parts(text, f"{drafts}/parts", shuffle_width(self.spark))
-            for part, path in written.items():
-                parts[part.partition("_")[0]].append(path)
-            for file_id, target in targets.items():
-                handle = hashlib.sha256(str(file_id).encode()).hexdigest()
-                self._publish(parts[handle], f"{drafts}/{handle}", target)
+            for part, path in write_parts(text, f"{drafts}/parts").items():
+                handle, _, name = part.partition("_")
+                by_handle[handle].append(path)
+                if name.endswith(_MARKED_LINES):
+                    held_back[owners[handle]] = targets[owners[handle]]
+            for handle, paths in by_handle.items():
+                parts[owners[handle]] += paths
+            for number, (file_id, target) in enumerate(targets.items()):
+                if file_id not in held_back:
+                    self._publish(parts[file_id], f"{drafts}/{number}", target)
+        return held_back
 
     def _publish(self, parts: list[str], draft: str, target: Delivery) -> None:
-        assemble(self._fs, parts, draft)
-        dated = f"{draft}/{COMPLETE_MARKER}" if len(parts) > 1 else draft
+        files = assemble(self._fs, parts, draft)
         if len(parts) != 1:
-            self._fs.touch(dated)
-        self._fs.set_modified(dated, (target.modified_at - _EPOCH) // timedelta(milliseconds=1))
+            files.append(f"{draft}/{COMPLETE_MARKER}" if parts else draft)
+            self._fs.touch(files[-1])
+        for path in files:
+            self._fs.set_modified(path, (target.modified_at - _EPOCH) // timedelta(milliseconds=1))
         self._fs.publish(draft, f"{self.root}/{target.file_id}")
 
     def _walk(self, folder: str) -> Iterator[Delivery]:
-        editions = Editions(self.spark, folder).finished()
-        if editions:
-            yield from self._walk(editions[-1].path)
+        entries = self._fs.entries(folder)
+        if any(entry.is_folder and is_edition(entry.name) for entry in entries):
+            for latest in Editions(self.spark, folder).finished()[-1:]:
+                yield from self._walk(latest.path)
             return
-        for entry in self._fs.entries(folder):
+        for entry in entries:
             path = f"{folder}/{entry.name}"
-            if ":" in entry.name:
-                log.warning("skipped %s: Hadoop cannot open a name with a colon", path)
-            elif not entry.name.endswith(ACTIVITY_SUFFIX):
+            if not entry.name.endswith(ACTIVITY_SUFFIX):
                 yield from self._walk(path) if entry.is_folder else ()
             elif not entry.is_folder:
                 yield self._delivery(path, entry.modified_ms)
-            elif self._fs.exists(f"{path}/{COMPLETE_MARKER}"):
-                yield self._delivery(path, self._fs.modified_ms(f"{path}/{COMPLETE_MARKER}"))
+            elif self._fs.exists(marker := f"{path}/{COMPLETE_MARKER}"):
+                times = [self._fs.modified_ms(marker), *self._fs.files_below(path).values()]
+                yield self._delivery(path, max(times))
 
     def _delivery(self, path: str, modified_ms: int) -> Delivery:
         modified_at = _EPOCH + timedelta(milliseconds=modified_ms)
@@ -166,23 +239,31 @@ def scan_activity_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read(landing.deliveries()).drop("date_inserted")
 
 
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+def splits_as_parts(scanned: DataFrame) -> DataFrame:
+    """Scanned lines, ready to be written as one part per split.
+
+    A line that starts with a byte order mark can be written only if its number is known. Such
+    lines are put aside, which holds their delivery back.
+    """
+    aside = F.when(F.col("line_text").startswith(BYTE_ORDER_MARK), _MARKED_LINES)
+    return scanned.select(
+        F.concat_ws("_", _path_handle(), F.lpad("split_start", 19, "0"), aside).alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("line_text").alias("text"),
     )
 
 
+def _path_handle() -> Column:
+    """A file's URI as a plain word, whether or not it spells out an empty host."""
+    return F.hex(F.xxhash64(F.replace("path", F.lit(":///"), F.lit(":/"))))
+
+
 def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    place, text = F.col("line_id") - 1, F.col("line_text")
-    handle = F.sha2(F.col("file_id").cast("string"), 256)
+    place = F.col("line_id") - 1
     number = part_of(place, lines_per_part)
     opens_part = (place == 0) | (number != part_of(place - 1, lines_per_part))
-    # Readers drop one byte order mark at the start of a file, so one that is data needs a spare.
-    at_risk = text.startswith(_BYTE_ORDER_MARK) & opens_part
     return lines.select(
-        F.concat_ws("_", handle, number).alias("part"),
+        F.concat_ws("_", F.sha2(F.col("file_id").cast("string"), 256), number).alias("part"),
         place.alias("place"),
-        F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text).alias("text"),
+        with_spare_mark(F.col("line_text"), opens_part).alias("text"),
     )

@@ -17,15 +17,14 @@ def part_of(place: Column, lines_per_part: int = LINES_PER_PART) -> Column:
     return F.lpad(growing_block(place, LINES_IN_FIRST_PART, lines_per_part).cast("string"), 19, "0")
 
 
-def write_parts(lines: DataFrame, folder: str, tasks: int | None = None) -> dict[str, str]:
+def write_parts(lines: DataFrame, folder: str) -> dict[str, str]:
     """Write one file per ``part``, with its ``text`` in the order of ``place``.
 
-    Returns the path of each part, sorted by the parts' names, which must be plain words.
-    Adaptive execution chooses the number of ``tasks`` unless it is given.
+    Each part's lines must lie in one partition. Returns the path of each part, sorted by the
+    parts' names, which must be plain words.
     """
-    grouped = lines.repartition(tasks, "part") if tasks else lines.repartition("part")
     (
-        grouped.sortWithinPartitions("part", "place")
+        lines.sortWithinPartitions("part", "place")
         .select("part", "text")
         .write.partitionBy("part")
         .option("maxRecordsPerFile", 0)
@@ -38,7 +37,9 @@ def write_parts(lines: DataFrame, folder: str, tasks: int | None = None) -> dict
     return paths
 
 
-def assemble(fs: FileSystem, parts: Sequence[str], target: str) -> None:
-    """Make freshly written parts the file ``target``, or a folder of that name if they are many."""
-    for number, part in enumerate(parts):
-        fs.publish(part, f"{target}/part-{number:012d}.txt" if len(parts) > 1 else target)
+def assemble(fs: FileSystem, parts: Sequence[str], target: str) -> list[str]:
+    """Make fresh parts the file ``target``, or a folder of that name, and return their paths."""
+    paths = [f"{target}/part-{n:012d}.txt" if len(parts) > 1 else target for n in range(len(parts))]
+    for part, path in zip(parts, paths):
+        fs.publish(part, path)
+    return paths

@@ -39,6 +39,7 @@ _DELETED_THROUGH = "deleted_through_"
 _PARTITION = "date_inserted="
 # Written when a store is created: its columns, and where the rows lie that it was cloned from.
 _DEFINITION = "_table.json"
+FULL_CODES_MARKER = "_full_codes"
 
 # Besides the twelve columns that readers get, a row records its source file and its append.
 _WITH_ORIGIN = StructType([*HOLDS, *struct_of(origin=TEXT)])
@@ -95,6 +96,16 @@ class HoldStore:
             self._define(folder)
         return True
 
+    @property
+    def full_codes(self) -> bool:
+        """Whether lines are stored with their codes at full length, and not clipped."""
+        return self._fs.exists(f"{self.path}/{FULL_CODES_MARKER}")
+
+    def keep_full_codes(self) -> None:
+        """Let every later load, rebuild and repair store codes at full length."""
+        if not self.full_codes:
+            self._fs.touch(f"{self.path}/{FULL_CODES_MARKER}")
+
     def create_as_clone(self, source: str) -> None:
         """Create a store that holds the rows of ``source``, a store or a Parquet table of holds.
 
@@ -111,6 +122,8 @@ class HoldStore:
             datasets = [_Dataset(original.path, False, sorted(batches))]
         with self._editions.new(_CREATED) as folder:
             self._define(folder, datasets)
+            if original.exists() and original.full_codes:
+                self.keep_full_codes()
 
     def replace_with(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content in one step, keeping their partitioning and order."""

@@ -38,6 +38,11 @@ class Tables:
         """Closed holds."""
         return self._lake.store.read() if self._lake else self._scan("hold_history", schema.HOLDS)
 
+    @property
+    def full_codes(self) -> bool:
+        """Whether ``holds`` have their codes at full length."""
+        return bool(self._lake) and self._lake.store.full_codes
+
     @property
     def holds_path(self) -> str:
         """Where ``holds`` lie."""

@@ -6,24 +6,29 @@ from holdlake.functions.days import utc_now
 from holdlake.lake import Lake
 from holdlake.plans.load import ARRIVAL_ORDER
 from holdlake.plans.nightly import take_in
+from holdlake.sources.landing import Delivery
 from holdlake.streaming.runner import StreamJob
 
 
-def ingest_new_files(lake: Lake, *, clip: bool = True) -> StreamJob:
-    """The nightly cycle's load, archive and log steps, for each micro-batch of landed files.
+def ingest_new_files(lake: Lake) -> StreamJob:
+    """The nightly cycle's load, archive and log steps, for the files that each micro-batch finds.
 
-    Each step ignores what it has done before, so a replayed micro-batch adds nothing. As with any
-    file stream, a delivery must appear in one step and under a path that has not been used yet;
-    ``fetch_files`` lands files that way. A file mended in place is left to the nightly cycle.
+    Spark's file source knows a file by its path alone. It would take the parts of a delivery before
+    the last has landed, and never see a mended version. The stream therefore only sets the pace,
+    and progress is the load log's: a complete delivery is read whole, once per name and time.
+    Each step ignores what it has done before, so a replayed micro-batch adds nothing.
     """
     lake.store.require()
-    landing = lake.landing
+    settled: set[Delivery] = set()
 
-    def ingest(scanned: DataFrame, _batch_id: int) -> None:
-        landed = landing.deliveries()
-        lines = landing.number(scanned, landed)
-        in_batch = {row.file_id for row in lines.select("file_id").distinct().collect()}
-        arrived = [delivery for delivery in landed if delivery.file_id in in_batch]
-        take_in(lake, arrived, lines, utc_now(), order_by=ARRIVAL_ORDER, clip=clip)
+    def ingest(_tick: DataFrame, _batch_id: int) -> None:
+        nonlocal settled
+        landed = set(lake.landing.deliveries())
+        if arrived := lake.unhandled(sorted(landed - settled)):
+            intake = lake.landing.take(arrived)
+            take_in(lake, intake, utc_now(), order_by=ARRIVAL_ORDER)
+            landed.difference_update(intake.unreadable)
+        settled = landed
 
-    return StreamJob(landing.watch(), ingest, f"{lake.root}/_ingest_progress")
+    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return StreamJob(ticks, ingest, f"{lake.root}/_ingest_ticks")

@@ -14,7 +14,7 @@ from holdlake.plans.purge import count_purgeable
 from holdlake.plans.reports import publish_holds_report
 from holdlake.schema import CODE_WIDTHS, KEY_COLUMNS, REQUIRED_COLUMNS
 from holdlake.scratch import scratch_path
-from holdlake.sources.captured import listed_lines, numbered_lines
+from holdlake.sources.captured import activity_only, numbered_lines
 from holdlake.sources.delimited import scan_dump
 from holdlake.sources.tables import Tables
 
@@ -34,10 +34,12 @@ def waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def waiting_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, step 2: the files and lines that go to each batch; null for names without a date."""
     tables = Tables(spark, data_dir)
+    line_count = F.coalesce(F.sum("count"), F.lit(0))
     return (
-        listed_lines(tables.activity_files, tables.activity_lines)
+        activity_only(tables.activity_files)
+        .join(tables.activity_lines.groupBy("file_id").count(), "file_id", "left")
         .groupBy(batch_date("file_name").alias("date_inserted"))
-        .agg(F.countDistinct("file_id").alias("file_count"), F.count("*").alias("line_count"))
+        .agg(F.count("*").alias("file_count"), line_count.alias("line_count"))
     )
 
 

@@ -1,5 +1,6 @@
 """What each traced step returns, in DuckDB SQL. The tests compare the two."""
 
+from holdlake.functions.sql import BATCH_DATE, IS_ACTIVITY_FILE
 from holdlake.operators.sql import COLUMNS, LOADABLE_LINES, PARSED_LINES, first_by, unstored
 from holdlake.plans.sql import HOLDS_REPORT
 
@@ -14,8 +15,10 @@ STORED_HOLDS = f"SELECT {COLUMNS} FROM hold_history"
 WAITING_LINES = f"SELECT file_id, file_name, modified_at, line_id, line_text FROM ({PARSED_LINES})"
 
 WAITING_BATCHES = f"""
-SELECT date_inserted, count(DISTINCT file_id) AS file_count, count(*) AS line_count
-FROM ({PARSED_LINES}) GROUP BY date_inserted"""
+SELECT {BATCH_DATE} AS date_inserted, count(DISTINCT file_id) AS file_count,
+       count(line_text) AS line_count
+FROM activity_files LEFT JOIN activity_lines USING (file_id)
+WHERE {IS_ACTIVITY_FILE} GROUP BY 1"""
 
 LINE_FIELDS = f"""
 SELECT file_id, line_id, CAST(unnest(range(1, len(f) + 1)) AS INTEGER) AS field_no,

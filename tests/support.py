@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import stat
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -45,7 +46,10 @@ _ORDINARY_HOLD = {
 
 def data_folder(name: str) -> str:
     """A folder of sample tables, such as ``sf0.01``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(root, name)
 
 
 def hold(**changes) -> tuple:
@@ -76,6 +80,16 @@ def deliver(
     return path
 
 
+def deliver_unreadable(folder, name: str) -> Path:
+    """Put a socket node in the place of an activity file. Not even the superuser can open it."""
+    path = deliver(folder, name, [])
+    modified = path.stat().st_mtime
+    path.unlink()
+    os.mknod(path, stat.S_IFSOCK)
+    os.utime(path, (modified, modified))
+    return path
+
+
 def files_below(folder) -> dict[str, bytes]:
     """The content of every file below ``folder``, by path."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

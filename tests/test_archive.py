@@ -2,6 +2,9 @@ from datetime import datetime
 from pathlib import Path
 
 from holdlake.plans.archive import archive_raw, rebuild_store, repair_store, unpack_archive
+from holdlake.plans.load import load_activity
+from holdlake.schema import ARCHIVE_LINES
+from holdlake.sources.frames import local_frame
 from holdlake.sources.landing import Landing
 from holdlake.sources.store import HoldStore
 from tests.deliveries import LINE_COUNT, LOADED_ROWS, deliver_mixed_files
@@ -54,9 +57,23 @@ def test_unpacked_files_equal_the_delivered_ones(spark, lake, tmp_path):
     deliver_mixed_files(lake.landing.root)
     archive_raw(lake, MARCH)
     folder = Landing(spark, str(tmp_path / "unpacked"))
-    written = unpack_archive(lake.archive.read(), folder)
-    assert len(written) == 4
+    written, refused = unpack_archive(lake.archive.read(), folder)
+    assert (len(written), refused) == (4, [])
     for delivery in written:
         original = Path(lake.landing.root, delivery.file_name)
         assert Path(folder.root, delivery.file_id).read_bytes() == original.read_bytes()
-    assert unpack_archive(lake.archive.read(), folder) == []
+    assert unpack_archive(lake.archive.read(), folder) == ([], [])
+
+
+def test_lines_after_a_gap_keep_their_keys_when_unpacked_and_loaded(spark, lake):
+    numbers = {"20180111": [1, 2, 5], "20180112": [0, 1], "20180113": [2**40]}
+    branch = "\N{BYTE ORDER MARK}EAST"
+    archived = [
+        (f"Holds_activity_for_{day}.lst", MARCH, APRIL, number, line(pickup_library=branch))
+        for day in numbers
+        for number in numbers[day]
+    ]
+    written, refused = unpack_archive(local_frame(spark, archived, ARCHIVE_LINES), lake.landing)
+    assert (len(written), len(refused)) == (1, 2)
+    load_activity(lake)
+    assert rows(lake.store.read()) == [hold(pickup_library=branch, line_id=n) for n in (1, 2, 5)]

@@ -2,8 +2,8 @@ from datetime import datetime
 
 from holdlake.schema import INTEGER, TEXT, struct_of
 from holdlake.sources.frames import local_frame
-from holdlake.sources.landing import Delivery, Landing, scan_activity_files
-from tests.support import deliver, rows, settings
+from holdlake.sources.landing import Delivery, Landing, scan_activity_files, splits_as_parts
+from tests.support import deliver, plan_of, rows, settings
 
 NUMBERED = struct_of(file_id=INTEGER, line_id=INTEGER, line_text=TEXT)
 
@@ -33,7 +33,7 @@ def test_any_line_ending_is_accepted(spark, tmp_path):
 
 
 def test_odd_names_and_versions_are_kept_apart(spark, tmp_path):
-    folder, name = tmp_path / "in [box].lst", "20200301 a+b%20[1]{x}*#.lst"
+    folder, name = tmp_path / "in [box].lst", "20200301 10:30 a+b%20[1]{x}*#.lst"
     first, second = datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 9)
     deliver(folder, name, ["first"], first)
     deliver(folder / "day=2", name, ["second"], second)
@@ -44,10 +44,18 @@ def test_odd_names_and_versions_are_kept_apart(spark, tmp_path):
     ]
 
 
-def test_a_name_that_cannot_be_opened_does_not_stop_the_others(spark, tmp_path):
-    deliver(tmp_path, "20200301 12:30.lst", ["unreachable"])
-    deliver(tmp_path, "20200302.lst", ["fine"])
-    assert rows(scan_activity_files(spark, str(tmp_path)), "line_text") == [("fine",)]
+def test_a_copy_has_the_same_lines_and_times_and_needs_no_shuffle(spark, tmp_path):
+    source, landing = Landing(spark, f"{tmp_path}/source"), Landing(spark, f"{tmp_path}/landing")
+    deliver(source.root, "20200301 12:30 [a]+%20\u00e9.lst", map(str, range(3000)))
+    deliver(source.root, "20200302.lst", ["\N{BYTE ORDER MARK}" * 2 + "x"] * 1000)
+    deliver(source.root, "20200303.lst", [])
+    offered = source.deliveries()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        landing.copy(source, dict(zip(offered, offered)))
+    assert landing.deliveries() == offered
+    assert rows(landing.read(offered)) == rows(source.read(offered))
+    assert landing.read(offered).count() == 4000
+    assert "Exchange" not in plan_of(splits_as_parts(source.scan(offered)))
 
 
 def test_a_delivery_in_parts_counts_only_once_it_is_complete(spark, tmp_path):

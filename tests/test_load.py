@@ -8,7 +8,7 @@ from holdlake.lake import Lake
 from holdlake.plans.load import insert_typed, load_activity
 from holdlake.sources.store import HoldStore
 from tests.deliveries import LOADED_ROWS, deliver_mixed_files
-from tests.support import deliver, files_below, hold, in_order, line, rows
+from tests.support import deliver, deliver_unreadable, files_below, hold, in_order, line, rows
 
 
 def test_good_lines_load_and_bad_ones_are_accounted_for(lake):
@@ -52,13 +52,23 @@ def test_nothing_loads_without_a_store(spark, tmp_path):
     assert files_below(tmp_path) == before
 
 
+def test_an_unreadable_file_fails_and_does_not_stop_the_others(lake):
+    deliver_unreadable(lake.landing.root, "20180110.lst")
+    deliver(lake.landing.root, "20180111 10:30.lst", [line()])
+    result = load_activity(lake)
+    assert (result.files, result.failed_files) == (2, 1)
+    assert rows(result.summary, "line_count", "load_status") == [(0, "failed"), (1, "ok")]
+    assert rows(lake.store.read()) == [hold()]
+
+
 def test_an_empty_landing_folder_is_no_error(lake):
     assert load_activity(lake).files == 0
 
 
 def test_codes_can_be_stored_at_full_length(lake):
     deliver(lake.landing.root, "20180111.lst", [line(pickup_library="SOUTHWEST")])
-    load_activity(lake, clip=False)
+    lake.keep_full_codes()
+    load_activity(lake)
     assert rows(lake.store.read()) == [hold(pickup_library="SOUTHWEST")]
 
 

@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 
 from holdlake.errors import InvalidArgumentError
+from holdlake.plans.archive import rebuild_store
 from holdlake.plans.nightly import files_to_repair, run_nightly
+from holdlake.sources.store import HoldStore
 from tests.deliveries import LINE_COUNT, LOADED_ROWS, deliver_mixed_files
-from tests.support import deliver, files_below, line, rows
+from tests.support import deliver, deliver_unreadable, files_below, line, rows, settings
 
 NIGHT, NEXT_NIGHT = datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 9, 2, 30)
 
@@ -45,14 +47,37 @@ def test_no_file_is_marked_done_before_it_is_archived(lake, source, monkeypatch)
     assert rows(lake.store.read()) == LOADED_ROWS
 
 
-def test_a_failed_file_can_be_mended_where_it_landed(lake, source):
-    deliver(source, "20200301.lst", [line(), "torn"])
-    run_nightly(lake, source, NIGHT)
+@pytest.mark.parametrize("size", [2, 100_001])
+def test_a_failed_file_of_any_size_can_be_mended_where_it_landed(spark, lake, source, size):
+    deliver(source, "20200301.lst", [line()] * (size - 1) + ["torn"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        run_nightly(lake, source, NIGHT)
     (failed,) = files_to_repair(lake).collect()
-    Path(lake.landing.root, failed.file_id).write_text(f"{line()}\n{line(item_type='MENDED')}\n")
+    landed = Path(lake.landing.root, failed.file_id)
+    last = max(landed.glob("part-*")) if size > 2 else landed
+    last.write_text(last.read_text().replace("torn", line(item_type="MENDED")))
 
-    assert run_nightly(lake, source, NEXT_NIGHT).status == "ok"
-    assert rows(lake.store.read(), "line_id", "item_type") == [(1, "BOOK"), (2, "MENDED")]
+    cycle = run_nightly(lake, source, NEXT_NIGHT)
+    assert (cycle.status, cycle.archived_lines) == ("ok", size)
+    assert rows(cycle.load.added, "line_id", "item_type") == [(size, "MENDED")]
+    assert rows(files_to_repair(lake)) == []
+    rebuilt = HoldStore(spark, f"{lake.root}/rebuilt")
+    rebuild_store(rebuilt, lake.archive.read())
+    assert rebuilt.read().count() == lake.store.read().count() == size
+    assert rebuilt.read().exceptAll(lake.store.read()).isEmpty()
+
+
+def test_an_unreadable_file_fails_every_cycle_until_it_can_be_read(lake, source):
+    locked = deliver_unreadable(source, "20200301.lst")
+    for night in (NIGHT, NEXT_NIGHT):
+        assert run_nightly(lake, source, night).status == "failed: 1 of 1 files"
+    assert rows(files_to_repair(lake), "file_name") == [(locked.name,)]
+    assert not lake.archive.exists()
+
+    locked.unlink()
+    deliver(source, "20200301.lst", [line()])
+    cycle = run_nightly(lake, source, NEXT_NIGHT)
+    assert (cycle.status, cycle.load.inserted, cycle.archived_lines) == ("ok", 1, 1)
     assert rows(files_to_repair(lake)) == []
 
 

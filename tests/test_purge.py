@@ -3,8 +3,8 @@ from pathlib import Path
 import pytest
 
 from holdlake.errors import ConcurrentWriteError, IncompleteOutputError, InvalidArgumentError
-from holdlake.plans.purge import back_up, purge, restore_backups
-from holdlake.sources.delimited import scan_backups
+from holdlake.plans.purge import back_up, import_dump, purge, restore_backups
+from holdlake.sources.delimited import export_delimited, scan_backups
 from tests.deliveries import LOADED_ROWS
 from tests.support import files_below, hold, rows
 
@@ -48,6 +48,17 @@ def test_nothing_is_deleted_if_the_backup_could_not_bring_a_row_back(lake, holds
     with pytest.raises(IncompleteOutputError):
         purge(lake, 20200101, confirmed=True)
     assert lake.store.read().count() == 2
+    assert files_below(lake.backups) and scan_backups(lake.spark, lake.backups).isEmpty()
+
+
+def test_a_leading_byte_order_mark_survives_a_purge_and_a_dump(lake, holds_of, tmp_path):
+    stored = [hold(pickup_library="\N{BYTE ORDER MARK}EAST", line_id=n) for n in range(1, 4)]
+    lake.store.append(holds_of(stored))
+    purge(lake, 20200101, confirmed=True)
+    assert rows(restore_backups(lake)) == stored
+    export_delimited(lake.store.read(), str(tmp_path / "dump"))
+    lake.store.create(replace=True)
+    assert rows(import_dump(lake, str(tmp_path / "dump"))) == stored
 
 
 def test_a_row_loaded_during_the_backup_is_not_deleted_unsaved(filled, holds_of, monkeypatch):

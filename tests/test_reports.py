@@ -52,15 +52,13 @@ def test_the_holds_report_is_one_ordered_csv_file(holds, tmp_path):
     assert rows(report.rows, "row_no", "hold_count") == [(1, 0), (2, 1), (3, 2), (4, 1)]
 
 
-def test_a_report_too_long_for_one_task_has_the_same_text_in_parts(spark, holds, tmp_path):
+def test_a_report_that_many_tasks_sorted_is_the_same_single_file(spark, holds, tmp_path):
     whole = reports.publish_holds_report(holds, JANUARY, str(tmp_path))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = order_report(whole.rows.drop("row_no"), reports.HOLD_GROUPS, one_task_rows=1)
-    path = write_report_csv(numbered, str(tmp_path), "long", reports.HOLDS_HEADER, JANUARY, 2)
-    parts = sorted(Path(path).iterdir())
+    path = write_report_csv(numbered, str(tmp_path), "long", reports.HOLDS_HEADER, JANUARY)
     assert rows(numbered) == rows(whole.rows)
-    assert len(parts) == 3
-    assert b"".join(part.read_bytes() for part in parts) == Path(whole.path).read_bytes()
+    assert Path(path).read_bytes() == Path(whole.path).read_bytes()
 
 
 def test_a_report_that_was_not_written_is_an_error(holds, tmp_path, monkeypatch):

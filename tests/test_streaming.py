@@ -65,18 +65,33 @@ def test_a_replayed_ingest_equals_one_batch_load(lake):
 def test_the_first_arrival_wins_and_no_file_is_too_late(lake):
     landing = lake.landing.root
     deliver(landing, "20200301_z.lst", [line(item_type="EARLY")], datetime(2020, 3, 1))
-    finished = deliver(landing, "20200301.lst", [line(), "torn"], datetime(2020, 3, 2))
+    deliver(landing, "20200301.lst", [line(), "torn"], datetime(2020, 3, 2))
     ingest_new_files(lake).catch_up()
 
-    finished.write_text(f"{line(item_type='READ_AGAIN')}\n" * 9)
-    deliver(f"{landing}/mended", "20200301.lst", [line(item_type="MENDED")] * 2)
+    deliver(landing, "20200301_z.lst", [line(item_type="READ_AGAIN")] * 9, datetime(2020, 3, 1))
+    deliver(landing, "20200301.lst", [line(item_type="MENDED")] * 2, datetime(2020, 3, 3))
     deliver(landing, "20100101.lst", [line(item_type="OLD")], datetime(2010, 1, 1))
     ingest_new_files(lake).catch_up()
+    ingest_new_files(lake).catch_up()
     assert rows(lake.store.read(), "date_inserted", "line_id", "item_type") == [
         (20100101, 1, "OLD"),
         (20200301, 1, "EARLY"),
         (20200301, 2, "MENDED"),
     ]
+    assert lake.archive.read().count() == 6 and lake.load_log.read().count() == 4
+
+
+def test_a_delivery_whose_parts_land_in_different_micro_batches_is_loaded_whole(lake):
+    parts, job = Path(lake.landing.root, "Holds_activity_for_20200301.lst"), ingest_new_files(lake)
+    parts.mkdir(parents=True)
+    (parts / "part-0").write_text(f"{line(item_type='A')}\n{line(item_type='B')}\n")
+    job.catch_up()
+    (parts / "part-1").write_text(f"{line(item_type='C')}\n")
+    job.catch_up()
+    assert rows(lake.load_log.read()) == []
+    (parts / "_SUCCESS").touch()
+    job.catch_up()
+    assert rows(lake.store.read(), "line_id", "item_type") == [(1, "A"), (2, "B"), (3, "C")]
 
 
 def test_file_health_turns_failed_when_a_bad_line_arrives(spark, tmp_path, path):
