@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import (
+    CLOCK_SPAN,
     DayRange,
     div,
     is_real_day,
@@ -19,17 +20,20 @@ from holdlake.functions.days import (
 from holdlake.operators.filters import filled_in
 from holdlake.operators.joins import join_checkout_items
 
-# A month with less than this part of the median month's checkouts was recorded only in part.
-COMPLETE_MONTH = 0.5
-# A month with more than this multiple of them counts as it is, but is not learned from.
-INFLATED_MONTH = 3
+# Holidays and weekends may keep all branches shut for this long at either end of a month.
+QUIET_DAYS = 4
 STANDARD_ERRORS = 2
+# For normal noise: its deviation per median absolute deviation, and a median's error per a mean's.
+_DEVIATIONS_PER_MAD, _MEDIAN_PENALTY = 1.4826, 1.2533
 
 
 def monthly_volumes(
     holds: DataFrame, checkouts: DataFrame, catalog: DataFrame, period: DayRange
 ) -> DataFrame:
-    """Per month: the filled holds of ``period``, and all catalogued checkouts from its start on."""
+    """Per month: the filled holds of ``period``, and all catalogued checkouts from its start on.
+
+    A month is ``covered`` if there are checkouts on most of its days, and near both of its ends.
+    """
     filled = (
         filled_in(holds, period)
         .where(is_real_day("date_inactive"))
@@ -43,51 +47,47 @@ def monthly_volumes(
         .groupBy("month")
         .agg(F.sum("checkout_count").alias("checkout_count"))
     )
-    return filled.join(lent, "month", "full")
+    return filled.join(lent, "month", "full").join(_coverage(dated), "month", "full")
 
 
 def with_estimates(months: DataFrame) -> DataFrame:
     """Add ``recorded``, ``estimate`` and ``spread``, its margin of error as a logarithm.
 
-    The fit is least squares on the logarithm of checkouts. Its windows see one row per month.
+    All months from the first covered one to the last are recorded, and keep their counts however
+    low or high. All of them enter the fit, which is by medians of logarithms, so that neither a
+    closure nor a flood of duplicates bends it. Its windows see one row per month.
     """
-    everything = Window.partitionBy()
-    season = Window.partitionBy(F.col("month") % 100)
-    lent, year = F.col("checkout_count"), div("month", 100)
-    size = lent / F.median(lent).over(everything)
-    recorded, typical = size >= COMPLETE_MONTH, size.between(COMPLETE_MONTH, INFLATED_MONTH)
-
-    def seasonal_mean(value: Column) -> Column:
-        known = F.when(F.col("typical"), value)
-        return F.coalesce(F.avg(known).over(season), F.avg(known).over(everything))
-
-    def total(value: Column) -> Column:
-        return F.sum(F.when(F.col("typical"), value)).over(everything)
-
-    x, y = F.col("years_off"), F.log(lent) - F.col("level")
-    growth = F.coalesce(F.try_divide(total(x * y), total(x * x)), F.lit(0.0))
-    # Each month of the year that was recorded spends one degree of freedom, and the growth one.
-    freedom = total(1 - F.try_divide(F.lit(1), "season_size")) - 1
-    noise = F.when(freedom >= 0.5, F.try_divide(total(F.pow(y - x * F.col("growth"), 2)), freedom))
-    leverage = F.try_divide(x * x, total(x * x)) + F.try_divide(F.lit(1), total(F.lit(1)))
+    everything, season = Window.partitionBy(), Window.partitionBy(F.col("month") % 100)
+    covered, year = F.when(F.col("covered"), F.col("month")), div("month", 100)
+    span = [end(covered).over(everything) for end in (F.min, F.max)]
+    recorded, lent = F.col("recorded"), F.coalesce("checkout_count", F.lit(0))
+    known = F.when(recorded & (lent > 0), F.struct(year.alias("year"), F.log(lent).alias("log")))
+    earlier = season.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    rise = (F.col("known.log") - F.col("before.log")) / (year - F.col("before.year"))
+
+    def median(value: Column | str) -> Column:
+        return F.median(value).over(everything)
+
+    # Of a season's two middle values, the one nearer to the whole year's is the more credible.
+    low, high = (s * F.percentile_approx(s * F.col("flat"), 0.5).over(season) for s in (1, -1))
+    level = F.greatest(low, F.least(high, median("flat")))
+    rises, years_off = F.count("rise").over(everything), year - F.avg("known.year").over(everything)
+    noise = _DEVIATIONS_PER_MAD * median(F.abs(F.col("rise") - F.col("growth")))
+    leverage = years_off**2 / rises + 0.5 / F.count("known").over(everything)
+    margin = F.when(rises > 1, STANDARD_ERRORS * _MEDIAN_PENALTY * noise * F.sqrt(leverage))
     return (
-        months.withColumns({"recorded": recorded.eqNullSafe(True), "typical": typical})
-        .withColumns(
-            {
-                "level": seasonal_mean(F.log(lent)),
-                "years_off": year - seasonal_mean(year),
-                "season_size": F.count_if("typical").over(season),
-            }
-        )
-        .withColumn("growth", growth)
-        .withColumn("margin", STANDARD_ERRORS * F.sqrt(noise * leverage))
+        months.withColumn("recorded", F.col("month").between(*span).eqNullSafe(True))
+        .withColumn("known", known)
+        .withColumn("before", F.last("known", ignorenulls=True).over(earlier))
+        .withColumn("rise", rise)
+        .withColumn("growth", F.coalesce(median("rise"), F.lit(0.0)))
+        .withColumn("flat", F.col("known.log") - year * F.col("growth"))
+        .withColumns({"fitted": F.exp(level + year * F.col("growth")), "margin": margin})
         .select(
             *months.columns,
-            "recorded",
-            F.when(F.col("recorded"), lent)
-            .otherwise(F.exp(F.col("level") + x * F.col("growth")))
-            .alias("estimate"),
-            F.when(F.col("recorded"), 0.0).otherwise(F.col("margin")).alias("spread"),
+            recorded,
+            F.when(recorded, lent).otherwise(F.col("fitted")).alias("estimate"),
+            F.when(recorded, 0.0).otherwise(F.col("margin")).alias("spread"),
         )
     )
 
@@ -103,7 +103,8 @@ def backcast_shares(
     months = with_estimates(monthly_volumes(holds, checkouts, catalog, period))
 
     def share(lent: Column) -> Column:
-        return F.when(F.count(lent) == F.count("*"), F.sum("filled_holds") / F.sum(lent))
+        complete = F.count(lent) == F.count("*")
+        return F.when(complete, F.try_divide(F.sum("filled_holds"), F.sum(lent)))
 
     estimate, margin = F.col("estimate"), F.exp("spread")
     estimated_months = F.count_if(~F.col("recorded"))
@@ -125,3 +126,12 @@ def backcast_shares(
     blank = {"filled_holds": 0, "recorded_months": 0, "estimated_months": 0, "basis": "no_holds"}
     every_year = years.join(shares, "report_year", "left").fillna(blank)
     return every_year.withColumn("report_year", F.col("report_year").cast("int"))
+
+
+def _coverage(dated: DataFrame) -> DataFrame:
+    days = dated.select(div("checkout_time", CLOCK_SPAN).alias("day")).distinct()
+    length = F.day(F.last_day(F.make_date(div("month", 100), F.col("month") % 100, F.lit(1))))
+    quiet_ends = F.greatest(F.min("day") % 100 - 1, length - F.max("day") % 100)
+    covered = (2 * F.count("*") > length) & (quiet_ends <= QUIET_DAYS)
+    by_month = days.withColumn("month", month_of_day("day")).groupBy("month")
+    return by_month.agg(covered.alias("covered"))

@@ -1,67 +1,66 @@
 """Each branch's daily checkouts in the coming weeks."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.analytics.circulation import daily_checkouts
-from holdlake.functions.days import date_to_day, parse_day
+from holdlake.functions.days import date_to_day, div, parse_day
+from holdlake.functions.logic import sum_where
 from holdlake.models.evaluation import Evaluated, absolute_errors, evaluated
+from holdlake.operators.series import fill_calendar
 from holdlake.scratch import checkpoint
 
-RECENT_DAYS = 56
-# Whole weeks, so that the same days of last year fall on the same weekdays.
-YEAR_DAYS = 364
+RECENT_WEEKS = 8
+YEAR_WEEKS = 52
 # Imagined checkouts, spread evenly, that keep a few real ones from swinging the seasonal lift.
-SEASON_PRIOR_PER_DAY = 30
-# No day counts for more than twice one of its branch's busiest.
-BUSY_DAY_PERCENTILE = 0.97
-CAP_IN_BUSY_DAYS = 2
+SEASON_PRIOR_PER_WEEK = 210
 
 
 def forecast_days(daily: DataFrame, last_known_day: int, horizon: int) -> DataFrame:
     """``forecast_count`` and ``baseline_count`` per branch and ``date`` after ``last_known_day``.
 
-    The forecast is the branch's recent weekly level, spread over the week as it was over the last
-    year, times the lift that all branches together saw in the same weeks of last year. It learns
-    from capped counts, so that one day of duplicated or test checkouts cannot bend it. The
-    baseline is the plain recent mean of the weekday.
+    The forecast is the branch's median recent week, spread over its days as in the average week of
+    the last year, times the lift that all branches together saw in the same weeks of last year.
+    Every count enters in full. One day of duplicated checkouts still cannot bend the forecast, as
+    it moves no median and its week has one vote. The baseline is the weekday's recent mean.
     """
-    origin, branch = F.lit(parse_day(last_known_day)), Window.partitionBy("branch_code")
-    cap = CAP_IN_BUSY_DAYS * F.percentile("checkout_count", BUSY_DAY_PERCENTILE).over(branch)
-    known = (
-        daily.withColumn("age", F.datediff(origin, "date"))
-        .where(F.col("age") >= 0)
-        .withColumn("capped", F.least("checkout_count", F.ceil(cap)))
+    origin, week, lent = F.lit(parse_day(last_known_day)), F.col("week"), F.col("checkout_count")
+    known = daily.where(F.col("date") <= origin).withColumns(
+        {"week": div(F.datediff(origin, "date"), 7), "weekday": F.weekday("date")}
     )
+    calendar = F.sequence(F.lit(0), F.lit(YEAR_WEEKS + RECENT_WEEKS))
+    weekly = fill_calendar(known.select("branch_code", week, lent), "branch_code", "week", calendar)
 
-    def lent(youngest: int, days: int, counted: str = "capped") -> Column:
-        in_span = F.col("age").between(youngest, youngest + days - 1)
-        return F.coalesce(F.sum(F.when(in_span, F.col(counted))), F.lit(0))
+    def median_week(youngest: int, weeks: int) -> Column:
+        return F.median(F.when(week.between(youngest, youngest + weeks - 1), lent))
 
-    then_ahead = lent(YEAR_DAYS - horizon, horizon) / horizon + SEASON_PRIOR_PER_DAY
-    then_recent = lent(YEAR_DAYS, RECENT_DAYS) / RECENT_DAYS + SEASON_PRIOR_PER_DAY
-    has_last_year = (lent(YEAR_DAYS + RECENT_DAYS, 7) > 0) & (lent(YEAR_DAYS - horizon, 7) > 0)
-    lift = known.agg(F.when(has_last_year, then_ahead / then_recent).otherwise(1.0)).scalar()
+    ahead = math.ceil(horizon / 7)
+    then_ahead = median_week(YEAR_WEEKS - ahead, ahead) + SEASON_PRIOR_PER_WEEK
+    then_recent = median_week(YEAR_WEEKS, RECENT_WEEKS) + SEASON_PRIOR_PER_WEEK
+    has_last_year = median_week(YEAR_WEEKS + RECENT_WEEKS, 1) * median_week(YEAR_WEEKS - ahead, 1)
+    system = weekly.groupBy(week).agg(F.sum(lent).alias("checkout_count"))
+    lift = system.agg(F.when(has_last_year > 0, then_ahead / then_recent).otherwise(1.0)).scalar()
 
-    weekday_share = F.try_divide("yearly", F.sum("yearly").over(branch))
+    of_week = lent / F.sum(lent).over(Window.partitionBy("branch_code", week))
+    all_votes = F.sum("votes").over(Window.partitionBy("branch_code"))
+    recent_mean = sum_where(week < RECENT_WEEKS, "checkout_count") / RECENT_WEEKS
     weekdays = (
-        known.groupBy("branch_code", F.weekday("date").alias("weekday"))
-        .agg(
-            (lent(0, RECENT_DAYS, "checkout_count") * 7 / RECENT_DAYS).alias("baseline_count"),
-            (lent(0, RECENT_DAYS) * 7 / RECENT_DAYS).alias("recent"),
-            lent(0, YEAR_DAYS).alias("yearly"),
-        )
-        .withColumn("usual", F.sum("recent").over(branch) * weekday_share)
+        known.withColumn("vote", F.when(week < YEAR_WEEKS, of_week))
+        .groupBy("branch_code", "weekday")
+        .agg(F.sum("vote").alias("votes"), recent_mean.alias("baseline_count"))
+        .withColumn("share", F.col("votes") / all_votes)
     )
-    ahead = F.explode(F.sequence(F.date_add(origin, 1), F.date_add(origin, horizon)))
+    days = F.sequence(F.date_add(origin, 1), F.date_add(origin, horizon))
     return (
-        known.select("branch_code")
-        .distinct()
-        .withColumn("date", ahead)
+        weekly.groupBy("branch_code")
+        .agg(median_week(0, RECENT_WEEKS).alias("level"))
+        .withColumn("date", F.explode(days))
         .withColumn("weekday", F.weekday("date"))
         .join(weekdays, ["branch_code", "weekday"], "left")
-        .fillna(0.0, ["usual", "baseline_count"])
-        .withColumn("forecast_count", F.col("usual") * lift)
+        .fillna(0.0, ["share", "baseline_count"])
+        .withColumn("forecast_count", F.col("level") * F.col("share") * lift)
         .select("branch_code", "date", "forecast_count", "baseline_count")
     )
 

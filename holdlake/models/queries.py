@@ -25,13 +25,17 @@ def predict_wait_days(
 def shelf_holds_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the holds on the pickup shelves now, the risk of not being collected."""
     tables = Tables(spark, data_dir)
-    return unclaimed.risks_on_the_shelf(tables.holds, tables.live_holds, tables.catalog)
+    return unclaimed.risks_on_the_shelf(
+        tables.holds, tables.live_holds, tables.catalog, full_codes=tables.full_codes
+    )
 
 
 def expected_hold_arrivals(spark: SparkSession, data_dir: str, run_day: int = RUN_DAY) -> DataFrame:
     """For the holds that are waiting now, when they should arrive and how late they are."""
     tables = Tables(spark, data_dir)
-    return wait_days.expected_arrivals(tables.holds, tables.live_holds, tables.catalog, run_day)
+    return wait_days.expected_arrivals(
+        tables.holds, tables.live_holds, tables.catalog, run_day, full_codes=tables.full_codes
+    )
 
 
 def forecast_branch_checkouts(

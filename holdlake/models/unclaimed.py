@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdlake.analytics.waits import with_wait
-from holdlake.functions.holds import is_filled, is_open
+from holdlake.functions.holds import is_filled, is_open, wait_days
 from holdlake.models.evaluation import Evaluated, evaluated, ranking_quality, split_by_batch
 from holdlake.operators.joins import attach_item_type, look_up
-from holdlake.operators.parsing import clip_codes
+from holdlake.operators.parsing import as_stored
 from holdlake.operators.sizing import as_lookup, gather_if_small
 from holdlake.schema import KEY_COLUMNS
 
@@ -32,11 +32,12 @@ class UnclaimedModel:
     """A logistic regression on a hold's codes and the logarithm of its wait.
 
     ``effects`` holds what each code adds to the log odds, so scoring is a few small joins and
-    builds no feature vector. Null and unseen codes add nothing.
+    builds no feature vector. Null and unseen codes add nothing, and a null wait counts as usual.
     """
 
     intercept: float
     per_log_wait: float = 0.0
+    usual_log_wait: float = 0.0
     effects: DataFrame | None = None
 
     @classmethod
@@ -58,11 +59,13 @@ class UnclaimedModel:
         regression = learner.fit(_with_features(cells))
         effects = as_lookup(_effects(regression, cells))
         per_log_wait = effects.where(F.col("feature") == "log_wait").first().value
-        return cls(regression.intercept, per_log_wait, effects)
+        (usual,) = cells.agg(F.sum(F.col("log_wait") * F.col("count")) / F.sum("count")).first()
+        return cls(regression.intercept, per_log_wait, usual, effects)
 
     def score(self, holds: DataFrame) -> DataFrame:
         """Add ``risk`` to holds that have their codes and ``wait_days``."""
-        scored, log_odds = holds, self.intercept + self.per_log_wait * F.log1p("wait_days")
+        log_wait = F.coalesce(F.log1p("wait_days"), F.lit(self.usual_log_wait))
+        scored, log_odds = holds, self.intercept + self.per_log_wait * log_wait
         if self.effects is not None:
             for code in CODES:
                 of_code = self.effects.where(F.col("feature") == code)
@@ -78,14 +81,19 @@ def unclaimed_risks(holds: DataFrame, first_test_batch: int) -> Evaluated:
     return evaluated("unclaimed risk", scored, ranking_quality(scored, "unclaimed", "risk"))
 
 
-def risks_on_the_shelf(holds: DataFrame, live_holds: DataFrame, catalog: DataFrame) -> DataFrame:
+def risks_on_the_shelf(
+    holds: DataFrame, live_holds: DataFrame, catalog: DataFrame, *, full_codes: bool = False
+) -> DataFrame:
     """The open holds that lie on a pickup shelf, each with the ``risk`` that the history gives it.
 
-    Staff can send a further notice where it is high. Codes are clipped, as they are in the history.
+    Staff can send a further notice where it is high. An unknown copy has a null type, and a wait
+    that is unknown or negative is null. Codes are as long as they are in the history.
     """
     model = UnclaimedModel.fit(_labelled(holds))
-    on_shelf = attach_item_type(with_wait(live_holds.where(is_open())), catalog)
-    scored = model.score(clip_codes(on_shelf))
+    on_shelf = live_holds.where(is_open() & (F.col("date_available") > 0))
+    waited = on_shelf.withColumn("wait_days", F.when(wait_days() >= 0, wait_days()))
+    typed = attach_item_type(waited, catalog, keep_unknown=True)
+    scored = model.score(as_stored(typed, full_codes))
     return scored.select("item_id", *CODES, "date_available", "wait_days", "risk")
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdlake.analytics.waits import LONGEST_PLAUSIBLE_WAIT, with_wait
-from holdlake.functions.days import date_to_day, day_to_date, is_real_day, parse_day
+from holdlake.functions.days import date_to_day, day_to_date, parse_day
 from holdlake.functions.holds import is_open
 from holdlake.models.evaluation import Evaluated, absolute_errors, evaluated, split_by_batch
 from holdlake.operators.joins import attach_item_type, look_up
-from holdlake.operators.parsing import clip_codes
+from holdlake.operators.parsing import as_stored
 from holdlake.operators.series import weighted_percentiles
 from holdlake.operators.sizing import as_lookup, gather_if_small
 from holdlake.schema import KEY_COLUMNS
@@ -64,24 +64,30 @@ def predicted_waits(holds: DataFrame, first_test_batch: int) -> Evaluated:
 
 
 def expected_arrivals(
-    holds: DataFrame, live_holds: DataFrame, catalog: DataFrame, run_day: int
+    holds: DataFrame,
+    live_holds: DataFrame,
+    catalog: DataFrame,
+    run_day: int,
+    *,
+    full_codes: bool = False,
 ) -> DataFrame:
     """The open holds that have not reached the shelf, with the day by which half of such holds do.
 
-    ``days_overdue`` is how far ``run_day`` lies past it. Codes are clipped, as in the history.
+    ``days_overdue`` is how far ``run_day`` lies past it. Both are null if the day of placing is
+    not a real one. An unknown copy has a null type, and codes are as long as in the history.
     """
-    model = WaitModel.fit(with_wait(holds, LONGEST_PLAUSIBLE_WAIT))
-    placed = (F.col("date_hold_placed") <= run_day) & is_real_day("date_hold_placed")
-    waiting = live_holds.where(is_open() & placed & (F.coalesce("date_available", F.lit(0)) <= 0))
+    model = WaitModel.fit(with_wait(holds))
+    waiting = live_holds.where(is_open() & (F.coalesce("date_available", F.lit(0)) <= 0))
     due = F.date_add(day_to_date("date_hold_placed"), F.ceil("predicted_days").cast("int"))
     overdue = F.greatest(F.datediff(F.lit(parse_day(run_day)), due), F.lit(0)).cast("long")
-    return model.score(clip_codes(attach_item_type(waiting, catalog))).select(
+    typed = attach_item_type(waiting, catalog, keep_unknown=True)
+    return model.score(as_stored(typed, full_codes)).select(
         "item_id",
         "pickup_library",
         "item_type",
         "date_hold_placed",
         date_to_day(due).alias("expected_day"),
-        overdue.alias("days_overdue"),
+        F.when(due.isNotNull(), overdue).alias("days_overdue"),
     )
 
 

@@ -8,8 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from holdlake.analytics.sql import DATED_CHECKOUTS, WAITED_HOLDS
+from holdlake.functions.days import DayRange
 from holdlake.models import backcast, forecast, queries, segments, unclaimed, wait_days
 from holdlake.schema import INTEGER, struct_of
 from holdlake.sources.frames import local_frame
@@ -104,20 +106,35 @@ def test_holds_on_the_shelf_get_the_risk_of_their_like(holds_of, live_holds_of,
 
 
 def test_waiting_holds_are_due_after_the_median_of_their_type(holds_of, live_holds_of, catalog_of):
-    history = [hold(), hold(), hold(item_type="CD", date_available=20180131)]
+    history = [hold()] * 3 + [hold(item_type="CD", date_available=20180131)]
+    history += [hold(item_type="RARE", date_available=20210101)]
     waiting = {"date_inactive": 0, "date_available": 0, "date_hold_placed": 20190420}
-    live = [live_hold(item_id, **waiting) for item_id in (1, 2, 2, 3, None)]
+    live = [live_hold(item_id, **waiting) for item_id in (1, 2, 2, 3, 4, 99, None)]
     live += [live_hold(1, date_inactive=0), live_hold(1, **{**waiting, "date_hold_placed": 190420})]
-    catalog = catalog_of([(1, "BOOK"), (2, "CD"), (3, None)])
+    catalog = catalog_of([(1, "BOOK"), (2, "CD"), (3, None), (4, "RARE")])
     due = wait_days.expected_arrivals(holds_of(history), live_holds_of(live), catalog, 20190501)
     assert rows(due, "item_id", "expected_day", "days_overdue") == [
+        (None, 20190427, 4),
+        (1, None, None),
         (1, 20190427, 4),
         (2, 20190520, 0),
         (2, 20190520, 0),
         (3, 20190427, 4),
+        (4, 20220420, 0),
+        (99, 20190427, 4),
     ]
 
 
+def test_a_shelved_hold_gets_a_risk_without_a_known_copy_or_wait(sample):
+    on_shelf = sample.live_holds.where("coalesce(date_inactive, 0) <= 0 AND date_available > 0")
+    risks = unclaimed.risks_on_the_shelf(sample.holds, sample.live_holds, sample.catalog).collect()
+    assert len(risks) == on_shelf.count() and all(0 < row.risk < 1 for row in risks)
+    assert any(row.item_type is None for row in risks)
+    model = unclaimed.UnclaimedModel(intercept=-1.0, per_log_wait=0.5, usual_log_wait=2.0)
+    unknown = sample.holds.limit(1).withColumn("wait_days", F.lit(None).cast("long"))
+    assert model.score(unknown).first().risk == 0.5
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_is_no_worse_than_the_recent_weekday_mean(spark, scale):
     folder = data_folder(scale)
@@ -201,9 +218,10 @@ def test_the_backcast_recovers_steady_growth_and_skips_stray_months(spark):
     def lent(year: int, month: int) -> float:
         return 1_000_000 * (1 + month / 20) * 1.1 ** (year - 2017)
 
-    months = [(y * 100 + m, 1, int(lent(y, m))) for y in (2017, 2018) for m in range(1, 13)]
-    months += [(201403, 1, None), (201511, 1, 12)]
+    months = [(y * 100 + m, 1, int(lent(y, m)), True) for y in (2017, 2018) for m in range(1, 13)]
+    months += [(201403, 1, None, None), (201511, 1, 12, False)]
     layout = struct_of(month=INTEGER, filled_holds=INTEGER, checkout_count=INTEGER)
+    layout.add("covered", BooleanType())
     fitted = backcast.with_estimates(local_frame(spark, months, layout))
     assert rows(fitted.where("NOT recorded"), "month", "estimate") == [
         (201403, pytest.approx(lent(2014, 3), rel=1e-4)),
@@ -211,6 +229,19 @@ def test_the_backcast_recovers_steady_growth_and_skips_stray_months(spark):
     ]
 
 
+def test_a_closure_keeps_its_recorded_checkouts(holds_of, checkouts_of, catalog_of):
+    days = [date(2018, 1, 20) + timedelta(n) for n in range(160)]
+    open_days = [day for day in days if day.month not in (3, 4)] * 10 + [date(2018, 3, 9)]
+    months = backcast.monthly_volumes(
+        holds_of([hold(date_inactive=20180010 + 100 * month) for month in range(1, 7)]),
+        checkouts_of([(int(f"{day:%Y%m%d}120000"), "NORTH", 1) for day in open_days]),
+        catalog_of([(1, "BOOK")]),
+        DayRange.years(2018),
+    )
+    recorded = rows(backcast.with_estimates(months).where("recorded"), "month", "estimate")
+    assert recorded == [(201802, 280), (201803, 1), (201804, 0), (201805, 310), (201806, 280)]
+
+
 def test_a_hidden_year_is_backcast_close_to_its_recorded_share(spark):
     tables = Tables(spark, data_folder("sf0.1"))
     without_2017 = tables.checkouts.where(F.col("checkout_time") >= 20180101000000)
