@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdlake.functions.days import CLOCK_SPAN, div, is_real_time, time_to_date
 from holdlake.operators.ordering import with_previous
 from holdlake.operators.sizing import HOT_KEY_ROWS, gather_if_small, hot_keys, split_by_keys
-from holdlake.scratch import checkpoint
+from holdlake.scratch import checkpoint, materialize
 
 _LOAN_ORDER = ("checkout_time", "branch_code")
 _ROUTE = ("from_branch", "to_branch")
@@ -103,13 +103,17 @@ def _single_moves(checkouts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> list[Da
     Ordinary copies need a single shuffle for this. A shared barcode is put in order day by day.
     """
     loans = checkouts.dropna().where(is_real_time("checkout_time"))
-    ordinary, shared = split_by_keys(loans, hot_keys(checkouts, "item_id", hot_rows))
+    hot = hot_keys(checkouts, "item_id", hot_rows)
+    ordinary, shared = split_by_keys(loans, hot)
+    if hot is not None:
+        # Ordering day by day reads its input twice, which must not mean all checkouts twice.
+        shared = materialize(shared.distinct())
 
     loan = F.struct(*_LOAN_ORDER)
     previous = F.lag(loan).over(Window.partitionBy("item_id").orderBy(*_LOAN_ORDER))
     chained = ordinary.withColumn("previous", previous).where(~loan.eqNullSafe(F.col("previous")))
     day = div("checkout_time", CLOCK_SPAN)
-    stitched = with_previous(shared.distinct(), ["item_id"], _LOAN_ORDER, day)
+    stitched = with_previous(shared, ["item_id"], _LOAN_ORDER, day)
     move = {
         "from_branch": F.col("previous.branch_code"),
         "to_branch": F.col("branch_code"),

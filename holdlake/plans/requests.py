@@ -1,17 +1,15 @@
 """Answer the report and purge requests that staff typed, all in one pass over the data."""
 
 import logging
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.functions.days import CLOCK_SPAN, format_day, is_real_day, normalize_day_key
 from holdlake.functions.text import parse_eight_digits
-from holdlake.operators.joins import join_checkout_items
+from holdlake.operators.joins import attach_item_type
 from holdlake.plans.reports import CHECKOUT_GROUPS, CHECKOUTS_HEADER, HOLD_GROUPS, HOLDS_HEADER
 from holdlake.scratch import checkpoint
 from holdlake.session import shuffle_width
@@ -28,8 +26,7 @@ _RANGE = ("range_start", "range_end")
 class Answers:
     """The ``rows`` of all answered requests and the ``refused`` requests.
 
-    ``folder`` holds one CSV report per request under ``reports/request_id=...``, and the list of
-    refusals under ``refused``.
+    ``folder`` holds a subfolder ``request_id=...`` per answer, and the refusals under ``refused``.
     """
 
     folder: str
@@ -48,19 +45,24 @@ def check_report_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report requests that have a usable range, with that range, and the others as typed."""
+    checked = check_report_requests(requests)
+    return checked.where("usable"), checked.where(~F.col("usable")).select(*requests.columns)
+
+
 def answer_report_requests(
     requests: DataFrame, holds: DataFrame, checkouts: DataFrame, catalog: DataFrame, folder: str
 ) -> Answers:
-    """Write the report of every usable request, and list the others.
+    """Write each usable request's CSV report to ``reports/request_id=...``, and list the others.
 
     The large tables are read once, however many requests there are and however they overlap.
     """
-    checked = check_report_requests(requests)
-    usable = checked.where("usable")
-    refused = checked.where(~F.col("usable")).select(*requests.columns)
+    usable, refused = split_requests(requests)
+    lent = checkouts_in_ranges(usable.where(F.col("job_name") == "checkouts"), checkouts, catalog)
     rows = checkpoint(
         _holds_reports(usable, holds)
-        .unionByName(_checkouts_reports(usable, checkouts, catalog), allowMissingColumns=True)
+        .unionByName(lent, allowMissingColumns=True)
         .groupBy("request_id", "job_name", *_GROUPS)
         .agg(F.sum("row_count").alias("row_count"))
     )
@@ -106,30 +108,24 @@ def preview_purges(requests: DataFrame, holds: DataFrame) -> DataFrame:
     )
 
 
-def _holds_reports(usable: DataFrame, holds: DataFrame) -> DataFrame:
-    def count(closed: DataFrame) -> DataFrame:
-        groups = closed.groupBy("stretch", *HOLD_GROUPS)
-        counts = groups.agg(F.count("item_type").alias("row_count"))
-        return counts.withColumnRenamed("pickup_library", "branch_code")
-
-    asked = usable.where(F.col("job_name") == "holds")
-    return _count_in_ranges(holds, "date_inactive", asked, count)
+def checkouts_in_ranges(
+    asked: DataFrame, checkouts: DataFrame, catalog: DataFrame, end_clock: int = 0
+) -> DataFrame:
+    """Per request, branch and item type: partial ``row_count`` up to ``end_clock`` of its last day.
 
+    A copy is seldom lent twice in one stretch, so counting per copy first would save little. The
+    checkouts are shuffled once, to the catalogue, and those of a shared barcode not at all.
+    """
 
-def _checkouts_reports(usable: DataFrame, checkouts: DataFrame, catalog: DataFrame) -> DataFrame:
     def count(lent: DataFrame) -> DataFrame:
-        return (
-            join_checkout_items(lent, catalog, ["branch_code", "stretch"])
-            .groupBy("stretch", *CHECKOUT_GROUPS)
-            .agg(F.sum("checkout_count").alias("row_count"))
-        )
+        typed = attach_item_type(lent.select("item_id", "branch_code", "stretch"), catalog)
+        return typed.groupBy("stretch", *CHECKOUT_GROUPS).agg(F.count("*").alias("row_count"))
 
-    midnights = {end: F.col(end) * CLOCK_SPAN for end in _RANGE}
-    asked = usable.where(F.col("job_name") == "checkouts").withColumns(midnights)
-    return _count_in_ranges(checkouts, "checkout_time", asked, count)
+    times = {end: F.col(end) * CLOCK_SPAN + clock for end, clock in zip(_RANGE, (0, end_clock))}
+    return count_in_ranges(checkouts, "checkout_time", asked.withColumns(times), count)
 
 
-def _count_in_ranges(
+def count_in_ranges(
     rows: DataFrame, column: str, asked: DataFrame, count: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Give each request the partial counts that add up to those of its range of ``column``.
@@ -141,18 +137,30 @@ def _count_in_ranges(
     asked = asked.where(F.col("range_start") <= F.col("range_end"))
     ends = asked.select(F.explode(F.array("range_start", F.col("range_end") + 1))).distinct()
     cuts = sorted(cut for (cut,) in ends.collect()) or [0]
+    stretch, first, last = (F.expr(_stretch_of(name, cuts)) for name in (column, *_RANGE))
+    wanted = rows.where(F.col(column).between(cuts[0], cuts[-1] - 1)).withColumn("stretch", stretch)
+    covered = F.explode(F.sequence(first, last)).alias("stretch")
+    return count(wanted).join(asked.select("request_id", "job_name", covered), "stretch")
 
-    def with_stretch(frame: DataFrame, of: str, name: str) -> DataFrame:
-        cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=of, outputCol=name)
-        return cutter.transform(frame).withColumn(name, F.col(name).cast("int"))
 
-    wanted = rows.where(F.col(column).between(cuts[0], cuts[-1] - 1))
-    covered = (
-        asked.transform(with_stretch, "range_start", "first")
-        .transform(with_stretch, "range_end", "last")
-        .select("request_id", "job_name", F.explode(F.sequence("first", "last")).alias("stretch"))
-    )
-    return count(with_stretch(wanted, column, "stretch")).join(covered, "stretch")
+def _stretch_of(column: str, cuts: Sequence[int], passed: int = 0) -> str:
+    """SQL that finds by bisection how many of the sorted ``cuts`` are at most ``column``."""
+    if not cuts:
+        return str(passed)
+    middle = len(cuts) // 2
+    below = _stretch_of(column, cuts[:middle], passed)
+    above = _stretch_of(column, cuts[middle + 1 :], passed + middle + 1)
+    return f"IF({column} < {cuts[middle]}, {below}, {above})"
+
+
+def _holds_reports(usable: DataFrame, holds: DataFrame) -> DataFrame:
+    def count(closed: DataFrame) -> DataFrame:
+        groups = closed.groupBy("stretch", *HOLD_GROUPS)
+        counts = groups.agg(F.count("item_type").alias("row_count"))
+        return counts.withColumnRenamed("pickup_library", "branch_code")
+
+    asked = usable.where(F.col("job_name") == "holds")
+    return count_in_ranges(holds, "date_inactive", asked, count)
 
 
 def _by_job(for_holds: Column | str, for_checkouts: Column | str) -> Column:

@@ -3,18 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdlake.analytics import queries as analytics
+from holdlake.analytics.floating import moves_per_copy
 from holdlake.audits import queries as audits
 from holdlake.functions.days import DayRange
 from holdlake.operators.filters import split_at_milestone
 from holdlake.operators.keys import first_per_key
-from holdlake.operators.parsing import check_activity, parse_activity, rejected
+from holdlake.operators.parsing import check_activity, parse_activity, rejected, typed_lines
+from holdlake.operators.sizing import HOT_KEY_ROWS
 from holdlake.plans import queries as jobs
 from holdlake.plans.reports import checkouts_by_branch, holds_by_branch
+from holdlake.plans.requests import checkouts_in_ranges, split_requests
 from holdlake.sources.captured import listed_lines
 from holdlake.sources.tables import Tables
-from tests.support import data_folder, hold, plan_of, settings
+from tests.support import data_folder, deliver, hold, line, plan_of, rows, settings
 
 YEAR = DayRange.years(2018)
 
@@ -74,6 +78,32 @@ def test_an_archived_line_also_has_its_batch_date_worked_out_only_once(tables):
     assert parse.count("split(") == check.count("split(") + 1
 
 
+def test_a_load_does_not_check_a_line_again_once_it_is_read(lake):
+    deliver(lake.landing.root, "20180111.lst", [line(), "torn"])
+    intake = lake.landing.take(lake.landing.deliveries())
+    assert "[+-]?" not in plan_of(rejected(intake.lines)) + plan_of(typed_lines(intake.lines))
+    assert "FileScan" not in plan_of(intake.splits)
+
+
+def test_requests_shuffle_ordinary_checkouts_once_and_a_shared_barcode_never(spark, tables):
+    shared = [20180615120000, "NORTH", tables.catalog.first().item_id]
+    checkouts = tables.checkouts.union(spark.range(3 * HOT_KEY_ROWS).select(*map(F.lit, shared)))
+    typed = spark.sql("VALUES (1, 'checkouts', '20180101,20181231')")
+    asked, _ = split_requests(typed.toDF(*tables.job_requests.columns))
+    counted = checkouts_in_ranges(asked, checkouts, tables.catalog)
+    plan = plan_of(counted)
+    # One shuffle is the catalogue's.
+    assert len(re.findall(r"hashpartitioning\([^)]*item_id", plan)) == 2
+    assert re.search("BroadcastHashJoin .* Inner", plan) and "UDF" not in plan
+    expected = rows(checkouts_by_branch(checkouts, tables.catalog, YEAR))
+    assert rows(counted, "branch_code", "item_type", "row_count") == expected
+
+
+def test_moves_do_not_scan_the_checkouts_again_for_a_shared_barcode(tables):
+    plan = plan_of(moves_per_copy(tables.checkouts, hot_rows=100))
+    assert plan.count("checkouts.parquet") == 1 and "Union" in plan
+
+
 def test_rankings_drop_losers_before_the_shuffle(spark, tables):
     for ranked in (
         first_per_key(tables.holds, ["item_type"]),
