@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdlake.analytics import circulation, demand, estimates, floating, hold_share, swaps, waits
+from holdlake.analytics.periods import answer_analysis_requests
 from holdlake.defaults import FIRST_YEAR, LAST_YEAR, REPORT_PERIOD, RUN_DAY
 from holdlake.functions.days import DayRange
 from holdlake.scratch import scratch_path
@@ -45,6 +46,14 @@ def collection_turnover(
     return hold_share.turnover_by_type(tables.holds, tables.checkouts, tables.catalog, period)
 
 
+def run_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold share, turnover and median wait for every period that staff asked for."""
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "analyses")
+    return answer_analysis_requests(
+        tables.job_requests, tables.holds, tables.checkouts, tables.catalog, folder
+    ).rows
+
+
 def floating_candidates(
     spark: SparkSession, data_dir: str, period: DayRange = REPORT_PERIOD
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from holdlake.functions.sql import CHECKOUT_DATE, as_day, real_date
 from holdlake.operators.sql import COLUMNS, RECOVERED_ROWS
+from holdlake.plans.sql import USABLE_REQUESTS
 
 DATED_HOLDS = f"""
 SELECT *, {real_date("date_hold_placed")} AS placed, {real_date("date_available")} AS shelved,
@@ -33,6 +34,32 @@ SELECT branch_code, item_type, coalesce(h.n, 0) AS filled_holds,
        coalesce(c.n, 0) AS checkout_count, coalesce(h.n, 0) / c.n AS hold_share
 FROM h FULL JOIN c USING (branch_code, item_type)"""
 
+RUN_ANALYSIS_REQUESTS = f"""
+WITH asked AS ({USABLE_REQUESTS}), events AS (
+    SELECT request_id, pickup_library AS branch, item_type AS kind, true AS is_hold,
+           CASE WHEN shelved >= placed THEN shelved - placed END AS wait
+    FROM asked JOIN ({DATED_HOLDS}) ON date_inactive BETWEEN first_day AND last_day
+    WHERE inactive_reason = 'FILLED'
+    UNION ALL
+    SELECT request_id, branch_code, item_type, false, NULL
+    FROM checkouts JOIN catalog_copies USING (item_id)
+    JOIN asked ON checkout_time BETWEEN first_day * 1000000 AND last_day * 1000000 + 235959
+), counted AS (
+    SELECT request_id, coalesce(substr(branch, 1, 6), '') AS branch_code,
+           coalesce(substr(kind, 1, 20), '') AS item_type, count(*) FILTER (is_hold) AS holds,
+           count(*) FILTER (NOT is_hold) AS lent,
+           (list(wait ORDER BY wait NULLS LAST))[(count(wait) + 1) // 2] AS median_wait
+    FROM events GROUP BY GROUPING SETS ((1, 2, 3), (1, 3))
+), copies AS (
+    SELECT coalesce(substr(item_type, 1, 20), '') AS item_type, count(*) AS n
+    FROM catalog_copies GROUP BY 1
+)
+SELECT request_id, branch_code, item_type, holds AS filled_holds, lent AS checkout_count,
+       holds / nullif(lent, 0) AS hold_share,
+       CASE WHEN branch_code IS NULL THEN coalesce(n, 0) END AS copy_count,
+       lent / nullif(copy_count, 0) AS turnover, median_wait
+FROM counted LEFT JOIN copies USING (item_type)"""
+
 HOLD_SHARE_BY_YEAR = """
 WITH counted AS (
     SELECT CAST(y AS INTEGER) AS report_year,

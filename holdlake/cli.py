@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from holdlake import commands
 from holdlake.errors import HoldlakeError
-from holdlake.registry import describe_queries, ready_made_queries
+from holdlake.registry import describe_queries, option_name, ready_made_queries
 from holdlake.scratch import scratch_path, scratch_scope
 from holdlake.session import build_session
 
@@ -34,16 +34,25 @@ _ARGUMENTS = {
     "period": {"help": "yyyymmdd,yyyymmdd"},
     "live_table": {"choices": commands.LIVE_TABLES},
     "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of those below"},
-    "--period": {"default": "00000000,99999999", "help": "for holds-report: yyyymmdd,yyyymmdd"},
+    "--period": {"help": "the days to cover: yyyymmdd,yyyymmdd"},
+    "--run-day": {"help": "the day to take for today"},
+    "--milestone": {"help": "the last batch date that a purge removes"},
+    "--purged-through": {"help": "the milestone of the last purge"},
+    "--built-through": {"help": "the last batch date of a summary's first build"},
+    "--first-test-batch": {"help": "the first batch date that a model is judged on"},
+    "--last-known-day": {"help": "the last day that a forecast learns from"},
+    "--first-year": {"type": int, "help": "the first year to cover"},
+    "--last-year": {"type": int, "help": "the last year to cover"},
+    "--analyses": {**_FLAG, "help": "write hold share, turnover and waits instead of the reports"},
     "--every": {"help": "keep running, say every '10 minutes'; else stop once caught up"},
     "--save": {"help": "a new folder for the whole result, as Parquet"},
     "--replace": {**_FLAG, "help": "empty an existing store"},
     "--yes": {**_FLAG, "help": "confirm the purge"},
-    "--full-codes": {**_FLAG, "help": "do not clip codes to the store's usual widths"},
+    "--full-codes": {**_FLAG, "help": "never clip this lake's codes; later jobs remember it"},
     "--whole-end-day": {**_FLAG, "help": "count the last day beyond its first midnight"},
 }
 _COMMANDS = {
-    "create": (commands.create, "lake", "--replace"),
+    "create": (commands.create, "lake", "--replace", "--full-codes"),
     "insert": (commands.insert, "lake", "table"),
     "import": (commands.import_dump, "lake", "dump"),
     "extract": (commands.extract_day, "data", "day", "out"),
@@ -58,13 +67,14 @@ _COMMANDS = {
     "purge": (commands.purge_batches, "lake", "milestone", "--yes"),
     "undo-purges": (commands.undo_purges, "lake"),
     "cluster": (commands.cluster, "lake", "out"),
+    "recover-codes": (commands.recover_codes, "data", "out"),
     "dump": (commands.dump, "lake", "out"),
     "status": (commands.status, "lake"),
     "holds-report": (commands.holds_report, "data", "period", "out"),
     "checkouts-report": (commands.checkouts_report, "data", "period", "out", "--whole-end-day"),
-    "requests": (commands.answer_requests, "data", "out"),
+    "requests": (commands.answer_requests, "data", "out", "--analyses"),
     "follow": (commands.follow, "live_table", "data", "feeds", "out", "--period", "--every"),
-    "query": (commands.query, "name", "data", "--save"),
+    "query": (commands.query, "name", "data", "--save", *map(option_name, commands.QUERY_OPTIONS)),
     "sql": (commands.sql, "data", "statement", "--save"),
 }
 

@@ -1,16 +1,19 @@
 """What each command of the command line does. A command returns 1 if staff need to step in."""
 
+import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdlake import schema
-from holdlake.errors import MissingTableError
+from holdlake.analytics.periods import answer_analysis_requests
+from holdlake.errors import InvalidArgumentError, MissingTableError
 from holdlake.functions.days import utc_now
 from holdlake.lake import Lake
 from holdlake.plans import archive, extract, layout, load, nightly, purge, reports, requests
-from holdlake.registry import ready_made_queries
+from holdlake.plans.migration import migrate_to_full_codes
+from holdlake.registry import option_name, ready_made_queries
 from holdlake.sources.delimited import export_delimited
 from holdlake.sources.landing import Landing
 from holdlake.sources.store import HoldStore
@@ -21,11 +24,24 @@ from holdlake.streaming.ingest import ingest_new_files
 from holdlake.streaming.runner import parquet_feed
 
 LIVE_TABLES = ("file-health", "holds-report", "weekly-checkouts", "hold-share", "item-last-seen")
+# The options of the query command, each with what reads its typed value.
+QUERY_OPTIONS = {
+    "period": reports.parse_period,
+    "run_day": purge.parse_milestone,
+    "milestone": purge.parse_milestone,
+    "purged_through": purge.parse_milestone,
+    "built_through": purge.parse_milestone,
+    "first_test_batch": purge.parse_milestone,
+    "last_known_day": purge.parse_milestone,
+    "first_year": int,
+    "last_year": int,
+}
 
 
 def create(spark: SparkSession, args: Namespace) -> None:
     """Create the hold store."""
-    created = Lake(spark, args.lake).store.create(replace=args.replace)
+    created = Lake(spark, args.lake).create_store(replace=args.replace)
+    _lake_to_load(spark, args)
     print("created an empty store" if created else "kept the existing store; --replace empties it")
 
 
@@ -47,32 +63,31 @@ def extract_day(spark: SparkSession, args: Namespace) -> None:
     print(extract.write_extract(tables.live_holds, tables.catalog, args.day, args.out))
 
 
-def fetch(spark: SparkSession, args: Namespace) -> None:
+def fetch(spark: SparkSession, args: Namespace) -> int:
     """Copy new files from a source folder to the landing folder."""
-    lake = Lake(spark, args.lake)
-    copies = nightly.fetch_files(Landing(spark, args.source), lake.landing, lake.handled_versions())
+    copies, unreadable = nightly.fetch_files(Lake(spark, args.lake), Landing(spark, args.source))
     print(f"fetched {len(copies)} files")
+    for delivery in unreadable:
+        print(f"unreadable: {delivery.file_id}")
+    return 1 if unreadable else 0
 
 
 def load_landed(spark: SparkSession, args: Namespace) -> int:
     """Load and archive everything in the landing folder, handled before or not."""
-    lake = Lake(spark, args.lake)
-    lake.store.require()
-    landed = lake.landing.deliveries()
-    lines = lake.landing.read(landed)
-    return _report(nightly.take_in(lake, landed, lines, utc_now(), clip=not args.full_codes))
+    lake = _lake_to_load(spark, args)
+    return _report(nightly.take_in(lake, lake.landing.take(lake.landing.deliveries()), utc_now()))
 
 
 def run_nightly(spark: SparkSession, args: Namespace) -> int:
     """Fetch, load, archive and clear the files that are new."""
-    lake = Lake(spark, args.lake)
-    return _report(nightly.run_nightly(lake, args.source, utc_now(), clip=not args.full_codes))
+    return _report(nightly.run_nightly(_lake_to_load(spark, args), args.source, utc_now()))
 
 
-def watch(spark: SparkSession, args: Namespace) -> None:
+def watch(spark: SparkSession, args: Namespace) -> int:
     """Load and archive files as they land."""
-    job = ingest_new_files(Lake(spark, args.lake), clip=not args.full_codes)
-    job.start(args.every).awaitTermination()
+    lake = _lake_to_load(spark, args)
+    ingest_new_files(lake).start(args.every).awaitTermination()
+    return 0 if nightly.files_to_repair(lake).isEmpty() else 1
 
 
 def archive_landed(spark: SparkSession, args: Namespace) -> None:
@@ -80,16 +95,22 @@ def archive_landed(spark: SparkSession, args: Namespace) -> None:
     print(f"archived {archive.archive_raw(Lake(spark, args.lake), utc_now())} lines")
 
 
-def unpack(spark: SparkSession, args: Namespace) -> None:
+def unpack(spark: SparkSession, args: Namespace) -> int:
     """Write the archived activity files back out as text."""
-    written = archive.unpack_archive(_archived(Lake(spark, args.lake)), Landing(spark, args.out))
+    archived = _archived(Lake(spark, args.lake))
+    written, refused = archive.unpack_archive(archived, Landing(spark, args.out))
     print(f"unpacked {len(written)} files")
+    for delivery in refused:
+        print(f"impossible line numbers: {delivery.file_id}")
+    return 1 if refused else 0
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a lost store from the whole archive, purged batches included."""
     lake = Lake(spark, args.lake)
-    archive.rebuild_store(lake.store, _archived(lake))
+    archived = _archived(lake)
+    lake.create_store()
+    archive.rebuild_store(lake.store, archived)
     print(f"the store holds {lake.store.read().count()} rows")
 
 
@@ -116,6 +137,16 @@ def cluster(spark: SparkSession, args: Namespace) -> None:
     layout.cluster_table(Lake(spark, args.lake).store, HoldStore(spark, args.out))
 
 
+def recover_codes(spark: SparkSession, args: Namespace) -> None:
+    """Start a new lake whose store has the full-length codes of the raw files."""
+    tables, new = Tables(spark, args.data), Lake(spark, args.out)
+    migrated = migrate_to_full_codes(
+        tables.holds, tables.archive_lines, tables.activity_files, tables.activity_lines, new.store
+    )
+    new.keep_full_codes()
+    _show(migrated.groupBy("code_source").count())
+
+
 def dump(spark: SparkSession, args: Namespace) -> None:
     """Write the whole store as pipe-delimited text into a new folder."""
     export_delimited(Lake(spark, args.lake).store.read(), args.out)
@@ -132,7 +163,10 @@ def status(spark: SparkSession, args: Namespace) -> int:
         print(f"cleared: {path}")
     unmended = nightly.files_to_repair(lake).orderBy("file_id").collect()
     for failed in unmended:
-        print(f"to mend: {lake.landing.root}/{failed.file_id} ({failed.rejected} lines)")
+        if failed.rejected:
+            print(f"to mend: {lake.landing.root}/{failed.file_id} ({failed.rejected} lines)")
+        else:
+            print(f"unreadable: {failed.file_id}")
     return 1 if unmended else 0
 
 
@@ -154,9 +188,8 @@ def checkouts_report(spark: SparkSession, args: Namespace) -> None:
 def answer_requests(spark: SparkSession, args: Namespace) -> int:
     """Write every report in the table of requests, and list the refused ones."""
     tables = Tables(spark, args.data)
-    answers = requests.answer_report_requests(
-        tables.job_requests, tables.holds, tables.checkouts, tables.catalog, args.out
-    )
+    answer = answer_analysis_requests if args.analyses else requests.answer_report_requests
+    answers = answer(tables.job_requests, tables.holds, tables.checkouts, tables.catalog, args.out)
     refused = answers.refused.count()
     print(f"{answers.folder}\n{refused} requests were refused")
     return 1 if refused else 0
@@ -175,7 +208,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
             lines = feed("lines", schema.ACTIVITY_LINES)
             job = monitors.file_health(lines, tables.activity_files, path)
         case "holds-report":
-            job = monitors.running_holds_report(holds, reports.parse_period(args.period), path)
+            period = reports.parse_period(args.period or "00000000,99999999")
+            job = monitors.running_holds_report(holds, period, path)
         case "weekly-checkouts":
             job = monitors.weekly_checkouts(checkouts, tables.catalog, path)
         case "hold-share":
@@ -190,7 +224,14 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
-    _save_or_show(ready_made_queries()[args.name](spark, args.data), args.save)
+    chosen, arguments = ready_made_queries()[args.name], {}
+    for name, parse in QUERY_OPTIONS.items():
+        if (typed := getattr(args, name)) is None:
+            continue
+        if name not in inspect.signature(chosen).parameters:
+            raise InvalidArgumentError(f"{args.name} takes no {option_name(name)}")
+        arguments[name] = parse(typed)
+    _save_or_show(chosen(spark, args.data, **arguments), args.save)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -198,6 +239,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _save_or_show(run_sql(spark, args.data, args.statement), args.save)
 
 
+def _lake_to_load(spark: SparkSession, args: Namespace) -> Lake:
+    lake = Lake(spark, args.lake)
+    lake.store.require()
+    if args.full_codes:
+        lake.keep_full_codes()
+    return lake
+
+
 def _archived(lake: Lake) -> DataFrame:
     if not lake.archive.exists():
         raise MissingTableError(f"there is no archive in {lake.root}")

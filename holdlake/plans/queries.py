@@ -14,7 +14,7 @@ from holdlake.functions.days import DayRange, format_day
 from holdlake.functions.text import join_fields, nth_field
 from holdlake.lake import Lake
 from holdlake.operators.filters import split_at_milestone
-from holdlake.plans import archive, extract, layout, load, purge, reports, requests
+from holdlake.plans import archive, extract, layout, load, migration, purge, reports, requests
 from holdlake.plans.summary import MonthlySummary
 from holdlake.schema import HOLD_COLUMNS, KEY_COLUMNS
 from holdlake.scratch import scratch_path
@@ -137,7 +137,7 @@ def export_history_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_old_batches(
-    spark: SparkSession, data_dir: str, milestone: str = "2016-01-01"
+    spark: SparkSession, data_dir: str, milestone: str | int = "2016-01-01"
 ) -> DataFrame:
     """Where each hold lies after a purge, in the backup or the store, as a line of text."""
     lake = Lake.trial(spark)
@@ -173,6 +173,14 @@ def repair_store_from_archive(
     return archive.repair_store(store, tables.archive_lines, purged_through)
 
 
+def recover_full_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the store with its clipped codes taken back in full from the raw files."""
+    tables, target = Tables(spark, data_dir), HoldStore(spark, scratch_path(spark, "store"))
+    return migration.migrate_to_full_codes(
+        tables.holds, tables.archive_lines, tables.activity_files, tables.activity_lines, target
+    )
+
+
 def merge_monthly_summary(
     spark: SparkSession,
     data_dir: str,

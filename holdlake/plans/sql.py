@@ -1,7 +1,7 @@
 """What each job's query returns, in DuckDB SQL. The tests compare the two."""
 
 from holdlake.functions.sql import IS_ACTIVITY_FILE, real_date
-from holdlake.operators.sql import ARCHIVED_ROWS, COLUMNS, loadable, unstored
+from holdlake.operators.sql import ARCHIVED_ROWS, COLUMNS, LOADABLE_LINES, loadable, unstored
 from holdlake.schema import HOLD_COLUMNS, PAYLOAD_COLUMNS
 
 
@@ -42,16 +42,15 @@ FROM checkouts JOIN catalog_copies USING (item_id)
 WHERE checkout_time BETWEEN 20180101000000 AND 20181231235959
 GROUP BY branch_code, item_type"""
 
-RUN_REPORT_REQUESTS = """
-WITH pieces AS (
-    SELECT request_id, job_name, trim(string_split(job_argument, ',')[1], ' ') AS a,
-           trim(string_split(job_argument, ',')[2], ' ') AS b
-    FROM job_requests
-), asked AS (
-    SELECT request_id, job_name, TRY_CAST(a AS BIGINT) AS first_day,
-           TRY_CAST(b AS BIGINT) AS last_day
-    FROM pieces WHERE regexp_full_match(a, '[0-9]{8}') AND regexp_full_match(b, '[0-9]{8}')
-)
+USABLE_REQUESTS = """
+SELECT request_id, job_name, TRY_CAST(a AS BIGINT) AS first_day, TRY_CAST(b AS BIGINT) AS last_day
+FROM (SELECT *, trim(string_split(job_argument, ',')[1], ' ') AS a,
+             trim(string_split(job_argument, ',')[2], ' ') AS b
+      FROM job_requests WHERE job_name IN ('holds', 'checkouts'))
+WHERE regexp_full_match(a, '[0-9]{8}') AND regexp_full_match(b, '[0-9]{8}')"""
+
+RUN_REPORT_REQUESTS = f"""
+WITH asked AS ({USABLE_REQUESTS})
 SELECT request_id, job_name, pickup_library AS branch_code, inactive_reason, item_type,
        count(item_type) AS row_count
 FROM asked JOIN hold_history ON date_inactive BETWEEN first_day AND last_day
@@ -131,11 +130,30 @@ FROM hold_history"""
 RESTORE_FROM_ARCHIVE = f"SELECT {COLUMNS} FROM ({ARCHIVED_ROWS})"
 
 UNPACK_ARCHIVED_FILES = f"""
-SELECT file_name, modified_at, line_id, line_text FROM archive_lines WHERE {IS_ACTIVITY_FILE}"""
+SELECT file_name, modified_at, line_id, coalesce(line_text, '') AS line_text
+FROM (SELECT file_name, modified_at, unnest(generate_series(1, max(line_id))) AS line_id
+      FROM archive_lines WHERE {IS_ACTIVITY_FILE} GROUP BY file_name, modified_at)
+LEFT JOIN archive_lines USING (file_name, modified_at, line_id)"""
 
 REPAIR_STORE_FROM_ARCHIVE = f"""
 SELECT {COLUMNS}, file_name FROM ({unstored(ARCHIVED_ROWS)}) WHERE date_inserted > 20140701"""
 
+RECOVER_FULL_CODES = f"""
+WITH raw AS (
+    SELECT *, 'archive' AS code_source FROM ({loadable("SELECT * FROM archive_lines")})
+    UNION ALL BY NAME SELECT *, 'delivery' AS code_source FROM ({LOADABLE_LINES})
+)
+SELECT h.* REPLACE (
+           coalesce(f[1], h.pickup_library) AS pickup_library,
+           coalesce(f[2], h.inactive_reason) AS inactive_reason,
+           coalesce(f[5], h.hold_type) AS hold_type,
+           coalesce(f[6], h.override_flag) AS override_flag,
+           coalesce(f[10], h.item_type) AS item_type),
+       coalesce(code_source, 'none') AS code_source
+FROM hold_history h LEFT JOIN raw USING ({COLUMNS})
+QUALIFY row_number() OVER (PARTITION BY h.date_inserted, h.line_id
+    ORDER BY raw.code_source, archived_at, file_name, modified_at, file_id) = 1"""
+
 MERGE_MONTHLY_SUMMARY = """
 SELECT date_inactive // 100 AS close_month, pickup_library, inactive_reason, item_type,
        count(*) AS hold_count

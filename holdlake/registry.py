@@ -27,6 +27,15 @@ def ready_made_queries() -> dict[str, Query]:
     return {name: query for module in modules for name, query in public_functions(module).items()}
 
 
+def option_name(parameter: str) -> str:
+    """The command line's name for a query's parameter."""
+    return "--" + parameter.replace("_", "-")
+
+
 def describe_queries() -> str:
-    """One line per ready-made query, with what it is for."""
-    return "\n".join(f"{name:30}{query.__doc__}" for name, query in ready_made_queries().items())
+    """One line per ready-made query, with what it is for and the options that it takes."""
+    lines = []
+    for name, query in ready_made_queries().items():
+        _, _, *parameters = inspect.signature(query).parameters
+        lines.append(" ".join([f"{name:29}", query.__doc__, *map(option_name, parameters)]))
+    return "\n".join(lines)

@@ -1,12 +1,15 @@
+import inspect
 from pathlib import Path
 
 import pytest
 
 from holdlake.cli import main
+from holdlake.commands import QUERY_OPTIONS
 from holdlake.lake import Lake
+from holdlake.registry import ready_made_queries
 from tests.deliveries import LOADED_ROWS, deliver_mixed_files
 from tests.hostile import write_tables
-from tests.support import hold, live_hold, rows
+from tests.support import deliver, hold, line, live_hold, rows
 
 
 @pytest.fixture
@@ -101,6 +104,45 @@ def test_a_query_can_be_saved(spark, run, data, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "saved"))) == [("NORTH", "FILLED", "BOOK", 1, 1)]
 
 
+def test_a_query_takes_its_own_options_and_no_others(spark, run, tmp_path):
+    tables = {
+        "hold_history": [hold(), hold(line_id=2, date_inactive=20170505)],
+        "checkouts": [(20170505120000, "NORTH", 1)] * 4,
+        "catalog_copies": [(1, "BOOK")],
+    }
+    words = "query", "hold_share_by_branch_type", write_tables(tmp_path, tables)
+    assert run(*words, "--period", "20170101,20171231", "--save", tmp_path / "saved") == (0, "")
+    assert rows(spark.read.parquet(str(tmp_path / "saved"))) == [("NORTH", "BOOK", 1, 4, 0.25)]
+    assert run(*words, "--run-day", "20190501") == run(*words, "--period", "2017") == (2, "")
+
+
+def test_every_parameter_of_a_query_is_an_option():
+    queries = ready_made_queries().values()
+    parameters = {name for query in queries for name in inspect.signature(query).parameters}
+    assert parameters == {"spark", "data_dir", *QUERY_OPTIONS}
+
+
+def test_a_lake_remembers_full_codes_even_if_its_store_is_lost(run, lake, tmp_path):
+    deliver(lake.landing.root, "20180111.lst", [line(pickup_library="NORTHWEST")])
+    assert run("load", lake.root, "--full-codes")[0] == 0
+    Path(lake.store.path).rename(tmp_path / "lost")
+    assert run("rebuild", lake.root) == (0, "the store holds 1 rows")
+    assert rows(lake.store.read()) == [hold(pickup_library="NORTHWEST")]
+    run("create", lake.root, "--replace")
+    assert run("repair", lake.root, "20170101") == (0, "added 1 rows")
+    assert rows(lake.store.read()) == [hold(pickup_library="NORTHWEST")]
+
+
+def test_clipped_codes_are_recovered_into_a_new_lake_and_never_mixed(spark, run, lake, tmp_path):
+    deliver(lake.landing.root, "20180111.lst", [line(pickup_library="NORTHWEST")])
+    run("load", lake.root)
+    assert run("load", lake.root, "--full-codes") == (2, "")
+    assert run("recover-codes", lake.root, tmp_path / "new")[0] == 0
+    recovered = Lake(spark, str(tmp_path / "new")).store
+    assert recovered.full_codes and rows(recovered.read()) == [hold(pickup_library="NORTHWEST")]
+    assert rows(lake.store.read()) == [hold(pickup_library="NORTHW")]
+
+
 def test_a_feed_can_be_followed(run, data, checkouts_of, tmp_path):
     checkouts_of([(20180131120000, "NORTH", 1)]).write.parquet(str(tmp_path / "feeds/checkouts"))
     status, shown = run("follow", "weekly-checkouts", data, tmp_path / "feeds", tmp_path / "weekly")
