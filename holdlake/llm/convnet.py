@@ -31,6 +31,7 @@ _NOISE, _LEANING_GAIN = 0.3, 5.0
 _COMMON_TEXTS = 20
 # The margin of every text when there is only one label to learn.
 _SURE = 4.0
+_GRID = 128
 
 
 class Encoded(NamedTuple):
@@ -87,7 +88,7 @@ class ConvNet:
             edges = arrays.run_offsets(owned)[:-1]
             strongest = np.maximum.reduceat(responses, edges, axis=1)
             pooled[:, owned[edges]] = np.maximum(pooled[:, owned[edges]], strongest)
-        return self.output @ pooled + self.bias
+        return (self.output[:, None] * pooled).sum(axis=0, dtype=float) + self.bias
 
     def gradients(self, batch: Encoded, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
         """Of the log loss: table rows, their gradients, and those of filters, output and bias."""
@@ -143,6 +144,9 @@ def train(sample: Sample, epochs: int, seed: int = 0) -> ConvNet:
             for (values, squares), gradient in zip(dense, to_dense):
                 squares += gradient**2
                 values -= _DENSE_STEP * gradient / np.sqrt(squares)
+    # On this grid all sums are exact, so a score does not depend on the text's place in a batch.
+    for values in (net.table, net.filters):
+        np.divide(np.rint(values * _GRID), _GRID, out=values)
     return net
 
 

@@ -69,7 +69,7 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     margins = net.margins(convnet.Encoded.of(texts))
     assert ((margins[800:] >= 0) == labels[800:]).mean() >= 0.95
     alone = [net.margins(convnet.Encoded.of([text]))[0] for text in texts]
-    assert margins == pytest.approx(alone, abs=1e-4)
+    assert margins.tolist() == alone
 
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
