@@ -9,7 +9,6 @@ A shard is made of several key *ranges*, one per task, so no task gets a whole s
 that placed the splitters also say with which slot each range starts.
 """
 
-import json
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
@@ -31,10 +30,10 @@ RANGE_BYTES = 1 << 28
 PROBES_PER_PASS = 1 << 12
 
 _ID_BITS = 24
-_LOWEST_KEY, _HIGHEST_KEY = -(1 << 63), (1 << 63) - 1
+_LOWEST_KEY = -(1 << 63)
 
 
-class Splitter(NamedTuple):
+class _Splitter(NamedTuple):
     """A range starts at ``key``, after ``rows_below`` rows with smaller keys."""
 
     key: int
@@ -101,7 +100,7 @@ def histogram_sort(
     tasks = max(shuffle_width(rows.sparkSession), everything.size / RANGE_BYTES)
     per_shard = math.ceil(tasks / shards)
     slack = max(everything.size / shards * min(tolerance, 0.5 / per_shard), largest) / 2
-    splitters = find_splitters(sizes, everything, shards * per_shard, slack)
+    splitters = _splitters(sizes, everything, shards * per_shard, slack)
 
     part, order = spare_name(rows, "range"), spare_name(rows, "key")
     first_slots = [
@@ -119,7 +118,7 @@ def histogram_sort(
     )
 
 
-def find_splitters(sizes: DataFrame, everything: _Cell, parts: int, slack: float) -> list[Splitter]:
+def _splitters(sizes: DataFrame, everything: _Cell, parts: int, slack: float) -> list[_Splitter]:
     """Where each of ``parts`` ranges starts: within ``slack`` bytes of the ideal, if keys allow."""
     ideals = [everything.size * number // parts for number in range(parts)]
     cells, coarse = [], [everything]
@@ -138,7 +137,7 @@ def find_splitters(sizes: DataFrame, everything: _Cell, parts: int, slack: float
         }
         coarse = sorted(cell for cell in missed if cell.low < cell.high)
     rows_below = [0, *accumulate(cell.rows for cell in cells)]
-    return [Splitter(cells[edge].low, rows_below[edge]) for edge in nearest]
+    return [_Splitter(cells[edge].low, rows_below[edge]) for edge in nearest]
 
 
 def _probe(sizes: DataFrame, cells: Sequence[_Cell]) -> list[_Cell]:
@@ -173,4 +172,4 @@ def _interval(starts: Sequence[int], key: Column) -> Column:
 
 def _longs(values: Sequence[int]) -> Column:
     """An array constant that costs one node of the plan, however long it is."""
-    return F.split(F.lit(json.dumps(values)[1:-1]), ", ").cast("array<bigint>")
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
