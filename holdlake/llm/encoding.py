@@ -8,21 +8,23 @@ Tokenizers of any other make get the whole texts.
 
 import json
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from holdlake.llm.arrays import flat_lists, list_array, offsets_of
-from holdlake.llm.workers import portions
+from holdlake.llm.workers import utf8_texts
 
 TOKEN_IDS = pa.list_(pa.int32())
 # What a worker remembers of the pieces that it has encoded.
 MEMORY_BYTES = 1 << 26
 
-_PIECES_AT_ONCE = 4096
+_PIECES_PER_RUN = 64
+# No piece holds this, since a visible character and a space after it are always cut apart.
+_JOINT = "~ ~"
 _OTHER, _MARK, _ALPHANUMERIC, _SPACE, _LINE_BREAK = range(5)
 
 
@@ -51,7 +53,7 @@ class Encoder:
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
         if not self._by_pieces:
-            return self._encode_each(pa.array(texts, pa.large_binary()))
+            return self._encode_each(texts)
         pieces, offsets = _cut(texts)
         coded = pieces.dictionary_encode()
         ids, piece_offsets = flat_lists(self._recall(coded.dictionary).take(coded.indices))
@@ -63,6 +65,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self._specials_as_text
+        if self._by_pieces:
+            tokenizer.add_tokens([AddedToken(_JOINT, normalized=False)])
         return tokenizer
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
@@ -72,19 +76,25 @@ class Encoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._known_pieces) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(utf8_texts(new))])
         if self._known_pieces.nbytes + new.nbytes + ids.nbytes <= MEMORY_BYTES:
             self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new]), ids
         return ids.take(places)
 
-    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        encoded = [pa.array([], TOKEN_IDS)]
-        for start in range(0, len(pieces), _PIECES_AT_ONCE):
-            for _, some in portions(pieces[start : start + _PIECES_AT_ONCE]):
-                texts = [piece.decode(errors="replace") for piece in some]
-                results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                encoded.append(pa.array([result.ids for result in results], TOKEN_IDS))
-        return pa.concat_arrays(encoded)
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> pa.ListArray:
+        """Pieces go through the tokenizer in runs, kept apart by a token that is then taken out."""
+        runs = [
+            _JOINT.encode().join([*pieces[start : start + _PIECES_PER_RUN], b""])
+            for start in range(0, len(pieces), _PIECES_PER_RUN)
+        ]
+        ids, _ = flat_lists(self._encode_each(runs))
+        joints = np.flatnonzero(ids == self._tokenizer.token_to_id(_JOINT))
+        return list_array(np.delete(ids, joints), offsets_of(np.diff(joints, prepend=-1) - 1))
+
+    def _encode_each(self, texts: Sequence[bytes]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = (encode([text.decode(errors="replace")])[0] for text in texts)
+        return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], TOKEN_IDS)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -97,7 +107,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and all(
             len(_cut([token["content"].encode()])[0]) == 1
-            and token["content"] == token["content"].strip()
+            and token["content"] == token["content"].strip().strip(_JOINT)
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )

@@ -59,7 +59,7 @@ def text_function(
 
 def utf8_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """A string column as bytes, with null as the empty text."""
-    return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return column.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def portions(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, list[bytes]]]:

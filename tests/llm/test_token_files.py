@@ -14,7 +14,7 @@ from holdlake.llm.token_files import Layout, read_token_files, vocabulary_path,
 from tests.llm.support import DOCUMENTS, documents, frame, prose, with_clashing_columns
 from tests.support import plan_of, rows
 
-FRAGMENTS = [*"as1.,'!)é中 \n\r\t\0\x1c\x85\u00a0\u2003\u0301", " ", " ", "ll", "<|endoftext|>"]
+FRAGMENTS = [*"as1.,'!~)é中 \n\r\t\0\x1c\x85\u00a0\u2003\u0301", " ", " ", "ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6)
 
 
