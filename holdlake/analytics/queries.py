@@ -65,9 +65,8 @@ def floating_candidates(
 def collection_swap_plan(spark: SparkSession, data_dir: str, run_day: int = RUN_DAY) -> DataFrame:
     """Which tired other-language copies to swap between which branches."""
     tables = Tables(spark, data_dir)
-    return swaps.swap_plan(
-        tables.holds, tables.checkouts, tables.catalog, tables.item_types, run_day
-    )
+    stock = tables.catalog, tables.copy_locations, tables.item_types
+    return swaps.swap_plan(tables.holds, tables.checkouts, *stock, run_day)
 
 
 def match_holds_to_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:

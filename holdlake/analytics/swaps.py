@@ -3,7 +3,7 @@
 Such material is mostly found by browsing, so a copy that a branch's visitors have stopped taking
 is new again on another shelf. The plan keeps to these rules:
 
-* A copy lies where it was last lent. One that was never lent has no known place and stays.
+* A copy moves only if it lies at a branch now, whether or not it was ever lent.
 * It is *tired* if it was lent less than half as often in the past year as its type's average.
 * It moves only from and to branches whose hold share for the type is below the overall one.
 * Swaps are one for one within a type, so every local collection keeps its size.
@@ -36,12 +36,21 @@ TIRED_SHARE_OF_AVERAGE = 0.5
 
 
 def swap_plan(
-    holds: DataFrame, checkouts: DataFrame, catalog: DataFrame, item_types: DataFrame, run_day: int
+    holds: DataFrame,
+    checkouts: DataFrame,
+    catalog: DataFrame,
+    locations: DataFrame,
+    item_types: DataFrame,
+    run_day: int,
 ) -> DataFrame:
-    """One row per copy to send, with the copy that comes back for it."""
+    """One row per copy to send, with the copy that comes back for it.
+
+    ``idle_days`` is the time since its last loan, or null if it was never lent.
+    """
     past_year = DayRange(shift_day(run_day, -LOOK_BACK_DAYS), shift_day(run_day, -1))
     other_language = item_types.where(F.col("language_group") == OTHER_LANGUAGE)
-    visits = _visits(checkouts, catalog.join(other_language, "item_type", "semi"), past_year)
+    copies = catalog.join(other_language, "item_type", "semi")
+    visits = _visits(checkouts, copies, past_year)
 
     hold_driven = as_lookup(
         with_overall_share(share_by_branch_and_type(holds, checkouts, catalog, past_year))
@@ -53,7 +62,7 @@ def swap_plan(
         comparable_type() == F.col("held_type"),
     ]
     moves = pair_across_branches(
-        _tired_copies(visits, run_day).join(hold_driven, same_shelf, "anti")
+        _tired_copies(copies, visits, locations, run_day).join(hold_driven, same_shelf, "anti")
     )
 
     been_there = visits.select("item_id", "branch_code")
@@ -104,20 +113,23 @@ def _visits(checkouts: DataFrame, copies: DataFrame, past_year: DayRange) -> Dat
             F.count_if(past_year.has_time("checkout_time")).alias("recent_loans"),
             F.max("checkout_time").alias("last_time"),
         )
-        .join(copies, "item_id")
+        .join(copies, "item_id", "semi")
     )
 
 
-def _tired_copies(visits: DataFrame, run_day: int) -> DataFrame:
-    copies = visits.groupBy("item_id", "item_type").agg(
-        F.max(F.struct("last_time", "branch_code"))["branch_code"].alias("branch_code"),
-        F.max("last_time").alias("last_time"),
-        F.sum("recent_loans").alias("recent_loans"),
+def _tired_copies(
+    copies: DataFrame, visits: DataFrame, locations: DataFrame, run_day: int
+) -> DataFrame:
+    loans = visits.groupBy("item_id").agg(
+        F.max("last_time").alias("last_time"), F.sum("recent_loans").alias("recent_loans")
     )
-    averages = as_lookup(copies.groupBy("item_type").agg(F.avg("recent_loans").alias("average")))
+    used = copies.join(loans, "item_id", "left").fillna(0, ["recent_loans"])
+    averages = as_lookup(used.groupBy("item_type").agg(F.avg("recent_loans").alias("average")))
     idle_days = F.datediff(F.lit(parse_day(run_day)), time_to_date("last_time")).cast("long")
     return (
-        copies.join(averages, "item_type")
+        used.join(averages, "item_type")
         .where(F.col("recent_loans") < TIRED_SHARE_OF_AVERAGE * F.col("average"))
+        .join(locations.withColumnRenamed("current_branch", "branch_code"), "item_id")
+        .where(F.trim("branch_code") != "")
         .select("item_id", "item_type", "branch_code", "recent_loans", idle_days.alias("idle_days"))
     )

@@ -82,5 +82,6 @@ REJECTED_BACKUP_LINES = struct_of(backup_name=TEXT, reject_reason=TEXT, line_tex
 LIVE_HOLDS = StructType([StructField("item_id", INTEGER), *PAYLOAD.fields[:-1]])
 CHECKOUTS = struct_of(checkout_time=INTEGER, branch_code=TEXT, item_id=INTEGER)
 CATALOG_COPIES = struct_of(item_id=INTEGER, item_type=TEXT)
+COPY_LOCATIONS = struct_of(item_id=INTEGER, current_branch=TEXT)
 ITEM_TYPES = struct_of(item_type=TEXT, audience=TEXT, language_group=TEXT)
 JOB_REQUESTS = struct_of(request_id=INTEGER, job_name=TEXT, job_argument=TEXT)

@@ -94,6 +94,11 @@ class Tables:
         """One row per copy, with its item type."""
         return self._scan("catalog_copies", schema.CATALOG_COPIES)
 
+    @property
+    def copy_locations(self) -> DataFrame:
+        """The branch at which each copy lies now; null for one that is in transit or lost."""
+        return self._scan("copy_locations", schema.COPY_LOCATIONS)
+
     @property
     def item_types(self) -> DataFrame:
         """The audience and language group of each item type."""

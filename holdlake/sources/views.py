@@ -14,6 +14,7 @@ _VIEWS = {
     "live_holds": "live_holds",
     "checkouts": "checkouts",
     "catalog_copies": "catalog",
+    "copy_locations": "copy_locations",
     "item_types": "item_types",
 }
 

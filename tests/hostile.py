@@ -24,6 +24,7 @@ SCHEMAS = {
     "live_holds": schema.LIVE_HOLDS,
     "checkouts": schema.CHECKOUTS,
     "catalog_copies": schema.CATALOG_COPIES,
+    "copy_locations": schema.COPY_LOCATIONS,
     "item_types": schema.ITEM_TYPES,
     "job_requests": schema.JOB_REQUESTS,
 }
@@ -102,6 +103,7 @@ class _Maker(random.Random):
                 for code in sorted(set(TYPES) - {None, "NULL"})
             ],
             "job_requests": [(at, *job) for at, job in enumerate([*jobs, (None, ARGUMENTS[0])])],
+            "copy_locations": [(item, self.choice([*BRANCHES, None])) for item in range(5, 80)],
         }
 
     def sometimes(self, odd: Sequence, usual, chance: float = 0.15):
@@ -168,7 +170,7 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def archive_lines(self, files: list[tuple], history: list[tuple]) -> list[tuple]:
-        versions = [(name, self.moment()) for name in FILE_NAMES if ":" not in name]
+        versions = [(name, self.moment()) for name in FILE_NAMES]
         runs = [self.moment() for _ in range(3)]
         stored = {row[11]: row[:10] for row in history if row[10] == 20180604}
         return [

@@ -8,7 +8,7 @@ from holdlake.analytics import floating
 from holdlake.analytics.queries import collection_swap_plan
 from holdlake.analytics.sql import DATED_CHECKOUTS
 from holdlake.analytics.swaps import pair_across_branches, swap_plan
-from holdlake.schema import INTEGER, ITEM_TYPES, TEXT, struct_of
+from holdlake.schema import COPY_LOCATIONS, INTEGER, ITEM_TYPES, TEXT, struct_of
 from holdlake.sources.frames import local_frame
 from holdlake.sources.tables import Tables
 from tests.support import data_folder, hold, rows, run_sql
@@ -76,10 +76,16 @@ def test_a_branch_whose_loans_come_through_holds_is_left_out(
         holds_of([hold(pickup_library="HELD", item_type="LIVRE", date_inactive=20190101)]),
         checkouts_of(tired + popular),
         catalog_of([(item_id, "LIVRE") for item_id in range(10)]),
+        local_frame(spark, enumerate(["A", "B", "HELD", "C", "D", None, " "]), COPY_LOCATIONS),
         local_frame(spark, [("LIVRE", "adult", "other")], ITEM_TYPES),
         run_day=20190501,
     )
-    assert rows(plan) == [("LIVRE", 0, "A", "B", 1, 0, 850), ("LIVRE", 1, "B", "A", 0, 0, 850)]
+    assert rows(plan) == [
+        ("LIVRE", 0, "A", "C", 3, 0, 850),
+        ("LIVRE", 1, "B", "D", 4, 0, 850),
+        ("LIVRE", 3, "C", "A", 0, 0, None),
+        ("LIVRE", 4, "D", "B", 1, 0, None),
+    ]
 
 
 def test_the_swap_plan_keeps_its_rules_on_the_sample_tables(spark):
@@ -87,16 +93,17 @@ def test_the_swap_plan_keeps_its_rules_on_the_sample_tables(spark):
     plan = collection_swap_plan(spark, folder).collect()
     moves = {move.item_id: move for move in plan}
     statement = f"""
-        SELECT item_id, (item_type, list(branch_code ORDER BY checkout_time, branch_code))
-        FROM ({DATED_CHECKOUTS}) JOIN catalog_copies USING (item_id)
+        SELECT item_id, (item_type, list(branch_code))
+        FROM ({DATED_CHECKOUTS}) RIGHT JOIN catalog_copies USING (item_id)
         JOIN item_types USING (item_type)
-        WHERE language_group = 'other' AND trim(branch_code) <> '' GROUP BY item_id, item_type"""
+        WHERE language_group = 'other' GROUP BY item_id, item_type"""
     histories = dict(run_sql(folder, statement).fetchall())
+    places = dict(run_sql(folder, "FROM copy_locations").fetchall())
 
     assert len(moves) == len(plan) > 50
     for move in plan:
         item_type, branches = histories[move.item_id]
         back = moves[move.partner_item_id]
-        assert move.from_branch == branches[-1] and move.to_branch not in branches
+        assert move.from_branch == places[move.item_id] and move.to_branch not in branches
         assert move.item_type == back.item_type == item_type
         assert (back.partner_item_id, back.to_branch) == (move.item_id, move.from_branch)
