@@ -20,15 +20,19 @@ class Forest:
         self._names, self._places = np.unique(nodes, return_inverse=True)
         self._parents = np.arange(len(self._names))
 
+    def trees(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the tree that each of these nodes is in."""
+        return self._parents[self._places[positions]]
+
     def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the nodes at these positions are in different trees."""
-        return self._parents[self._places[left]] != self._parents[self._places[right]]
+        return self.trees(left) != self.trees(right)
 
     def unite(self, left: np.ndarray, right: np.ndarray) -> None:
         """Join the trees of the nodes at these positions."""
         while (apart := self.apart(left, right)).any():
             left, right = left[apart], right[apart]
-            roots = self._parents[self._places[np.stack([left, right])]]
+            roots = self.trees(np.stack([left, right]))
             np.minimum.at(self._parents, roots.max(axis=0), roots.min(axis=0))
             while ((above := self._parents[self._parents]) != self._parents).any():
                 self._parents = above

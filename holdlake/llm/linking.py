@@ -8,7 +8,7 @@ pairs that are not connected yet, and reports a spanning forest. No pair is left
 2. In groups of several blocks, the members outside the largest component then meet all others.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import count
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.llm.arrays import run_offsets
+from holdlake.llm.arrays import owners, run_offsets
 from holdlake.llm.columns import block_of
 from holdlake.llm.components import LINKS, Forest, connected_components
 from holdlake.llm.workers import Batches, map_batches, whole_groups
@@ -28,6 +28,7 @@ from holdlake.session import shuffle_width
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _ANCHORS = 16
+_FIRST_STEPS = 3
 
 
 def link_within_groups(
@@ -109,18 +110,32 @@ def _link_tiles(
 
 
 def _spanning_forest(rows: pa.Table, linked: PairTest) -> Forest:
-    """Test rows that are 1, 2, 3, ... places apart in their tile, in all tiles at once."""
+    """Test rows that are 1, 2, 3, ... places apart in their tile, in all tiles at once.
+
+    A few such steps connect most of a tile of copies. Its largest tree is then moved to its end,
+    and only the rows before that go on to meet all others.
+    """
     offsets = run_offsets(rows["tile"].to_numpy())
-    forest, left = Forest(rows["node"].to_numpy()), np.arange(len(rows))
-    room = offsets[1:].repeat(np.diff(offsets)) - left
-    for gap in count(1):
-        left = left[room[left] > gap]
-        if not len(left):
-            return forest
-        untested = left[forest.apart(left, left + gap)]
-        if len(untested):
-            passed = untested[linked(untested, untested + gap)]
-            forest.unite(passed, passed + gap)
+    forest, tile = Forest(rows["node"].to_numpy()), owners(offsets)
+    last = offsets[1:][tile] - 1
+
+    def sweep(order: np.ndarray, places: np.ndarray, gaps: Iterable[int]) -> None:
+        for gap in gaps:
+            places = places[places + gap <= last[places]]
+            if not len(places):
+                return
+            untested = places[forest.apart(order[places], order[places + gap])]
+            if len(untested):
+                passed = untested[linked(order[untested], order[untested + gap])]
+                forest.unite(order[passed], order[passed + gap])
+
+    as_sorted = np.arange(len(rows))
+    sweep(as_sorted, as_sorted, range(1, _FIRST_STEPS + 1))
+    trees = forest.trees(as_sorted)
+    order = np.lexsort((trees, np.bincount(trees)[trees], tile))
+    unfinished = (trees[order] != trees[order[last]]) & (last - offsets[tile] > _FIRST_STEPS)
+    sweep(order, np.flatnonzero(unfinished), count(1))
+    return forest
 
 
 def _below(limit: Column) -> Column:
