@@ -164,14 +164,27 @@ def _leanings(encoded: Encoded, labels: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     Max pooling passes a gradient to a few places of a text only. From a random start these are
     rarely the telling ones, and the network learns its sample by heart instead. A leaning counts
-    from two standard errors above chance, and is smoothed by two imagined texts.
+    from two standard errors above chance, and is smoothed by two imagined texts. It is then worked
+    out again with little credit for texts that a stronger word already explains.
     """
-    used, marked = np.zeros((2, 1 << TABLE_BITS), np.float32)
+    unmarked, marked = np.zeros((2, 1 << TABLE_BITS), np.float32)
+    uses = []
     for column in encoded.rows.T:
         rows, offsets = arrays.distinct_runs(column.copy(), encoded.offsets)
-        np.add.at(used, rows, np.float32(1))
-        np.add.at(marked, rows[labels.repeat(np.diff(offsets))], np.float32(1))
-    usual = marked.sum() / used.sum()
-    used[0] = marked[0] = 0
-    by_chance = usual * used + 2 * np.sqrt(used * usual * (1 - usual))
-    return used, np.maximum(marked - by_chance, 0) / (1 - usual) / (used + 2)
+        sizes = np.diff(offsets)
+        np.add.at(unmarked, rows[~labels.repeat(sizes)], np.float32(1))
+        uses.append((rows[labels.repeat(sizes)], sizes[labels]))
+        np.add.at(marked, uses[-1][0], np.float32(1))
+    unmarked[0] = marked[0] = 0
+    usual = float(marked.sum() / (marked.sum() + unmarked.sum() + 1))
+
+    def leanings(evidence: np.ndarray) -> np.ndarray:
+        texts = evidence + unmarked
+        by_chance = usual * texts + 2 * np.sqrt(texts * usual * (1 - usual))
+        return np.maximum(evidence - by_chance, 0) / (1 - usual) / (texts + 2)
+
+    first, credited = leanings(marked), np.zeros_like(marked)
+    for rows, sizes in uses:
+        strongest = np.maximum.reduceat(first[rows], arrays.offsets_of(sizes)[:-1])
+        np.add.at(credited, rows, first[rows] / np.maximum(strongest, 1e-9).repeat(sizes))
+    return marked + unmarked, leanings(credited)
