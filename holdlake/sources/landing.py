@@ -208,9 +208,9 @@ class Landing:
 
     def _walk(self, folder: str) -> Iterator[Delivery]:
         entries = self._fs.entries(folder)
-        if any(entry.is_folder and is_edition(entry.name) for entry in entries):
-            for latest in Editions(self.spark, folder).finished()[-1:]:
-                yield from self._walk(latest.path)
+        has_editions = any(is_edition(entry.name) for entry in entries)
+        if has_editions and (finished := Editions(self.spark, folder).finished()):
+            yield from self._walk(finished[-1].path)
             return
         for entry in entries:
             path = f"{folder}/{entry.name}"
