@@ -1,6 +1,7 @@
 """Run NumPy code on Arrow batches inside Spark's tasks."""
 
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from holdlake.llm.arrays import run_offsets, slices
 from holdlake.scratch import session_path
+from holdlake.session import is_local
 from holdlake.sources.filesystem import FileSystem
 
 # Text is worked on in portions of this size, whose intermediate arrays fit a processor's cache.
@@ -105,17 +107,25 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
 
 @cache
 def _prepare(spark: SparkSession) -> None:
-    """Send the library to the executors, and keep batches small unless the user has sized them."""
+    """Let tasks import the library, and keep their batches small unless the user has sized them.
+
+    A library that was itself imported from an archive has been sent by ``spark-submit`` already.
+    """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    package, packed = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        # It was imported from an archive, such as one that spark-submit has sent already.
-        return
+    package, environment = Path(__file__).resolve().parents[1], spark.sparkContext.environment
+    if is_local(spark):
+        search_path = [str(package.parent), environment.get("PYTHONPATH")]
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))
+    elif package.is_dir():
+        spark.sparkContext.addPyFile(_shared_archive(spark, package))
+
+
+def _shared_archive(spark: SparkSession, package: Path) -> str:
+    packed, path = io.BytesIO(), f"{session_path(spark, 'library')}.zip"
     with zipfile.ZipFile(packed, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = session_path(spark, "library") + ".zip"
     fs = FileSystem(spark, path)
     fs.write_note(path, packed.getvalue())
-    spark.sparkContext.addPyFile(fs.absolute(path))
+    return fs.absolute(path)
