@@ -43,23 +43,26 @@ def header(name: str, headers: Column | str = "headers") -> Column:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all ``.gz`` files below ``folder``, with their ``file`` and ``place`` in it.
+    """The records of all ``.gz`` and ``.warc`` files below ``folder``, by ``file`` and ``place``.
 
     A record is framed by its ``Content-Length``, so its block may itself hold WARC text. One that
-    does not end where that says is returned as ``damaged``, and reading goes on at the next.
+    does not end where that says is returned as ``damaged``, and reading goes on at the next. So is
+    one with WARC text inside which Spark happens to split an uncompressed file.
     """
 
     def frame(batches: Batches) -> Batches:
         records = (
             (file, place, *record)
-            for file, rows in groupby(rows_of(batches), lambda row: row[0])
-            for place, record in enumerate(_framed(piece for _, piece in rows))
+            for (file, start), rows in groupby(rows_of(batches), lambda row: row[:2])
+            for place, record in enumerate(_framed((row[2] for row in rows), start), start)
         )
         return batches_of(records, _READ, sized_by="block")
 
-    reader = spark.read.options(pathGlobFilter="*.gz", recursiveFileLookup=True)
-    text = reader.text(literal_path(folder), lineSep=f"\n{_VERSION}")
-    return map_batches(text.select("_metadata.file_path", text.value.cast("binary")), frame, _READ)
+    reader = spark.read.options(pathGlobFilter="*.{gz,warc}", recursiveFileLookup=True)
+    pieces = reader.text(literal_path(folder), lineSep=f"\n{_VERSION}").select(
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
+    )
+    return map_batches(pieces, frame, _READ)
 
 
 def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
@@ -97,9 +100,9 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
         fs.publish(f"{drafts}/files", folder)
 
 
-def _framed(split: Iterable[bytes]) -> Iterator[tuple[str, bytes, bool]]:
-    """The records of a file that was split at every version line, real or quoted in a block."""
-    pieces = (_VERSION.encode() * (n > 0) + piece + b"\n" for n, piece in enumerate(split))
+def _framed(cut: Iterable[bytes], start: int) -> Iterator[tuple[str, bytes, bool]]:
+    """The records from byte ``start`` on, of a file cut at every version line, real or quoted."""
+    pieces = (_VERSION.encode() * (n > 0) + piece + b"\n" for n, piece in enumerate(cut, start))
     put_back = deque()
 
     def pull() -> bytes:

@@ -12,7 +12,7 @@ from holdlake.llm.derivatives import build_derivatives, digest_of
 from holdlake.llm.markup import Page, parse_page
 from holdlake.llm.warc import header, read_warc, write_warc
 from tests.llm.support import frame, with_clashing_columns
-from tests.support import plan_of, rows
+from tests.support import plan_of, rows, settings
 
 RECORDS = "headers string, block binary"
 PAGE = (
@@ -74,6 +74,14 @@ def test_any_bytes_survive_a_round_trip_as_one_gzip_member_per_record(spark, tmp
         write_warc(frame(spark, RECORDS, records[:1]), f"{tmp_path}/out")
 
 
+def test_an_uncompressed_file_is_read_by_many_tasks(spark, tmp_path):
+    records = [record("resource", n, b"\r\n" * n) for n in range(40)]
+    (tmp_path / "a.warc").write_bytes(b"".join(serialized(*each) for each in records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "499"}):
+        found = rows(read_warc(spark, str(tmp_path)), "place", "headers", "block")
+    assert [(headers, block) for _, headers, block in found] == records
+
+
 def test_reading_goes_on_after_a_record_with_a_wrong_length(spark, tmp_path):
     good = serialized(*record("response", "good", b"12345"))
     wrong = [good.replace(b"Length: 5", b"Length: " + length) for length in (b"99999", b"2", b"")]
