@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.llm.arrays import matrix_rows, scramble
+from holdlake.llm.arrays import matrix_rows, offsets_of, scramble
 from holdlake.llm.columns import spare_name
 from holdlake.llm.linking import PairTest, link_within_groups
 from holdlake.llm.minhash import MinHash
@@ -175,15 +175,19 @@ def _sketch(minhash: MinHash, texts: list[bytes]) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_shingles", *of_sets])
 
 
-def _plausible(minhash: MinHash, rows: pa.Table) -> PairTest:
-    """Passes the pairs whose sizes allow a link and whose signatures make one credible."""
+def _plausible(minhash: MinHash, rows: pa.Table, shareable: np.ndarray | None = None) -> PairTest:
+    """Passes the pairs whose sizes allow a link and whose signatures make one credible.
+
+    ``shareable`` is how many of its shingles each row can have in common with another at most.
+    """
     sizes, least = rows["n_shingles"].to_numpy(), minhash.least_estimate
-    packed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64)
+    shareable = sizes if shareable is None else shareable
+    packed = np.frombuffer(b"".join(rows["signature"].to_numpy()), np.uint64)
     signatures = packed.reshape(len(rows), minhash.bits, -1)
 
     def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        one, other = sizes[left], sizes[right]
-        passed = minhash.reaches_threshold(np.minimum(one, other), np.maximum(one, other))
+        most = np.minimum(shareable[left], shareable[right])
+        passed = minhash.reaches_threshold(most, sizes[left] + sizes[right] - most)
         estimates = minhash.estimate(signatures[left[passed]], signatures[right[passed]])
         passed[passed] = estimates >= least
         return passed
@@ -192,11 +196,17 @@ def _plausible(minhash: MinHash, rows: pa.Table) -> PairTest:
 
 
 def _similar(minhash: MinHash, rows: pa.Table) -> PairTest:
-    """Passes the plausible pairs whose full sets reach the threshold."""
-    sets, plausible = [], _plausible(minhash, rows)
+    """Passes the plausible pairs whose full sets reach the threshold.
+
+    Shingles that only one row has rule out most pairs that merely fill in the same template.
+    """
+    sets = []
     for _, texts in portions(rows["text"]):
         shingles, offsets = minhash.shingle_sets(texts)
         sets += np.split(shingles, offsets[1:-1])
+    codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+    in_several, starts = (np.bincount(codes) > 1)[codes], offsets_of(list(map(len, sets)))[:-1]
+    plausible = _plausible(minhash, rows, np.add.reduceat(in_several, starts, dtype=np.int64))
 
     def overlap(one: int, other: int) -> tuple[int, int]:
         merged = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
