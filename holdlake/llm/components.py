@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither the driver nor a task."""
+"""Connected components of a graph that no single process could hold."""
 
 import numpy as np
 import pyarrow as pa
@@ -47,24 +47,24 @@ class Forest:
 def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP) -> DataFrame:
     """Each ``node`` that reaches a smaller one, with the smallest that it reaches as its ``root``.
 
-    A pass contracts whatever links meet in a task, ``links_per_step`` at a time, and then lets
+    A pass merges whatever links meet in a task, ``links_per_step`` at a time, and then lets
     every link skip a node. Chains thus halve, links never multiply, and those that point at one
     popular root stay spread over all tasks. Every pass is written to the shared folder.
     """
 
-    def contract(batches: Batches) -> Batches:
+    def merge_trees(batches: Batches) -> Batches:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= links_per_step:
-                yield _contracted(held)
+                yield _as_stars(held)
                 held = []
         if held:
-            yield _contracted(held)
+            yield _as_stars(held)
 
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
-        forest = materialize(map_batches(by_node, contract, LINKS))
+        forest = materialize(map_batches(by_node, merge_trees, LINKS))
         if _is_flat(forest):
             return forest
         above = materialize(forest.groupBy("node").agg(F.min("root").alias("above")))
@@ -72,7 +72,7 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
         links = skipping.select("node", F.coalesce("above", "root").alias("root"))
 
 
-def _contracted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     links = pa.Table.from_batches(batches)
     forest = Forest(np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()]))
     forest.unite(*np.arange(2 * len(links)).reshape(2, -1))

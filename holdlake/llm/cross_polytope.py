@@ -4,7 +4,7 @@ import numpy as np
 
 from holdlake.llm.arrays import ranges
 
-_ROUNDS = 3
+_FLIPS = 3
 
 
 class CrossPolytope:
@@ -20,7 +20,7 @@ class CrossPolytope:
         whole, rest = divmod(bits, self.width.bit_length())
         self._axes = [self.width] * whole + ([1 << (rest - 1)] if rest else [])
         self.tables, self.buckets_per_table = tables, 1 << bits
-        shape = (tables, len(self._axes), _ROUNDS, self.width, 1)
+        shape = (tables, len(self._axes), _FLIPS, self.width, 1)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     @property
@@ -63,7 +63,7 @@ class CrossPolytope:
 
 
 def rotate(columns: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Turn column vectors by rounds of random sign flips and the fast Hadamard transform."""
+    """Turn column vectors by random sign flips, each followed by a fast Hadamard transform."""
     width, count = columns.shape
     for flips in signs:
         columns = np.ascontiguousarray(columns * (flips * width**-0.5))

@@ -91,8 +91,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from four fifths of the labels."""
     corpus = Corpus(spark, data_dir)
     docs, held_out = corpus.documents, in_fold(0, of=5)
-    judged = ToxicityFilter(docs, training_labels(corpus.labels, "toxic", held_out)).judge(docs)
-    return judged.select(*_prediction(held_out), "threshold", "rejected")
+    scored = ToxicityFilter(docs, training_labels(corpus.labels, "toxic", held_out)).assess(docs)
+    return scored.select(*_prediction(held_out), "threshold", "rejected")
 
 
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from holdlake.session import shuffle_width
 
 TOLERANCE = 0.01
 RANGE_BYTES = 1 << 28
-# One pass brings this many counts to the driver, or eight for each splitter if that is more.
+# One pass collects this many counts, or eight for each splitter if that is more.
 PROBES_PER_PASS = 1 << 12
 
 _ID_BITS = 24

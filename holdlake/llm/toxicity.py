@@ -32,7 +32,7 @@ _SHIFT_COST = 0.5
 
 
 class ToxicityFilter:
-    """Learns from ``docs`` and ``labels``, where 1 is toxic, and then judges any documents.
+    """Learns from ``docs`` and ``labels``, where 1 is toxic, and then assesses any documents.
 
     The network sees at most ``sample_rows`` texts and ``sample_bytes``. The thresholds are
     calibrated on all labelled documents.
@@ -63,7 +63,7 @@ class ToxicityFilter:
             corpus.rows(lambda rows: rows.select("doc_id", "lang", margin))
         )
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` from 0 to 1, the language's ``threshold``, and ``rejected``."""
         scored = docs.withColumn("score", _logistic(self._margin("text") - self._cut))
         return (
@@ -75,7 +75,7 @@ class ToxicityFilter:
     def keep_clean(self, docs: DataFrame) -> DataFrame:
         """The documents that are not rejected, with just the columns that they had."""
         packed = docs.select("text", "lang", F.struct("*").alias("row"))
-        return self.judge(packed).where(~F.col("rejected")).select("row.*")
+        return self.assess(packed).where(~F.col("rejected")).select("row.*")
 
 
 def calibrate(labelled: DataFrame) -> tuple[float, DataFrame]:

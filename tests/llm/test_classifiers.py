@@ -44,7 +44,7 @@ def toxicity(spark):
 
 def test_toxicity_on_held_out_documents(toxicity):
     model, docs, truth = toxicity
-    assert held_out_errors(model.judge(docs), truth) <= 1
+    assert held_out_errors(model.assess(docs), truth) <= 1
     assert "hashpartitioning" not in plan_of(model.keep_clean(docs))
 
 
@@ -53,7 +53,7 @@ def test_one_insult_at_the_end_of_a_long_text_is_enough_and_odd_rows_are_clean(s
     clean = [(None, None, None, None), (1, "", "xx", None), *[(2, long, None, None)] * 2]
     table = frame(spark, DOCUMENTS, [*clean, (3, f"{long} {INSULTS[0].upper()}!", "en", None)])
     docs = with_clashing_columns(table).selectExpr("*", "7 AS score", "7 AS Threshold")
-    judged = model.judge(docs)
+    judged = model.assess(docs)
     assert [row.doc_id for row in judged.collect() if row.rejected] == [3]
     assert rows(judged.where("doc_id < 3").select("threshold").distinct()) == [(0.5,)]
     assert_clashing_columns_survive(judged)
@@ -112,7 +112,8 @@ def test_an_ngram_counts_once_per_document_in_all_partitions(spark):
 def test_without_both_labels_every_text_falls_on_one_side(spark, given, good, toxic):
     docs, labels = documents(spark, ["ba ke", None]), frame(spark, LABELS, given)
     assert held_out_errors(fit_quality(docs, labels).score(docs), [(0, good), (1, good)]) == 0
-    assert held_out_errors(ToxicityFilter(docs, labels).judge(docs), [(0, toxic), (1, toxic)]) == 0
+    scored = ToxicityFilter(docs, labels).assess(docs)
+    assert held_out_errors(scored, [(0, toxic), (1, toxic)]) == 0
 
 
 @pytest.mark.parametrize("broadcast_labels", [0, 100])

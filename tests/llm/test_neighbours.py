@@ -11,7 +11,7 @@ from tests.support import rows
 VECTORS = "vec_id long, embedding array<float>"
 
 
-def test_a_round_of_the_rotation_is_the_hadamard_matrix():
+def test_a_rotation_without_flips_is_the_hadamard_matrix():
     two = np.array([[1, 1], [1, -1]])
     turned = rotate(np.eye(8, dtype=np.float32), np.ones((1, 8, 1), np.float32))
     assert np.allclose(turned, np.kron(two, np.kron(two, two)) / 8**0.5)
