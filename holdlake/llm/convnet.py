@@ -5,7 +5,7 @@ That needs no vocabulary, survives single collisions and carries over to other f
 Filters of several widths slide over the text, and each reports its strongest response.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,6 @@ import numpy as np
 from holdlake.llm import arrays
 from holdlake.llm.labelled import Sample, logistic
 from holdlake.llm.words import LOWER_ALPHANUMERIC, split_words
-from holdlake.llm.workers import PORTION_BYTES
 
 TABLE_BITS = 20
 DIMENSIONS = 8
@@ -42,24 +41,18 @@ class Encoded(NamedTuple):
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> "Encoded":
-        rows, lengths = [], []
-        for some in arrays.slices(list(map(len, texts)), PORTION_BYTES):
-            lowered = [text.decode(errors="replace").lower().encode() for text in texts[some]]
-            words = split_words(lowered, LOWER_ALPHANUMERIC)
-            whole = words.hashes()
-            stems = [arrays.scramble(words.prefix_hashes(size) + size) for size in STEM_BYTES]
-            hashes = np.stack([arrays.scramble(whole), whole << 32, *stems], axis=1)
-            padded = words.counts + _WIDEST
-            found = np.zeros((padded.sum(), hashes.shape[1]), np.int32)
-            places = arrays.ranges(arrays.offsets_of(padded)[:-1], words.counts)
-            found[places] = np.maximum(hashes >> (64 - TABLE_BITS), 1)
-            rows.append(found)
-            lengths.append(padded)
-        return cls(np.concatenate(rows), arrays.offsets_of(np.concatenate(lengths)))
-
-    def take(self, texts: np.ndarray) -> "Encoded":
-        pieces = [self.rows[self.offsets[text] : self.offsets[text + 1]] for text in texts]
-        return Encoded(np.concatenate(pieces), arrays.offsets_of(list(map(len, pieces))))
+        lowered = [text.decode(errors="replace").lower().encode() for text in texts]
+        words = split_words(lowered, LOWER_ALPHANUMERIC)
+        whole, offsets = words.hashes(), arrays.offsets_of(words.counts + _WIDEST)
+        stems = [arrays.scramble(words.prefix_hashes(size) + size) for size in STEM_BYTES]
+        hashes = np.stack([arrays.scramble(whole), whole << 32, *stems], axis=1)
+        rows = np.zeros((offsets[-1], hashes.shape[1]), np.int32)
+        rows[arrays.ranges(offsets[:-1], words.counts)] = np.maximum(hashes >> (64 - TABLE_BITS), 1)
+        return cls(rows, offsets)
+
+    def row_sets(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each kind of hash: the distinct rows that each text uses, and the texts' offsets."""
+        return (arrays.distinct_runs(column.copy(), self.offsets) for column in self.rows.T)
 
 
 class ConvNet:
@@ -128,25 +121,24 @@ def train(sample: Sample, epochs: int, seed: int = 0) -> ConvNet:
     texts, labels = _without_near_copies(sample)
     if len(set(labels)) < 2:
         return ConvNet(random, _SURE if labels.any() else -_SURE)
-    encoded, net = Encoded.of(texts), ConvNet(random)
-    used, leanings = _leanings(encoded, labels)
+    order = np.array_split(random.permutation(len(texts)), len(texts) // _BATCH_TEXTS + 1)
+    batches = [(Encoded.of([texts[n] for n in some]), labels[some]) for some in order]
+    net, (used, leanings) = ConvNet(random), _leanings(batches)
     common = np.flatnonzero(used >= _COMMON_TEXTS)
     net.table[common] = random.normal(0, _NOISE, (len(common), DIMENSIONS))
     net.table[:, 0] = _LEANING_GAIN * leanings
-    net.bias -= np.quantile(net.margins(encoded), 1 - labels.mean(), method="midpoint")
+    margins = np.concatenate([net.margins(encoded) for encoded, _ in batches])
+    net.bias -= np.quantile(margins, 1 - labels.mean(), method="midpoint")
 
     row_steps = (_TABLE_STEP * used / (used + _COMMON_TEXTS))[:, None]
     dense = [(values, np.ones_like(values)) for values in (net.filters, net.output, net.bias)]
     for _ in range(epochs):
-        for batch in np.array_split(random.permutation(len(texts)), len(texts) // _BATCH_TEXTS + 1):
-            rows, to_rows, to_dense = net.gradients(encoded.take(batch), labels[batch])
+        for batch in random.permutation(len(batches)):
+            rows, to_rows, to_dense = net.gradients(*batches[batch])
             np.subtract.at(net.table, rows, row_steps[rows] * to_rows)
             for (values, squares), gradient in zip(dense, to_dense):
                 squares += gradient**2
                 values -= _DENSE_STEP * gradient / np.sqrt(squares)
-    # On this grid all sums are exact, so a score does not depend on the text's place in a batch.
-    for values in (net.table, net.filters):
-        np.divide(np.rint(values * _GRID), _GRID, out=values)
     return net
 
 
@@ -159,7 +151,7 @@ def _without_near_copies(sample: Sample) -> Sample:
     return Sample(list(firsts.values()), np.array([label for label, *_ in firsts]))
 
 
-def _leanings(encoded: Encoded, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _leanings(batches: Sequence[tuple[Encoded, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Per table row: the texts that use it, and from 0 to 1 how surely those have label 1.
 
     Max pooling passes a gradient to a few places of a text only. From a random start these are
@@ -168,13 +160,11 @@ def _leanings(encoded: Encoded, labels: np.ndarray) -> tuple[np.ndarray, np.ndar
     out again with little credit for texts that a stronger word already explains.
     """
     unmarked, marked = np.zeros((2, 1 << TABLE_BITS), np.float32)
-    uses = []
-    for column in encoded.rows.T:
-        rows, offsets = arrays.distinct_runs(column.copy(), encoded.offsets)
-        sizes = np.diff(offsets)
-        np.add.at(unmarked, rows[~labels.repeat(sizes)], np.float32(1))
-        uses.append((rows[labels.repeat(sizes)], sizes[labels]))
-        np.add.at(marked, uses[-1][0], np.float32(1))
+    for encoded, labels in batches:
+        for rows, offsets in encoded.row_sets():
+            label = labels.repeat(np.diff(offsets))
+            np.add.at(marked, rows[label], np.float32(1))
+            np.add.at(unmarked, rows[~label], np.float32(1))
     unmarked[0] = marked[0] = 0
     usual = float(marked.sum() / (marked.sum() + unmarked.sum() + 1))
 
@@ -184,7 +174,10 @@ def _leanings(encoded: Encoded, labels: np.ndarray) -> tuple[np.ndarray, np.ndar
         return np.maximum(evidence - by_chance, 0) / (1 - usual) / (texts + 2)
 
     first, credited = leanings(marked), np.zeros_like(marked)
-    for rows, sizes in uses:
-        strongest = np.maximum.reduceat(first[rows], arrays.offsets_of(sizes)[:-1])
-        np.add.at(credited, rows, first[rows] / np.maximum(strongest, 1e-9).repeat(sizes))
+    for encoded, labels in batches:
+        for rows, offsets in encoded.row_sets():
+            own, sizes = first[rows], np.diff(offsets)
+            strongest = np.maximum.reduceat(own, offsets[:-1]).repeat(sizes)
+            telling = labels.repeat(sizes) & (own > 0)
+            np.add.at(credited, rows[telling], own[telling] / strongest[telling])
     return marked + unmarked, leanings(credited)

@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlake.llm.workers import utf8_texts
 from holdlake.scratch import materialize
 
 SAMPLE_ROWS = 8000
@@ -73,8 +72,8 @@ class LabelledCorpus:
             .withColumn("size", F.sum(F.octet_length("text")).over(so_far))
             .where(F.col("size") <= size // 2)
         )
-        table = bounded.toArrow().sort_by([("draw", "ascending"), ("place", "ascending")])
-        return Sample(utf8_texts(table["text"]), table["label"].to_numpy())
+        drawn = sorted(bounded.select("draw", F.col("text").cast("binary"), "label").collect())
+        return Sample([bytes(row.text) for row in drawn], np.array([row.label for row in drawn]))
 
 
 def in_fold(fold: int, *, of: int) -> Column:
