@@ -5,7 +5,7 @@ That needs no vocabulary, survives single collisions and carries over to other f
 Filters of several widths slide over the text, and each reports its strongest response.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -122,19 +122,24 @@ def train(sample: Sample, epochs: int, seed: int = 0) -> ConvNet:
     if len(set(labels)) < 2:
         return ConvNet(random, _SURE if labels.any() else -_SURE)
     order = np.array_split(random.permutation(len(texts)), len(texts) // _BATCH_TEXTS + 1)
-    batches = [(Encoded.of([texts[n] for n in some]), labels[some]) for some in order]
+
+    # Encoded texts are thrice the size of the sample, so each pass encodes them anew.
+    def batches() -> Iterator[tuple[Encoded, np.ndarray]]:
+        for at in random.permutation(len(order)):
+            yield Encoded.of([texts[n] for n in order[at]]), labels[order[at]]
+
     net, (used, leanings) = ConvNet(random), _leanings(batches)
     common = np.flatnonzero(used >= _COMMON_TEXTS)
     net.table[common] = random.normal(0, _NOISE, (len(common), DIMENSIONS))
     net.table[:, 0] = _LEANING_GAIN * leanings
-    margins = np.concatenate([net.margins(encoded) for encoded, _ in batches])
+    margins = np.concatenate([net.margins(encoded) for encoded, _ in batches()])
     net.bias -= np.quantile(margins, 1 - labels.mean(), method="midpoint")
 
     row_steps = (_TABLE_STEP * used / (used + _COMMON_TEXTS))[:, None]
     dense = [(values, np.ones_like(values)) for values in (net.filters, net.output, net.bias)]
     for _ in range(epochs):
-        for batch in random.permutation(len(batches)):
-            rows, to_rows, to_dense = net.gradients(*batches[batch])
+        for batch in batches():
+            rows, to_rows, to_dense = net.gradients(*batch)
             np.subtract.at(net.table, rows, row_steps[rows] * to_rows)
             for (values, squares), gradient in zip(dense, to_dense):
                 squares += gradient**2
@@ -151,7 +156,7 @@ def _without_near_copies(sample: Sample) -> Sample:
     return Sample(list(firsts.values()), np.array([label for label, *_ in firsts]))
 
 
-def _leanings(batches: Sequence[tuple[Encoded, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _leanings(batches: Callable[[], Iterator[tuple]]) -> tuple[np.ndarray, np.ndarray]:
     """Per table row: the texts that use it, and from 0 to 1 how surely those have label 1.
 
     Max pooling passes a gradient to a few places of a text only. From a random start these are
@@ -160,7 +165,7 @@ def _leanings(batches: Sequence[tuple[Encoded, np.ndarray]]) -> tuple[np.ndarray
     out again with little credit for texts that a stronger word already explains.
     """
     unmarked, marked = np.zeros((2, 1 << TABLE_BITS), np.float32)
-    for encoded, labels in batches:
+    for encoded, labels in batches():
         for rows, offsets in encoded.row_sets():
             label = labels.repeat(np.diff(offsets))
             np.add.at(marked, rows[label], np.float32(1))
@@ -174,7 +179,7 @@ def _leanings(batches: Sequence[tuple[Encoded, np.ndarray]]) -> tuple[np.ndarray
         return np.maximum(evidence - by_chance, 0) / (1 - usual) / (texts + 2)
 
     first, credited = leanings(marked), np.zeros_like(marked)
-    for encoded, labels in batches:
+    for encoded, labels in batches():
         for rows, offsets in encoded.row_sets():
             own, sizes = first[rows], np.diff(offsets)
             strongest = np.maximum.reduceat(own, offsets[:-1]).repeat(sizes)
