@@ -23,16 +23,18 @@ import zlib
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdlake.llm.markup import Page, parse_page
-from holdlake.llm.warc import header
+from holdlake.llm.warc import Record, convert_warc, record_type
 from holdlake.llm.workers import Batches, batches_of, map_batches, rows_of
 
 _RECORD = pa.schema({"headers": pa.string(), "block": pa.binary()})
+_JSON = json.JSONEncoder(check_circular=False, separators=(",", ":"))
 _FIELD = re.compile(r"\n([^\s:]+):([^\r\n]*(?:\r?\n[ \t][^\r\n]*)*)")
 _HTTP_END = re.compile(rb"\r?\n\r?\n|\Z")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_DIGIT_PAIRS = [base64.b32encode((n << 30).to_bytes(5, "big"))[:2].decode() for n in range(1024)]
 # HTML must declare its character set within this many bytes.
 _CHARSET_BYTES = 1024
 
@@ -44,16 +46,23 @@ def build_derivatives(records: DataFrame) -> DataFrame:
         derived = (new for head, block in rows_of(batches) for new in _derive(head, block or b""))
         return batches_of(derived, _RECORD, sized_by="block")
 
-    responses = records.where(header("WARC-Type") == "response").select("headers", "block")
-    return map_batches(responses, derive, _RECORD)
+    return map_batches(records.dropna(subset="headers").select("headers", "block"), derive, _RECORD)
+
+
+def write_derivatives(spark: SparkSession, crawl: str, folder: str) -> None:
+    """Write the WAT and WET files of the WARC files below ``crawl`` to a new folder."""
+    convert_warc(spark, crawl, _derive, folder)
 
 
 def digest_of(content: bytes) -> str:
     """A digest in the customary form: SHA-1 in base 32."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    number = int.from_bytes(hashlib.sha1(content).digest(), "big")
+    return "sha1:" + "".join([_DIGIT_PAIRS[number >> bit & 1023] for bit in range(150, -1, -10)])
 
 
-def _derive(head: str, block: bytes) -> Iterator[tuple[str, bytes]]:
+def _derive(head: str, block: bytes) -> Iterator[Record]:
+    if record_type(head) != "response":
+        return
     fields, source = _fields(head)
     http_head, payload = _split_http(block)
     http_fields, http = _fields(http_head)
@@ -83,7 +92,7 @@ def _derive(head: str, block: bytes) -> Iterator[tuple[str, bytes]]:
         "Title": page.title if page else None,
         "Links": page.links if page else [],
     }
-    yield _record("metadata", metadata_id, inherited, "application/json", json.dumps(described))
+    yield _record("metadata", metadata_id, inherited, "application/json", _JSON.encode(described))
     if page:
         linked = {**inherited, "WARC-Metadata-Record-ID": metadata_id}
         yield _record("conversion", conversion_id, linked, "text/plain; charset=utf-8", page.text)
@@ -91,7 +100,7 @@ def _derive(head: str, block: bytes) -> Iterator[tuple[str, bytes]]:
 
 def _record(
     kind: str, record_id: str, inherited: Mapping[str, str | None], media_type: str, content: str
-) -> tuple[str, bytes]:
+) -> Record:
     block = content.encode(errors="replace")
     fields = {
         "WARC-Type": kind,

@@ -2,19 +2,21 @@
 
 import html
 import re
+from itertools import repeat
 from typing import NamedTuple
 
 # Elements whose content is not shown, and elements that start a new line of text.
 _UNSEEN = "script|style|noscript|template|svg"
 _BREAKING = (
-    "address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|"
-    "header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul"
-)
+    "address article aside blockquote body br dd div dl dt figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hr li main nav ol option p pre section table td th title tr ul"
+).split()
 
-_REST_OF_TAG = r'(?:[^<>"]*(?:"[^<"]*"[^<>"]*)*|[^<>]*)>'
+_BREAKS = dict.fromkeys(_BREAKING, "\0")
+_ALL_SPACES = bytes.maketrans(b"\t\n\f\r", b"    ")
+_REST_OF_TAG = r'(?:>|[^<>"]*(?:"[^<"]*"[^<>"]*)*>|[^<>]*>)'
 _HIDDEN = re.compile(rf"<(?:!--.*?(?:-->|\Z)|({_UNSEEN})[\s>].*?(?:</\1\s*>|\Z))", re.I | re.S)
-_BREAK = re.compile(rf"</?(?:{_BREAKING})(?![\w-]){_REST_OF_TAG}", re.I)
-_TAG = re.compile(rf"<[A-Za-z/!?]{_REST_OF_TAG}")
+_TAG = re.compile(rf"</?([A-Za-z!?][^\s<>/]*)(?![^\s<>/]){_REST_OF_TAG}")
 _NO_CHARACTER = re.compile("&#[0-9]{20,};?")
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 _LINK = re.compile(
@@ -32,17 +34,22 @@ class Page(NamedTuple):
 
 def parse_page(markup: str) -> Page:
     shown = _HIDDEN.sub("", markup.replace("\0", ""))
-    paragraphs = _TAG.sub("", _BREAK.sub("\0", shown)).split("\0")
+    pieces = _TAG.split(shown)
+    pieces[1::2] = map(_BREAKS.get, map(str.lower, pieces[1::2]), repeat(""))
     title = _TITLE.search(shown)
     return Page(
-        "\n".join(filter(None, map(_plain, filter(None, paragraphs)))),
+        _plain("".join(pieces)),
         _plain(title[1]) if title else None,
         [(tag.lower(), _unescaped("".join(url))) for tag, *url in _LINK.findall(shown)],
     )
 
 
 def _plain(text: str) -> str:
-    return " ".join(_unescaped(text).split())
+    """Text with single spaces, and a line for each paragraph between NUL characters."""
+    spaced = _unescaped(text).encode(errors="replace").translate(_ALL_SPACES)
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    return b"\n".join(filter(None, map(bytes.strip, spaced.split(b"\0")))).decode()
 
 
 def _unescaped(text: str) -> str:

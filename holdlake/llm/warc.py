@@ -8,8 +8,8 @@ any bytes unchanged, so no task holds a whole file and a failed one leaves nothi
 import gzip
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +19,12 @@ from holdlake.errors import InvalidArgumentError
 from holdlake.llm.workers import Batches, batches_of, map_batches, rows_of
 from holdlake.sources.filesystem import FileSystem, literal_path
 
+Record = tuple[str, bytes]
+
 _END = b"\r\n\r\n"
 _VERSION = "WARC/1."
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*([0-9]{1,18})", re.IGNORECASE)
+_TYPE = re.compile(r"\nWARC-Type:[ \t]*(\S+)", re.IGNORECASE)
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _SUFFIXES = {"metadata": "warc.wat.gz", "conversion": "warc.wet.gz"}
 _READ = pa.schema(
@@ -38,7 +41,7 @@ _WRITTEN = pa.schema({"suffix": pa.string(), "member": pa.binary()})
 
 def header(name: str, headers: Column | str = "headers") -> Column:
     """The value of a record's first header of that name, in any case of letters, or null."""
-    line = F.regexp_extract(headers, rf"(?i)\n{re.escape(name)}:([^\r\n]*)", 1)
+    line = F.regexp_extract(headers, rf"\n(?i:{re.escape(name)}):([^\r\n]*)", 1)
     return F.nullif(F.trim(line), F.lit(""))
 
 
@@ -49,20 +52,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     does not end where that says is returned as ``damaged``, and reading goes on at the next. So is
     one with WARC text inside which Spark happens to split an uncompressed file.
     """
-
-    def frame(batches: Batches) -> Batches:
-        records = (
-            (file, place, *record)
-            for (file, start), rows in groupby(rows_of(batches), lambda row: row[:2])
-            for place, record in enumerate(_framed((row[2] for row in rows), start), start)
-        )
-        return batches_of(records, _READ, sized_by="block")
-
-    reader = spark.read.options(pathGlobFilter="*.{gz,warc}", recursiveFileLookup=True)
-    pieces = reader.text(literal_path(folder), lineSep=f"\n{_VERSION}").select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
-    )
-    return map_batches(pieces, frame, _READ)
+    pieces = _pieces(spark, folder)
+    return map_batches(pieces, lambda some: batches_of(_records(some), _READ, "block"), _READ)
 
 
 def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
@@ -71,24 +62,61 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
     Each task writes metadata records to a ``.warc.wat.gz`` file, conversion records to a
     ``.warc.wet.gz`` file and all others to a ``.warc.gz`` file. The folder appears when complete.
     """
+    _write(records.dropna(subset="headers").select("headers", "block"), rows_of, folder, level)
+
+
+def convert_warc(
+    spark: SparkSession,
+    source: str,
+    convert: Callable[[str, bytes], Iterable[Record]],
+    folder: str,
+    level: int = 1,
+) -> None:
+    """Read, convert each record to any number of others, and write, in one step of each task."""
+
+    def converted(pieces: Batches) -> Iterator[Record]:
+        for _, _, headers, block, _ in _records(pieces):
+            yield from convert(headers, block)
+
+    _write(_pieces(spark, source), converted, folder, level)
+
+
+def record_type(headers: str) -> str | None:
+    """A record's ``WARC-Type``."""
+    stated = _TYPE.search(headers)
+    return stated[1] if stated else None
+
+
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.read.options(pathGlobFilter="*.{gz,warc}", recursiveFileLookup=True)
+    return reader.text(literal_path(folder), lineSep=f"\n{_VERSION}").select(
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
+    )
+
+
+def _records(pieces: Batches) -> Iterator[tuple]:
+    for (file, start), rows in groupby(rows_of(pieces), lambda row: row[:2]):
+        for place, record in enumerate(_framed((row[2] for row in rows), start), start):
+            yield file, place, *record
+
 
-    def member(headers: str, block: bytes | None) -> bytes:
+def _write(
+    rows: DataFrame, records_of: Callable[[Batches], Iterable[Record]], folder: str, level: int
+) -> None:
+    def member(headers: str, block: bytes | None) -> tuple[str, bytes]:
         packed = gzip.compress(_END.join([headers.encode(), block or b"", b""]), level, mtime=0)
         # The text writer must end each row with something. A member ends with the top byte of its
         # length, so the writer supplies that zero; an empty member follows where it is not zero.
-        return (packed + _EMPTY_MEMBER if packed[-1] else packed)[:-1]
+        unfinished = (packed + _EMPTY_MEMBER if packed[-1] else packed)[:-1]
+        return _SUFFIXES.get(record_type(headers), "warc.gz"), unfinished
 
     def pack(batches: Batches) -> Batches:
-        members = ((suffix, member(*record)) for suffix, *record in rows_of(batches))
-        return batches_of(members, _WRITTEN, sized_by="member")
+        return batches_of(starmap(member, records_of(batches)), _WRITTEN, sized_by="member")
 
-    fs = FileSystem(records.sparkSession, folder)
+    fs = FileSystem(rows.sparkSession, folder)
     if fs.exists(folder):
         raise InvalidArgumentError(f"{folder} exists already")
-    suffixes = F.map_from_arrays(F.lit(list(_SUFFIXES)), F.lit(list(_SUFFIXES.values())))
-    suffix = F.coalesce(suffixes[header("WARC-Type")], F.lit("warc.gz"))
-    named = records.dropna(subset="headers").select(suffix.alias("suffix"), "headers", "block")
-    members = map_batches(named, pack, _WRITTEN).select("suffix", F.col("member").cast("string"))
+    members = map_batches(rows, pack, _WRITTEN).select("suffix", F.col("member").cast("string"))
     writer = members.write.partitionBy("suffix")
     with fs.working_folder(fs.absolute(folder).rpartition("/")[0]) as drafts:
         writer.text(f"{drafts}/parts", compression="none", lineSep="\0")

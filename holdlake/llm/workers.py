@@ -71,9 +71,9 @@ def portions(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, list[b
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:
-    """The rows of ``batches`` as Python values."""
+    """The rows of batches of strings, bytes or non-null numbers, as Python values."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch))
 
 
 def batches_of(rows: Iterable[tuple], schema: pa.Schema, sized_by: str) -> Batches:

@@ -8,7 +8,7 @@ import zlib
 import pytest
 
 from holdlake.errors import InvalidArgumentError
-from holdlake.llm.derivatives import build_derivatives, digest_of
+from holdlake.llm.derivatives import build_derivatives, digest_of, write_derivatives
 from holdlake.llm.markup import Page, parse_page
 from holdlake.llm.warc import header, read_warc, write_warc
 from tests.llm.support import frame, with_clashing_columns
@@ -161,7 +161,8 @@ def test_a_crawl_becomes_wat_and_wet_files_without_a_shuffle(spark, tmp_path, co
     write_warc(crawl, f"{tmp_path}/crawl")
     derived = build_derivatives(read_warc(spark, f"{tmp_path}/crawl"))
     assert "Exchange" not in plan_of(derived)
-    write_warc(derived, f"{tmp_path}/derived")
+    write_derivatives(spark, f"{tmp_path}/crawl", f"{tmp_path}/derived")
+    assert rows(read_warc(spark, f"{tmp_path}/derived"), "headers", "block") == rows(derived)
     found = read_warc(spark, f"{tmp_path}/derived").select("file", header("warc-type")).collect()
     expected = [(".wat.gz", "metadata")] * count + [(".wet.gz", "conversion")] * count
     assert sorted((file[-7:], kind) for file, kind in found) == expected
