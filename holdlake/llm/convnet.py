@@ -144,6 +144,10 @@ def train(sample: Sample, epochs: int, seed: int = 0) -> ConvNet:
             for (values, squares), gradient in zip(dense, to_dense):
                 squares += gradient**2
                 values -= _DENSE_STEP * gradient / np.sqrt(squares)
+    # On this grid all sums are exact, so a score does not depend on the text's place in a batch.
+    for values in (net.table, net.filters):
+        values *= _GRID
+        np.divide(np.rint(values, out=values), _GRID, out=values)
     return net
 
 
