@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from holdlake.errors import InvalidArgumentError
 from holdlake.functions.days import div
 from holdlake.llm.columns import spare_name
+from holdlake.llm.repeats import number_repeats
 from holdlake.scratch import materialize
 from holdlake.session import shuffle_width
 
@@ -34,10 +35,11 @@ _LOWEST_KEY = -(1 << 63)
 
 
 class _Splitter(NamedTuple):
-    """A range starts at ``key``, after ``rows_below`` rows with smaller keys."""
+    """A range starts at ``key``, after ``rows_below`` rows, of which ``repeats_below`` have it."""
 
     key: int
     rows_below: int
+    repeats_below: int = 0
 
 
 class _Cell(NamedTuple):
@@ -59,14 +61,16 @@ def shard_documents(
 ) -> DataFrame:
     """Shuffle documents by a seeded hash, and add their ``shard`` and their ``slot`` in it.
 
-    Equal texts lie side by side, and are parted only where balance demands it. A null text counts
-    as one byte. Rows that are equal in both id and text, null or not, share a shard and get
-    consecutive slots. With fewer documents than shards, some shards stay empty.
+    Equal texts lie side by side, and are parted only where balance demands it. So do rows that are
+    equal in both id and text, null or not; each gets a slot of its own. A null text counts as one
+    byte. With fewer documents than shards, some shards stay empty.
     """
     by_text = F.shiftleft(F.xxhash64(F.lit(seed), "text"), _ID_BITS)
     by_id = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _ID_BITS)
     key = by_text.bitwiseOR(by_id)
-    return histogram_sort(docs, key, document_size(), shards, tolerance, ties=["doc_id", "text"])
+    return histogram_sort(
+        docs, key, document_size(), shards, tolerance, ties=["doc_id", "text"], part_repeats=True
+    )
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -81,12 +85,16 @@ def histogram_sort(
     shards: int,
     tolerance: float = TOLERANCE,
     ties: Sequence[str] = (),
+    part_repeats: bool = False,
 ) -> DataFrame:
     """Sort by an integer ``key``, nulls first, and add ``shard`` and a gapless ``slot`` in it.
 
     Each shard's total ``size`` is within ``tolerance`` of the mean, or within the largest row if
-    that is more. Rows with equal keys are never parted, and are ordered by the columns ``ties``.
-    ``rows`` is read twice and must be the same each time.
+    that is more. Rows with equal keys count as one row, and are ordered by the columns ``ties``.
+    With ``part_repeats`` they are taken for repeats of one size, and a splitter that misses the
+    tolerance on both sides of them falls among them.
+
+    ``rows`` is read twice, or three times if repeats are parted, and must be the same each time.
     """
     if shards < 1:
         raise InvalidArgumentError("there must be at least one shard")
@@ -100,7 +108,7 @@ def histogram_sort(
     tasks = max(shuffle_width(rows.sparkSession), everything.size / RANGE_BYTES)
     per_shard = math.ceil(tasks / shards)
     slack = max(everything.size / shards * min(tolerance, 0.5 / per_shard), largest) / 2
-    splitters = _splitters(sizes, everything, shards * per_shard, slack)
+    splitters = _splitters(sizes, everything, shards * per_shard, slack, part_repeats)
 
     part, order = spare_name(rows, "range"), spare_name(rows, "key")
     first_slots = [
@@ -109,8 +117,7 @@ def histogram_sort(
     ]
     place = F.row_number().over(Window.partitionBy(part).orderBy(order, *ties)) - 1
     return (
-        rows.withColumn(order, key)
-        .withColumn(part, _interval([splitter.key for splitter in splitters], F.col(order)))
+        _with_range(rows.withColumn(order, key), F.col(order), splitters, part)
         .repartitionById(len(splitters), part)
         .withColumn("shard", div(part, per_shard).cast("int"))
         .withColumn("slot", _longs(first_slots)[F.col(part)] + place)
@@ -118,7 +125,25 @@ def histogram_sort(
     )
 
 
-def _splitters(sizes: DataFrame, everything: _Cell, parts: int, slack: float) -> list[_Splitter]:
+def _with_range(rows: DataFrame, key: Column, splitters: list[_Splitter], name: str) -> DataFrame:
+    """Add the number of each row's range: by its key, or by its rank if that key is parted."""
+    by_key = _interval([splitter.key for splitter in splitters], key)
+    parted = sorted({splitter.key for splitter in splitters if splitter.repeats_below})
+    if not parted:
+        return rows.withColumn(name, by_key)
+    smaller_keys = _longs([each.rows_below - each.repeats_below for each in splitters])[by_key]
+    by_rank = _interval([each.rows_below for each in splitters], F.col(name))
+    repeats = (
+        number_repeats(rows.where(key.isin(parted)), key, name)
+        .withColumn(name, smaller_keys + F.col(name))
+        .withColumn(name, by_rank)
+    )
+    return rows.where(~key.isin(parted)).withColumn(name, by_key).union(repeats)
+
+
+def _splitters(
+    sizes: DataFrame, everything: _Cell, parts: int, slack: float, part_repeats: bool
+) -> list[_Splitter]:
     """Where each of ``parts`` ranges starts: within ``slack`` bytes of the ideal, if keys allow."""
     ideals = [everything.size * number // parts for number in range(parts)]
     cells, coarse = [], [everything]
@@ -137,7 +162,15 @@ def _splitters(sizes: DataFrame, everything: _Cell, parts: int, slack: float) ->
         }
         coarse = sorted(cell for cell in missed if cell.low < cell.high)
     rows_below = [0, *accumulate(cell.rows for cell in cells)]
-    return [_Splitter(cells[edge].low, rows_below[edge]) for edge in nearest]
+
+    def splitter(at: int, edge: int, ideal: int) -> _Splitter:
+        if not part_repeats or abs(below[edge] - ideal) <= slack:
+            return _Splitter(cells[edge].low, rows_below[edge])
+        cell = cells[at]
+        repeats = min(round((ideal - below[at]) * cell.rows / cell.size), cell.rows - 1)
+        return _Splitter(cell.low, rows_below[at] + repeats, repeats)
+
+    return list(map(splitter, around, nearest, ideals))
 
 
 def _probe(sizes: DataFrame, cells: Sequence[_Cell]) -> list[_Cell]:

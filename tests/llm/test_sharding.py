@@ -66,3 +66,17 @@ def test_the_files_of_a_shard_hold_its_rows_in_order(spark, tmp_path):
         files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
         stored = [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()]
         assert len(files) > 1 and stored == [row.doc_id for row in held]
+
+
+@pytest.mark.parametrize("distinct", [0, 1500])
+def test_wholly_repeated_rows_are_parted_among_shards_and_tasks(spark, distinct):
+    table = [(7, "same " * 4, "en", "web")] * 1500 + [(None, None, None, None)] * 1500
+    table += [(n, f"text {n}", "en", "web") for n in range(distinct)]
+    docs = frame(spark, DOCUMENTS, table).repartition(5)
+    sharded = shard_documents(with_clashing_columns(docs), 8)
+    assert not any(word in plan_of(sharded) for word in ("Python", "Arrow"))
+    sizes = [sum(len(row.text or "") + 1 for row in held) for held in by_shard(sharded).values()]
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.01)
+    assert rows(sharded, *docs.columns) == rows(docs)
+    again = shard_documents(docs.repartition(3), 8)
+    assert rows(again) == rows(sharded, *again.columns)
