@@ -8,7 +8,8 @@ Texts are read but never shuffled. Odd input has these results:
 
 * A null or empty text has size 0, and is repeated like any other document of its source.
 * The null source is a source. One without words, or without a positive weight, gives nothing.
-* Repeated rows all count. Rows equal in id and text are drawn together.
+* Repeated rows all count. Rows equal in id and text are drawn one after another, so a fractional
+  epoch may end among them. How many of them it takes is fixed, but not which.
 * If the caps do not allow the total, every weighted source stops at its cap.
 * An empty table gives an empty mix.
 """
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from holdlake.errors import InvalidArgumentError
 from holdlake.llm.columns import spare_name, with_lookup
+from holdlake.llm.repeats import number_repeats
 from holdlake.operators.ordering import order_report, rows_before
-from holdlake.operators.sizing import as_lookup
+from holdlake.operators.sizing import as_lookup, broadcast_if_small
 from holdlake.scratch import checkpoint, materialize
 
 MAX_EPOCHS = 3.0
@@ -86,27 +88,40 @@ class MixPlan:
 
     def documents(self) -> DataFrame:
         """Per document: ``size``, its source's figures, ``copies`` and the words ``taken``."""
-        copies = _copies(F.col("quota"), F.col("draw"))
-        return with_lookup(self._measured, F.col("source"), self._quotas, "quota").select(
+        return self._with_copies(self._measured, F.col("draw"), "quota", "copies").select(
             "doc_id",
             "size",
             "quota.source_size",
             "quota.target",
-            (copies * F.col("size")).alias("taken"),
-            copies.alias("copies"),
+            (F.col("copies") * F.col("size")).alias("taken"),
+            "copies",
             "source",
         )
 
     def rows(self) -> DataFrame:
         """The mix itself: the documents with all their columns, one row per copy."""
         quota, copy = spare_name(self._docs, "quota"), spare_name(self._docs, "copy")
-        copies = _copies(F.col(quota), self._draw).cast("int")
         return (
-            with_lookup(self._docs, F.col("source"), self._quotas, quota)
-            .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
+            self._with_copies(self._docs, self._draw, quota, copy)
+            .withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copy).cast("int"))))
             .drop(quota, copy)
         )
 
+    def _with_copies(self, rows: DataFrame, draw: Column, quota: str, copies: str) -> DataFrame:
+        """Add, under these names, the ``quota`` of each row's source and the row's ``copies``."""
+        whole, last = F.col(quota)["whole"], F.col(quota)["last"]
+
+        def counted(some: DataFrame, drawn: Column) -> DataFrame:
+            return some.withColumn(copies, whole + F.when(drawn, 1).otherwise(0))
+
+        due = with_lookup(rows, F.col("source"), broadcast_if_small(self._quotas), quota)
+        by_draw = counted(due, draw <= last["draw"])
+        if self._quotas.where(F.isnotnull("quota.last.repeats")).isEmpty():
+            return by_draw
+        parted = last["repeats"].isNotNull() & (draw == last["draw"])
+        numbered = number_repeats(due.where(parted), F.col("source"), copies)
+        return by_draw.where(~parted).union(counted(numbered, F.col(copies) < last["repeats"]))
+
 
 def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """Add ``epochs`` and ``target`` to a table of ``source_size`` and ``weight``.
@@ -129,12 +144,13 @@ def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame
 
 
 def _quotas(measured: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source: its ``whole`` epochs, and the ``last_draw`` that its fractional epoch takes.
+    """Per source: its ``whole`` epochs, and the ``last`` draw that its fractional epoch takes.
 
     Documents are taken in the order of their draws for as long as that brings the source closer
     to its target, so it misses by half a document at most. To find that point without sorting a
     source in one task, its draws are cut into about as many strata as each has documents. Only
     the strata's totals, and the documents of the stratum in which the words run out, are ordered.
+    If only some of the rows with the last draw are taken, its ``repeats`` say how many.
     """
     whole = F.floor("epochs")
     fraction = F.struct(
@@ -155,20 +171,23 @@ def _quotas(measured: DataFrame, sources: DataFrame) -> DataFrame:
         .select(stratum, "left")
     )
     reached = F.sum("size").over(Window.partitionBy("source").orderBy("draw"))
+    still_due = F.col("left") - (reached - F.col("size"))
+    row_size = F.col("size") / F.col("rows")
+    wanted = F.floor(F.try_divide(still_due, row_size) + 0.5)
+    last = F.struct(
+        F.coalesce(F.max("taken"), F.min("draw") - 1).alias("draw"),
+        F.max("repeats").alias("repeats"),
+    )
     last_draws = (
         with_lookup(drawn, stratum, last_strata, "left")
         .where(F.col("left").isNotNull())
         .groupBy("source", "left", "draw")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("taken", F.when(reached - F.col("size") / 2 <= F.col("left"), F.col("draw")))
+        .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        .withColumn("taken", F.when(row_size / 2 <= still_due, F.col("draw")))
+        .withColumn("repeats", F.when(wanted.between(1, F.col("rows") - 1), wanted))
         .groupBy("source")
-        .agg(F.coalesce(F.max("taken"), F.min("draw") - 1))
-    )
-    quota = F.struct("source_size", "target", whole.alias("whole"), "last_draw")
-    return as_lookup(
-        with_lookup(sources, F.col("source"), last_draws, "last_draw").select("source", quota)
+        .agg(last)
     )
-
-
-def _copies(quota: Column, draw: Column) -> Column:
-    return quota["whole"] + F.when(draw <= quota["last_draw"], 1).otherwise(0)
+    quota = F.struct("source_size", "target", whole.alias("whole"), "last").alias("quota")
+    ended = with_lookup(sources, F.col("source"), last_draws, "last")
+    return checkpoint(ended.select("source", quota))

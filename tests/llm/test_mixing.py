@@ -64,3 +64,17 @@ def test_the_mix_follows_the_seed_and_not_the_partitions(spark, docs):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows(mixed(docs.repartition(7), 1).documents()) == rows(plan.documents())
     assert rows(mixed(docs, 2).documents()) != rows(plan.documents())
+
+
+def test_a_fractional_epoch_ends_among_wholly_repeated_rows(spark):
+    table = [(1, "a b c", None, "web")] * 600 + [(None, "a b", None, None)] * 500
+    table += [(n, "a", None, "web") for n in range(2, 202)]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, table).repartition(5))
+    plan = MixPlan(docs, named_weights({"web": 1, None: 1}))
+    taken, mixed = Counter(), Counter()
+    for row in plan.documents().collect():
+        taken[row.source] += row.taken
+    for row in plan.rows().collect():
+        assert list(row.asDict()) == docs.columns
+        mixed[row.source] += len(row.text.split())
+    assert mixed == taken == pytest.approx({"web": 1500, None: 1500}, abs=1.5)
