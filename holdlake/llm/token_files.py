@@ -28,7 +28,8 @@ from holdlake.llm.arrays import flat_lists, list_array
 from holdlake.llm.encoding import TOKEN_IDS, Encoder
 from holdlake.llm.workers import Batches, map_batches, utf8_texts
 from holdlake.operators.ordering import rows_before
-from holdlake.operators.sizing import broadcast_if_small
+from holdlake.operators.sizing import HOT_KEY_ROWS, broadcast_if_small, hot_keys, split_by_keys
+from holdlake.scratch import materialize
 from holdlake.session import shuffle_width
 from holdlake.sources.filesystem import literal_path
 
@@ -84,11 +85,13 @@ def write_token_files(
     metadata: Sequence[str] = (),
     layout: Layout = Layout(),
     specials_as_text: bool = False,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> None:
     """Encode each text, append ``end_id``, and write a new token folder.
 
     ``vocabulary`` is the JSON file of a tokenizer; executors need no access to it. Of the other
-    columns of ``docs``, only ``doc_id`` and those named in ``metadata`` are kept.
+    columns of ``docs``, only ``doc_id`` and those named in ``metadata`` are kept. An id with about
+    ``hot_rows`` rows or more is spread over several tasks and files, even if its texts are equal.
     """
     taken = {"doc_id", "text", "part", "start", *_ADDED.names}
     if taken.intersection(name.lower() for name in metadata):
@@ -98,9 +101,9 @@ def write_token_files(
     encoder = spark.sparkContext.broadcast(Encoder(definition, specials_as_text=specials_as_text))
 
     # Texts are sorted before they are encoded, so that sampling the ranges encodes nothing.
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("part")]
     ordered = (
-        docs.select("text", "doc_id", *metadata)
+        _with_tie_break(docs.select("text", "doc_id", *metadata), "part", hot_rows)
         .repartitionByRange(shuffle_width(spark), *order)
         .sortWithinPartitions(*order)
         .withColumn("part", F.spark_partition_id())
@@ -146,5 +149,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_tie_break(rows: DataFrame, name: str, hot_rows: int) -> DataFrame:
+    """Add a number that differs between the rows of a hot id, and is the same in a retried task."""
+    keyed = rows.withColumn(name, F.xxhash64("doc_id"))
+    hot = hot_keys(keyed, name, hot_rows)
+    if hot is None:
+        return keyed
+    ordinary, crowded = split_by_keys(keyed, hot)
+    return ordinary.union(materialize(crowded.withColumn(name, F.monotonically_increasing_id())))
+
+
 def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{table}"))

@@ -87,3 +87,12 @@ def test_the_layout_allows_selective_reads(spark, tmp_path, vocabulary, name, st
 def test_metadata_cannot_take_the_name_of_a_stored_column(spark, tmp_path, vocabulary):
     with pytest.raises(InvalidArgumentError):
         write_token_files(documents(spark, []), str(tmp_path), vocabulary, 0, metadata=["Start"])
+
+
+def test_a_wholly_repeated_row_is_spread_over_files(spark, tmp_path, vocabulary):
+    table = [(None, "a b", "en", "web")] * 3000 + [(n, "a b", "en", "web") for n in range(100)]
+    write_token_files(frame(spark, DOCUMENTS, table), str(tmp_path), vocabulary, 0, hot_rows=100)
+    in_order = [*range(100), *[None] * 3000]
+    stored = rows(read_token_files(spark, str(tmp_path)), "start", "doc_id")
+    assert stored == [(3 * place, doc_id) for place, doc_id in enumerate(in_order)]
+    assert max(pq.read_table(tmp_path / "parts")["n_documents"].to_pylist()) < 1500
