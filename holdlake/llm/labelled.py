@@ -52,7 +52,8 @@ class LabelledCorpus:
     def sample(self, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES, seed: int = 0) -> Sample:
         """Whole, distinct texts: at most ``rows`` of them and ``size`` bytes, half for each label.
 
-        The choice depends on ids and ``seed`` alone, not on how the tables are partitioned.
+        The choice depends on ids and ``seed`` alone, not on how the tables are partitioned. An id
+        with several texts gives only the first in byte order, so no id can flood the sample.
         """
         draw = F.xxhash64(F.lit(seed), "doc_id")
         of_label = [self._labels.where(F.col("label") == value) for value in (False, True)]
@@ -62,6 +63,8 @@ class LabelledCorpus:
             self._docs.select("doc_id", text)
             .join(F.broadcast(chosen), "doc_id")
             .where(F.octet_length("text") <= size // 2)
+            .groupBy("doc_id", "label")
+            .agg(F.min("text").alias("text"))
             .groupBy("text", "label")
             .agg(F.min(draw).alias("draw"))
         )

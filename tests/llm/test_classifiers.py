@@ -132,3 +132,10 @@ def test_the_sample_keeps_its_bounds_and_ignores_partitions(spark):
     doubled = docs.union(docs).repartition(5)
     assert LabelledCorpus(doubled, labels).sample(rows=20).texts == few.texts
     assert 2000 < sum(map(len, LabelledCorpus(docs, labels).sample(size=4000).texts)) <= 4000
+
+
+def test_an_id_with_many_texts_gives_the_sample_one(spark):
+    table = [(0, f"ba {n:03d}", "en", "web") for n in range(300)] + [(1, "ke", "en", "web")]
+    labels = frame(spark, LABELS, [(0, 1), (1, 1)])
+    labelled = LabelledCorpus(frame(spark, DOCUMENTS, table), labels)
+    assert sorted(labelled.sample(rows=20).texts) == [b"ba 000", b"ke"]
